@@ -1,0 +1,45 @@
+"""Ingest files that land together: the datasets side by side, with one writer per table."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
+
+from pyspark import inheritable_thread_target
+
+from quayside.jobs.ingest import Alert, ingest_file, log_failure
+from quayside.lakehouse import Lakehouse, parents_in
+from quayside.plans.dataset import Dataset
+from quayside.sources.run_log import LoadReport
+
+
+def ingest_side_by_side(lake: Lakehouse, keys: Mapping[str, str], alert: Alert = log_failure) -> list[LoadReport]:
+    """Ingest objects, given as keys by batch id in order of arrival, with the result of doing so one by one.
+
+    Each dataset has a lane in which its files run in order. A child file waits only for the parent
+    files that came before it and is checked against the table versions that these left, so the
+    parents' lanes are free to run ahead. Readers are never blocked and always see whole versions.
+    """
+
+    def ingest(dataset: Dataset, key: str, batch_id: str, versions: dict[str, Future]) -> LoadReport:
+        parents = parents_in(dataset, {name: version.result() for name, version in versions.items()})
+        return ingest_file(lake, key, batch_id, alert, parents)
+
+    with ExitStack() as pools:
+        lanes: dict[str | None, ThreadPoolExecutor] = {}
+
+        def queue(lane: str | None, work, *arguments) -> Future:
+            if lane not in lanes:
+                lanes[lane] = pools.enter_context(ThreadPoolExecutor(max_workers=1))
+            return lanes[lane].submit(inheritable_thread_target(lake.spark)(work), *arguments)
+
+        runs = []
+        for batch_id, key in keys.items():
+            if dataset := lake.route(key):
+                tables = lake.target(dataset).parent_tables
+                versions = {name: queue(name, table.snapshot) for name, table in tables.items()}
+                runs.append(queue(dataset.name, ingest, dataset, key, batch_id, versions))
+            else:
+                runs.append(queue(None, ingest_file, lake, key, batch_id, alert))
+        return [run.result() for run in runs]
