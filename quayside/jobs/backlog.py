@@ -10,17 +10,18 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.jobs.load import retry_refused
+from quayside.jobs.load import Write, write_all
 from quayside.lakehouse import Lakehouse, Target
 from quayside.operators.foreign_keys import ParentKeys
 from quayside.operators.joins import union_all
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID, Parents, accepted_rows, count_by_file, current_rows, screen
-from quayside.session import cached, side_by_side
+from quayside.session import cached
 from quayside.sources.quarantine import rejects_by_file
 from quayside.sources.run_log import NO_ROWS, LoadReport
 
@@ -57,11 +58,10 @@ def load_pending(lake: Lakehouse, files: Sequence[RawFile], files_per_pass: int
 
 
 def _load_files(lake: Lakehouse, files: Sequence[RawFile]) -> list[LoadReport]:
-    scans: dict[Dataset, list[DataFrame]] = {}
+    paths: dict[Dataset, dict[int, str]] = {}
     for file in files:
-        rows = lake.csv.read(lake.spark, file.path, file.dataset.schema)
-        scans.setdefault(file.dataset, []).append(rows.withColumn(FILE_ID, F.lit(file.file_id).cast("long")))
-    raw = {dataset: union_all(parts) for dataset, parts in scans.items()}
+        paths.setdefault(file.dataset, {})[file.file_id] = file.path
+    raw = {each: lake.csv.read_numbered(lake.spark, paths[each], each.schema, FILE_ID) for each in paths}
     reports = {(each.dataset, each.batch_id): each for each in load_backlog(lake, raw, f"from-{files[0].file_id}")}
     names = [(file.dataset.name, str(file.file_id)) for file in files]
     return [reports.get((dataset, batch_id), LoadReport(batch_id, dataset, NO_ROWS)) for dataset, batch_id in names]
@@ -75,7 +75,9 @@ def load_backlog(lake: Lakehouse, raw: RowsByDataset, load_id: str, rebuild: boo
     """
     with screened_together(lake, raw, load_id) as screened:
         reports = _reports(lake, screened, load_id)
-        store_together(lake, screened, load_id, rebuild=rebuild)
+        rejecting = {report.dataset for report in reports if report.rejected_rows}
+        writes = quarantine_writes(lake, {each: rows for each, rows in screened.items() if each.name in rejecting})
+        write_all(lake.spark, writes + table_writes(lake, screened, load_id, rebuild))
     for report in reports:
         log.log(logging.INFO if report.loaded and not report.unchecked_parents else logging.WARNING, "%s", report)
     return reports
@@ -105,25 +107,26 @@ def _parents(target: Target, screened: RowsByDataset, load_id: str) -> Parents:
     return parents
 
 
-def store_together(
-    lake: Lakehouse, screened: RowsByDataset, load_id: str, rebuild: bool = False, tiny_files: bool = False
-) -> None:
-    """Quarantine and upsert each dataset's screened rows, the datasets side by side.
+def quarantine_writes(lake: Lakehouse, screened: RowsByDataset, load_id: str | None = None) -> list[Write]:
+    """The writes that store each dataset's rejects; given a `load_id`, in one partition for all files."""
+    return [
+        partial(lake.quarantine(dataset).append, dataset, rejects_by_file(rows), load_id)
+        for dataset, rows in screened.items()
+    ]
 
-    With `tiny_files`, the rejects of all files share one quarantine partition.
-    """
 
-    def store(dataset: Dataset) -> None:
-        target = lake.target(dataset)
-        rejects = rejects_by_file(screened[dataset])
-        retry_refused(lambda: target.quarantine.append(dataset, rejects, load_id if tiny_files else None))
+def table_writes(lake: Lakehouse, screened: RowsByDataset, load_id: str, rebuild: bool = False) -> list[Write]:
+    """The writes that store each dataset's accepted rows; the last file that has a key wins."""
+
+    def write(dataset: Dataset) -> None:
+        table = lake.table(dataset)
         current = current_rows(accepted_rows(screened[dataset], dataset), dataset).drop(FILE_ID)
-        if rebuild and target.table.exists():
-            retry_refused(lambda: target.table.overwrite(current, load_id))
+        if rebuild and table.exists():
+            table.overwrite(current, load_id)
         else:
-            retry_refused(lambda: target.table.upsert(current, dataset.key, load_id))
+            table.upsert(current, dataset.key, load_id)
 
-    side_by_side(lake.spark, store, screened)
+    return [partial(write, dataset) for dataset in screened]
 
 
 def _reports(lake: Lakehouse, screened: RowsByDataset, load_id: str) -> list[LoadReport]:

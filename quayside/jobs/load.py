@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import random
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from quayside.lakehouse import Target
 from quayside.operators.rules import REASONS, rejected
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID, Parents, accepted_rows, screen
-from quayside.session import cached
+from quayside.session import cached, side_by_side
 from quayside.sources.csv_files import CsvFormat
 from quayside.sources.quarantine import BATCH_ID, Quarantine
 from quayside.sources.run_log import LoadReport
@@ -22,6 +23,8 @@ from quayside.sources.table import Table, WriteConflict
 
 log = logging.getLogger(__name__)
 
+Write = Callable[[], None]
+
 RETRY_PAUSES_SECONDS = (1, 2, 4, 8)
 
 
@@ -63,26 +66,32 @@ def load_file(
 def load_batch(target: Target, raw: DataFrame, batch_id: str, parents: Parents | None = None) -> LoadReport:
     """Load the rows of one file, checking them against the stored parents unless others are given.
 
-    The file is read and screened once; the counts and both writes work from that result. Rejects
-    are stored first, so that a file that fails can still be looked into.
+    The file is read and screened once; the counts and both writes work from that result.
     """
     dataset = target.dataset
     parents = target.stored_parents() if parents is None else parents
     unchecked = [link.parent for link, keys in parents.items() if keys is None]
     with cached(screen(raw.withColumn(FILE_ID, F.lit(0)), dataset, parents)) as screened:
-        raw_rows, rejected_rows = screened.agg(F.count("*"), F.count(REASONS)).first()
+        raw_rows, rejected_rows = screened.selectExpr("count(*)", f"count({REASONS})").first()
         report = LoadReport.from_counts(batch_id, dataset.name, raw_rows, rejected_rows, unchecked)
+        writes = []
         if report.rejected_rows:
             rejects = rejected(screened).withColumn(BATCH_ID, F.lit(batch_id))
-            retry_refused(lambda: target.quarantine.append(dataset, rejects))
+            writes.append(partial(target.quarantine.append, dataset, rejects))
         if report.accepted_rows:
             accepted = accepted_rows(screened, dataset).drop(FILE_ID)
-            retry_refused(lambda: target.table.upsert(accepted, dataset.key, batch_id))
+            writes.append(partial(target.table.upsert, accepted, dataset.key, batch_id, cache=False))
+        write_all(raw.sparkSession, writes)
     log.info("%s", report)
     return report
 
 
-def retry_refused(write: Callable[[], None]) -> None:
+def write_all(spark: SparkSession, writes: Sequence[Write]) -> None:
+    """Run writes to different tables side by side. Each can be repeated, so their order doesn't matter."""
+    side_by_side(spark, retry_refused, writes)
+
+
+def retry_refused(write: Write) -> None:
     """Repeat a write that lost to another writer of the same table, on top of what that one stored."""
     for pause in RETRY_PAUSES_SECONDS:
         try:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.object_keys import archive_key_of
-from quayside.jobs.backlog import screened_together, store_together
-from quayside.jobs.load import retry_refused
+from quayside.jobs.backlog import quarantine_writes, screened_together, table_writes
+from quayside.jobs.load import retry_refused, write_all
 from quayside.lakehouse import Lakehouse
 from quayside.operators.joins import union_all
 from quayside.operators.rules import passed
 from quayside.operators.upsert import has_key, last_version
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID, count_by_file
-from quayside.session import spread
+from quayside.session import cached, spread
 from quayside.sources.inputs import UPLOAD_SCHEMA
 from quayside.sources.run_log import LOADED, NO_ROWS, NO_VALID_ROWS, UNKNOWN_DATASET
 from quayside.sources.table import Snapshot, Table
@@ -46,10 +46,13 @@ def ingest_uploads(lake: Lakehouse, uploads: DataFrame, load_id: str) -> DataFra
         counts = union_all(
             _counts(rows, dataset, lake.table(dataset).snapshot_before(load_id)) for dataset, rows in screened.items()
         )
-        account = _account(route_uploads(uploads, lake.datasets), counts)
-        store_together(lake, screened, load_id, tiny_files=True)
-        retry_refused(lambda: upload_log(lake).replace_partitions(account.withColumn("load_id", F.lit(load_id))))
-    return upload_log(lake).snapshot().read([(load_id,)]).drop("load_id")
+        account = _account(route_uploads(uploads, lake.datasets), counts).withColumn("load_id", F.lit(load_id))
+        with cached(account):
+            rejecting = account.where("rejected_rows > 0").agg(F.collect_set("dataset")).first()[0]
+            faulty = {each: rows for each, rows in screened.items() if each.name in rejecting}
+            write_all(lake.spark, quarantine_writes(lake, faulty, load_id) + table_writes(lake, screened, load_id))
+            retry_refused(lambda: upload_log(lake).replace_partitions(account))
+    return upload_log(lake).read(if_missing=account.schema).where(F.col("load_id") == load_id).drop("load_id")
 
 
 def _counts(screened: DataFrame, dataset: Dataset, before: Snapshot | None) -> DataFrame:

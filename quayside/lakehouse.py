@@ -82,7 +82,9 @@ class Lakehouse:
                 raise ValueError(f"{dataset.name} must be listed after its parents")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, datasets: Sequence[Dataset] = SHOP, csv: CsvFormat = CsvFormat()) -> Lakehouse:
+    def scratch(
+        cls, spark: SparkSession, datasets: Sequence[Dataset] = SHOP, csv: CsvFormat = CsvFormat()
+    ) -> Lakehouse:
         """A new, empty lakehouse with a database of its own that lasts as long as the application."""
         root = scratch_folder(spark, "lakehouse")
         return cls(spark, root, datasets, f"shop_{root.rpartition('-')[2]}", csv)

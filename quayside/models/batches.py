@@ -48,7 +48,7 @@ def batch_metrics(kept: DataFrame, dataset: Dataset) -> DataFrame:
 def unusual_batches(metrics: DataFrame, memory: int = 30, min_history: int = 2, threshold: float = 4.0) -> DataFrame:
     """Per file: its largest deviation as `score`, whether that is `unusual`, and the metrics that are.
 
-    A file is judged by up to `memory` files before it, and not at all with fewer than `min_history`.
+    A file is compared with up to `memory` files before it, and not at all with fewer than `min_history`.
     """
     earlier = Window.partitionBy("metric").orderBy(FILE_ID).rowsBetween(-memory, -1)
     spread = f"greatest({_DEVIATIONS_PER_MAD} * {_middle('deviations')}, noise)"

@@ -27,12 +27,20 @@ def duplicate_reason(key: Sequence[str]) -> str:
 def keep_greatest(
     rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = (), within: Sequence[str] = ()
 ) -> DataFrame:
-    """The winning row of each key, with the number of its `duplicates`. Null equals null in a key.
+    """The winning row of each key; null equals null in a key.
 
-    `within` names columns, such as the file, across which rows are never duplicates. This is an
-    aggregation: each task sends on one row per key, so a hot key never reaches the shuffle.
+    `within` names columns, such as the file, across which rows are never duplicates. Spark applies
+    the limit of one row per key inside each task too, so a hot key never reaches the shuffle.
     """
     group = [*key, *within]
+    return rows.withColumn("_place", F.expr(_place(rows, group, precedence))).where("_place = 1").drop("_place")
+
+
+def keep_greatest_counted(
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
+    """Like `keep_greatest`, with the number of `duplicates` that each winner beat."""
+    group = [*key, *within]
     winner = F.expr(f"max(struct({name_list(_ranking(rows, group, precedence))})) AS _winner")
     columns = [quoted(name) if name in group else f"_winner.{quoted(name)}" for name in rows.columns]
     return rows.groupBy(*group).agg(winner, F.expr(f"count(*) - 1 AS {DUPLICATES}")).selectExpr(*columns, DUPLICATES)
@@ -41,9 +49,9 @@ def keep_greatest(
 def keep_greatest_keyed(
     rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = (), within: Sequence[str] = ()
 ) -> DataFrame:
-    """The winning row of each complete key, and every row with a null in its key."""
+    """Like `keep_greatest`, but a row with a null in its key is never a duplicate."""
     keyed = has_key(key)
-    return keep_greatest(rows.where(keyed), key, precedence, within).drop(DUPLICATES).union(rows.where(~keyed))
+    return keep_greatest(rows.where(keyed), key, precedence, within).union(rows.where(~keyed))
 
 
 def mark_duplicates(
@@ -55,9 +63,7 @@ def mark_duplicates(
     from the same input partition form a heat. Only the winners of the heats go on to their key's
     final; the losers stay in their heats, spread over the cluster.
     """
-    group = [*key, *within]
-    order = ", ".join(f"{quoted(name)} DESC" for name in _ranking(rows, group, precedence))
-    beaten = f"row_number() OVER (PARTITION BY {name_list(group)}, _heat ORDER BY {order}) > 1"
+    beaten = f"{_place(rows, [*key, *within, '_heat'], precedence)} > 1"
     return (
         rows.withColumn("_heat", F.spark_partition_id())
         .withColumn("_heat", F.expr(f"if({beaten}, _heat, NULL)"))
@@ -66,5 +72,10 @@ def mark_duplicates(
     )
 
 
+def _place(rows: DataFrame, group: Sequence[str], precedence: Sequence[str]) -> str:
+    order = ", ".join(f"{quoted(name)} DESC" for name in _ranking(rows, group, precedence))
+    return f"row_number() OVER (PARTITION BY {name_list(group)} ORDER BY {order})"
+
+
 def _ranking(rows: DataFrame, group: Sequence[str], precedence: Sequence[str]) -> list[str]:
     return [name for name in dict.fromkeys([*precedence, *rows.columns]) if name not in group] or list(group)

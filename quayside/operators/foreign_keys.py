@@ -76,7 +76,7 @@ def _arrivals(parent: DataFrame, column: str, since: str) -> DataFrame:
 
 
 def check_parents(rows: DataFrame, parents: Mapping[ForeignKey, ParentKeys | None]) -> DataFrame:
-    """Keep every row and give an orphan the reason of its first unknown parent. No parent has a null key.
+    """Keep every row and give an orphan the reason of its first unknown parent.
 
     None stands for a parent table that doesn't exist: its check is skipped and reported, since
     rejecting every row of a first load would help nobody.
@@ -86,7 +86,7 @@ def check_parents(rows: DataFrame, parents: Mapping[ForeignKey, ParentKeys | Non
         if parent is None:
             log.warning("table %s doesn't exist yet: %s is not checked", link.parent, link.column)
             continue
-        reason = F.expr(f"if({quoted(link.column)} IS NOT NULL AND {parent.found}, NULL, {literal(link.reason)})")
+        reason = F.expr(f"if({parent.found}, NULL, {literal(link.reason)})")
         checked = (
             lookup(checked, parent.keys.withColumnRenamed("_key", link.column), link.column, "left")
             .withColumn(REASONS, F.coalesce(REASONS, F.when(parent.enforced, reason)))

@@ -16,10 +16,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> Da
 
     Spark broadcasts the table if it is small enough, and otherwise splits the hot partition of the
     join. It only splits when both sides come straight from a shuffle, though, and a plain equi-join
-    would reuse the partitions of a table that was just grouped by `on`. A null-safe join is
-    partitioned differently, so the table always gets the shuffle that the split needs.
+    would reuse the partitions of a table that was just grouped by `on`. Writing the table's key as
+    greatest(key, key) changes no value and gives it the shuffle that the split needs.
     """
-    return rows.join(table.withColumnRenamed(on, "_match"), F.expr(f"{quoted(on)} <=> _match"), how).drop("_match")
+    matches = F.expr(f"{quoted(on)} = greatest(_match, _match)")
+    return rows.join(table.withColumnRenamed(on, "_match"), matches, how).drop("_match")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -25,7 +25,7 @@ class History:
         self.spark = spark
         self.folder = folder
         self.datasets = tuple(datasets)
-        self._kept: dict[Dataset, DataFrame] = {}
+        self._accepted: dict[Dataset, DataFrame] = {}
 
     def raw(self, dataset: Dataset) -> DataFrame:
         """Every row of every file."""
@@ -41,13 +41,14 @@ class History:
 
     def kept(self, dataset: Dataset) -> DataFrame:
         """The row kept for each key in each file, with its verdict and its number of duplicates."""
-        if dataset not in self._kept:
-            self._kept[dataset] = screen_kept(self.raw(dataset), dataset, self.parents_on_arrival(dataset))
-        return self._kept[dataset]
+        return screen_kept(self.raw(dataset), dataset, self.parents_on_arrival(dataset))
 
     def accepted(self, dataset: Dataset) -> DataFrame:
         """Every row that was ever upserted, in curated form, with its `file_id`."""
-        return accepted_rows(self.kept(dataset), dataset)
+        if dataset not in self._accepted:
+            kept = screen_kept(self.raw(dataset), dataset, self.parents_on_arrival(dataset), count_duplicates=False)
+            self._accepted[dataset] = accepted_rows(kept, dataset)
+        return self._accepted[dataset]
 
     def curated(self, dataset: Dataset) -> DataFrame:
         """The curated table after the last file."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.dedupe import DUPLICATES, keep_greatest, mark_duplicates
+from quayside.operators.dedupe import DUPLICATES, keep_greatest, keep_greatest_counted, mark_duplicates
 from quayside.operators.foreign_keys import ForeignKey, ParentKeys, check_parents
 from quayside.operators.rules import REASONS, check_rules, passed
 from quayside.operators.upsert import has_key, last_version
@@ -34,10 +34,10 @@ def screen(raw: DataFrame, dataset: Dataset, parents: Parents) -> DataFrame:
     return check_parents(check_rules(marked, dataset.rules), parents)
 
 
-def screen_kept(raw: DataFrame, dataset: Dataset, parents: Parents) -> DataFrame:
-    """Like `screen`, but duplicates are only counted on the row that beat them, which saves a shuffle."""
-    kept = keep_greatest(raw, dataset.key, dataset.precedence, [FILE_ID])
-    return check_parents(check_rules(kept, dataset.rules), parents)
+def screen_kept(raw: DataFrame, dataset: Dataset, parents: Parents, count_duplicates: bool = True) -> DataFrame:
+    """Like `screen`, but without the duplicates, which saves a shuffle. They are counted on the row that won."""
+    keep = keep_greatest_counted if count_duplicates else keep_greatest
+    return check_parents(check_rules(keep(raw, dataset.key, dataset.precedence, [FILE_ID]), dataset.rules), parents)
 
 
 def converted(raw: DataFrame, dataset: Dataset) -> DataFrame:

@@ -6,19 +6,38 @@ A query that stores tables does so in a new scratch lakehouse. Where plain SQL c
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
+import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by name."""
+    modules = [import_module(f"{__package__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def expected_sql(name: str) -> str:
     """The DuckDB statement `sql/<name>.sql`, complete with the shared definitions that it builds on.
 
-    Statements whose first line is `-- source: uploads` take their raw rows from the CSV uploads, and
-    all others from the raw tables.
+    A statement takes its raw rows from the raw tables, unless its first line names another source,
+    as in `-- source: uploads`.
     """
 
     def text(part: str) -> str:
         return (files(__package__) / "sql" / f"{part}.sql").read_text(encoding="utf-8").strip()
 
     statement = text(name)
-    source = "rows_of_uploads" if statement.startswith("-- source: uploads") else "rows_of_files"
-    return f"WITH RECURSIVE\n{text(f'shared/{source}')},\n{text('shared/verdicts')}\nSELECT * FROM (\n{statement}\n)"
+    source = re.match(r"-- source: (\w+)", statement)
+    raw_rows = text(f"shared/rows_of_{source[1] if source else 'files'}")
+    return f"WITH\n{raw_rows},\n{text('shared/verdicts')}\nSELECT * FROM (\n{statement}\n)"

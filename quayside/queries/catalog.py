@@ -12,35 +12,41 @@ from quayside.lakehouse import Lakehouse
 from quayside.operators.joins import union_all
 from quayside.plans.dataset import Dataset
 from quayside.plans.history import History
-from quayside.plans.shop import ORDERS, PRODUCTS
+from quayside.plans.shop import ORDERS, PRODUCTS, SHOP
 from quayside.reports.sales import DAILY_REVENUE, DEPARTMENT_COUNTS, WEEKLY_DEPARTMENT_SALES
 from quayside.session import materialize, side_by_side
 
 
-def _registered(spark: SparkSession, data_dir: str, *datasets: Dataset) -> Lakehouse:
+def _answer(spark: SparkSession, data_dir: str, statement: str, *datasets: Dataset) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     restore_curated(lake, History(spark, data_dir), datasets)
-    return lake
+    for dataset in datasets:
+        # A dataset that never had a row accepted has no table; to SQL it should be an empty one.
+        if not lake.table(dataset).exists():
+            lake.table(dataset).overwrite(lake.curated(dataset))
+            lake.refresh_catalog(dataset)
+    return lake.catalog.sql(statement)
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = WEEKLY_DEPARTMENT_SALES) -> DataFrame:
     """Run an analyst's SQL over the tables `products`, `orders` and `order_items`."""
-    return _registered(spark, data_dir).catalog.sql(statement)
+    return _answer(spark, data_dir, statement, *SHOP)
 
 
 def department_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of products per department, largest first."""
-    return _registered(spark, data_dir, PRODUCTS).catalog.sql(DEPARTMENT_COUNTS)
+    return _answer(spark, data_dir, DEPARTMENT_COUNTS, PRODUCTS)
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per day."""
-    return _registered(spark, data_dir, ORDERS).catalog.sql(DAILY_REVENUE)
+    return _answer(spark, data_dir, DAILY_REVENUE, ORDERS)
 
 
 def presence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's row count as SQL sees it; null for a table that was never created."""
-    lake = _registered(spark, data_dir)
+    lake = Lakehouse.scratch(spark)
+    restore_curated(lake, History(spark, data_dir))
     return union_all(
         lake.catalog.row_count(each.name).select(F.lit(each.name).alias("table_name"), "*") for each in lake.datasets
     )

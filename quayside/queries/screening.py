@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.parsing import strict_timestamp
 from quayside.lakehouse import Lakehouse, Target
-from quayside.operators.dedupe import keep_greatest, keep_greatest_keyed, mark_duplicates
+from quayside.operators.dedupe import keep_greatest_counted, keep_greatest_keyed, mark_duplicates
 from quayside.operators.foreign_keys import check_parents
 from quayside.operators.joins import union_all
 from quayside.operators.rules import REASONS, check_rules, passed, rejected
@@ -41,7 +41,7 @@ def dedupe_orders_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_products_any(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product and file, with the number of rows that it stands in for."""
     raw = History(spark, data_dir).raw(PRODUCTS).select(FILE_ID, *PRODUCTS.columns)
-    return keep_greatest(raw, PRODUCTS.key, within=[FILE_ID])
+    return keep_greatest_counted(raw, PRODUCTS.key, within=[FILE_ID])
 
 
 def dedupe_items_parsed_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def dedupe_composite_key(spark: SparkSession, data_dir: str, quarantine_path: st
     dropped = rejects_by_file(mark_duplicates(raw, **per_line, within=[FILE_ID]))
     Quarantine(spark, quarantine_path or scratch_folder(spark, "dropped")).append(ORDER_ITEMS, dropped)
     lines = raw.select(FILE_ID, "order_id", "product_id", "id", "add_to_cart_order", "order_timestamp")
-    return keep_greatest(lines, **per_line, within=[FILE_ID])
+    return keep_greatest_counted(lines, **per_line, within=[FILE_ID])
 
 
 def check_item_references(spark: SparkSession, data_dir: str) -> DataFrame:

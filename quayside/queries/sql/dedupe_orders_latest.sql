@@ -1,3 +1,3 @@
 SELECT * EXCLUDE (broken, reject_reasons),
     CASE WHEN reject_reasons = 'duplicate:order_id' THEN reject_reasons END AS reject_reasons
-FROM judged_orders
+FROM screened_orders

@@ -1,4 +1,4 @@
 SELECT file_id, product_id, department_id, department, product_name,
     count(*) OVER (PARTITION BY file_id, product_id) - 1 AS duplicates
-FROM judged_products
+FROM screened_products
 QUALIFY reject_reasons IS DISTINCT FROM 'duplicate:product_id'

@@ -1,6 +1,6 @@
 WITH orphans AS (
     SELECT file_id, reject_reasons AS reason, if(reason = 'unknown_order_id', order_file, product_file) AS parent_file
-    FROM judged_items LEFT JOIN first_orders USING (order_id) LEFT JOIN first_products USING (product_id)
+    FROM screened_items LEFT JOIN first_orders USING (order_id) LEFT JOIN first_products USING (product_id)
     WHERE reject_reasons LIKE 'unknown%'
 ),
 waits AS (

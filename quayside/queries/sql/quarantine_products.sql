@@ -1 +1 @@
-SELECT * EXCLUDE (file_id, broken), file_id::TEXT AS _batch_id FROM judged_products WHERE reject_reasons IS NOT NULL
+SELECT * EXCLUDE (file_id, broken), file_id::TEXT AS _batch_id FROM screened_products WHERE reject_reasons IS NOT NULL

@@ -1,4 +1,4 @@
--- From raw rows to broken rules (checked_), verdicts (judged_), upserted rows (accepted_) and tables (curated_).
+-- From raw rows to broken rules (checked_), verdicts (screened_), upserted rows (accepted_) and tables (curated_).
 real_times AS (
     SELECT order_timestamp AS text FROM (SELECT order_timestamp FROM order_rows UNION SELECT order_timestamp FROM item_rows)
     WHERE text NOT LIKE '0000%' AND strftime(try_strptime(text, '%Y-%m-%dT%H:%M:%S'), '%Y-%m-%dT%H:%M:%S') = text
@@ -44,12 +44,12 @@ checked_items AS (
     LEFT JOIN real_times ON real_times.text = order_timestamp
     LEFT JOIN real_days ON real_days.text = date
 ),
-judged_products AS (
+screened_products AS (
     SELECT *, CASE WHEN row_number() OVER rivals > 1 THEN 'duplicate:product_id' ELSE broken END AS reject_reasons
     FROM checked_products
     WINDOW rivals AS (PARTITION BY file_id, product_id ORDER BY department_id DESC, department DESC, product_name DESC)
 ),
-judged_orders AS (
+screened_orders AS (
     SELECT *, CASE WHEN row_number() OVER rivals > 1 THEN 'duplicate:order_id' ELSE broken END AS reject_reasons
     FROM checked_orders
     WINDOW rivals AS (
@@ -57,11 +57,11 @@ judged_orders AS (
         ORDER BY order_timestamp DESC, order_num DESC, user_id DESC, total_amount DESC, date DESC
     )
 ),
-accepted_products AS (SELECT * EXCLUDE (broken, reject_reasons) FROM judged_products WHERE reject_reasons IS NULL),
+accepted_products AS (SELECT * EXCLUDE (broken, reject_reasons) FROM screened_products WHERE reject_reasons IS NULL),
 accepted_orders AS (
     SELECT * EXCLUDE (broken, reject_reasons)
         REPLACE (try_cast(order_timestamp AS TIMESTAMP) AS order_timestamp, try_cast(date AS DATE) AS date)
-    FROM judged_orders WHERE reject_reasons IS NULL
+    FROM screened_orders WHERE reject_reasons IS NULL
 ),
 first_orders AS (SELECT order_id, min(file_id) AS order_file FROM accepted_orders GROUP BY ALL),
 first_products AS (SELECT product_id, min(file_id) AS product_file FROM accepted_products GROUP BY ALL),
@@ -84,11 +84,11 @@ linked_items AS (
             add_to_cart_order DESC, reordered DESC, date DESC
     )
 ),
-judged_items AS (SELECT *, coalesce(own_fault, orphan_on_arrival) AS reject_reasons FROM linked_items),
+screened_items AS (SELECT *, coalesce(own_fault, orphan_on_arrival) AS reject_reasons FROM linked_items),
 accepted_items AS (
     SELECT * EXCLUDE (broken, own_fault, orphan_on_arrival, orphan_at_end, reject_reasons)
         REPLACE (try_cast(order_timestamp AS TIMESTAMP) AS order_timestamp, try_cast(date AS DATE) AS date)
-    FROM judged_items WHERE reject_reasons IS NULL
+    FROM screened_items WHERE reject_reasons IS NULL
 ),
 curated_products AS (
     SELECT * EXCLUDE (file_id) FROM accepted_products QUALIFY file_id = max(file_id) OVER (PARTITION BY product_id)
@@ -103,16 +103,16 @@ curated_items AS (
 verdicts AS (
     SELECT 'products' AS dataset, file_id, product_id AS key, reject_reasons,
         [product_id::TEXT, department_id::TEXT, department, product_name] AS content
-    FROM judged_products
+    FROM screened_products
     UNION ALL
     SELECT 'orders', file_id, order_id, reject_reasons,
         [order_num::TEXT, order_id::TEXT, user_id::TEXT, order_timestamp, (total_amount + 0.0)::TEXT, date]
-    FROM judged_orders
+    FROM screened_orders
     UNION ALL
     SELECT 'order_items', file_id, id, reject_reasons,
         [id::TEXT, order_id::TEXT, user_id::TEXT, days_since_prior_order::TEXT, product_id::TEXT,
             add_to_cart_order::TEXT, reordered::TEXT, order_timestamp, date]
-    FROM judged_items
+    FROM screened_items
 ),
 upserts AS (
     SELECT *, lag(content) OVER versions AS replaces, lead(file_id) OVER versions AS replaced_in

@@ -56,7 +56,8 @@ def date_moves(accepted_orders: DataFrame, stored_orders: DataFrame) -> DataFram
         .agg(F.sum("change").alias("change"))
         .withColumn("gained_since", F.sum("change").over(later_files) - F.col("change"))
         .join(stored_orders.groupBy("date").count(), "date", "left")
-        .selectExpr(f"struct({FILE_ID}, date AS old_date) AS origin", "coalesce(count, 0) - gained_since AS old_date_rows")
+        .withColumn("old_date_rows", F.expr("coalesce(count, 0) - gained_since"))
+        .selectExpr(f"struct({FILE_ID}, date AS old_date) AS origin", "old_date_rows")
     )
     moves = steps.where("old_date != new_date").withColumn("origin", F.struct(FILE_ID, "old_date"))
     return lookup(moves, remaining, "origin").drop("origin")

@@ -74,6 +74,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects, without running anything. It errs on the high side."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan with far fewer splits than cores out to all cores, ahead of CPU-heavy work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from quayside.sources.table import Partition, Snapshot, Table
 _PATH_PROPERTY = "quayside.path"
 _VERSION_PROPERTY = "quayside.version"
 
+_switching_database = threading.Lock()
+
 
 class Catalog:
     """One database of external tables: the catalog only points at folders and never owns their data."""
@@ -72,12 +75,13 @@ class Catalog:
     def sql(self, statement: str, parameters: dict | None = None) -> DataFrame:
         """Run SQL in which this database's tables go by their bare names, with `:name` parameters."""
         self._create_database()
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(quoted(self.database))
-        try:
-            return self.spark.sql(statement, args=parameters)
-        finally:
-            self.spark.catalog.setCurrentDatabase(previous)
+        with _switching_database:
+            previous = self.spark.catalog.currentDatabase()
+            self.spark.catalog.setCurrentDatabase(quoted(self.database))
+            try:
+                return self.spark.sql(statement, args=parameters)
+            finally:
+                self.spark.catalog.setCurrentDatabase(previous)
 
     def _create_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {literal(self.location)}")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,10 +21,12 @@ class CsvFormat:
             Otherwise a cell that doesn't fit becomes null and the row rules decide.
         multiline: Let quoted cells span lines. Such a file can't be split between tasks, so large
             deliveries should then come as folders of several parts.
+        null_text: The cell that stands for null, as an empty cell without quotes always does.
     """
 
     strict: bool = False
     multiline: bool = False
+    null_text: str = ""
 
     @property
     def options(self) -> dict[str, str | bool]:
@@ -32,12 +36,19 @@ class CsvFormat:
             "enforceSchema": not self.strict,
             "mode": "FAILFAST" if self.strict else "PERMISSIVE",
             "multiLine": self.multiline,
+            "nullValue": self.null_text,
         }
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """Read one file, or one folder of parts."""
         return spark.read.schema(schema).options(**self.options).csv(literal_path(path))
 
+    def read_numbered(self, spark: SparkSession, paths: Mapping[int, str], schema: StructType, file: str) -> DataFrame:
+        """Read several files, given by number, and put each row's number into the column `file`."""
+        reader = spark.read.format("csv").schema(schema).options(**self.options)
+        scans = [reader.load(literal_path(paths[number])).selectExpr("*", f"{number}L AS {file}") for number in paths]
+        return reduce(lambda left, right: left.union(right), scans)
+
 
 def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write rows to a new folder of CSV parts with headers, leaving text untrimmed."""

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.functions.sql_text import literal, quoted
 from quayside.operators.rules import REASONS, rejected
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID
-from quayside.session import cached, small_frame
+from quayside.session import small_frame
 from quayside.sources.table import Table
 
 BATCH_ID = "_batch_id"
@@ -34,16 +35,14 @@ class Quarantine:
         self.table = Table(spark, path, partition_by=(_DATASET, _LOAD))
 
     def append(self, dataset: Dataset, rejects: DataFrame, load_id: str | None = None) -> None:
-        """Store rows that carry `reject_reasons` and `_batch_id`. Without rows, nothing is written.
+        """Store rows that carry `reject_reasons` and `_batch_id`. The first rows create the table.
 
         A load of very many tiny batches passes its `load_id` to keep them in one partition; it is
         then that load as a whole that can be repeated.
         """
-        load = F.col(BATCH_ID) if load_id is None else F.lit(load_id)
-        with cached(rejects):
-            if not rejects.isEmpty():
-                rows = rejects.select(*dataset.columns, REASONS, BATCH_ID)
-                self.table.replace_partitions(rows.withColumns({_DATASET: F.lit(dataset.name), _LOAD: load}), load_id)
+        load = BATCH_ID if load_id is None else literal(load_id)
+        place = [f"{literal(dataset.name)} AS {_DATASET}", f"{load} AS {_LOAD}"]
+        self.table.replace_partitions(rejects.selectExpr(*map(quoted, dataset.columns), REASONS, BATCH_ID, *place))
 
     def read(self, *datasets: Dataset) -> DataFrame:
         """The rejects of these datasets under the union of their columns; no rows if there is no table."""

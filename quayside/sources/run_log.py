@@ -97,6 +97,8 @@ class RunLog:
 
     def statuses(self, batch_ids: Collection[str]) -> dict[tuple[str | None, str], str]:
         """The newest status by dataset and batch id, for those of the given batches that have been run."""
+        if not self._storage.exists(self.folder):
+            return {}
         asked = small_frame(self.spark, [{"batch_id": batch_id} for batch_id in batch_ids], "batch_id string")
         runs = self.read().join(asked, "batch_id", "left_semi")
         newest = runs.groupBy("dataset", "batch_id").agg(F.max_by("status", "recorded_ns"))

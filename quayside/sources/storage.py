@@ -7,6 +7,7 @@ import re
 import threading
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -18,13 +19,16 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _is_visible(name: str) -> bool:
+    return bool(name) and not name.startswith(".") and ("=" in name or not name.startswith("_"))
+
+
 @dataclass(frozen=True)
 class Entry:
     """One file or folder of a listing."""
 
     name: str
     is_folder: bool
-    size: int
     modified_ms: int
 
 
@@ -32,7 +36,8 @@ class Storage:
     """The Hadoop file system that holds `path`, configured as the session configures it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -47,19 +52,18 @@ class Storage:
 
     def names(self, folder: str) -> list[str]:
         """The names in a folder, without those that Spark treats as hidden; none if it is missing."""
-        return [name for name, _ in self._statuses(folder)]
+        if not self.exists(folder):
+            return []
+        # Joined on the JVM's side, a listing of any length takes one call instead of several per entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path(folder)))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(filter(_is_visible, map(posixpath.basename, listing.split("\0"))))
 
     def entries(self, folder: str) -> list[Entry]:
-        """Like `names`, with the kind, size and age of each."""
-        return [
-            Entry(name, status.isDirectory(), status.getLen(), status.getModificationTime())
-            for name, status in self._statuses(folder)
-        ]
-
-    def _statuses(self, folder: str) -> list[tuple]:
+        """Like `names`, with the kind and age of each."""
         statuses = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
-        named = {status.getPath().getName(): status for status in statuses}
-        return [(name, named[name]) for name in sorted(named) if "=" in name or not name.startswith(("_", "."))]
+        entries = [Entry(each.getPath().getName(), each.isDirectory(), each.getModificationTime()) for each in statuses]
+        return [entry for entry in entries if _is_visible(entry.name)]
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))

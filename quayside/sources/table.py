@@ -17,22 +17,24 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
-from quayside.functions.sql_text import quoted
+from quayside.functions.sql_text import literal, quoted
 from quayside.operators.upsert import upsert
-from quayside.session import cached, small_frame
+from quayside.session import cached, estimated_bytes, small_frame
 from quayside.sources.storage import Storage, literal_path
 
 # A partition's values as text; the empty tuple for the only partition of an unpartitioned table.
 Partition = tuple[str | None, ...]
 
 _WRITE = "_write"
+_SMALL_WRITE_BYTES = 64 * 2**20
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -142,16 +144,23 @@ class Table:
         """
         base = self.snapshot()
         schema = _widened(base.schema, rows.schema) if base else rows.schema
-        self._publish(self._prepare(base, rows, dropping, schema, load_id))
+        self._publish_unless_empty(self._prepare(base, rows, dropping, schema, load_id))
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], load_id: str | None = None, delete_flag: str | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        load_id: str | None = None,
+        *,
+        delete_flag: str | None = None,
+        cache: bool = True,
     ) -> None:
         """Insert or replace `rows`, which hold each key once. The first rows create the table.
 
         Only the partitions that gain a row or hold one of the keys are rewritten, so a row whose
         partition value changes leaves no copy behind. `delete_flag` names a boolean column that
-        isn't stored: a row in which it is true only removes its key.
+        isn't stored: a row in which it is true only removes its key. The rows are read several
+        times; turn `cache` off if they come from a cache already.
         """
 
         def without_deleted(merged: DataFrame) -> DataFrame:
@@ -160,15 +169,17 @@ class Table:
         base = self.snapshot()
         schema = without_deleted(rows).schema
         if base is None:
-            created = self._prepare(None, without_deleted(rows), (), schema, load_id)
-            if not created.is_empty():
-                self._publish(created)
+            self._publish_unless_empty(self._prepare(None, without_deleted(rows), (), schema, load_id))
             return
         if _types(schema) != _types(base.schema):
             raise ValueError(f"{self.path} holds {base.schema.simpleString()}, not {schema.simpleString()}")
-        with cached(rows):
-            touched = _touched_partitions(base, rows, key)
-            stored = base.read(touched).withColumns({delete_flag: F.lit(False)} if delete_flag else {})
+        with cached(rows) if cache else nullcontext():
+            stored, touched = base.read(), {()}
+            if base.partition_by:
+                touched = _touched_partitions(base, stored, rows, key)
+                stored = stored.where(_is_among(base.partition_by, touched))
+            if delete_flag:
+                stored = stored.withColumn(delete_flag, F.lit(False))
             merged = without_deleted(upsert(stored, rows, key))
             self._publish(self._prepare(base, merged, touched, base.schema, load_id))
 
@@ -196,10 +207,8 @@ class Table:
         return Snapshot(self.spark, f"{self.path}/data", version, load_id, schema.toNullable(), partition_by, folders)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> dict[Partition, str]:
-        """Write a new folder. Rebalancing gives a small partition one file and splits a hot one over many tasks."""
         folder = f"{_WRITE}={uuid.uuid4().hex}"
-        balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-        balanced.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
+        _arranged_for_writing(rows, partition_by).write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
         written: dict[Partition, str] = {(): folder}
         for _ in partition_by:
             written = {
@@ -209,6 +218,11 @@ class Table:
             }
         return written
 
+    def _publish_unless_empty(self, snapshot: Snapshot) -> None:
+        """A table can be emptied, but a write without rows doesn't create one."""
+        if snapshot.version > 1 or not snapshot.is_empty():
+            self._publish(snapshot)
+
     def _publish(self, snapshot: Snapshot) -> None:
         saved = {
             "load_id": snapshot.load_id,
@@ -223,31 +237,46 @@ class Table:
         return f"{self.path}/versions/{version:010d}.json"
 
 
-def _touched_partitions(base: Snapshot, rows: DataFrame, key: Sequence[str]) -> set[Partition]:
+def _touched_partitions(base: Snapshot, stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> set[Partition]:
     """The partitions that `rows` go to or that hold one of their keys. Only partition names are collected.
 
     The search reads just the key columns, and only between the least and greatest incoming key, which
     lets Parquet skip old row groups when keys rise over time.
     """
-    if not base.partition_by:
-        return {()}
-    partitions = _distinct_partitions(base.partition_by)
-    lead = key[0]
-    filled, least, greatest = rows.agg(partitions, F.min(lead), F.max(lead)).first()
+    partitions, lead = f"collect_set({_partition_of_row(base.partition_by)})", quoted(key[0])
+    filled, least, greatest = rows.selectExpr(partitions, f"min({lead})", f"max({lead})").first()
     touched = set(map(tuple, filled))
-    elsewhere = [partition for partition in base.folders if partition not in touched]
-    if elsewhere and least is not None:
-        stored = base.read(elsewhere)
-        if isinstance(base.schema[lead].dataType, (IntegralType, StringType)):
+    if least is not None and (others := set(base.folders) - touched):
+        stored = stored.where(_is_among(base.partition_by, others))
+        if isinstance(base.schema[key[0]].dataType, (IntegralType, StringType)):
             stored = stored.where(F.col(lead).between(least, greatest))
         matched = stored.join(rows.select(*key), list(key), "left_semi")
-        touched.update(map(tuple, matched.agg(partitions).first()[0]))
+        touched.update(map(tuple, matched.selectExpr(partitions).first()[0]))
     return touched
 
 
-def _distinct_partitions(partition_by: Sequence[str]) -> Column:
-    values = ", ".join(f"nullif(cast({quoted(name)} AS string), '')" for name in partition_by)
-    return F.expr(f"collect_set(array({values}))")
+def _partition_of_row(partition_by: Sequence[str]) -> str:
+    """SQL for a row's partition values as text. Spark stores empty text in the partition for null."""
+    values = [f"nullif(string({quoted(name)}), '')" for name in partition_by]
+    return f"array({', '.join(values)})"
+
+
+def _is_among(partition_by: Sequence[str], partitions: Collection[Partition]) -> str:
+    """SQL for a filter that Spark applies to folder names, before it opens a file."""
+    listed = [f"array({', '.join(f'string({literal(value)})' for value in partition)})" for partition in partitions]
+    return f"{_partition_of_row(partition_by)} IN ({', '.join(listed)})" if listed else "false"
+
+
+def _arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Give a small partition one file, and split a hot one over many tasks.
+
+    Rebalancing goes by bytes alone, so it would leave all files of a small write to a single task.
+    """
+    if not partition_by:
+        return rows
+    if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    return rows.hint("rebalance", *partition_by)
 
 
 def _partition_value(folder_name: str) -> str | None:

@@ -40,7 +40,9 @@ class WaitingRoom:
         self._orders = lake.derived("order_arrivals", partition_by=["load_id"])
         self._items = lake.derived("item_waits", partition_by=["settled_by"])
 
-    def start(self, orders: DataFrame, items: DataFrame, files: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, orders: DataFrame, items: DataFrame, files: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
         """Follow two streams of raw rows. A row's time is the `arrived_at` that `files` gives its file.
 
         The orders must come in order of time. Either stream may run ahead of the other, because an
