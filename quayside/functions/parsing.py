@@ -1,7 +1,7 @@
 """Strict conversions from text, as SQL expressions that give null instead of failing the job.
 
 Spark's casts forgive padding, one-digit fields, fractions and zones. A load must not, so the text
-has to have the exact shape first; the cast then refuses impossible values such as 30 February.
+has to have the exact layout first; the cast then refuses impossible values such as 30 February.
 No conversion depends on the session's time zone or ANSI mode.
 """
 
@@ -9,29 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType, TimestampNTZType
 
-# Accepted layouts: yyyy-MM-dd, yyyy-MM-ddTHH:mm:ss, whole numbers, and decimals with an optional exponent.
-DATE_SHAPE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIMESTAMP_SHAPE = DATE_SHAPE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-INTEGER_SHAPE = "[+-]?[0-9]+"
-DECIMAL_SHAPE = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)?|NaN"
-
-_SHAPES = {
-    DateType: DATE_SHAPE,
-    TimestampNTZType: TIMESTAMP_SHAPE,
-    IntegralType: INTEGER_SHAPE,
-    FractionalType: DECIMAL_SHAPE,
-}
+# The layouts yyyy-MM-dd and yyyy-MM-ddTHH:mm:ss, with 9 for any digit, and a decimal with an optional exponent.
+DATE_LAYOUT = "9999-99-99"
+TIMESTAMP_LAYOUT = "9999-99-99T99:99:99"
+DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)?|NaN"
 
 
 def strict_cast(text: str, data_type: DataType) -> str:
     """SQL that converts the expression `text` to `data_type`, or gives null if it doesn't fit."""
     if isinstance(data_type, StringType):
         return text
-    cast = f"try_cast({text} AS {data_type.simpleString()})"
-    for kind, shape in _SHAPES.items():
-        if isinstance(data_type, kind):
-            return rf"CASE WHEN {text} RLIKE r'\A(?:{shape})\z' THEN {cast} END"
-    return cast
+    return f"CASE WHEN {_is_laid_out(text, data_type)} THEN try_cast({text} AS {data_type.simpleString()}) END"
 
 
 def strict_timestamp(text: str) -> str:
@@ -42,3 +30,15 @@ def strict_timestamp(text: str) -> str:
 def strict_date(text: str) -> str:
     """SQL for a real day written exactly yyyy-MM-dd, else null."""
     return strict_cast(text, DateType())
+
+
+def _is_laid_out(text: str, data_type: DataType) -> str:
+    """SQL for what the cast doesn't check. It runs on every row, so it avoids patterns where it can."""
+    if isinstance(data_type, (DateType, TimestampNTZType)):
+        layout = DATE_LAYOUT if isinstance(data_type, DateType) else TIMESTAMP_LAYOUT
+        return f"mask({text}, NULL, NULL, '9', NULL) = '{layout}' AND NOT startswith({text}, '0000')"
+    if isinstance(data_type, IntegralType):
+        return f"left({text}, 1) BETWEEN '+' AND '9' AND right({text}, 1) BETWEEN '0' AND '9'"
+    if isinstance(data_type, FractionalType):
+        return rf"{text} RLIKE r'\A(?:{DECIMAL_PATTERN})\z'"
+    return "true"

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from quayside.jobs.load import Write, write_all
 from quayside.lakehouse import Lakehouse, Target
-from quayside.operators.foreign_keys import ParentKeys
+from quayside.operators.foreign_keys import ForeignKey, ParentKeys
 from quayside.operators.joins import union_all
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID, Parents, accepted_rows, count_by_file, current_rows, screen
-from quayside.session import cached
+from quayside.session import cached, side_by_side
 from quayside.sources.quarantine import rejects_by_file
 from quayside.sources.run_log import NO_ROWS, LoadReport
 
@@ -96,15 +96,16 @@ def screened_together(lake: Lakehouse, raw: RowsByDataset, load_id: str) -> Iter
 
 def _parents(target: Target, screened: RowsByDataset, load_id: str) -> Parents:
     arriving = {dataset.name: accepted_rows(rows, dataset) for dataset, rows in screened.items()}
-    parents = {}
-    for link in target.dataset.parents:
+
+    def keys(link: ForeignKey) -> ParentKeys | None:
         before = target.parent_tables[link.parent].snapshot_before(load_id)
         stored = before.read() if before else None
         if link.parent in arriving:
-            parents[link] = ParentKeys.arriving(arriving[link.parent], link.parent_column, FILE_ID, stored)
-        else:
-            parents[link] = ParentKeys.of(stored, link.parent_column) if before else None
-    return parents
+            return ParentKeys.arriving(arriving[link.parent], link.parent_column, FILE_ID, stored)
+        return ParentKeys.of(stored, link.parent_column) if before else None
+
+    links = target.dataset.parents
+    return dict(zip(links, side_by_side(target.table.spark, keys, links)))
 
 
 def quarantine_writes(lake: Lakehouse, screened: RowsByDataset, load_id: str | None = None) -> list[Write]:
@@ -120,11 +121,11 @@ def table_writes(lake: Lakehouse, screened: RowsByDataset, load_id: str, rebuild
 
     def write(dataset: Dataset) -> None:
         table = lake.table(dataset)
-        current = current_rows(accepted_rows(screened[dataset], dataset), dataset).drop(FILE_ID)
+        current = current_rows(screened[dataset], dataset)
         if rebuild and table.exists():
             table.overwrite(current, load_id)
         else:
-            table.upsert(current, dataset.key, load_id)
+            table.upsert(current, dataset.key, load_id, cache=False)
 
     return [partial(write, dataset) for dataset in screened]
 

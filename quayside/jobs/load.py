@@ -71,7 +71,8 @@ def load_batch(target: Target, raw: DataFrame, batch_id: str, parents: Parents |
     dataset = target.dataset
     parents = target.stored_parents() if parents is None else parents
     unchecked = [link.parent for link, keys in parents.items() if keys is None]
-    with cached(screen(raw.withColumn(FILE_ID, F.lit(0)), dataset, parents)) as screened:
+    screened = screen(raw.withColumn(FILE_ID, F.lit(0)), dataset, parents).select(*dataset.columns, REASONS)
+    with cached(screened):
         raw_rows, rejected_rows = screened.selectExpr("count(*)", f"count({REASONS})").first()
         report = LoadReport.from_counts(batch_id, dataset.name, raw_rows, rejected_rows, unchecked)
         writes = []
@@ -79,7 +80,7 @@ def load_batch(target: Target, raw: DataFrame, batch_id: str, parents: Parents |
             rejects = rejected(screened).withColumn(BATCH_ID, F.lit(batch_id))
             writes.append(partial(target.quarantine.append, dataset, rejects))
         if report.accepted_rows:
-            accepted = accepted_rows(screened, dataset).drop(FILE_ID)
+            accepted = accepted_rows(screened, dataset)
             writes.append(partial(target.table.upsert, accepted, dataset.key, batch_id, cache=False))
         write_all(raw.sparkSession, writes)
     log.info("%s", report)

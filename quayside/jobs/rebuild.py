@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from quayside.jobs.backlog import load_backlog
 from quayside.jobs.load import retry_refused
 from quayside.lakehouse import Lakehouse
+from quayside.operators.upsert import last_version
 from quayside.plans.dataset import Dataset
 from quayside.plans.history import History
-from quayside.plans.screening import FILE_ID, current_rows
+from quayside.plans.screening import FILE_ID
 from quayside.session import cached, side_by_side
 from quayside.sources.quarantine import BATCH_ID, Quarantine, rejects_by_file
 from quayside.sources.run_log import LoadReport
@@ -43,15 +44,15 @@ def restore_curated(lake: Lakehouse, history: History, datasets: Sequence[Datase
     """Store and register the curated tables, by default all, as the files' order of arrival left them."""
 
     def restore(dataset: Dataset) -> None:
-        upsert_accepted(lake, dataset, history.accepted(dataset))
+        retry_refused(lambda: lake.table(dataset).upsert(history.curated(dataset), dataset.key))
         lake.refresh_catalog(dataset)
 
     side_by_side(lake.spark, restore, datasets or lake.datasets)
 
 
 def upsert_accepted(lake: Lakehouse, dataset: Dataset, accepted: DataFrame) -> None:
-    """Upsert the accepted rows of one file or of many; the last file that has a key wins."""
-    current = current_rows(accepted, dataset).drop(FILE_ID)
+    """Upsert accepted rows with complete keys, of one file or of many; the last file that has a key wins."""
+    current = last_version(accepted, dataset.key, FILE_ID).drop(FILE_ID)
     retry_refused(lambda: lake.table(dataset).upsert(current, dataset.key))
 
 

@@ -10,16 +10,18 @@ from quayside.jobs.backlog import quarantine_writes, screened_together, table_wr
 from quayside.jobs.load import retry_refused, write_all
 from quayside.lakehouse import Lakehouse
 from quayside.operators.joins import union_all
-from quayside.operators.rules import passed
-from quayside.operators.upsert import has_key, last_version
+from quayside.operators.rules import REASONS
+from quayside.operators.upsert import last_version
 from quayside.plans.dataset import Dataset
-from quayside.plans.screening import FILE_ID, count_by_file
-from quayside.session import cached, spread
+from quayside.plans.screening import FILE_ID, FIRST_FILE
+from quayside.session import materialize, spread
 from quayside.sources.inputs import UPLOAD_SCHEMA
 from quayside.sources.run_log import LOADED, NO_ROWS, NO_VALID_ROWS, UNKNOWN_DATASET
 from quayside.sources.table import Snapshot, Table
 from quayside.sources.uploads import read_uploads, route_uploads
 
+_COUNTS = ["raw_rows", "rejected_rows", "inserted_rows"]
+
 
 def upload_log(lake: Lakehouse) -> Table:
     """The account of every upload, by load. Those whose status isn't `loaded` await a re-drive."""
@@ -43,43 +45,39 @@ def ingest_uploads(lake: Lakehouse, uploads: DataFrame, load_id: str) -> DataFra
     texts = spread(uploads.select("upload_id", "object_key", "content"))
     raw = {each: read_uploads(texts, each).withColumnRenamed("upload_id", FILE_ID) for each in lake.datasets}
     with screened_together(lake, raw, load_id) as screened:
-        counts = union_all(
-            _counts(rows, dataset, lake.table(dataset).snapshot_before(load_id)) for dataset, rows in screened.items()
+        tallies = union_all(
+            _tallies(rows, dataset, lake.table(dataset).snapshot_before(load_id)) for dataset, rows in screened.items()
         )
-        account = _account(route_uploads(uploads, lake.datasets), counts).withColumn("load_id", F.lit(load_id))
-        with cached(account):
-            rejecting = account.where("rejected_rows > 0").agg(F.collect_set("dataset")).first()[0]
-            faulty = {each: rows for each, rows in screened.items() if each.name in rejecting}
-            write_all(lake.spark, quarantine_writes(lake, faulty, load_id) + table_writes(lake, screened, load_id))
-            retry_refused(lambda: upload_log(lake).replace_partitions(account))
-    return upload_log(lake).read(if_missing=account.schema).where(F.col("load_id") == load_id).drop("load_id")
-
-
-def _counts(screened: DataFrame, dataset: Dataset, before: Snapshot | None) -> DataFrame:
-    """A key is inserted by the first upload that has it accepted, unless it was stored already."""
-    accepted, keyed = passed(screened), has_key(dataset.key)
-    firsts = accepted.where(keyed).groupBy(*dataset.key).agg(F.min(FILE_ID).alias(FILE_ID))
+        account = materialize(_account(route_uploads(uploads, lake.datasets), tallies))
+        rejecting = account.where("rejected_rows > 0").agg(F.collect_set("dataset")).first()[0]
+        faulty = {each: rows for each, rows in screened.items() if each.name in rejecting}
+        write_all(lake.spark, quarantine_writes(lake, faulty, load_id) + table_writes(lake, screened, load_id))
+    retry_refused(lambda: upload_log(lake).replace_partitions(account.withColumn("load_id", F.lit(load_id))))
+    return account
+
+
+def _tallies(screened: DataFrame, dataset: Dataset, before: Snapshot | None) -> DataFrame:
+    """What each row adds to its upload's counts. A key's first accepted row inserts it, unless it was stored."""
+    is_first = f"{REASONS} IS NULL AND {FILE_ID} = {FIRST_FILE}"
+    tallies = screened.selectExpr(FILE_ID, "1", f"int({REASONS} IS NOT NULL)", f"int({is_first})")
     if before:
-        firsts = firsts.join(before.read().select(*dataset.key), list(dataset.key), "left_anti")
-    inserts = firsts.select(FILE_ID)
-    if not dataset.requires_key:
-        inserts = inserts.union(accepted.where(~keyed).select(FILE_ID))
-    inserted = inserts.groupBy(FILE_ID).agg(F.count("*").alias("inserted_rows"))
-    return count_by_file(screened).join(inserted, FILE_ID, "left").withColumnRenamed(FILE_ID, "upload_id")
+        updates = screened.where(is_first).join(before.read(), list(dataset.key), "left_semi")
+        tallies = tallies.union(updates.selectExpr(FILE_ID, "0", "0", "-1"))
+    return tallies.toDF("upload_id", *_COUNTS)
 
 
-def _account(routed: DataFrame, counts: DataFrame) -> DataFrame:
+def _account(routed: DataFrame, tallies: DataFrame) -> DataFrame:
     status = (
         F.when(F.isnull("dataset"), UNKNOWN_DATASET)
         .when(F.col("raw_rows") == 0, NO_ROWS)
         .when(F.col("raw_rows") == F.col("rejected_rows"), NO_VALID_ROWS)
         .otherwise(LOADED)
     )
-    numbers = ["raw_rows", "rejected_rows", "inserted_rows"]
+    counts = tallies.groupBy("upload_id").agg(*[F.sum(name).alias(name) for name in _COUNTS])
     return (
         routed.join(counts, "upload_id", "left")
-        .fillna(0, numbers)
-        .select("upload_id", "object_key", "dataset", status.alias("status"), *numbers)
+        .fillna(0, _COUNTS)
+        .select("upload_id", "object_key", "dataset", status.alias("status"), *_COUNTS)
         .withColumn("updated_rows", F.expr("raw_rows - rejected_rows - inserted_rows"))
     )
 

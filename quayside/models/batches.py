@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from quayside.functions.sql_text import literal, quoted
-from quayside.operators.dedupe import DUPLICATES
+from quayside.operators.dedupe import duplicate_reason
 from quayside.operators.rules import REASONS
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID
@@ -23,26 +23,29 @@ _LOG_NOISE = 0.25
 _DEVIATIONS_PER_MAD = 1.4826
 
 
-def batch_metrics(kept: DataFrame, dataset: Dataset) -> DataFrame:
-    """From `screen_kept`, one row per file and `metric`, with its `value` and the `noise` to expect in it.
+def batch_metrics(screened: DataFrame, dataset: Dataset) -> DataFrame:
+    """From `screen`, one row per file and `metric`, with its `value` and the `noise` to expect in it.
 
-    Volume and values are taken on a log scale. Ids are not measured, since they rise by design.
+    Volume and values are taken on a log scale. Ids are not measured, since they rise by design, and
+    neither are the values of duplicates.
     """
-    rows = f"sum({DUPLICATES} + 1)"
-    share_noise = f"greatest({_SHARE_NOISE}, 0.5 / sqrt({rows}))"
-    metrics = {"volume": (f"ln({rows})", _LOG_NOISE), "duplicates": (f"sum({DUPLICATES}) / {rows}", share_noise)}
+    duplicate = f"{REASONS} <=> {literal(duplicate_reason(dataset.key))}"
+    share_noise = f"greatest({_SHARE_NOISE}, 0.5 / sqrt(count(*)))"
+    metrics = {"volume": ("ln(count(*))", _LOG_NOISE), "duplicates": (f"count_if({duplicate}) / count(*)", share_noise)}
     for reason in [*(rule.name for rule in dataset.rules), *(link.reason for link in dataset.parents)]:
-        metrics[reason] = (f"count_if(find_in_set({literal(reason)}, {REASONS}) > 0) / {rows}", share_noise)
+        metrics[reason] = (f"count_if(find_in_set({literal(reason)}, {REASONS}) > 0) / count(*)", share_noise)
     for column in dataset.schema:
         if isinstance(column.dataType, NumericType) and column.name.rpartition("_")[2] != "id":
-            size = f"if(abs(double({quoted(column.name)})) < double('inf'), asinh({quoted(column.name)}), NULL)"
+            value = f"double({quoted(column.name)})"
+            size = f"if(abs({value}) < double('inf') AND NOT {duplicate}, asinh({value}), NULL)"
             metrics[f"level_of_{column.name}"] = (f"avg({size})", _LOG_NOISE)
             metrics[f"spread_of_{column.name}"] = (f"stddev_pop({size})", _LOG_NOISE)
     measured = ", ".join(
         f"struct({literal(name)} AS metric, double({value}) AS value, double({noise}) AS noise)"
         for name, (value, noise) in metrics.items()
     )
-    return kept.groupBy(FILE_ID).agg(F.expr(f"array({measured}) AS metrics")).selectExpr(FILE_ID, "inline(metrics)")
+    per_file = screened.groupBy(FILE_ID).agg(F.expr(f"array({measured}) AS metrics"))
+    return per_file.selectExpr(FILE_ID, "inline(metrics)")
 
 
 def unusual_batches(metrics: DataFrame, memory: int = 30, min_history: int = 2, threshold: float = 4.0) -> DataFrame:

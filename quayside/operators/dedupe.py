@@ -55,21 +55,30 @@ def keep_greatest_keyed(
 
 
 def mark_duplicates(
-    rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = (), within: Sequence[str] = ()
+    rows: DataFrame,
+    key: Sequence[str],
+    precedence: Sequence[str] = (),
+    within: Sequence[str] = (),
+    hot: bool | None = None,
 ) -> DataFrame:
-    """Keep every row, and give all but the winner of each key a duplicate reason.
+    """Keep every row, and give all but the winner of each key a duplicate reason in place of any other.
 
-    One window over the key would put a hot key into one task, so the rows meet in two steps. Those
-    from the same input partition form a heat. Only the winners of the heats go on to their key's
-    final; the losers stay in their heats, spread over the cluster.
+    `hot` says whether a key may have too many rows for one task; by default that is found out for
+    each key. Hot rows meet in two steps. Those from the same input partition form a heat, and only
+    the winners of the heats go on to their key's final; the losers stay spread over the cluster.
     """
-    beaten = f"{_place(rows, [*key, *within, '_heat'], precedence)} > 1"
-    return (
-        rows.withColumn("_heat", F.spark_partition_id())
-        .withColumn("_heat", F.expr(f"if({beaten}, _heat, NULL)"))
-        .withColumn(REASONS, F.expr(f"if(_heat IS NOT NULL OR {beaten}, {literal(duplicate_reason(key))}, NULL)"))
-        .drop("_heat")
-    )
+    if hot is None:
+        return with_hot_keys_apart(rows, key, lambda part, hot: mark_duplicates(part, key, precedence, within, hot))
+    if hot:
+        lost = f"{_place(rows, [*key, *within, '_heat'], precedence)} > 1"
+        rivals = rows.withColumn("_heat", F.spark_partition_id()).withColumn("_heat", F.expr(f"if({lost}, _heat, NULL)"))
+        lost = f"_heat IS NOT NULL OR {lost}"
+    else:
+        # Shuffled by the key alone, the rows are in place for later steps that look across `within`.
+        rivals, lost = rows.repartition(*key), f"{_place(rows, [*key, *within], precedence)} > 1"
+    own_reasons = REASONS if REASONS in rows.columns else "NULL"
+    reasons = f"if({lost}, {literal(duplicate_reason(key))}, {own_reasons})"
+    return rivals.withColumn(REASONS, F.expr(reasons)).drop("_heat")
 
 
 def _place(rows: DataFrame, group: Sequence[str], precedence: Sequence[str]) -> str:
@@ -78,4 +87,5 @@ def _place(rows: DataFrame, group: Sequence[str], precedence: Sequence[str]) ->
 
 
 def _ranking(rows: DataFrame, group: Sequence[str], precedence: Sequence[str]) -> list[str]:
-    return [name for name in dict.fromkeys([*precedence, *rows.columns]) if name not in group] or list(group)
+    names = dict.fromkeys([*precedence, *rows.columns])
+    return [name for name in names if name not in (*group, REASONS)] or list(group)

@@ -1,4 +1,9 @@
-"""Foreign-key checks that label orphans in place, so the child rows are read only once."""
+"""Foreign-key checks that label orphans in place, so the child rows are read only once.
+
+Whole-number keys are packed into a bitmap, 64 neighbours to a word, before they leave the task that
+read them. Ids that were handed out in sequence thus shrink up to 64-fold. If the result is under the
+session's broadcast limit the children aren't shuffled at all; otherwise they are joined by word.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +11,14 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from quayside.functions.sql_text import literal, quoted
 from quayside.operators.joins import lookup
 from quayside.operators.rules import REASONS, reject
+from quayside.session import is_small, materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,45 +41,48 @@ class ForeignKey:
 
 @dataclass(frozen=True, eq=False)
 class ParentKeys:
-    """The distinct keys of a parent, and which child rows get to see them.
+    """The keys of a parent, and which child rows get to see them.
 
     Attributes:
-        keys: One row per `_key`, with `_since`, the file that first brought it.
-        enforced: Whether a child row is checked at all.
-        found: SQL that tells whether a child row, joined to its key, knows its parent.
+        words: The bitmap, as rows of `_word` and `_bits`. No key is in two rows.
+        packed: Whether the keys are whole numbers. Any other key is a word of its own.
+        passes: SQL that is true for a child row, joined to the row that has its key, unless it is an orphan.
     """
 
-    keys: DataFrame
-    enforced: Column
-    found: str
+    words: DataFrame
+    packed: bool
+    passes: str = "_bits IS NOT NULL"
+
+    @classmethod
+    def of(cls, parent: DataFrame, column: str) -> ParentKeys:
+        """A parent that is complete before any child row is checked.
+
+        Spark can't foresee how far a large parent shrinks, so its bitmap is written down first.
+        """
+        words = _pack(parent, column)
+        return cls(words if is_small(words) else materialize(words), _is_whole_number(parent, column))
 
     @classmethod
-    def of(cls, parent: DataFrame, column: str, skip_if_empty: bool = False) -> ParentKeys:
-        """A parent that is complete before any child row is checked."""
-        keys = _arrivals(parent, column, f"{_BEFORE_ANY_FILE}L")
-        enforced = keys.selectExpr("count(*) > 0").scalar() if skip_if_empty else F.lit(True)
-        return cls(keys.distinct(), enforced, "_since IS NOT NULL")
+    def unless_empty(cls, parent: DataFrame, column: str) -> ParentKeys | None:
+        """Like `of`, but a parent without rows counts as a table that doesn't exist."""
+        words = materialize(_pack(parent, column))
+        return None if words.isEmpty() else cls(words, _is_whole_number(parent, column))
 
     @classmethod
-    def arriving(cls, parent: DataFrame, column: str, file: str, stored: DataFrame | None = None) -> ParentKeys:
+    def arriving(cls, parent: DataFrame, column: str, file: str, stored: DataFrame | None = None) -> ParentKeys | None:
         """A parent whose files land between the child's, numbered with them in the column `file`.
 
         A child row sees the `stored` keys and those of earlier files. While there are none of
         either, the parent table doesn't exist yet and the row isn't checked. One join thus gives
         the verdicts that loading the files one after the other would give.
         """
-        arrivals = _arrivals(parent, column, quoted(file))
-        if stored is None:
-            enforced = arrivals.selectExpr("min(_since)").scalar() < F.col(file)
-        else:
-            enforced = F.lit(True)
-            arrivals = arrivals.union(_arrivals(stored, column, f"{_BEFORE_ANY_FILE}L"))
-        keys = arrivals.groupBy("_key").agg(F.expr("min(_since) AS _since"))
-        return cls(keys, enforced, f"_since < {quoted(file)}")
-
-
-def _arrivals(parent: DataFrame, column: str, since: str) -> DataFrame:
-    return parent.selectExpr(f"{quoted(column)} AS _key", f"{since} AS _since")
+        packed, seen = _is_whole_number(parent, column), f"_since < {quoted(file)}"
+        words = _pack(parent.groupBy(column).agg(F.min(file).alias("_since")), column, "_since")
+        if stored is not None:
+            return cls(materialize(_on_top_of(_pack(stored, column), words)), packed, seen)
+        words = materialize(words)
+        first = words.select("_since").orderBy("_since").first()
+        return cls(words, packed, f"{seen} OR {quoted(file)} <= {first['_since']}") if first else None
 
 
 def check_parents(rows: DataFrame, parents: Mapping[ForeignKey, ParentKeys | None]) -> DataFrame:
@@ -86,10 +96,29 @@ def check_parents(rows: DataFrame, parents: Mapping[ForeignKey, ParentKeys | Non
         if parent is None:
             log.warning("table %s doesn't exist yet: %s is not checked", link.parent, link.column)
             continue
-        reason = F.expr(f"if({parent.found}, NULL, {literal(link.reason)})")
-        checked = (
-            lookup(checked, parent.keys.withColumnRenamed("_key", link.column), link.column, "left")
-            .withColumn(REASONS, F.coalesce(REASONS, F.when(parent.enforced, reason)))
-            .drop("_since")
-        )
+        word, bit = _place(link.column, parent.packed)
+        joined = lookup(checked.withColumn("_word", F.expr(word)), parent.words, "_word", "left", f"_bits & {bit} != 0")
+        checked = reject(joined, f"if({parent.passes}, NULL, {literal(link.reason)})").drop(*parent.words.columns)
     return checked
+
+
+def _is_whole_number(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, IntegralType)
+
+
+def _place(column: str, packed: bool) -> tuple[str, str]:
+    """SQL for a key's word and for its bit in that word."""
+    key = quoted(column)
+    return (f"shiftright(bigint({key}), 6)", f"shiftleft(1L, int({key} & 63))") if packed else (key, "1L")
+
+
+def _pack(parent: DataFrame, column: str, *apart: str) -> DataFrame:
+    word, bit = _place(column, _is_whole_number(parent, column))
+    return parent.groupBy(F.expr(f"{word} AS _word"), *apart).agg(F.expr(f"bit_or({bit}) AS _bits"))
+
+
+def _on_top_of(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """One bitmap in which the `stored` keys have always been there, even those that arrived again."""
+    new = arrived.join(stored.toDF("_word", "_stored"), "_word", "left")
+    new = new.selectExpr("_word", "_since", "_bits & ~coalesce(_stored, 0) AS _bits")
+    return new.unionByName(stored.withColumn("_since", F.lit(_BEFORE_ANY_FILE)))

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from quayside.functions.sql_text import quoted
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", where: str = "true") -> DataFrame:
     """Join `rows`, where one value of `on` may be hot, to a `table` with few rows per value.
 
+    `where` is a further SQL condition that a pair of rows must meet.
+
     Spark broadcasts the table if it is small enough, and otherwise splits the hot partition of the
     join. It only splits when both sides come straight from a shuffle, though, and a plain equi-join
     would reuse the partitions of a table that was just grouped by `on`. Writing the table's key as
     greatest(key, key) changes no value and gives it the shuffle that the split needs.
     """
-    matches = F.expr(f"{quoted(on)} = greatest(_match, _match)")
+    matches = F.expr(f"{quoted(on)} = greatest(_match, _match) AND ({where})")
     return rows.join(table.withColumnRenamed(on, "_match"), matches, how).drop("_match")
 
 

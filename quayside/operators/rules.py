@@ -47,10 +47,15 @@ def real_date(column: str) -> Rule:
     return Rule(f"invalid_{column}", f"{strict_date(quoted(column))} IS NOT NULL")
 
 
+def meets_all(rules: Sequence[Rule]) -> str:
+    """SQL that is true for the rows that break no rule and false for all others."""
+    return f"({' AND '.join(['true', *(f'({rule.passes})' for rule in rules)])}) IS TRUE"
+
+
 def broken_rules(rules: Sequence[Rule]) -> str:
     """SQL for the names of all rules a row breaks, comma-joined in declared order; null for a good row."""
     names = ["NULL", *(f"if({rule.broken}, {literal(rule.name)}, NULL)" for rule in rules)]
-    return f"nullif(concat_ws(',', {', '.join(names)}), '')"
+    return f"if({meets_all(rules)}, NULL, concat_ws(',', {', '.join(names)}))"
 
 
 def reject(rows: DataFrame, reasons: str) -> DataFrame:

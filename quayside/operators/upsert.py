@@ -33,19 +33,13 @@ def last_version(versions: DataFrame, key: Sequence[str], file: str) -> DataFram
     return versions.groupBy(*key).agg(*latest).select(*versions.columns)
 
 
-def with_previous(versions: DataFrame, key: Sequence[str], file: str, stored: DataFrame | None = None) -> DataFrame:
+def with_previous(versions: DataFrame, key: Sequence[str], file: str) -> DataFrame:
     """Add `previous`: a struct of the values that each row replaces, null if it inserts its key.
 
-    A key occurs at most once per file, so no window holds more rows than there are files. `stored`
-    is the table as it was before the first of these files.
+    A key occurs at most once per file, so no window holds more rows than there are files.
     """
     values = F.struct(*[name for name in versions.columns if name not in (*key, file)])
-    changes = versions.withColumn(PREVIOUS, F.lag(values).over(Window.partitionBy(*key).orderBy(file)))
-    if stored is None:
-        return changes
-    return changes.join(stored.select(*key, values.alias("_stored")), list(key), "left").select(
-        *versions.columns, F.coalesce(PREVIOUS, "_stored").alias(PREVIOUS)
-    )
+    return versions.withColumn(PREVIOUS, F.lag(values).over(Window.partitionBy(*key).orderBy(file)))
 
 
 def is_unchanged(changes: DataFrame) -> Column:

@@ -1 +1 @@
-"""Dataset declarations and the lazy DataFrame plans that follow from them. Nothing here writes."""
+"""Dataset declarations and the DataFrame plans that follow from them. Nothing here changes a table."""

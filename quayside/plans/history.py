@@ -1,4 +1,4 @@
-"""The state of the curated tables as it follows from the raw history, without writing anything."""
+"""The state of the curated tables as it follows from the raw history, without storing any table."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.foreign_keys import ParentKeys
+from quayside.operators.foreign_keys import ForeignKey, ParentKeys
 from quayside.operators.joins import union_all
 from quayside.plans.dataset import Dataset
-from quayside.plans.screening import FILE_ID, Parents, accepted_rows, current_rows, raw_schema, screen, screen_kept
+from quayside.plans.screening import FILE_ID, Parents, accepted_rows, current_rows, raw_schema, screen
 from quayside.plans.shop import SHOP
+from quayside.session import side_by_side
 from quayside.sources.inputs import read_input
 
 
@@ -25,7 +26,7 @@ class History:
         self.spark = spark
         self.folder = folder
         self.datasets = tuple(datasets)
-        self._accepted: dict[Dataset, DataFrame] = {}
+        self._screened: dict[Dataset, DataFrame] = {}
 
     def raw(self, dataset: Dataset) -> DataFrame:
         """Every row of every file."""
@@ -37,36 +38,25 @@ class History:
 
     def screened(self, dataset: Dataset) -> DataFrame:
         """Every raw row with the verdict that it got when its file was loaded."""
-        return screen(self.raw(dataset), dataset, self.parents_on_arrival(dataset))
-
-    def kept(self, dataset: Dataset) -> DataFrame:
-        """The row kept for each key in each file, with its verdict and its number of duplicates."""
-        return screen_kept(self.raw(dataset), dataset, self.parents_on_arrival(dataset))
+        if dataset not in self._screened:
+            self._screened[dataset] = screen(self.raw(dataset), dataset, self.parents_on_arrival(dataset))
+        return self._screened[dataset]
 
     def accepted(self, dataset: Dataset) -> DataFrame:
         """Every row that was ever upserted, in curated form, with its `file_id`."""
-        if dataset not in self._accepted:
-            kept = screen_kept(self.raw(dataset), dataset, self.parents_on_arrival(dataset), count_duplicates=False)
-            self._accepted[dataset] = accepted_rows(kept, dataset)
-        return self._accepted[dataset]
+        return accepted_rows(self.screened(dataset), dataset)
 
     def curated(self, dataset: Dataset) -> DataFrame:
         """The curated table after the last file."""
-        return current_rows(self.accepted(dataset), dataset).drop(FILE_ID)
+        return current_rows(self.screened(dataset), dataset)
 
     def parents_on_arrival(self, dataset: Dataset) -> Parents:
         """The dataset's parents as they stood when each of its files landed."""
-        return {
-            link: ParentKeys.arriving(self.accepted(self.dataset(link.parent)), link.parent_column, FILE_ID)
-            for link in dataset.parents
-        }
+        return self._parents(dataset, lambda accepted, column: ParentKeys.arriving(accepted, column, FILE_ID))
 
     def final_parents(self, dataset: Dataset) -> Parents:
         """The dataset's parents after the last file. One that never accepted a row isn't checked."""
-        return {
-            link: ParentKeys.of(self.accepted(self.dataset(link.parent)), link.parent_column, skip_if_empty=True)
-            for link in dataset.parents
-        }
+        return self._parents(dataset, ParentKeys.unless_empty)
 
     def file_ids(self, dataset: Dataset) -> list[int]:
         """The numbers of the dataset's files in order of arrival. Bulk files are few; their rows are many."""
@@ -84,3 +74,9 @@ class History:
     def for_each_dataset(self, report: Callable[[Dataset], DataFrame]) -> DataFrame:
         """One report over all datasets, with the dataset's name as its first column."""
         return union_all(report(each).select(F.lit(each.name).alias("dataset"), "*") for each in self.datasets)
+
+    def _parents(self, dataset: Dataset, gather: Callable[[DataFrame, str], ParentKeys | None]) -> Parents:
+        def keys(link: ForeignKey) -> ParentKeys | None:
+            return gather(self.accepted(self.dataset(link.parent)), link.parent_column)
+
+        return dict(zip(dataset.parents, side_by_side(self.spark, keys, dataset.parents)))

@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.dedupe import DUPLICATES, keep_greatest, keep_greatest_counted, mark_duplicates
+from quayside.operators.dedupe import mark_duplicates
 from quayside.operators.foreign_keys import ForeignKey, ParentKeys, check_parents
 from quayside.operators.rules import REASONS, check_rules, passed
-from quayside.operators.upsert import has_key, last_version
+from quayside.operators.skew import with_aggregates, with_hot_keys_apart
+from quayside.operators.upsert import has_key
 from quayside.plans.dataset import Dataset
 
 FILE_ID = "file_id"
+FIRST_FILE = "first_file"
+LAST_FILE = "last_file"
 
 Parents = Mapping[ForeignKey, ParentKeys | None]
 
@@ -29,15 +32,25 @@ def raw_schema(dataset: Dataset) -> StructType:
 
 
 def screen(raw: DataFrame, dataset: Dataset, parents: Parents) -> DataFrame:
-    """Every raw row with its `reject_reasons`: a duplicate, else its broken rules, else an orphan."""
-    marked = mark_duplicates(raw, dataset.key, dataset.precedence, [FILE_ID])
-    return check_parents(check_rules(marked, dataset.rules), parents)
+    """Every raw row with its `reject_reasons`: a duplicate, else its broken rules, else an orphan.
 
+    `first_file` and `last_file` are the first and the last file that had the row's key accepted.
+    The rows are checked before they are deduped, so that one shuffle by key finds both the
+    duplicates within a file and the versions across files.
+    """
+    accepted_in = F.expr(f"if({REASONS} IS NULL, {FILE_ID}, NULL)")
+    span = {FIRST_FILE: F.min(accepted_in), LAST_FILE: F.max(accepted_in)}
 
-def screen_kept(raw: DataFrame, dataset: Dataset, parents: Parents, count_duplicates: bool = True) -> DataFrame:
-    """Like `screen`, but without the duplicates, which saves a shuffle. They are counted on the row that won."""
-    keep = keep_greatest_counted if count_duplicates else keep_greatest
-    return check_parents(check_rules(keep(raw, dataset.key, dataset.precedence, [FILE_ID]), dataset.rules), parents)
+    def verdicts(rows: DataFrame, hot: bool) -> DataFrame:
+        checked = check_parents(check_rules(rows, dataset.rules), parents)
+        marked = mark_duplicates(checked, dataset.key, dataset.precedence, [FILE_ID], hot)
+        return with_aggregates(marked, dataset.key, span, hot)
+
+    screened = with_hot_keys_apart(raw, dataset.key, verdicts)
+    if dataset.requires_key:
+        return screened
+    # A row with a null in its key matches no other, so it is its own first and last version.
+    return screened.withColumns({end: F.when(has_key(dataset.key), F.col(end)).otherwise(accepted_in) for end in span})
 
 
 def converted(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -47,15 +60,12 @@ def converted(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 def accepted_rows(screened: DataFrame, dataset: Dataset) -> DataFrame:
     """The rows without a reject reason, in their curated form, still with their `file_id`."""
-    return converted(passed(screened).drop(DUPLICATES), dataset)
+    return converted(passed(screened).drop(FIRST_FILE, LAST_FILE), dataset)
 
 
-def current_rows(accepted: DataFrame, dataset: Dataset) -> DataFrame:
-    """The accepted rows that no later file replaces."""
-    if dataset.requires_key:
-        return last_version(accepted, dataset.key, FILE_ID)
-    keyed = has_key(dataset.key)
-    return last_version(accepted.where(keyed), dataset.key, FILE_ID).unionByName(accepted.where(~keyed))
+def current_rows(screened: DataFrame, dataset: Dataset) -> DataFrame:
+    """The accepted rows that no later file replaces, as the curated table holds them."""
+    return accepted_rows(screened.where(f"{FILE_ID} = {LAST_FILE}"), dataset).drop(FILE_ID)
 
 
 def count_by_file(screened: DataFrame) -> DataFrame:

@@ -71,5 +71,5 @@ def orders_date_range(
 ) -> DataFrame:
     """The stored orders from `first` through `last`; the other days' partitions aren't read."""
     lake = Lakehouse.scratch(spark)
-    upsert_accepted(lake, ORDERS, History(spark, data_dir).accepted(ORDERS))
+    lake.table(ORDERS).overwrite(History(spark, data_dir).curated(ORDERS))
     return lake.curated(ORDERS).where(F.col("date").between(first, last))

@@ -42,4 +42,4 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_batch_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file, whether its volume, reject mix or values are unlike those of earlier files."""
     history = History(spark, data_dir)
-    return history.for_each_dataset(lambda dataset: unusual_batches(batch_metrics(history.kept(dataset), dataset)))
+    return history.for_each_dataset(lambda dataset: unusual_batches(batch_metrics(history.screened(dataset), dataset)))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans.history import History
-from quayside.plans.shop import ORDER_ITEMS, ORDERS, PRODUCTS
+from quayside.plans.shop import ITEM_ORDER, ORDER_ITEMS, ORDERS, PRODUCTS
 from quayside.reports.audits import department_conflicts, order_findings, order_gaps
-from quayside.reports.profiles import column_profile, hot_keys, repeated_files, unknown_ids
+from quayside.reports.profiles import column_profile, hot_keys, repeated_files, unknown_keys
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that raw items name but that don't exist, with the number of those items."""
     history = History(spark, data_dir)
-    return unknown_ids(history.raw(ORDER_ITEMS), history.accepted(ORDERS), "order_id").toDF("order_id", "item_rows")
+    return unknown_keys(history.raw(ORDER_ITEMS), ITEM_ORDER, history.accepted(ORDERS)).toDF("order_id", "item_rows")
 
 
 def order_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:

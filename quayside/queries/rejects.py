@@ -44,20 +44,20 @@ def quarantine_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how often each single reason put rows into quarantine."""
     history = History(spark, data_dir)
-    return history.for_each_dataset(lambda dataset: reason_counts(history.kept(dataset), dataset))
+    return history.for_each_dataset(lambda dataset: reason_counts(history.screened(dataset), dataset))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, every raw row accounted for as rejected, replaced or current."""
     history = History(spark, data_dir)
-    return history.for_each_dataset(lambda dataset: reconciliation(history.kept(dataset), dataset))
+    return history.for_each_dataset(lambda dataset: reconciliation(history.screened(dataset), dataset))
 
 
 def unresolved_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were rejected and never repaired, with the number of items that each one blocks."""
     history = History(spark, data_dir)
-    blocked = orphans_by_parent(history.kept(ORDER_ITEMS), ITEM_ORDER).toDF("order_id", "blocked_item_rows")
-    unresolved = never_accepted(history.raw(ORDERS), history.kept(ORDERS), ORDERS)
+    blocked = orphans_by_parent(history.screened(ORDER_ITEMS), ITEM_ORDER).toDF("order_id", "blocked_item_rows")
+    unresolved = never_accepted(history.screened(ORDERS), ORDERS)
     return unresolved.join(blocked, "order_id", "left").fillna(0, ["blocked_item_rows"])
 
 
@@ -65,4 +65,4 @@ def late_parent_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orphaned items only came early, and how long their orders or products took to land."""
     history = History(spark, data_dir)
     parents = {link: history.accepted(history.dataset(link.parent)) for link in ORDER_ITEMS.parents}
-    return parent_waits(history.kept(ORDER_ITEMS), parents, landed_files(spark, data_dir))
+    return parent_waits(history.screened(ORDER_ITEMS), parents, landed_files(spark, data_dir))

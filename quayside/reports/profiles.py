@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField
 
 from quayside.functions.sql_text import literal, name_list, quoted
+from quayside.operators.foreign_keys import ForeignKey, ParentKeys, check_parents
+from quayside.operators.rules import REASONS, rejected
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID
-from quayside.session import materialize, spread
-
-BROADCAST_WORDS = 2_000_000
+from quayside.session import spread
 
 
 def column_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -98,18 +98,11 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
     )
 
 
-def unknown_ids(rows: DataFrame, parents: DataFrame, column: str, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
-    """The whole-number ids that `rows` name and `parents` lack, each with its `count` of rows.
+def unknown_keys(rows: DataFrame, link: ForeignKey, parent: DataFrame) -> DataFrame:
+    """The keys that `rows` name and `parent` lacks, each with its `count` of rows.
 
-    The parents' ids are packed into a bitmap of 64 neighbours per word. Unlike a Bloom filter it
-    misses nothing, and for ids handed out in sequence it is smaller too. Up to `broadcast_words` it
-    goes to every task and only the orphans are shuffled; a larger one is joined to the counted ids.
+    The rows are held against the parent's bitmap. Unlike a Bloom filter it misses nothing, and for
+    ids handed out in sequence it is smaller too.
     """
-    name = quoted(column)
-    word, bit = F.expr(f"shiftright({name}, 6) AS _word"), f"shiftleft(1L, int({name} & 63))"
-    bitmap = materialize(parents.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits")))
-    ids = rows.where(f"{name} IS NOT NULL").select(column, word)
-    absent = f"coalesce(_bits, 0) & {bit} = 0"
-    if bitmap.count() <= broadcast_words:
-        return ids.join(F.broadcast(bitmap), "_word", "left").where(absent).groupBy(column).count()
-    return ids.groupBy(column, "_word").count().join(bitmap, "_word", "left").where(absent).select(column, "count")
+    named = rows.select(link.column).dropna().groupBy(link.column).count()
+    return rejected(check_parents(named, {link: ParentKeys.of(parent, link.parent_column)})).drop(REASONS)

@@ -1,8 +1,4 @@
-"""Why rows were rejected, and proof that none went missing.
-
-`kept` is always the result of `screen_kept`: one row per key and file, with its verdict and the
-number of duplicates that it beat.
-"""
+"""Why rows were rejected, and proof that none went missing. `screened` is always the result of `screen`."""
 
 from __future__ import annotations
 
@@ -12,95 +8,75 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import seconds_between
-from quayside.operators.dedupe import DUPLICATES, duplicate_reason
+from quayside.operators.dedupe import duplicate_reason
 from quayside.operators.foreign_keys import ForeignKey
 from quayside.operators.joins import union_all
-from quayside.operators.rules import REASONS, check_rules, passed
+from quayside.operators.rules import REASONS, meets_all
+from quayside.operators.upsert import has_key
 from quayside.plans.dataset import Dataset
-from quayside.plans.screening import FILE_ID, current_rows
+from quayside.plans.screening import FILE_ID, LAST_FILE
 
 
-def reason_counts(kept: DataFrame, dataset: Dataset) -> DataFrame:
+def reason_counts(screened: DataFrame, dataset: Dataset) -> DataFrame:
     """Per file and single reason: the rows that name it, those that name nothing else, and their share."""
-    verdicts = (
-        kept.groupBy(FILE_ID, REASONS)
-        .agg(F.count("*").alias("rows"), F.sum(DUPLICATES).alias(DUPLICATES))
-        .withColumn("raw_rows", F.sum(F.col("rows") + F.col(DUPLICATES)).over(Window.partitionBy(FILE_ID)))
-    )
-    groups = F.stack(
-        F.lit(2), F.split(REASONS, ","), "rows", F.lit([duplicate_reason(dataset.key)]), DUPLICATES
-    ).alias("reasons", "rows")
+    duplicate = F.col(REASONS) == duplicate_reason(dataset.key)
     return (
-        verdicts.select(FILE_ID, "raw_rows", groups)
-        .where("rows > 0")
-        .withColumn("reason", F.explode("reasons"))
+        screened.groupBy(FILE_ID, REASONS)
+        .agg(F.count("*").alias("rows"))
+        .withColumn("raw_rows", F.sum("rows").over(Window.partitionBy(FILE_ID)))
+        .withColumn("reason", F.explode(F.when(duplicate, F.array(REASONS)).otherwise(F.split(REASONS, ","))))
         .groupBy(FILE_ID, "reason")
         .agg(
             F.expr("sum(rows) AS rejected_rows"),
-            F.expr("sum(if(size(reasons) = 1, rows, 0)) AS sole_rows"),
+            F.expr(f"sum(if(reason = {REASONS}, rows, 0)) AS sole_rows"),
             F.expr("sum(rows) / max(raw_rows) AS share"),
         )
     )
 
 
-def reconciliation(kept: DataFrame, dataset: Dataset) -> DataFrame:
+def reconciliation(screened: DataFrame, dataset: Dataset) -> DataFrame:
     """Per file, each raw row in exactly one class: duplicate, invalid, orphan, replaced or current."""
+    duplicate = F.col(REASONS) == duplicate_reason(dataset.key)
     orphan = F.col(REASONS).isin([link.reason for link in dataset.parents])
-    verdicts = kept.groupBy(FILE_ID).agg(
-        F.count("*").alias("kept"),
-        F.sum(DUPLICATES).alias("duplicate_rows"),
-        F.count(REASONS).alias("refused"),
+    return screened.groupBy(FILE_ID).agg(
+        F.count("*").alias("raw_rows"),
+        F.count_if(duplicate).alias("duplicate_rows"),
+        F.count_if(~duplicate & ~orphan).alias("invalid_rows"),
         F.count_if(orphan).alias("orphan_rows"),
-    )
-    current = current_rows(passed(kept), dataset).groupBy(FILE_ID).agg(F.count("*").alias("current_rows"))
-    return (
-        verdicts.join(current, FILE_ID, "left")
-        .fillna(0, ["current_rows"])
-        .selectExpr(
-            FILE_ID,
-            "kept + duplicate_rows AS raw_rows",
-            "duplicate_rows",
-            "refused - orphan_rows AS invalid_rows",
-            "orphan_rows",
-            "kept - refused - current_rows AS replaced_rows",
-            "current_rows",
-        )
+        F.expr(f"count_if({REASONS} IS NULL AND {FILE_ID} < {LAST_FILE}) AS replaced_rows"),
+        F.expr(f"count_if({REASONS} IS NULL AND {FILE_ID} = {LAST_FILE}) AS current_rows"),
     )
 
 
-def never_accepted(raw: DataFrame, kept: DataFrame, dataset: Dataset) -> DataFrame:
+def never_accepted(screened: DataFrame, dataset: Dataset) -> DataFrame:
     """The keys that every file rejected, for the source to resend.
 
     `had_good_row` marks those that were lost only because a bad row beat a good one in the dedupe.
     """
-    key = list(dataset.key)
-    unresolved = (
-        kept.dropna(subset=key)
-        .groupBy(*key)
+    kept_in = F.when(F.col(REASONS) != duplicate_reason(dataset.key), F.col(FILE_ID))
+    return (
+        screened.where(F.isnull(LAST_FILE) & has_key(dataset.key))
+        .groupBy(*dataset.key)
         .agg(
-            F.sum(F.col(DUPLICATES) + 1).alias("rejected_rows"),
+            F.count("*").alias("rejected_rows"),
             F.max(FILE_ID).alias("last_file_id"),
-            F.max_by(REASONS, FILE_ID).alias("last_reasons"),
-            F.bool_and(F.isnotnull(REASONS)).alias("unresolved"),
+            F.max_by(REASONS, kept_in).alias("last_reasons"),
+            F.bool_or(F.expr(meets_all(dataset.rules))).alias("had_good_row"),
         )
-        .where("unresolved")
-        .drop("unresolved")
     )
-    good = passed(check_rules(raw, dataset.rules)).select(*key, F.lit(True).alias("had_good_row")).distinct()
-    return unresolved.join(good, key, "left").fillna(False, ["had_good_row"])
 
 
-def orphans_by_parent(kept: DataFrame, link: ForeignKey) -> DataFrame:
+def orphans_by_parent(screened: DataFrame, link: ForeignKey) -> DataFrame:
     """The number of `orphan_rows` that each unknown parent key held back."""
-    orphans = kept.where(F.col(REASONS) == link.reason)
+    orphans = screened.where(F.col(REASONS) == link.reason)
     return orphans.groupBy(link.column).agg(F.count("*").alias("orphan_rows"))
 
 
-def parent_waits(kept: DataFrame, accepted_parents: Mapping[ForeignKey, DataFrame], files: DataFrame) -> DataFrame:
+def parent_waits(screened: DataFrame, accepted_parents: Mapping[ForeignKey, DataFrame], files: DataFrame) -> DataFrame:
     """Per file and reason: how many orphans only came early, and how many hours their parent took to land."""
     parent_key = F.coalesce(*[F.when(F.col(REASONS) == link.reason, F.col(link.column)) for link in accepted_parents])
     orphans = (
-        kept.where(F.col(REASONS).isin([link.reason for link in accepted_parents]))
+        screened.where(F.col(REASONS).isin([link.reason for link in accepted_parents]))
         .groupBy(FILE_ID, F.col(REASONS).alias("reason"), parent_key.alias("key"))
         .agg(F.count("*").alias("rows"))
     )

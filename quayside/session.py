@@ -20,6 +20,8 @@ from quayside.sources.storage import Storage
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SMALL_BYTES = 4 * 2**20
+
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -79,6 +81,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether there are so few rows that looking at them first would cost more than it could save."""
+    return estimated_bytes(rows) <= SMALL_BYTES
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan with far fewer splits than cores out to all cores, ahead of CPU-heavy work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -21,7 +21,7 @@ from quayside.reports.arrivals import CREATED
 from quayside.sources.storage import literal_path
 from quayside.streaming.triggers import start_stream
 
-_NUMBERED_FILE = r"(-?[0-9]{1,19})\.csv"
+_NUMBERED_FILE = r"([+-]?[0-9]+)\.csv"
 
 
 def stream_files(
@@ -34,12 +34,12 @@ def stream_files(
     A file may be a folder of parts if the folder appears all at once.
     """
     prefix = raw_prefix(dataset.name)
-    number = F.regexp_extract("_metadata.file_path", f"/{_NUMBERED_FILE}(/[^/]+)?$", 1).try_cast("long")
+    stem = f"substring_index(substring_index(_metadata.file_path, {literal('/' + prefix)}, -1), '.csv', 1)"
     rows = (
         lake.spark.readStream.schema(dataset.schema)
         .options(**lake.csv.options)
         .csv(f"{literal_path(f'{lake.root}/{prefix}')}*.csv")
-        .withColumn(FILE_ID, number)
+        .withColumn(FILE_ID, F.expr(f"try_cast({stem} AS bigint)"))
         .where(f"{FILE_ID} IS NOT NULL")
     )
 
