@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.sql_text import literal, name_list, quoted
 from quayside.operators.rules import REASONS
+from quayside.operators.skew import with_hot_keys_apart
 from quayside.operators.upsert import has_key
 
 DUPLICATES = "duplicates"
