@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType, TimestampNTZType
 
-# The layouts yyyy-MM-dd and yyyy-MM-ddTHH:mm:ss, with 9 for any digit, and a decimal with an optional exponent.
+# The layouts yyyy-MM-dd and yyyy-MM-ddTHH:mm:ss, with 9 for any digit, and the patterns of numbers.
 DATE_LAYOUT = "9999-99-99"
 TIMESTAMP_LAYOUT = "9999-99-99T99:99:99"
+INTEGER_PATTERN = r"[+-]?[0-9]++"
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)?|NaN"
 
 
@@ -19,7 +20,7 @@ def strict_cast(text: str, data_type: DataType) -> str:
     """SQL that converts the expression `text` to `data_type`, or gives null if it doesn't fit."""
     if isinstance(data_type, StringType):
         return text
-    return f"CASE WHEN {_is_laid_out(text, data_type)} THEN try_cast({text} AS {data_type.simpleString()}) END"
+    return f"if({_is_laid_out(text, data_type)}, try_cast({text} AS {data_type.simpleString()}), NULL)"
 
 
 def strict_timestamp(text: str) -> str:
@@ -33,12 +34,24 @@ def strict_date(text: str) -> str:
 
 
 def _is_laid_out(text: str, data_type: DataType) -> str:
-    """SQL for what the cast doesn't check. It runs on every row, so it avoids patterns where it can."""
+    """SQL for what the cast doesn't check."""
     if isinstance(data_type, (DateType, TimestampNTZType)):
-        layout = DATE_LAYOUT if isinstance(data_type, DateType) else TIMESTAMP_LAYOUT
-        return f"mask({text}, NULL, NULL, '9', NULL) = '{layout}' AND NOT startswith({text}, '0000')"
-    if isinstance(data_type, IntegralType):
-        return f"left({text}, 1) BETWEEN '+' AND '9' AND right({text}, 1) BETWEEN '0' AND '9'"
-    if isinstance(data_type, FractionalType):
-        return rf"{text} RLIKE r'\A(?:{DECIMAL_PATTERN})\z'"
+        return _has_layout(text, DATE_LAYOUT if isinstance(data_type, DateType) else TIMESTAMP_LAYOUT)
+    if isinstance(data_type, (IntegralType, FractionalType)):
+        pattern = INTEGER_PATTERN if isinstance(data_type, IntegralType) else DECIMAL_PATTERN
+        return rf"{text} RLIKE r'\A(?:{pattern})\z'"
     return "true"
+
+
+def _has_layout(text: str, layout: str) -> str:
+    """With the separators in place and a digit at either end, the cast accepts only digits between them.
+
+    This runs on every raw row, and looking at these few bytes is several times faster than a pattern.
+    """
+
+    def byte(position: int) -> str:
+        return f"substr(binary({text}), {position}, 1)"
+
+    separators = [f"{byte(position)} = binary('{sign}')" for position, sign in enumerate(layout, 1) if sign != "9"]
+    ends = [f"{text} >= '0001'", f"{byte(-1)} >= binary('0')", f"{byte(-1)} <= binary('9')"]
+    return " AND ".join([f"octet_length({text}) = {len(layout)}", *separators, *ends])

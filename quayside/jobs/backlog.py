@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +21,8 @@ from quayside.operators.foreign_keys import ForeignKey, ParentKeys
 from quayside.operators.joins import union_all
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID, Parents, accepted_rows, count_by_file, current_rows, screen
-from quayside.session import cached, side_by_side
+from quayside.scratch import materialize, scratch_scope
+from quayside.session import side_by_side
 from quayside.sources.quarantine import rejects_by_file
 from quayside.sources.run_log import NO_ROWS, LoadReport
 
@@ -87,10 +88,10 @@ def load_backlog(lake: Lakehouse, raw: RowsByDataset, load_id: str, rebuild: boo
 def screened_together(lake: Lakehouse, raw: RowsByDataset, load_id: str) -> Iterator[RowsByDataset]:
     """Screen the files of several datasets; a child file sees the parents of earlier files only."""
     screened: dict[Dataset, DataFrame] = {}
-    with ExitStack() as caches:
+    with scratch_scope(lake.spark):
         for dataset in sorted(raw, key=lake.datasets.index):
             parents = _parents(lake.target(dataset), screened, load_id)
-            screened[dataset] = caches.enter_context(cached(screen(raw[dataset], dataset, parents)))
+            screened[dataset] = materialize(screen(raw[dataset], dataset, parents))
         yield screened
 
 
@@ -122,10 +123,10 @@ def table_writes(lake: Lakehouse, screened: RowsByDataset, load_id: str, rebuild
     def write(dataset: Dataset) -> None:
         table = lake.table(dataset)
         current = current_rows(screened[dataset], dataset)
-        if rebuild and table.exists():
-            table.overwrite(current, load_id)
+        if rebuild:
+            table.overwrite(current, load_id, create_empty=False)
         else:
-            table.upsert(current, dataset.key, load_id, cache=False)
+            table.upsert(current, dataset.key, load_id)
 
     return [partial(write, dataset) for dataset in screened]
 

@@ -9,8 +9,7 @@ from contextlib import ExitStack
 from pyspark import inheritable_thread_target
 
 from quayside.jobs.ingest import Alert, ingest_file, log_failure
-from quayside.lakehouse import Lakehouse, parents_in
-from quayside.plans.dataset import Dataset
+from quayside.lakehouse import Lakehouse
 from quayside.sources.run_log import LoadReport
 
 
@@ -22,9 +21,8 @@ def ingest_side_by_side(lake: Lakehouse, keys: Mapping[str, str], alert: Alert =
     parents' lanes are free to run ahead. Readers are never blocked and always see whole versions.
     """
 
-    def ingest(dataset: Dataset, key: str, batch_id: str, versions: dict[str, Future]) -> LoadReport:
-        parents = parents_in(dataset, {name: version.result() for name, version in versions.items()})
-        return ingest_file(lake, key, batch_id, alert, parents)
+    def ingest(key: str, batch_id: str, versions: dict[str, Future]) -> LoadReport:
+        return ingest_file(lake, key, batch_id, alert, {name: version.result() for name, version in versions.items()})
 
     with ExitStack() as pools:
         lanes: dict[str | None, ThreadPoolExecutor] = {}
@@ -38,8 +36,8 @@ def ingest_side_by_side(lake: Lakehouse, keys: Mapping[str, str], alert: Alert =
         for batch_id, key in keys.items():
             if dataset := lake.route(key):
                 tables = lake.target(dataset).parent_tables
-                versions = {name: queue(name, table.snapshot) for name, table in tables.items()}
-                runs.append(queue(dataset.name, ingest, dataset, key, batch_id, versions))
+                versions = {name: queue(name, table.version) for name, table in tables.items()}
+                runs.append(queue(dataset.name, ingest, key, batch_id, versions))
             else:
                 runs.append(queue(None, ingest_file, lake, key, batch_id, alert))
         return [run.result() for run in runs]

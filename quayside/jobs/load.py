@@ -11,11 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.lakehouse import Target
+from quayside.lakehouse import Target, Versions
 from quayside.operators.rules import REASONS, rejected
 from quayside.plans.dataset import Dataset
-from quayside.plans.screening import FILE_ID, Parents, accepted_rows, screen
-from quayside.session import cached, side_by_side
+from quayside.plans.screening import FILE_ID, accepted_rows, screen
+from quayside.scratch import materialize, scratch_scope
+from quayside.session import side_by_side
 from quayside.sources.csv_files import CsvFormat
 from quayside.sources.quarantine import BATCH_ID, Quarantine
 from quayside.sources.run_log import LoadReport
@@ -63,16 +64,17 @@ def load_file(
     return report
 
 
-def load_batch(target: Target, raw: DataFrame, batch_id: str, parents: Parents | None = None) -> LoadReport:
-    """Load the rows of one file, checking them against the stored parents unless others are given.
+def load_batch(target: Target, raw: DataFrame, batch_id: str, parent_versions: Versions | None = None) -> LoadReport:
+    """Load the rows of one file, checking them against the stored parents, by default their newest versions.
 
     The file is read and screened once; the counts and both writes work from that result.
     """
     dataset = target.dataset
-    parents = target.stored_parents() if parents is None else parents
-    unchecked = [link.parent for link, keys in parents.items() if keys is None]
-    screened = screen(raw.withColumn(FILE_ID, F.lit(0)), dataset, parents).select(*dataset.columns, REASONS)
-    with cached(screened):
+    with scratch_scope(raw.sparkSession):
+        parents = target.stored_parents(parent_versions)
+        unchecked = [link.parent for link, keys in parents.items() if keys is None]
+        verdicts = screen(raw.withColumn(FILE_ID, F.lit(0)), dataset, parents)
+        screened = materialize(verdicts.select(*dataset.columns, REASONS))
         raw_rows, rejected_rows = screened.selectExpr("count(*)", f"count({REASONS})").first()
         report = LoadReport.from_counts(batch_id, dataset.name, raw_rows, rejected_rows, unchecked)
         writes = []
@@ -81,7 +83,7 @@ def load_batch(target: Target, raw: DataFrame, batch_id: str, parents: Parents |
             writes.append(partial(target.quarantine.append, dataset, rejects))
         if report.accepted_rows:
             accepted = accepted_rows(screened, dataset)
-            writes.append(partial(target.table.upsert, accepted, dataset.key, batch_id, cache=False))
+            writes.append(partial(target.table.upsert, accepted, dataset.key, batch_id))
         write_all(raw.sparkSession, writes)
     log.info("%s", report)
     return report

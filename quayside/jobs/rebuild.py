@@ -15,7 +15,7 @@ from quayside.operators.upsert import last_version
 from quayside.plans.dataset import Dataset
 from quayside.plans.history import History
 from quayside.plans.screening import FILE_ID
-from quayside.session import cached, side_by_side
+from quayside.session import side_by_side
 from quayside.sources.quarantine import BATCH_ID, Quarantine, rejects_by_file
 from quayside.sources.run_log import LoadReport
 
@@ -44,7 +44,7 @@ def restore_curated(lake: Lakehouse, history: History, datasets: Sequence[Datase
     """Store and register the curated tables, by default all, as the files' order of arrival left them."""
 
     def restore(dataset: Dataset) -> None:
-        retry_refused(lambda: lake.table(dataset).upsert(history.curated(dataset), dataset.key))
+        retry_refused(lambda: lake.table(dataset).overwrite(history.curated(dataset), create_empty=False))
         lake.refresh_catalog(dataset)
 
     side_by_side(lake.spark, restore, datasets or lake.datasets)
@@ -58,9 +58,8 @@ def upsert_accepted(lake: Lakehouse, dataset: Dataset, accepted: DataFrame) -> N
 
 def restore_quarantine(quarantine: Quarantine, history: History, dataset: Dataset) -> dict[str, int]:
     """Store every row that the dataset's files had rejected, and return their number by batch id."""
-    with cached(rejects_by_file(history.screened(dataset))) as rejects:
-        counts = dict(rejects.groupBy(BATCH_ID).count().collect())
-        retry_refused(lambda: quarantine.append(dataset, rejects))
+    retry_refused(lambda: quarantine.append(dataset, rejects_by_file(history.screened(dataset))))
+    counts = dict(quarantine.read(dataset).groupBy(BATCH_ID).count().collect())
     for batch_id, count in counts.items():
         log.info("batch %s (%s): %d rejected", batch_id, dataset.name, count)
     return counts

@@ -13,7 +13,7 @@ from quayside.operators.foreign_keys import check_parents
 from quayside.operators.rules import REASONS, passed
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID, converted
-from quayside.session import materialize
+from quayside.scratch import materialize
 from quayside.sources.quarantine import BATCH_ID
 from quayside.sources.run_log import LoadReport
 

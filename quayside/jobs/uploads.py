@@ -14,7 +14,8 @@ from quayside.operators.rules import REASONS
 from quayside.operators.upsert import last_version
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID, FIRST_FILE
-from quayside.session import materialize, spread
+from quayside.scratch import materialize
+from quayside.session import spread
 from quayside.sources.inputs import UPLOAD_SCHEMA
 from quayside.sources.run_log import LOADED, NO_ROWS, NO_VALID_ROWS, UNKNOWN_DATASET
 from quayside.sources.table import Snapshot, Table
@@ -52,8 +53,9 @@ def ingest_uploads(lake: Lakehouse, uploads: DataFrame, load_id: str) -> DataFra
         rejecting = account.where("rejected_rows > 0").agg(F.collect_set("dataset")).first()[0]
         faulty = {each: rows for each, rows in screened.items() if each.name in rejecting}
         write_all(lake.spark, quarantine_writes(lake, faulty, load_id) + table_writes(lake, screened, load_id))
-    retry_refused(lambda: upload_log(lake).replace_partitions(account.withColumn("load_id", F.lit(load_id))))
-    return account
+        entries = account.withColumn("load_id", F.lit(load_id))
+        retry_refused(lambda: upload_log(lake).replace_partitions(entries))
+    return upload_log(lake).read(entries.schema, partitions=[(load_id,)]).drop("load_id")
 
 
 def _tallies(screened: DataFrame, dataset: Dataset, before: Snapshot | None) -> DataFrame:

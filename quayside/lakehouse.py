@@ -8,17 +8,21 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.object_keys import raw_prefix
-from quayside.operators.foreign_keys import ParentKeys
+from quayside.operators.foreign_keys import ForeignKey, ParentKeys
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import Parents, converted
 from quayside.plans.shop import SHOP
-from quayside.session import scratch_folder, small_frame
+from quayside.scratch import scratch_folder
+from quayside.session import small_frame
 from quayside.sources.catalog import Catalog
 from quayside.sources.csv_files import CsvFormat
 from quayside.sources.landing import LandingZone
 from quayside.sources.quarantine import Quarantine
 from quayside.sources.run_log import RunLog
-from quayside.sources.table import Snapshot, Table
+from quayside.sources.table import Table
+
+# Version numbers by table name.
+Versions = Mapping[str, int]
 
 
 @dataclass(frozen=True)
@@ -35,17 +39,14 @@ class Target:
         if missing:
             raise ValueError(f"{self.dataset.name} needs the location of {', '.join(sorted(missing))}")
 
-    def stored_parents(self) -> Parents:
-        """The parents as storage holds them now; None for a table that doesn't exist yet."""
-        return parents_in(self.dataset, {name: table.snapshot() for name, table in self.parent_tables.items()})
+    def stored_parents(self, versions: Versions | None = None) -> Parents:
+        """The parents as storage holds them now, or in the given versions; None for a table that doesn't exist."""
 
+        def keys(link: ForeignKey) -> ParentKeys | None:
+            snapshot = self.parent_tables[link.parent].snapshot((versions or {}).get(link.parent))
+            return ParentKeys.of(snapshot.read(), link.parent_column) if snapshot else None
 
-def parents_in(dataset: Dataset, snapshots: Mapping[str, Snapshot | None]) -> Parents:
-    """The dataset's parents as given versions of their tables hold them."""
-    return {
-        link: ParentKeys.of(snapshots[link.parent].read(), link.parent_column) if snapshots[link.parent] else None
-        for link in dataset.parents
-    }
+        return {link: keys(link) for link in self.dataset.parents}
 
 
 class Lakehouse:

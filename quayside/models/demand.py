@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup
-from quayside.session import materialize
+from quayside.scratch import materialize
 
 # Added to the variance of the training days, in days squared: a few days of history give no steep trend.
 _TREND_DAMPING = 10

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup
-from quayside.session import materialize
+from quayside.scratch import materialize
 
 
 def recommend(

@@ -8,7 +8,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import materialize
+from quayside.scratch import materialize
 
 MEASURES = ["recency_days", "orders", "revenue"]
 

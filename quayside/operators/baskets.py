@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup, union_all
-from quayside.session import materialize
+from quayside.scratch import materialize
 
 TILE_ITEMS = 128
 _MASK_BITS = 63

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup
-from quayside.session import materialize
+from quayside.scratch import materialize
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:

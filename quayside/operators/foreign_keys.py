@@ -18,7 +18,8 @@ from pyspark.sql.types import IntegralType
 from quayside.functions.sql_text import literal, quoted
 from quayside.operators.joins import lookup
 from quayside.operators.rules import REASONS, reject
-from quayside.session import is_small, materialize
+from quayside.scratch import materialize
+from quayside.session import is_small
 
 log = logging.getLogger(__name__)
 

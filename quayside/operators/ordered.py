@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.session import materialize
+from quayside.scratch import materialize
 
 _RANGE = "_range"
 

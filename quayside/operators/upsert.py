@@ -17,9 +17,13 @@ def has_key(key: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key))
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`target` after each `source` row has inserted its key or replaced all columns stored for it."""
-    return target.join(source.select(*key), list(key), "left_anti").unionByName(source).select(*target.columns)
+def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], cleared: DataFrame | None = None) -> DataFrame:
+    """`target` after each `source` row has inserted its key or replaced all columns stored for it.
+
+    `cleared` holds the keys that lose their stored row: those of `source`, and any that are to be deleted.
+    """
+    cleared = source.select(*key) if cleared is None else cleared
+    return target.join(cleared, list(key), "left_anti").unionByName(source).select(*target.columns)
 
 
 def last_version(versions: DataFrame, key: Sequence[str], file: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.dedupe import mark_duplicates
 from quayside.operators.foreign_keys import ForeignKey, ParentKeys, check_parents
-from quayside.operators.rules import REASONS, check_rules, passed
+from quayside.operators.rules import REASONS, check_rules, passed, reject
 from quayside.operators.skew import with_aggregates, with_hot_keys_apart
 from quayside.operators.upsert import has_key
 from quayside.plans.dataset import Dataset
@@ -35,16 +35,17 @@ def screen(raw: DataFrame, dataset: Dataset, parents: Parents) -> DataFrame:
     """Every raw row with its `reject_reasons`: a duplicate, else its broken rules, else an orphan.
 
     `first_file` and `last_file` are the first and the last file that had the row's key accepted.
-    The rows are checked before they are deduped, so that one shuffle by key finds both the
-    duplicates within a file and the versions across files.
+    The parents are looked up first, so that one shuffle by key then finds both the duplicates
+    within a file and the versions across files.
     """
     accepted_in = F.expr(f"if({REASONS} IS NULL, {FILE_ID}, NULL)")
     span = {FIRST_FILE: F.min(accepted_in), LAST_FILE: F.max(accepted_in)}
 
     def verdicts(rows: DataFrame, hot: bool) -> DataFrame:
-        checked = check_parents(check_rules(rows, dataset.rules), parents)
-        marked = mark_duplicates(checked, dataset.key, dataset.precedence, [FILE_ID], hot)
-        return with_aggregates(marked, dataset.key, span, hot)
+        linked = check_parents(rows, parents).withColumnRenamed(REASONS, "_orphan")
+        marked = mark_duplicates(linked, dataset.key, dataset.precedence, [FILE_ID], hot)
+        checked = reject(check_rules(marked, dataset.rules), "_orphan").drop("_orphan")
+        return with_aggregates(checked, dataset.key, span, hot)
 
     screened = with_hot_keys_apart(raw, dataset.key, verdicts)
     if dataset.requires_key:

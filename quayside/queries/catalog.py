@@ -14,7 +14,8 @@ from quayside.plans.dataset import Dataset
 from quayside.plans.history import History
 from quayside.plans.shop import ORDERS, PRODUCTS, SHOP
 from quayside.reports.sales import DAILY_REVENUE, DEPARTMENT_COUNTS, WEEKLY_DEPARTMENT_SALES
-from quayside.session import materialize, side_by_side
+from quayside.scratch import materialize
+from quayside.session import side_by_side
 
 
 def _answer(spark: SparkSession, data_dir: str, statement: str, *datasets: Dataset) -> DataFrame:

@@ -9,7 +9,7 @@ from quayside.plans.dataset import Dataset
 from quayside.plans.history import History
 from quayside.plans.shop import ITEM_ORDER, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP
 from quayside.reports.rejects import never_accepted, orphans_by_parent, parent_waits, reason_counts, reconciliation
-from quayside.session import scratch_folder
+from quayside.scratch import scratch_folder
 from quayside.sources.inputs import landed_files
 from quayside.sources.quarantine import Quarantine
 

@@ -14,7 +14,8 @@ from quayside.operators.rules import REASONS, check_rules, passed, rejected
 from quayside.plans.history import History
 from quayside.plans.screening import FILE_ID
 from quayside.plans.shop import ITEM_ORDER, ITEM_PRODUCT, ORDER_ITEMS, ORDERS, PRODUCTS
-from quayside.session import materialize, scratch_folder, side_by_side
+from quayside.scratch import materialize, scratch_folder
+from quayside.session import side_by_side
 from quayside.sources.quarantine import Quarantine, rejects_by_file
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from quayside.jobs.load import load_batch
 from quayside.lakehouse import Lakehouse
-from quayside.operators.foreign_keys import ForeignKey, ParentKeys
+from quayside.operators.foreign_keys import ForeignKey
 from quayside.operators.rules import REASONS, Rule, not_null
 from quayside.plans.dataset import Dataset
 from quayside.sources.inputs import read_input
@@ -41,9 +41,12 @@ def load_declared_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the shipment lines as one file, and read every row back from the curated or the quarantine table."""
     dataset = SHIPMENT_LINES
     lake = Lakehouse.scratch(spark, [dataset])
-    parents = {
-        link: ParentKeys.of(read_input(spark, data_dir, link.parent), link.parent_column) for link in dataset.parents
-    }
-    load_batch(lake.target(dataset), read_input(spark, data_dir, dataset.name, dataset.schema), "1", parents)
+    target = lake.target(dataset)
+
+    def store_keys(link: ForeignKey) -> None:
+        target.parent_tables[link.parent].overwrite(read_input(spark, data_dir, link.parent).select(link.parent_column))
+
+    side_by_side(spark, store_keys, dataset.parents)
+    load_batch(target, read_input(spark, data_dir, dataset.name, dataset.schema), "1")
     stored = lake.curated(dataset).unionByName(lake.rejected(dataset), allowMissingColumns=True)
     return stored.select(*dataset.columns, REASONS)

@@ -18,7 +18,8 @@ from quayside.plans.history import History
 from quayside.plans.screening import FILE_ID
 from quayside.plans.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from quayside.reports.changes import change_counts, date_moves, restated_revenue, version_history
-from quayside.session import materialize, small_frame
+from quayside.scratch import materialize
+from quayside.session import small_frame
 
 _REDRIVE_SCHEMA = (
     "dataset string, file_id bigint, status string, raw_rows bigint, rejected_rows bigint, accepted_rows bigint, "

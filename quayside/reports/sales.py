@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.amounts import finite, finite_sum
 from quayside.operators.joins import lookup
 from quayside.operators.ordered import exact_median
-from quayside.session import materialize
+from quayside.scratch import materialize
 
 DEPARTMENT_COUNTS = """
     SELECT department, count(*) AS n

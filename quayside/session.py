@@ -1,12 +1,11 @@
-"""Session set-up, shared scratch space and small helpers for running Spark work."""
+"""Session set-up and small helpers for running Spark work."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import os
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,69 +14,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayside.sources.storage import Storage
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SMALL_BYTES = 4 * 2**20
 
 DEFAULT_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # File after file runs the same plans, whose generated code overflows the default cache of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+# One machine needs few partitions, and lists its own disk faster than it starts a job to do so.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Leave `master` out under spark-submit, which supplies it."""
-    builder = SparkSession.builder.appName("quayside").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder that every executor can reach and that lasts until the application ends."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/quayside-{label}-{uuid.uuid4().hex}"
-    Storage(spark, folder).make_temporary_folder(folder)
-    return folder
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
-    return context.getCheckpointDir()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage, so that later steps neither repeat nor lose the work."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
 
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. Leave `master` out under spark-submit, which supplies it.
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block; lost blocks are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    The settings only affect speed: the library gives the same results in a session of your own.
+    """
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("quayside").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's optimizer expects, without running anything. It errs on the high side."""
+    """The size that Spark's optimizer expects, without running anything. Filters don't lower it."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -96,7 +67,7 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     """Submit independent Spark jobs at the same time and return their results in order."""
     items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in running]
 
 

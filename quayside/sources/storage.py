@@ -6,6 +6,8 @@ import posixpath
 import re
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -107,3 +109,13 @@ class Storage:
             raise FileExistsError(folder)
         self.make_folder(folder)
         self._files.deleteOnExit(self._path(folder))
+
+    @contextmanager
+    def temporary_folder(self, folder: str) -> Iterator[None]:
+        """Make a folder that doesn't exist yet, and remove it again when the block ends."""
+        self.make_temporary_folder(folder)
+        try:
+            yield
+        finally:
+            self._files.delete(self._path(folder), True)
+            self._files.cancelDeleteOnExit(self._path(folder))

@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -27,14 +26,15 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 
 from quayside.functions.sql_text import literal, quoted
 from quayside.operators.upsert import upsert
-from quayside.session import cached, estimated_bytes, small_frame
+from quayside.session import estimated_bytes, is_small, small_frame
 from quayside.sources.storage import Storage, literal_path
 
 # A partition's values as text; the empty tuple for the only partition of an unpartitioned table.
 Partition = tuple[str | None, ...]
 
 _WRITE = "_write"
-_SMALL_WRITE_BYTES = 64 * 2**20
+_SMALL_WRITE_BYTES = 16 * 2**20
+_LARGE_FILE_BYTES = 8 * 2**20
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -90,13 +90,17 @@ class Table:
         """The published version numbers, oldest first."""
         return [int(name.removesuffix(".json")) for name in self._storage.names(f"{self.path}/versions")]
 
+    def version(self) -> int:
+        """The newest version number; 0 before the first write."""
+        return max(self.versions(), default=0)
+
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
-        return bool(self.versions())
+        return self.version() > 0
 
     def snapshot(self, version: int | None = None) -> Snapshot | None:
         """A version, by default the newest. None before the first write, which is version 1."""
-        version = max(self.versions(), default=0) if version is None else version
+        version = self.version() if version is None else version
         if version == 0:
             return None
         saved = json.loads(self._storage.read_text(self._version_path(version)))
@@ -117,10 +121,12 @@ class Table:
             snapshot = self.snapshot(snapshot.version - 1)
         return snapshot
 
-    def read(self, if_missing: StructType | str | None = None) -> DataFrame:
+    def read(
+        self, if_missing: StructType | str | None = None, partitions: Iterable[Partition] | None = None
+    ) -> DataFrame:
         """The rows of the newest version. Given the schema `if_missing`, a missing table reads as empty."""
         if snapshot := self.snapshot():
-            return snapshot.read()
+            return snapshot.read(partitions)
         if if_missing is None:
             raise FileNotFoundError(f"no table at {self.path}")
         return small_frame(self.spark, [], if_missing)
@@ -130,10 +136,12 @@ class Table:
         snapshot = self.snapshot()
         return snapshot.read().select(*columns).distinct() if snapshot else None
 
-    def overwrite(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Make `rows` the whole table, even if there are none."""
+    def overwrite(self, rows: DataFrame, load_id: str | None = None, *, create_empty: bool = True) -> None:
+        """Make `rows` the whole table. `create_empty` says whether a missing table is created without rows too."""
         base = self.snapshot()
-        self._publish(self._prepare(base, rows, base.folders if base else (), rows.schema, load_id))
+        publish = self._publish if create_empty else self._publish_unless_empty
+        arranged = _arranged(rows, self._layout(base))
+        publish(self._prepare(base, arranged, base.folders if base else (), rows.schema, load_id))
 
     def replace_partitions(
         self, rows: DataFrame, load_id: str | None = None, dropping: Collection[Partition] = ()
@@ -144,44 +152,36 @@ class Table:
         """
         base = self.snapshot()
         schema = _widened(base.schema, rows.schema) if base else rows.schema
-        self._publish_unless_empty(self._prepare(base, rows, dropping, schema, load_id))
+        self._publish_unless_empty(self._prepare(base, _arranged(rows, self._layout(base)), dropping, schema, load_id))
 
     def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        load_id: str | None = None,
-        *,
-        delete_flag: str | None = None,
-        cache: bool = True,
+        self, rows: DataFrame, key: Sequence[str], load_id: str | None = None, *, delete_flag: str | None = None
     ) -> None:
         """Insert or replace `rows`, which hold each key once. The first rows create the table.
 
         Only the partitions that gain a row or hold one of the keys are rewritten, so a row whose
         partition value changes leaves no copy behind. `delete_flag` names a boolean column that
-        isn't stored: a row in which it is true only removes its key. The rows are read several
-        times; turn `cache` off if they come from a cache already.
+        isn't stored: a row in which it is true only removes its key. Unless they create the
+        table the rows are read several times, so `materialize` them if they are costly to compute.
         """
-
-        def without_deleted(merged: DataFrame) -> DataFrame:
-            return merged.where(~F.col(delete_flag)).drop(delete_flag) if delete_flag else merged
-
+        new = rows.where(~F.col(delete_flag)).drop(delete_flag) if delete_flag else rows
         base = self.snapshot()
-        schema = without_deleted(rows).schema
         if base is None:
-            self._publish_unless_empty(self._prepare(None, without_deleted(rows), (), schema, load_id))
+            self._publish_unless_empty(self._prepare(None, _arranged(new, self.partition_by), (), new.schema, load_id))
             return
-        if _types(schema) != _types(base.schema):
-            raise ValueError(f"{self.path} holds {base.schema.simpleString()}, not {schema.simpleString()}")
-        with cached(rows) if cache else nullcontext():
-            stored, touched = base.read(), {()}
-            if base.partition_by:
-                touched = _touched_partitions(base, stored, rows, key)
-                stored = stored.where(_is_among(base.partition_by, touched))
-            if delete_flag:
-                stored = stored.withColumn(delete_flag, F.lit(False))
-            merged = without_deleted(upsert(stored, rows, key))
-            self._publish(self._prepare(base, merged, touched, base.schema, load_id))
+        if _types(new.schema) != _types(base.schema):
+            raise ValueError(f"{self.path} holds {base.schema.simpleString()}, not {new.schema.simpleString()}")
+        stored, touched = base.read(), {()}
+        if base.partition_by:
+            touched = _touched_partitions(base, stored, rows, key)
+            stored = stored.where(_is_among(base.partition_by, touched))
+        keys = rows.select(*key)
+        if is_small(keys) and _has_large_files(stored):
+            # Few keys can go to the stored rows, which then pass from file to file without a shuffle.
+            merged = upsert(stored, _arranged(new, base.partition_by), key, F.broadcast(keys))
+        else:
+            merged = _arranged(upsert(stored, new, key, keys), base.partition_by)
+        self._publish(self._prepare(base, merged, touched, base.schema, load_id))
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Partition folders that only versions older than the newest `keep_versions` use."""
@@ -191,6 +191,9 @@ class Table:
         used = [{snapshot.location(partition) for partition in snapshot.folders} for snapshot in snapshots]
         return sorted(set().union(*used[:-keep_versions]).difference(*used[-keep_versions:]))
 
+    def _layout(self, base: Snapshot | None) -> tuple[str, ...]:
+        return base.partition_by if base else self.partition_by
+
     def _prepare(
         self,
         base: Snapshot | None,
@@ -200,7 +203,7 @@ class Table:
         load_id: str | None,
     ) -> Snapshot:
         """Write the data of the version that follows `base`. Nobody sees it until it is published."""
-        partition_by = base.partition_by if base else self.partition_by
+        partition_by = self._layout(base)
         folders = {each: folder for each, folder in (base.folders if base else {}).items() if each not in replaced}
         folders |= self._write(rows, partition_by)
         version = base.version + 1 if base else 1
@@ -208,7 +211,7 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> dict[Partition, str]:
         folder = f"{_WRITE}={uuid.uuid4().hex}"
-        _arranged_for_writing(rows, partition_by).write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
         written: dict[Partition, str] = {(): folder}
         for _ in partition_by:
             written = {
@@ -267,7 +270,7 @@ def _is_among(partition_by: Sequence[str], partitions: Collection[Partition]) ->
     return f"{_partition_of_row(partition_by)} IN ({', '.join(listed)})" if listed else "false"
 
 
-def _arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def _arranged(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Give a small partition one file, and split a hot one over many tasks.
 
     Rebalancing goes by bytes alone, so it would leave all files of a small write to a single task.
@@ -279,6 +282,11 @@ def _arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataF
     return rows.hint("rebalance", *partition_by)
 
 
+def _has_large_files(stored: DataFrame) -> bool:
+    """Whether the files are worth keeping as they are cut. If not, the next shuffle compacts them."""
+    return estimated_bytes(stored) >= _LARGE_FILE_BYTES * max(len(stored._jdf.inputFiles()), 1)
+
+
 def _partition_value(folder_name: str) -> str | None:
     value = folder_name.partition("=")[2]
     return None if value == _NULL_PARTITION else unquote(value)

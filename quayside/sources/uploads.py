@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.functions import csv_text
 from quayside.functions.object_keys import dataset_of, raw_prefix
@@ -29,10 +29,7 @@ def read_uploads(uploads: DataFrame, dataset: Dataset) -> DataFrame:
     their type, are null; extra cells are dropped.
     """
     lines = _data_lines(uploads.where(F.col("object_key").startswith(raw_prefix(dataset.name))))
-    values = [
-        f"{strict_cast(_cell(index), column.dataType)} AS {quoted(column.name)}"
-        for index, column in enumerate(dataset.schema)
-    ]
+    values = [f"{_value(index, column)} AS {quoted(column.name)}" for index, column in enumerate(dataset.schema)]
     return lines.selectExpr("upload_id", *values)
 
 
@@ -79,25 +76,30 @@ def check_headers(uploads: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
 
 
 def _data_lines(uploads: DataFrame) -> DataFrame:
-    """The lines after the header that aren't blank, as `line_no` (from 1), `line` and `cells`."""
+    """The lines after the header that aren't blank, as `line_no` (from 1), `line` and `cells`.
+
+    The cells come out of a generator because Spark would otherwise copy their expression into a
+    later filter, and split the line again for every cell that the filter looks at.
+    """
     carried = [quoted(name) for name in uploads.columns if name != "content"]
     return (
         uploads.withColumn("_header", F.expr(csv_text.header_index("content")))
         .selectExpr(*carried, "_header", f"posexplode({csv_text.lines('content')}) AS (_index, line)")
         .where("_index > _header AND trim(line) != ''")
-        .selectExpr(*carried, "_index + 1L AS line_no", "line", f"{csv_text.cells('line')} AS cells")
+        .selectExpr(*carried, "_index + 1L AS line_no", "line", f"explode(array({csv_text.cells('line')})) AS cells")
     )
 
 
-def _cell(index: int) -> str:
-    return f"nullif(get(cells, {index}), '')"
+def _value(index: int, column: StructField) -> str:
+    """SQL for what the cell at `index` puts into its column."""
+    cell = f"get(cells, {index})"
+    return f"nullif({cell}, '')" if isinstance(column.dataType, StringType) else strict_cast(cell, column.dataType)
 
 
 def _first_misfit(schema: StructType) -> Column:
     """The name of the first column whose cell is filled but doesn't fit its type."""
     branches = [
-        f"WHEN {_cell(index)} IS NOT NULL AND {strict_cast(_cell(index), column.dataType)} IS NULL "
-        f"THEN {literal(column.name)}"
+        f"WHEN get(cells, {index}) != '' AND {_value(index, column)} IS NULL THEN {literal(column.name)}"
         for index, column in enumerate(schema)
     ]
     return F.expr(f"CASE {' '.join(branches)} END")

@@ -13,6 +13,7 @@ from quayside.lakehouse import Lakehouse
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID
 from quayside.reports.arrivals import hourly_arrivals
+from quayside.scratch import materialize, scratch_scope
 from quayside.streaming.triggers import start_stream
 
 
@@ -64,6 +65,7 @@ def arrival_counts(lake: Lakehouse) -> DataFrame:
 
 def _follow(lake: Lakehouse, name: str, counts: DataFrame, key: Sequence[str], interval: str | None) -> StreamingQuery:
     def store(changed: DataFrame, load_id: str) -> None:
-        lake.derived(name).upsert(changed, key, load_id)
+        with scratch_scope(lake.spark):
+            lake.derived(name).upsert(materialize(changed), key, load_id)
 
     return start_stream(lake, name, counts, store, interval, output_mode="update")

@@ -19,7 +19,7 @@ from quayside.operators.joins import lookup
 from quayside.operators.rules import check_rules, passed
 from quayside.plans.screening import FILE_ID
 from quayside.plans.shop import ORDER_ITEMS, ORDERS
-from quayside.session import cached
+from quayside.scratch import materialize, scratch_scope
 from quayside.streaming.triggers import start_stream
 
 IMMEDIATE = "immediate"
@@ -61,7 +61,8 @@ class WaitingRoom:
         return items.replace(WAITING, EXPIRED, "outcome") if closed else items
 
     def _settle(self, arrivals: DataFrame, load_id: str) -> None:
-        with cached(arrivals):
+        with scratch_scope(self.lake.spark):
+            arrivals = materialize(arrivals)
             new_orders = arrivals.where("id IS NULL").selectExpr("order_id", "arrived_at AS ordered_at").distinct()
             self._orders.replace_partitions(new_orders.withColumn("load_id", F.lit(load_id)), load_id)
             items = arrivals.where("id IS NOT NULL").select(*_ITEM, "arrived_at")

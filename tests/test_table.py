@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from quayside.operators.upsert import is_unchanged, with_previous
-from quayside.session import scratch_folder
+from quayside.scratch import scratch_folder
 from quayside.sources.table import Table, WriteConflict
 from tests.comparison import assert_rows
 from tests.rows import frame, local
