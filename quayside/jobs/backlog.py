@@ -19,7 +19,7 @@ from quayside.jobs.load import Write, write_all
 from quayside.lakehouse import Lakehouse, Target
 from quayside.operators.foreign_keys import ForeignKey, ParentKeys
 from quayside.operators.joins import union_all
-from quayside.plans.dataset import Dataset
+from quayside.plans.dataset import Dataset, generations
 from quayside.plans.screening import FILE_ID, Parents, accepted_rows, count_by_file, current_rows, screen
 from quayside.scratch import materialize, scratch_scope
 from quayside.session import side_by_side
@@ -75,10 +75,15 @@ def load_backlog(lake: Lakehouse, raw: RowsByDataset, load_id: str, rebuild: boo
     take the place of the curated tables instead of being upserted into them.
     """
     with screened_together(lake, raw, load_id) as screened:
-        reports = _reports(lake, screened, load_id)
-        rejecting = {report.dataset for report in reports if report.rejected_rows}
-        writes = quarantine_writes(lake, {each: rows for each, rows in screened.items() if each.name in rejecting})
-        write_all(lake.spark, writes + table_writes(lake, screened, load_id, rebuild))
+        return store_screened(lake, screened, load_id, rebuild)
+
+
+def store_screened(lake: Lakehouse, screened: RowsByDataset, load_id: str, rebuild: bool = False) -> list[LoadReport]:
+    """The second half of `load_backlog`: quarantine and upsert what `screened_together` found."""
+    reports = _reports(lake, screened, load_id)
+    rejecting = {report.dataset for report in reports if report.rejected_rows}
+    writes = quarantine_writes(lake, {each: rows for each, rows in screened.items() if each.name in rejecting})
+    write_all(lake.spark, writes + table_writes(lake, screened, load_id, rebuild))
     for report in reports:
         log.log(logging.INFO if report.loaded and not report.unchecked_parents else logging.WARNING, "%s", report)
     return reports
@@ -86,12 +91,18 @@ def load_backlog(lake: Lakehouse, raw: RowsByDataset, load_id: str, rebuild: boo
 
 @contextmanager
 def screened_together(lake: Lakehouse, raw: RowsByDataset, load_id: str) -> Iterator[RowsByDataset]:
-    """Screen the files of several datasets; a child file sees the parents of earlier files only."""
+    """Screen the files of several datasets, and keep the result for the length of a block.
+
+    A child file sees the parents of earlier files only.
+    """
     screened: dict[Dataset, DataFrame] = {}
+
+    def screen_files(dataset: Dataset) -> DataFrame:
+        return materialize(screen(raw[dataset], dataset, _parents(lake.target(dataset), screened, load_id)))
+
     with scratch_scope(lake.spark):
-        for dataset in sorted(raw, key=lake.datasets.index):
-            parents = _parents(lake.target(dataset), screened, load_id)
-            screened[dataset] = materialize(screen(raw[dataset], dataset, parents))
+        for generation in generations(raw):
+            screened.update(zip(generation, side_by_side(lake.spark, screen_files, generation)))
         yield screened
 
 

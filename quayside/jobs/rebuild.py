@@ -12,7 +12,7 @@ from quayside.jobs.backlog import load_backlog
 from quayside.jobs.load import retry_refused
 from quayside.lakehouse import Lakehouse
 from quayside.operators.upsert import last_version
-from quayside.plans.dataset import Dataset
+from quayside.plans.dataset import Dataset, generations
 from quayside.plans.history import History
 from quayside.plans.screening import FILE_ID
 from quayside.session import side_by_side
@@ -29,13 +29,9 @@ def backfill(lake: Lakehouse, history: History) -> list[LoadReport]:
     same tables.
     """
     reports: list[LoadReport] = []
-    waiting = list(lake.datasets)
-    while waiting:
-        names = {dataset.name for dataset in waiting}
-        ready = [dataset for dataset in waiting if not any(link.parent in names for link in dataset.parents)]
-        raw = {dataset: history.raw(dataset) for dataset in ready}
+    for generation in generations(lake.datasets):
+        raw = {dataset: history.raw(dataset) for dataset in generation}
         reports += load_backlog(lake, raw, f"backfill-{uuid.uuid4().hex}", rebuild=True)
-        waiting = [dataset for dataset in waiting if dataset not in ready]
     lake.run_log.record(reports)
     return reports
 

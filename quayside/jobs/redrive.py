@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.jobs.load import load_batch, retry_refused
 from quayside.lakehouse import Lakehouse
 from quayside.operators.foreign_keys import check_parents
-from quayside.operators.rules import REASONS, passed
+from quayside.operators.rules import REASONS
 from quayside.plans.dataset import Dataset
-from quayside.plans.screening import FILE_ID, converted
-from quayside.scratch import materialize
+from quayside.plans.screening import FILE_ID, LAST_FILE, converted
+from quayside.scratch import scratch_scope
 from quayside.sources.quarantine import BATCH_ID
 from quayside.sources.run_log import LoadReport
 
 MERGED = "merged"
 SUPERSEDED = "superseded"
 
+_AFTER_ANY_FILE = 2**63 - 1
+
 
 def redrive_file(lake: Lakehouse, dataset: Dataset, raw: DataFrame, batch_id: str, attempt: int = 2) -> LoadReport:
     """Run a failed file again against the tables as they stand now.
@@ -41,25 +43,31 @@ def redrive_orphans(lake: Lakehouse, dataset: Dataset, accepted: DataFrame | Non
     the number that its batch id starts with.
 
     The quarantine is a record and isn't changed, and a second re-drive upserts the same values again.
+    The outcomes are kept in the derived table `<dataset>_redrive`, which has one version per re-drive.
     """
-    target, key = lake.target(dataset), list(dataset.key)
-    file_id = F.regexp_extract(BATCH_ID, "^-?[0-9]+", 0).try_cast("long")
-    orphans = (
-        lake.rejected(dataset)
-        .where(F.col(REASONS).isin([link.reason for link in dataset.parents]))
-        .select(*dataset.columns, F.coalesce(file_id, F.lit(0)).alias(FILE_ID), BATCH_ID)
-    )
-    rechecked = check_parents(orphans, target.stored_parents())
+    target, record = lake.target(dataset), lake.derived(f"{dataset.name}_redrive")
     if accepted is None:
-        accepted = lake.curated(dataset).withColumn(FILE_ID, F.lit(2**63 - 1))
-    claims = passed(rechecked).select(*key, FILE_ID, BATCH_ID).unionByName(accepted.select(*key, FILE_ID), True)
-    newest = claims.groupBy(*key).agg(F.max(F.struct(FILE_ID, BATCH_ID)).alias("_newest"))
-    outcome = F.when(F.struct(FILE_ID, BATCH_ID) < F.col("_newest"), SUPERSEDED).otherwise(MERGED)
-    outcomes = materialize(
-        rechecked.join(newest, key, "left").select(
-            FILE_ID, *dataset.columns, F.coalesce(REASONS, outcome).alias("outcome")
-        )
-    )
+        accepted = lake.curated(dataset).withColumn(FILE_ID, F.lit(_AFTER_ANY_FILE))
+    with scratch_scope(lake.spark):
+        rechecked = check_parents(_orphans(lake, dataset), target.stored_parents())
+        retry_refused(lambda: record.overwrite(_outcomes(rechecked, accepted, dataset)))
+    outcomes = record.read()
     merged = converted(outcomes.where(F.col("outcome") == MERGED).select(*dataset.columns), dataset)
-    retry_refused(lambda: target.table.upsert(merged, key))
+    retry_refused(lambda: target.table.upsert(merged, dataset.key))
     return outcomes
+
+
+def _orphans(lake: Lakehouse, dataset: Dataset) -> DataFrame:
+    file_id = F.regexp_extract(BATCH_ID, "^-?[0-9]+", 0).try_cast("long")
+    orphans = lake.rejected(dataset).where(F.col(REASONS).isin([link.reason for link in dataset.parents]))
+    return orphans.select(*dataset.columns, F.coalesce(file_id, F.lit(0)).alias(FILE_ID), BATCH_ID)
+
+
+def _outcomes(rechecked: DataFrame, accepted: DataFrame, dataset: Dataset) -> DataFrame:
+    """A batch has at most one orphan per key, so no window holds more rows than there are batches."""
+    key, origin = list(dataset.key), F.struct(FILE_ID, BATCH_ID)
+    last_resolved = F.max(F.when(F.isnull(REASONS), origin)).over(Window.partitionBy(*key))
+    last_accepted = accepted.groupBy(*key).agg(F.max(FILE_ID).alias(LAST_FILE))
+    is_outdated = (origin < last_resolved) | (F.col(FILE_ID) < F.col(LAST_FILE))
+    outcome = F.coalesce(REASONS, F.when(is_outdated, SUPERSEDED).otherwise(MERGED))
+    return rechecked.join(last_accepted, key, "left").select(FILE_ID, *dataset.columns, outcome.alias("outcome"))

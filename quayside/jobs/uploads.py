@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.object_keys import archive_key_of
-from quayside.jobs.backlog import quarantine_writes, screened_together, table_writes
+from quayside.jobs.backlog import RowsByDataset, quarantine_writes, screened_together, table_writes
 from quayside.jobs.load import retry_refused, write_all
 from quayside.lakehouse import Lakehouse
 from quayside.operators.joins import union_all
@@ -14,8 +14,8 @@ from quayside.operators.rules import REASONS
 from quayside.operators.upsert import last_version
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID, FIRST_FILE
-from quayside.scratch import materialize
-from quayside.session import spread
+from quayside.scratch import materialize, scratch_scope
+from quayside.session import side_by_side, spread
 from quayside.sources.inputs import UPLOAD_SCHEMA
 from quayside.sources.run_log import LOADED, NO_ROWS, NO_VALID_ROWS, UNKNOWN_DATASET
 from quayside.sources.table import Snapshot, Table
@@ -43,19 +43,24 @@ def ingest_uploads(lake: Lakehouse, uploads: DataFrame, load_id: str) -> DataFra
 
     Repeating a `load_id` with the same uploads gives the same tables and the same account.
     """
-    texts = spread(uploads.select("upload_id", "object_key", "content"))
-    raw = {each: read_uploads(texts, each).withColumnRenamed("upload_id", FILE_ID) for each in lake.datasets}
-    with screened_together(lake, raw, load_id) as screened:
+    with scratch_scope(lake.spark), screened_together(lake, _parsed(lake, uploads), load_id) as screened:
         tallies = union_all(
             _tallies(rows, dataset, lake.table(dataset).snapshot_before(load_id)) for dataset, rows in screened.items()
         )
-        account = materialize(_account(route_uploads(uploads, lake.datasets), tallies))
-        rejecting = account.where("rejected_rows > 0").agg(F.collect_set("dataset")).first()[0]
-        faulty = {each: rows for each, rows in screened.items() if each.name in rejecting}
-        write_all(lake.spark, quarantine_writes(lake, faulty, load_id) + table_writes(lake, screened, load_id))
-        entries = account.withColumn("load_id", F.lit(load_id))
-        retry_refused(lambda: upload_log(lake).replace_partitions(entries))
-    return upload_log(lake).read(entries.schema, partitions=[(load_id,)]).drop("load_id")
+        account = _account(route_uploads(uploads, lake.datasets), tallies).withColumn("load_id", F.lit(load_id))
+        write_all(lake.spark, quarantine_writes(lake, screened, load_id) + table_writes(lake, screened, load_id))
+        retry_refused(lambda: upload_log(lake).replace_partitions(account))
+    return upload_log(lake).read(account.schema, partitions=[(load_id,)]).drop("load_id")
+
+
+def _parsed(lake: Lakehouse, uploads: DataFrame) -> RowsByDataset:
+    """Each dataset's raw rows. Screening looks at them more than once, but the text is parsed only here."""
+    texts = spread(uploads.select("upload_id", "object_key", "content"))
+
+    def parse(dataset: Dataset) -> DataFrame:
+        return materialize(read_uploads(texts, dataset).withColumnRenamed("upload_id", FILE_ID))
+
+    return dict(zip(lake.datasets, side_by_side(lake.spark, parse, lake.datasets)))
 
 
 def _tallies(screened: DataFrame, dataset: Dataset, before: Snapshot | None) -> DataFrame:

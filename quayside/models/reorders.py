@@ -24,7 +24,7 @@ _LATE_IN_CART = 8
 
 def predict_reorders(items: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the items dated before `cutoff`, and give each later one its `probability`."""
-    lines = materialize(describe_lines(materialize(items), cutoff))
+    lines = describe_lines(materialize(items.drop("order_id")), cutoff)
     rates = fit_rates(lines.where(F.col("date") < cutoff))
     return score_lines(lines.where(F.col("date") >= cutoff), rates).select("id", "reordered", "probability")
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.sql_text import literal, name_list, quoted
 from quayside.operators.rules import REASONS
-from quayside.operators.skew import with_hot_keys_apart
+from quayside.operators.skew import split_off_hot_keys
 from quayside.operators.upsert import has_key
+from quayside.scratch import materialize
 
 DUPLICATES = "duplicates"
 
@@ -56,30 +57,38 @@ def keep_greatest_keyed(
 
 
 def mark_duplicates(
-    rows: DataFrame,
-    key: Sequence[str],
-    precedence: Sequence[str] = (),
-    within: Sequence[str] = (),
-    hot: bool | None = None,
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = (), within: Sequence[str] = ()
 ) -> DataFrame:
-    """Keep every row, and give all but the winner of each key a duplicate reason in place of any other.
-
-    `hot` says whether a key may have too many rows for one task; by default that is found out for
-    each key. Hot rows meet in two steps. Those from the same input partition form a heat, and only
-    the winners of the heats go on to their key's final; the losers stay spread over the cluster.
-    """
+    """Keep every row, and give all but the winner of each key a duplicate reason in place of any other."""
+    ordinary, hot = split_off_hot_keys(rows, key)
+    marked = mark_by_window(ordinary, key, precedence, within)
     if hot is None:
-        return with_hot_keys_apart(rows, key, lambda part, hot: mark_duplicates(part, key, precedence, within, hot))
-    if hot:
-        lost = f"{_place(rows, [*key, *within, '_heat'], precedence)} > 1"
-        rivals = rows.withColumn("_heat", F.spark_partition_id()).withColumn("_heat", F.expr(f"if({lost}, _heat, NULL)"))
-        lost = f"_heat IS NOT NULL OR {lost}"
-    else:
-        # Shuffled by the key alone, the rows are in place for later steps that look across `within`.
-        rivals, lost = rows.repartition(*key), f"{_place(rows, [*key, *within], precedence)} > 1"
+        return marked
+    winners, losers = winners_and_losers(hot, key, precedence, within)
+    return marked.unionByName(winners, allowMissingColumns=True).unionByName(losers)
+
+
+def mark_by_window(
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
+    """`mark_duplicates` for rows that are known to have no hot key."""
     own_reasons = REASONS if REASONS in rows.columns else "NULL"
-    reasons = f"if({lost}, {literal(duplicate_reason(key))}, {own_reasons})"
-    return rivals.withColumn(REASONS, F.expr(reasons)).drop("_heat")
+    lost = f"{_place(rows, [*key, *within], precedence)} > 1"
+    return rows.withColumn(REASONS, F.expr(f"if({lost}, {literal(duplicate_reason(key))}, {own_reasons})"))
+
+
+def winners_and_losers(
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = (), within: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The winner of each key, and all other rows with their duplicate reason. Made for hot keys.
+
+    The rows of a key never meet: each task sends on only its best one, and the losers are what is
+    left. Numbers tell identical rows apart, and are written down so that they stay the same.
+    """
+    numbered = materialize(rows.withColumn("_number", F.monotonically_increasing_id()))
+    winners = materialize(keep_greatest_counted(numbered, key, precedence, within))
+    losers = numbered.join(winners, "_number", "left_anti").select(*rows.columns)
+    return winners.select(*rows.columns), losers.withColumn(REASONS, F.lit(duplicate_reason(key)))
 
 
 def _place(rows: DataFrame, group: Sequence[str], precedence: Sequence[str]) -> str:
@@ -88,5 +97,5 @@ def _place(rows: DataFrame, group: Sequence[str], precedence: Sequence[str]) ->
 
 
 def _ranking(rows: DataFrame, group: Sequence[str], precedence: Sequence[str]) -> list[str]:
-    names = dict.fromkeys([*precedence, *rows.columns])
-    return [name for name in names if name not in (*group, REASONS)] or list(group)
+    names = sorted(dict.fromkeys([*precedence, *rows.columns]), key=lambda name: name == REASONS)
+    return [name for name in names if name not in group] or list(group)

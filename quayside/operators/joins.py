@@ -17,11 +17,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", where
     `where` is a further SQL condition that a pair of rows must meet.
 
     Spark broadcasts the table if it is small enough, and otherwise splits the hot partition of the
-    join. It only splits when both sides come straight from a shuffle, though, and a plain equi-join
-    would reuse the partitions of a table that was just grouped by `on`. Writing the table's key as
-    greatest(key, key) changes no value and gives it the shuffle that the split needs.
+    join. It won't split partitions that the join shares with a grouping by `on` just before or after
+    it, though. Writing the keys as greatest(key, key) changes no value and gives the join shuffles
+    of its own.
     """
-    matches = F.expr(f"{quoted(on)} = greatest(_match, _match) AND ({where})")
+    key = quoted(on)
+    matches = F.expr(f"greatest({key}, {key}) = greatest(_match, _match) AND ({where})")
     return rows.join(table.withColumnRenamed(on, "_match"), matches, how).drop("_match")
 
 

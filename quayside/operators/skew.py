@@ -1,53 +1,43 @@
-"""Work per key that takes one shuffle for ordinary keys and still never puts a hot key into one task.
+"""Finding the keys that have too many rows for one task.
 
 A window over a key is the cheapest way to compare its rows, but Spark can't split a window's group.
-So the few keys with very many rows are looked for first and sent a longer, balanced way. Both ways
-give the same result: the search decides only the cost, and a key that it misses is merely slower.
+So hot keys are looked for first and sent another way. Both ways give the same result: the search
+decides only the cost, which is why a sample is enough for it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup
 from quayside.session import is_small
 
 HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 1_000
 
 _SIGHTINGS = 50
 
 
-def with_hot_keys_apart(rows: DataFrame, key: Sequence[str], work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
-    """Unite `work(rows of ordinary keys, False)` and `work(rows of hot keys, True)`.
+def split_off_hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys and those of hot keys, None if there are none. Null is a key like any other.
 
-    Unless the input is small, this runs a job over the key columns. With more than `MAX_HOT_KEYS` hot
-    keys, all rows go the balanced way.
+    A key is hot if it has `HOT_KEY_ROWS` rows and would by itself fill half a shuffle partition.
+    Unless the input is small, finding out takes a job over the key columns.
     """
     digest = F.xxhash64(*key)
-    hot = [] if is_small(rows) else _frequent_values(rows, digest)
+    hot = [] if is_small(rows) else _hot_values(rows, digest)
     if not hot:
-        return work(rows, False)
-    if len(hot) > MAX_HOT_KEYS:
-        return work(rows, True)
+        return rows, None
     is_hot = digest.isin(hot)
-    return work(rows.where(~is_hot), False).unionByName(work(rows.where(is_hot), True))
+    return rows.where(~is_hot), rows.where(is_hot)
 
 
-def with_aggregates(rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column], hot: bool) -> DataFrame:
-    """Give each row some aggregates over all rows of its key; null equals null in a key."""
-    if not hot:
-        return rows.withColumns({name: value.over(Window.partitionBy(*key)) for name, value in aggregates.items()})
-    keyed = rows.withColumn("_key", F.struct(*key))
-    per_key = keyed.groupBy("_key").agg(*[value.alias(name) for name, value in aggregates.items()])
-    return lookup(keyed, per_key, "_key").drop("_key")
-
-
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
-    """The values in about `HOT_KEY_ROWS` rows or more. Only a thin sample of them is shuffled."""
-    sightings = rows.select(value.alias("value")).sample(min(_SIGHTINGS / HOT_KEY_ROWS, 1.0), seed=0)
-    frequent = sightings.groupBy("value").count().where(F.col("count") >= min(_SIGHTINGS, HOT_KEY_ROWS))
-    return [row.value for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)]
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    """There can be at most two per shuffle partition, so that many are fetched, beside the total."""
+    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(_SIGHTINGS, HOT_KEY_ROWS)
+    sightings = rows.select(value.alias("value")).sample(needed / HOT_KEY_ROWS, seed=0).rollup("value").count()
+    counts = dict(sightings.where(F.col("count") >= needed).orderBy(F.desc("count")).take(most + 1))
+    total = counts.pop(None, 0)
+    return [each for each, count in counts.items() if count * most >= total]

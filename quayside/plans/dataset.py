@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
@@ -58,3 +58,15 @@ class Dataset:
     def requires_key(self) -> bool:
         """Whether the rules reject a null in any key column. If not, such a row is always inserted."""
         return all(not_null(name) in self.rules for name in self.key)
+
+
+def generations(datasets: Iterable[Dataset]) -> Iterator[list[Dataset]]:
+    """The datasets in groups that can be loaded side by side, each group after those with its parents."""
+    waiting = list(datasets)
+    while waiting:
+        names = {dataset.name for dataset in waiting}
+        ready = [dataset for dataset in waiting if not any(link.parent in names for link in dataset.parents)]
+        if not ready:
+            raise ValueError(f"the parents of {', '.join(sorted(names))} form a circle")
+        yield ready
+        waiting = [dataset for dataset in waiting if dataset not in ready]

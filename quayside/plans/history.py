@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.foreign_keys import ForeignKey, ParentKeys
@@ -58,13 +58,13 @@ class History:
         """The dataset's parents after the last file. One that never accepted a row isn't checked."""
         return self._parents(dataset, ParentKeys.unless_empty)
 
-    def file_ids(self, dataset: Dataset) -> list[int]:
-        """The numbers of the dataset's files in order of arrival. Bulk files are few; their rows are many."""
-        return sorted(file_id for (file_id,) in self.raw(dataset).select(FILE_ID).distinct().collect())
+    def file_range(self, dataset: Dataset) -> Row:
+        """The numbers of the dataset's `oldest` and `newest` file; None if it has no rows."""
+        return self.raw(dataset).agg(F.min(FILE_ID).alias("oldest"), F.max(FILE_ID).alias("newest")).first()
 
     def split_off_newest(self, dataset: Dataset, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Part rows into those of the dataset's earlier files and those of its newest one."""
-        newest = F.col(FILE_ID).isin(self.file_ids(dataset)[-1:])
+        newest = F.col(FILE_ID) == self.file_range(dataset).newest
         return rows.where(~newest), rows.where(newest)
 
     def dataset(self, name: str) -> Dataset:

@@ -12,17 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.dedupe import mark_duplicates
+from quayside.functions.sql_text import name_list
+from quayside.operators.dedupe import mark_by_window, winners_and_losers
 from quayside.operators.foreign_keys import ForeignKey, ParentKeys, check_parents
-from quayside.operators.rules import REASONS, check_rules, passed, reject
-from quayside.operators.skew import with_aggregates, with_hot_keys_apart
+from quayside.operators.rules import REASONS, broken_rules, passed
+from quayside.operators.skew import split_off_hot_keys
 from quayside.operators.upsert import has_key
 from quayside.plans.dataset import Dataset
+from quayside.scratch import materialize
 
 FILE_ID = "file_id"
 FIRST_FILE = "first_file"
 LAST_FILE = "last_file"
 
+_ACCEPTED_IN = f"if({REASONS} IS NULL, {FILE_ID}, NULL)"
+_SPAN = {FIRST_FILE: f"min({_ACCEPTED_IN})", LAST_FILE: f"max({_ACCEPTED_IN})"}
+
 Parents = Mapping[ForeignKey, ParentKeys | None]
 
 
@@ -35,23 +40,41 @@ def screen(raw: DataFrame, dataset: Dataset, parents: Parents) -> DataFrame:
     """Every raw row with its `reject_reasons`: a duplicate, else its broken rules, else an orphan.
 
     `first_file` and `last_file` are the first and the last file that had the row's key accepted.
-    The parents are looked up first, so that one shuffle by key then finds both the duplicates
-    within a file and the versions across files.
     """
-    accepted_in = F.expr(f"if({REASONS} IS NULL, {FILE_ID}, NULL)")
-    span = {FIRST_FILE: F.min(accepted_in), LAST_FILE: F.max(accepted_in)}
-
-    def verdicts(rows: DataFrame, hot: bool) -> DataFrame:
-        linked = check_parents(rows, parents).withColumnRenamed(REASONS, "_orphan")
-        marked = mark_duplicates(linked, dataset.key, dataset.precedence, [FILE_ID], hot)
-        checked = reject(check_rules(marked, dataset.rules), "_orphan").drop("_orphan")
-        return with_aggregates(checked, dataset.key, span, hot)
-
-    screened = with_hot_keys_apart(raw, dataset.key, verdicts)
+    ordinary, hot = split_off_hot_keys(raw, dataset.key)
+    screened = _screen_ordinary(ordinary, dataset, parents)
+    if hot is not None:
+        screened = screened.unionByName(_screen_hot(hot, dataset, parents))
     if dataset.requires_key:
         return screened
     # A row with a null in its key matches no other, so it is its own first and last version.
-    return screened.withColumns({end: F.when(has_key(dataset.key), F.col(end)).otherwise(accepted_in) for end in span})
+    keyed = has_key(dataset.key)
+    return screened.withColumns({end: F.when(keyed, F.col(end)).otherwise(F.expr(_ACCEPTED_IN)) for end in _SPAN})
+
+
+def _screen_ordinary(raw: DataFrame, dataset: Dataset, parents: Parents) -> DataFrame:
+    """With the parents looked up first, one shuffle by key finds both the duplicates and the versions."""
+    gathered = check_parents(raw, parents).repartition(*dataset.key)
+    marked = mark_by_window(_with_rules_first(gathered, dataset), dataset.key, dataset.precedence, [FILE_ID])
+    per_key = f"OVER (PARTITION BY {name_list(dataset.key)})"
+    return marked.selectExpr("*", *[f"{aggregate} {per_key} AS {end}" for end, aggregate in _SPAN.items()])
+
+
+def _screen_hot(raw: DataFrame, dataset: Dataset, parents: Parents) -> DataFrame:
+    """Only each file's winner is checked; the flood of duplicates is never shuffled.
+
+    The broadcast has one row per hot key, and there are at most two of those per shuffle partition.
+    """
+    winners, losers = winners_and_losers(raw, dataset.key, dataset.precedence, [FILE_ID])
+    checked = materialize(_with_rules_first(check_parents(winners, parents), dataset))
+    key = F.struct(*dataset.key).alias("_key")
+    spans = checked.groupBy(key).agg(*[F.expr(aggregate).alias(end) for end, aggregate in _SPAN.items()])
+    return checked.unionByName(losers).select("*", key).join(F.broadcast(spans), "_key").drop("_key")
+
+
+def _with_rules_first(linked: DataFrame, dataset: Dataset) -> DataFrame:
+    """A row that breaks a rule is rejected for that, whether or not it is an orphan too."""
+    return linked.withColumn(REASONS, F.expr(f"coalesce({broken_rules(dataset.rules)}, {REASONS})"))
 
 
 def converted(raw: DataFrame, dataset: Dataset) -> DataFrame:

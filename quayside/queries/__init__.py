@@ -28,16 +28,20 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def expected_sql(name: str) -> str:
-    """The DuckDB statement `sql/<name>.sql`, complete with the shared definitions that it builds on.
+    """The DuckDB statement of a query's result, ready to run."""
+    return with_definitions(_sql_text(name))
+
+
+def with_definitions(statement: str) -> str:
+    """Put the shared definitions, from raw rows to curated tables, in front of a DuckDB statement.
 
     A statement takes its raw rows from the raw tables, unless its first line names another source,
     as in `-- source: uploads`.
     """
+    source = re.match(r"-- source: (\w+)", statement)
+    raw_rows = _sql_text(f"shared/rows_of_{source[1] if source else 'files'}")
+    return f"WITH\n{raw_rows},\n{_sql_text('shared/verdicts')}\nSELECT * FROM (\n{statement}\n)"
 
-    def text(part: str) -> str:
-        return (files(__package__) / "sql" / f"{part}.sql").read_text(encoding="utf-8").strip()
 
-    statement = text(name)
-    source = re.match(r"-- source: (\w+)", statement)
-    raw_rows = text(f"shared/rows_of_{source[1] if source else 'files'}")
-    return f"WITH\n{raw_rows},\n{text('shared/verdicts')}\nSELECT * FROM (\n{statement}\n)"
+def _sql_text(name: str) -> str:
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8").strip()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans.shop import LANDING_BUCKET, SHOP
-from quayside.reports.arrivals import objects_left, route_events
+from quayside.reports.arrivals import hourly_arrivals, objects_left, route_events
 from quayside.sources.inputs import storage_events
 
 
@@ -14,6 +14,11 @@ def route_storage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_events(storage_events(spark, data_dir), LANDING_BUCKET, SHOP)
 
 
+def hourly_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files and bytes that landed per dataset and hour, recounted from all notifications."""
+    return hourly_arrivals(storage_events(spark, data_dir), LANDING_BUCKET, SHOP)
+
+
 def raw_objects_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that still lie in the raw zone and await a re-drive."""
     return objects_left(storage_events(spark, data_dir), LANDING_BUCKET, SHOP)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.jobs.rebuild import restore_quarantine
 from quayside.plans.dataset import Dataset
 from quayside.plans.history import History
+from quayside.plans.screening import FILE_ID
 from quayside.plans.shop import ITEM_ORDER, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP
-from quayside.reports.rejects import never_accepted, orphans_by_parent, parent_waits, reason_counts, reconciliation
+from quayside.reports import rejects
 from quayside.scratch import scratch_folder
 from quayside.sources.inputs import landed_files
 from quayside.sources.quarantine import Quarantine
@@ -44,20 +45,32 @@ def quarantine_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how often each single reason put rows into quarantine."""
     history = History(spark, data_dir)
-    return history.for_each_dataset(lambda dataset: reason_counts(history.screened(dataset), dataset))
+    return history.for_each_dataset(lambda dataset: rejects.reason_counts(history.screened(dataset), dataset))
+
+
+def rule_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item file and rule, the share of raw rows that break it, duplicates included."""
+    return rejects.rule_failures(History(spark, data_dir).raw(ORDER_ITEMS), ORDER_ITEMS)
+
+
+def classify_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every raw item row, and which file's row the table holds for its id."""
+    outcomes = rejects.row_outcomes(History(spark, data_dir).screened(ORDER_ITEMS))
+    return outcomes.select(FILE_ID, "id", "order_id", "product_id", "outcome", "current_file_id")
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, every raw row accounted for as rejected, replaced or current."""
     history = History(spark, data_dir)
-    return history.for_each_dataset(lambda dataset: reconciliation(history.screened(dataset), dataset))
+    return history.for_each_dataset(lambda dataset: rejects.reconciliation(history.screened(dataset), dataset))
 
 
 def unresolved_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were rejected and never repaired, with the number of items that each one blocks."""
     history = History(spark, data_dir)
-    blocked = orphans_by_parent(history.screened(ORDER_ITEMS), ITEM_ORDER).toDF("order_id", "blocked_item_rows")
-    unresolved = never_accepted(history.screened(ORDERS), ORDERS)
+    orphans = rejects.orphans_by_parent(history.screened(ORDER_ITEMS), ITEM_ORDER)
+    blocked = orphans.toDF("order_id", "blocked_item_rows")
+    unresolved = rejects.never_accepted(history.screened(ORDERS), ORDERS)
     return unresolved.join(blocked, "order_id", "left").fillna(0, ["blocked_item_rows"])
 
 
@@ -65,4 +78,4 @@ def late_parent_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orphaned items only came early, and how long their orders or products took to land."""
     history = History(spark, data_dir)
     parents = {link: history.accepted(history.dataset(link.parent)) for link in ORDER_ITEMS.parents}
-    return parent_waits(history.screened(ORDER_ITEMS), parents, landed_files(spark, data_dir))
+    return rejects.parent_waits(history.screened(ORDER_ITEMS), parents, landed_files(spark, data_dir))

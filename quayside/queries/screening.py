@@ -10,15 +10,26 @@ from quayside.lakehouse import Lakehouse, Target
 from quayside.operators.dedupe import keep_greatest_counted, keep_greatest_keyed, mark_duplicates
 from quayside.operators.foreign_keys import check_parents
 from quayside.operators.joins import union_all
-from quayside.operators.rules import REASONS, check_rules, passed, rejected
+from quayside.operators.rules import REASONS, check_rules, meets_all, rejected
+from quayside.plans.dataset import Dataset
 from quayside.plans.history import History
-from quayside.plans.screening import FILE_ID
+from quayside.plans.screening import FILE_ID, converted
 from quayside.plans.shop import ITEM_ORDER, ITEM_PRODUCT, ORDER_ITEMS, ORDERS, PRODUCTS
 from quayside.scratch import materialize, scratch_folder
 from quayside.session import side_by_side
 from quayside.sources.quarantine import Quarantine, rejects_by_file
 
 
+def _valid(history: History, dataset: Dataset) -> DataFrame:
+    return history.raw(dataset).where(meets_all(dataset.rules))
+
+
+def _with_stored_parents(history: History) -> Lakehouse:
+    lake = Lakehouse.scratch(history.spark)
+    side_by_side(lake.spark, lambda parent: lake.table(parent).overwrite(history.curated(parent)), [ORDERS, PRODUCTS])
+    return lake
+
+
 def validate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw product row with the names of the rules it breaks."""
     return check_rules(History(spark, data_dir).raw(PRODUCTS), PRODUCTS.rules)
@@ -34,6 +45,11 @@ def validate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_rules(History(spark, data_dir).raw(ORDER_ITEMS), ORDER_ITEMS.rules)
 
 
+def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid raw order row, repeats included, with its time and date parsed."""
+    return converted(_valid(History(spark, data_dir), ORDERS), ORDERS)
+
+
 def dedupe_orders_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order row; all but the latest one per order and file are marked as duplicates."""
     return mark_duplicates(History(spark, data_dir).raw(ORDERS), ORDERS.key, ORDERS.precedence, [FILE_ID])
@@ -61,18 +77,27 @@ def dedupe_composite_key(spark: SparkSession, data_dir: str, quarantine_path: st
     return keep_greatest_counted(lines, **per_line, within=[FILE_ID])
 
 
+def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that an item may name, read from the stored parent tables, for a source to check its export by."""
+    tables = _with_stored_parents(History(spark, data_dir)).target(ORDER_ITEMS).parent_tables
+    return union_all(
+        tables[link.parent].keys(link.parent_column).select(F.lit(link.parent), "*").toDF("parent", "key")
+        for link in ORDER_ITEMS.parents
+    )
+
+
 def check_item_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid item rows whose order or product is unknown even after all files are loaded."""
-    parents = History(spark, data_dir).final_parents(ORDER_ITEMS)
-    valid = passed(validate_order_items(spark, data_dir)).select(FILE_ID, "id", "order_id", "product_id")
-    return rejected(check_parents(valid, parents))
+    history = History(spark, data_dir)
+    valid = _valid(history, ORDER_ITEMS).select(FILE_ID, "id", "order_id", "product_id")
+    return rejected(check_parents(valid, history.final_parents(ORDER_ITEMS)))
 
 
 def check_references_missing_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the valid item rows fare when both parent tables exist, when only one does, and when none does."""
-    history, filled, vacant = History(spark, data_dir), Lakehouse.scratch(spark), Lakehouse.scratch(spark)
-    side_by_side(spark, lambda parent: filled.table(parent).overwrite(history.curated(parent)), [ORDERS, PRODUCTS])
-    valid = materialize(passed(validate_order_items(spark, data_dir)).select("order_id", "product_id"))
+    history = History(spark, data_dir)
+    filled, vacant = _with_stored_parents(history), Lakehouse.scratch(spark)
+    valid = materialize(_valid(history, ORDER_ITEMS).select("order_id", "product_id"))
 
     def outcome(situation: str, with_orders: Lakehouse, with_products: Lakehouse) -> DataFrame:
         tables = {ORDERS.name: with_orders.table(ORDERS), PRODUCTS.name: with_products.table(PRODUCTS)}

@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.jobs.backlog import load_backlog
+from quayside.jobs.backlog import load_backlog, screened_together, store_screened
 from quayside.jobs.load import load_batch
 from quayside.jobs.rebuild import backfill, upsert_accepted
 from quayside.jobs.redrive import redrive_file, redrive_orphans
@@ -15,7 +15,7 @@ from quayside.lakehouse import Lakehouse
 from quayside.operators.dedupe import keep_greatest_keyed
 from quayside.plans.dataset import Dataset
 from quayside.plans.history import History
-from quayside.plans.screening import FILE_ID
+from quayside.plans.screening import FILE_ID, accepted_rows
 from quayside.plans.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from quayside.reports.changes import change_counts, date_moves, restated_revenue, version_history
 from quayside.scratch import materialize
@@ -42,7 +42,7 @@ def upsert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table after its oldest file was loaded twice more: that file's values, and no extra row."""
     lake, history = Lakehouse.scratch(spark), History(spark, data_dir)
     load_backlog(lake, {ORDERS: history.raw(ORDERS)}, "history")
-    oldest = history.raw(ORDERS).where(F.col(FILE_ID).isin(history.file_ids(ORDERS)[:1]))
+    oldest = history.raw(ORDERS).where(F.col(FILE_ID) == history.file_range(ORDERS).oldest)
     for batch_id in ("replay-1", "replay-2"):
         load_batch(lake.target(ORDERS), oldest, batch_id)
     return lake.curated(ORDERS)
@@ -101,6 +101,7 @@ def redrive_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def redrive_orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files, then give the quarantined orphans another chance; tell what became of each."""
     lake, history = Lakehouse.scratch(spark), History(spark, data_dir)
-    load_backlog(lake, history.all_raw(), "history")
-    outcomes = redrive_orphans(lake, ORDER_ITEMS, history.accepted(ORDER_ITEMS))
+    with screened_together(lake, history.all_raw(), "history") as screened:
+        store_screened(lake, screened, "history")
+        outcomes = redrive_orphans(lake, ORDER_ITEMS, accepted_rows(screened[ORDER_ITEMS], ORDER_ITEMS))
     return outcomes.select(FILE_ID, "id", "order_id", "product_id", "outcome")

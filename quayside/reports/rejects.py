@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.sql_text import literal
 from quayside.functions.times import seconds_between
 from quayside.operators.dedupe import duplicate_reason
 from quayside.operators.foreign_keys import ForeignKey
@@ -17,6 +18,21 @@ from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID, LAST_FILE
 
 
+def rule_failures(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """Per file and rule, the rows checked and those that broke it. Works on a table and on a stream.
+
+    A file's counters sit side by side in one row of state and are only then turned into a row per rule.
+    """
+    counters = [F.expr(f"count_if({rule.broken}) AS rule_{index}") for index, rule in enumerate(dataset.rules)]
+    by_rule = ", ".join(f"{literal(rule.name)}, rule_{index}" for index, rule in enumerate(dataset.rules))
+    return (
+        raw.groupBy(FILE_ID)
+        .agg(F.count("*").alias("checked_rows"), *counters)
+        .selectExpr(FILE_ID, "checked_rows", f"stack({len(counters)}, {by_rule}) AS (rule, failed_rows)")
+        .selectExpr(FILE_ID, "rule", "checked_rows", "failed_rows", "failed_rows / checked_rows AS failure_rate")
+    )
+
+
 def reason_counts(screened: DataFrame, dataset: Dataset) -> DataFrame:
     """Per file and single reason: the rows that name it, those that name nothing else, and their share."""
     duplicate = F.col(REASONS) == duplicate_reason(dataset.key)
@@ -34,6 +50,15 @@ def reason_counts(screened: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
+def row_outcomes(screened: DataFrame) -> DataFrame:
+    """Each raw row's `outcome`, which is its reject reasons, 'replaced' or 'current'.
+
+    `current_file_id` is the file whose row the table now holds for the same key, null if it holds none.
+    """
+    fate = F.when(F.col(FILE_ID) == F.col(LAST_FILE), "current").otherwise("replaced")
+    return screened.withColumns({"outcome": F.coalesce(REASONS, fate), "current_file_id": F.col(LAST_FILE)})
+
+
 def reconciliation(screened: DataFrame, dataset: Dataset) -> DataFrame:
     """Per file, each raw row in exactly one class: duplicate, invalid, orphan, replaced or current."""
     duplicate = F.col(REASONS) == duplicate_reason(dataset.key)

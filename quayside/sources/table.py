@@ -144,15 +144,17 @@ class Table:
         publish(self._prepare(base, arranged, base.folders if base else (), rows.schema, load_id))
 
     def replace_partitions(
-        self, rows: DataFrame, load_id: str | None = None, dropping: Collection[Partition] = ()
+        self, rows: DataFrame, load_id: str | None = None, dropping: Collection[Partition] = (), *, shuffle: bool = True
     ) -> None:
         """Put in the partitions that `rows` fill, in place of stored ones. New columns widen the table.
 
-        The partitions in `dropping` lose their stored rows even if `rows` has none for them.
+        The partitions in `dropping` lose their stored rows even if `rows` has none for them. Turn
+        `shuffle` off if the rows fill only a partition or two and each task has enough for a file.
         """
         base = self.snapshot()
         schema = _widened(base.schema, rows.schema) if base else rows.schema
-        self._publish_unless_empty(self._prepare(base, _arranged(rows, self._layout(base)), dropping, schema, load_id))
+        arranged = _arranged(rows, self._layout(base)) if shuffle else rows
+        self._publish_unless_empty(self._prepare(base, arranged, dropping, schema, load_id))
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], load_id: str | None = None, *, delete_flag: str | None = None

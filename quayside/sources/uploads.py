@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType
 
 from quayside.functions import csv_text
 from quayside.functions.object_keys import dataset_of, raw_prefix
@@ -14,7 +15,8 @@ from quayside.functions.parsing import strict_cast
 from quayside.functions.sql_text import literal, quoted
 from quayside.plans.dataset import Dataset
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+LONG_UPLOAD_BYTES = 2**20
+BLOCK_LINES = 2_000
 
 
 def route_uploads(uploads: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
@@ -28,24 +30,34 @@ def read_uploads(uploads: DataFrame, dataset: Dataset) -> DataFrame:
     Cells fill the declared columns by position. Missing and empty cells, and cells that don't fit
     their type, are null; extra cells are dropped.
     """
-    lines = _data_lines(uploads.where(F.col("object_key").startswith(raw_prefix(dataset.name))))
-    values = [f"{_value(index, column)} AS {quoted(column.name)}" for index, column in enumerate(dataset.schema)]
-    return lines.selectExpr("upload_id", *values)
+    own = uploads.where(F.col("object_key").startswith(raw_prefix(dataset.name)))
+    values = [f"{_value(index, each.dataType)} AS {quoted(each.name)}" for index, each in enumerate(dataset.schema)]
+    return _data_lines(own, "upload_id").selectExpr("upload_id", *values)
 
 
 def malformed_lines(uploads: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """The lines that `read_uploads` would silently pad, cut or null, and what is wrong with each."""
-    lines = _data_lines(route_uploads(uploads, datasets).where("dataset IS NOT NULL"))
-    surplus = F.size("cells") - _by_dataset({each.name: F.lit(len(each.columns)) for each in datasets})
-    bad_column = _by_dataset({each.name: _first_misfit(each.schema) for each in datasets})
-    problem = (
-        F.when(surplus < 0, "too_few_cells")
-        .when(surplus > 0, "too_many_cells")
-        .when(F.isnotnull("bad_column"), "bad_type")
-    )
+    types = {column.dataType.simpleString(): column.dataType for each in datasets for column in each.schema}
+    is_null = " ".join(f"WHEN {literal(name)} THEN {_value('i', kind)} IS NULL" for name, kind in types.items())
+    misfits = f"filter(names, (name, i) -> get(cells, i) != '' AND CASE types[i] {is_null} END)"
+    declared = {
+        "names": _by_dataset({each.name: each.columns for each in datasets}),
+        "types": _by_dataset({each.name: [c.dataType.simpleString() for c in each.schema] for each in datasets}),
+    }
     return (
-        lines.withColumn("bad_column", F.when(surplus == 0, bad_column))
-        .select("upload_id", "line_no", "dataset", problem.alias("problem"), "bad_column", "line")
+        _data_lines(route_uploads(uploads, datasets).where("dataset IS NOT NULL"), "upload_id", "dataset")
+        .withColumns(declared)
+        .withColumn("bad_column", F.expr(f"if(size(cells) = size(names), get({misfits}, 0), NULL)"))
+        .selectExpr(
+            "upload_id",
+            "line_no",
+            "dataset",
+            """CASE WHEN size(cells) < size(names) THEN 'too_few_cells'
+                    WHEN size(cells) > size(names) THEN 'too_many_cells'
+                    WHEN bad_column IS NOT NULL THEN 'bad_type' END AS problem""",
+            "bad_column",
+            "line",
+        )
         .where("problem IS NOT NULL")
     )
 
@@ -55,8 +67,8 @@ def check_headers(uploads: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
 
     A read by position accepts swapped, lost and added columns without a word; this names them.
     """
-    header = f"translate({csv_text.header_line('content')}, '{_UPPER}', '{_UPPER.lower()}')"
-    expected = _by_dataset({each.name: F.lit([name.lower() for name in each.columns]) for each in datasets})
+    header = f"translate({csv_text.header_line('content')}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    expected = _by_dataset({each.name: [name.lower() for name in each.columns] for each in datasets})
     return (
         route_uploads(uploads, datasets)
         .where("dataset IS NOT NULL")
@@ -75,35 +87,47 @@ def check_headers(uploads: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     )
 
 
-def _data_lines(uploads: DataFrame) -> DataFrame:
+def _data_lines(uploads: DataFrame, *carried: str) -> DataFrame:
     """The lines after the header that aren't blank, as `line_no` (from 1), `line` and `cells`.
 
     The cells come out of a generator because Spark would otherwise copy their expression into a
     later filter, and split the line again for every cell that the filter looks at.
     """
-    carried = [quoted(name) for name in uploads.columns if name != "content"]
+    cells = f"explode(array({csv_text.cells('line')})) AS cells"
     return (
-        uploads.withColumn("_header", F.expr(csv_text.header_index("content")))
-        .selectExpr(*carried, "_header", f"posexplode({csv_text.lines('content')}) AS (_index, line)")
-        .where("_index > _header AND trim(line) != ''")
-        .selectExpr(*carried, "_index + 1L AS line_no", "line", f"explode(array({csv_text.cells('line')})) AS cells")
+        _blocks(uploads, *carried)
+        .selectExpr(*carried, "header", "start", "posexplode(lines) AS (offset, line)")
+        .where("start + offset > header AND trim(line) != ''")
+        .selectExpr(*carried, "start + offset + 1L AS line_no", "line", cells)
     )
 
 
-def _value(index: int, column: StructField) -> str:
-    """SQL for what the cell at `index` puts into its column."""
-    cell = f"get(cells, {index})"
-    return f"nullif({cell}, '')" if isinstance(column.dataType, StringType) else strict_cast(cell, column.dataType)
+def _blocks(uploads: DataFrame, *carried: str) -> DataFrame:
+    """Runs of `lines`, with the positions in their upload at which they `start` and the `header` stands.
 
+    An ordinary upload is one block and stays where it was read. The rare long one is cut up and dealt
+    out, so that no single task has to parse all of it.
+    """
+    header, lines = f"{csv_text.header_index('content')} AS header", csv_text.lines("content")
+    is_long = F.octet_length("content") > LONG_UPLOAD_BYTES
+    cuts = f"""transform(sequence(0, size(lines) - 1, {BLOCK_LINES}),
+                         start -> struct(start, slice(lines, start + 1, {BLOCK_LINES}) AS lines))"""
+    dealt = (
+        uploads.where(is_long)
+        .selectExpr(*carried, header, f"explode(array({lines})) AS lines")
+        .selectExpr(*carried, "header", f"inline({cuts})")
+        .repartition(uploads.sparkSession.sparkContext.defaultParallelism, "upload_id", "start")
+    )
+    return uploads.where(~is_long).selectExpr(*carried, header, "0 AS start", f"{lines} AS lines").union(dealt)
 
-def _first_misfit(schema: StructType) -> Column:
-    """The name of the first column whose cell is filled but doesn't fit its type."""
-    branches = [
-        f"WHEN get(cells, {index}) != '' AND {_value(index, column)} IS NULL THEN {literal(column.name)}"
-        for index, column in enumerate(schema)
-    ]
-    return F.expr(f"CASE {' '.join(branches)} END")
+
+def _value(index: int | str, data_type: DataType) -> str:
+    """SQL for what the cell at `index` puts into a column of this type."""
+    cell = f"get(cells, {index})"
+    return f"nullif({cell}, '')" if isinstance(data_type, StringType) else strict_cast(cell, data_type)
 
 
-def _by_dataset(choices: dict[str, Column]) -> Column:
-    return F.coalesce(*[F.when(F.col("dataset") == name, choice) for name, choice in choices.items()])
+def _by_dataset(lists: Mapping[str, Sequence[str]]) -> Column:
+    """The list of texts that belongs to a row's `dataset`."""
+    choices = [f"WHEN {literal(name)} THEN array({', '.join(map(literal, texts))})" for name, texts in lists.items()]
+    return F.expr(f"CASE dataset {' '.join(choices)} END")

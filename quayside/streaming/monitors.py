@@ -5,33 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.sql_text import literal
 from quayside.lakehouse import Lakehouse
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID
 from quayside.reports.arrivals import hourly_arrivals
+from quayside.reports.rejects import rule_failures
 from quayside.scratch import materialize, scratch_scope
 from quayside.streaming.triggers import start_stream
 
 
-def rule_failures(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per file and rule, the rows checked and those that broke it. Works on a table and on a stream.
-
-    A file's counters sit side by side in one row of state and are only then turned into a row per rule.
-    """
-    counters = [F.expr(f"count_if({rule.broken}) AS rule_{index}") for index, rule in enumerate(dataset.rules)]
-    by_rule = ", ".join(f"{literal(rule.name)}, rule_{index}" for index, rule in enumerate(dataset.rules))
-    return (
-        raw.groupBy(FILE_ID)
-        .agg(F.count("*").alias("checked_rows"), *counters)
-        .selectExpr(FILE_ID, "checked_rows", f"stack({len(counters)}, {by_rule}) AS (rule, failed_rows)")
-        .selectExpr(FILE_ID, "rule", "checked_rows", "failed_rows", "failed_rows / checked_rows AS failure_rate")
-    )
-
-
 def stream_rule_failures(
     lake: Lakehouse, dataset: Dataset, raw: DataFrame, interval: str | None = None
 ) -> StreamingQuery:

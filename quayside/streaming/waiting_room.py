@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.times import seconds_between
 from quayside.lakehouse import Lakehouse
 from quayside.operators.joins import lookup
-from quayside.operators.rules import check_rules, passed
+from quayside.operators.rules import meets_all
 from quayside.plans.screening import FILE_ID
 from quayside.plans.shop import ORDER_ITEMS, ORDERS
 from quayside.scratch import materialize, scratch_scope
@@ -48,15 +48,15 @@ class WaitingRoom:
         The orders must come in order of time. Either stream may run ahead of the other, because an
         item expires only once the orders have moved past its deadline.
         """
-        valid_orders = passed(check_rules(orders, ORDERS.rules)).select(FILE_ID, "order_id")
-        valid_items = passed(check_rules(items, ORDER_ITEMS.rules)).select(*_ITEM)
+        valid_orders = orders.where(meets_all(ORDERS.rules)).select(FILE_ID, "order_id")
+        valid_items = items.where(meets_all(ORDER_ITEMS.rules)).select(*_ITEM)
         both = valid_items.unionByName(valid_orders, allowMissingColumns=True)
         timed = both.join(files.select(FILE_ID, "arrived_at"), FILE_ID)
         return start_stream(self.lake, "waiting_room", timed, self._settle, interval)
 
     def outcomes(self, closed: bool = False) -> DataFrame:
         """Every item with its `outcome` and `wait_seconds`. Once `closed`, those still waiting have expired."""
-        # A file that was split over triggers may have brought the same item twice.
+        # A file may bring the same item twice, even in different triggers.
         items = self._items.read(if_missing=_OUTCOME_SCHEMA).select(*_ITEM, "outcome", "wait_seconds").distinct()
         return items.replace(WAITING, EXPIRED, "outcome") if closed else items
 
@@ -64,13 +64,13 @@ class WaitingRoom:
         with scratch_scope(self.lake.spark):
             arrivals = materialize(arrivals)
             new_orders = arrivals.where("id IS NULL").selectExpr("order_id", "arrived_at AS ordered_at").distinct()
-            self._orders.replace_partitions(new_orders.withColumn("load_id", F.lit(load_id)), load_id)
+            self._orders.replace_partitions(new_orders.withColumn("load_id", F.lit(load_id)), load_id, shuffle=False)
             items = arrivals.where("id IS NOT NULL").select(*_ITEM, "arrived_at")
             if before := self._items.snapshot_before(load_id):
                 items = items.unionByName(before.read([(WAITING,)]).select(*items.columns))
-            decided = self._decide(items.distinct(), self._orders.read())
-            settled_by = F.when(F.col("outcome") == WAITING, WAITING).otherwise(load_id)
-            self._items.replace_partitions(decided.withColumn("settled_by", settled_by), load_id, [(WAITING,)])
+            decided = self._decide(items, self._orders.read())
+            filed = decided.withColumn("settled_by", F.when(F.col("outcome") == WAITING, WAITING).otherwise(load_id))
+            self._items.replace_partitions(filed, load_id, dropping=[(WAITING,)], shuffle=False)
 
     def _decide(self, items: DataFrame, orders: DataFrame) -> DataFrame:
         limit = self.patience.total_seconds()
