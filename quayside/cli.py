@@ -6,6 +6,7 @@ import argparse
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +14,21 @@ from quayside.jobs.ingest import ingest_file, sweep_raw_zone
 from quayside.jobs.load import LoadFailed, load_file
 from quayside.jobs.rebuild import backfill
 from quayside.jobs.redrive import redrive_orphans
+from quayside.jobs.uploads import upload_log
 from quayside.lakehouse import Lakehouse
+from quayside.models.demand import daily_demand, forecast_demand
+from quayside.models.recommendations import recommend
+from quayside.models.reorders import predict_reorders
+from quayside.models.segments import segment_users
 from quayside.plans.history import History
-from quayside.plans.shop import ORDER_ITEMS, ORDERS, PRODUCTS, SHOP
+from quayside.plans.shop import LANDING_BUCKET, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP
 from quayside.queries import all_queries
 from quayside.reports import audits, buyers, products, sales
-from quayside.session import build_session
+from quayside.session import build_session, small_frame
 from quayside.sources.csv_files import CsvFormat
+from quayside.sources.inputs import EVENT_SCHEMA, UPLOAD_SCHEMA
 from quayside.sources.run_log import LoadReport
-from quayside.streaming.loads import stream_files
+from quayside.streaming.loads import stream_files, stream_notified_files, stream_uploads
 
 DATASETS = {dataset.name: dataset for dataset in SHOP}
 
@@ -32,6 +39,7 @@ REPORTS = {
     "department_demand": (sales.demand_cube, [ORDER_ITEMS, ORDERS, PRODUCTS]),
     "basket_sizes": (sales.orders_by_size, [ORDERS, ORDER_ITEMS]),
     "user_summary": (buyers.user_summary, [ORDERS]),
+    "user_segments": (lambda orders: segment_users(buyers.user_summary(orders)), [ORDERS]),
     "cohort_retention": (buyers.cohort_retention, [ORDERS]),
     "active_buyers": (buyers.active_buyers, [ORDERS]),
     "best_sellers": (products.best_sellers, [ORDER_ITEMS, PRODUCTS]),
@@ -44,6 +52,13 @@ REPORTS = {
     "department_conflicts": (audits.department_conflicts, [PRODUCTS]),
 }
 
+# Each model that learns from the days before a cutoff, given the curated items and products.
+PREDICTIONS = {
+    "reorders": lambda items, _, cutoff: predict_reorders(items, cutoff),
+    "recommendations": lambda items, _, cutoff: recommend(items, cutoff),
+    "demand": lambda items, catalog, cutoff: forecast_demand(daily_demand(items, catalog), cutoff),
+}
+
 Outcome = DataFrame | Sequence[LoadReport]
 
 
@@ -97,6 +112,22 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     return []
 
 
+def _listen(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Ingest each object that the store's notifications announce."""
+    events = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", options.rate).parquet(options.folder)
+    stream_notified_files(_lakehouse(spark, options), events, options.bucket, options.interval).awaitTermination()
+    return []
+
+
+def _uploads(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Ingest small uploads that arrive as rows of Parquet files, and count them by status."""
+    lake = _lakehouse(spark, options)
+    uploads = spark.readStream.schema(UPLOAD_SCHEMA).option("maxFilesPerTrigger", options.rate).parquet(options.folder)
+    stream_uploads(lake, uploads, options.interval).awaitTermination()
+    account = upload_log(lake).read(if_missing="dataset string, status string")
+    return account.groupBy("dataset", "status").count().orderBy("dataset", "status")
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Rebuild all tables from the raw history, parents first."""
     return backfill(_lakehouse(spark, options), History(spark, options.history))
@@ -130,6 +161,19 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     return report(*map(_lakehouse(spark, options).curated, datasets))
 
 
+def _predict(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Learn from the curated items before a day, and predict from that day on."""
+    lake = _lakehouse(spark, options)
+    return PREDICTIONS[options.name](lake.curated(ORDER_ITEMS), lake.curated(PRODUCTS), options.cutoff)
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """List the folders that only old versions of the curated tables use, for a retention policy."""
+    lake = _lakehouse(spark, options)
+    folders = [folder for dataset in lake.datasets for folder in lake.table(dataset).unused_folders(options.keep)]
+    return small_frame(spark, [{"folder": folder} for folder in folders], "folder string")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Run a ready-made query over a folder of raw history."""
     return all_queries()[options.name](spark, options.history)
@@ -145,13 +189,16 @@ def _parser() -> argparse.ArgumentParser:
     parser.set_defaults(strict=False, multiline=False)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    lake, csv, batch, history, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    lake, csv, batch, history, running, feed, result = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     lake.add_argument("--root", required=True, help="root folder of the lakehouse")
     lake.add_argument("--database", default="shop", help="catalog database of the curated tables")
     csv.add_argument("--strict", action="store_true", help="fail a file whose header or lines don't fit the schema")
     csv.add_argument("--multiline", action="store_true", help="let quoted cells span lines")
     batch.add_argument("--batch-id", default=uuid.uuid4().hex, help="tag of the rejects; repeat it to repeat a run")
     history.add_argument("--history", required=True, help="folder with the raw_<dataset> tables")
+    running.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    feed.add_argument("folder", help="folder in which new Parquet files appear")
+    feed.add_argument("--rate", type=int, default=100, help="the most files to take up per trigger")
     result.add_argument("--output", help="new folder for the whole result, as Parquet")
     result.add_argument("--show", type=int, default=50, help="rows to print when there is no --output")
 
@@ -168,14 +215,18 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--parent", nargs=2, action="append", default=[], metavar=("NAME", "FOLDER"))
     command("ingest", _ingest, lake, csv, batch).add_argument("key", help="such as raw/orders/today.csv")
     command("sweep", _sweep, lake, csv).add_argument("--retry-failed", action="store_true")
-    stream = command("stream", _stream, lake, csv)
-    stream.add_argument("dataset", choices=DATASETS)
-    stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    command("stream", _stream, lake, csv, running).add_argument("dataset", choices=DATASETS)
+    command("listen", _listen, lake, csv, running, feed).add_argument("--bucket", default=LANDING_BUCKET)
+    command("uploads", _uploads, lake, running, feed, result)
     command("backfill", _backfill, lake, history)
     command("redrive-orphans", _redrive_orphans, lake, result)
     command("runs", _runs, lake, result)
     command("rejects", _rejects, lake, result).add_argument("dataset", choices=DATASETS)
     command("sql", _sql, lake, result).add_argument("statement")
     command("report", _report, lake, result).add_argument("name", choices=REPORTS)
+    predict = command("predict", _predict, lake, result)
+    predict.add_argument("name", choices=PREDICTIONS)
+    predict.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first day to predict")
+    command("unused", _unused, lake, result).add_argument("--keep", type=int, default=2, help="versions to keep")
     command("query", _query, history, result).add_argument("name", choices=sorted(all_queries()))
     return parser

@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from quayside.queries import with_definitions
+
 _DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -29,6 +31,11 @@ def duckdb_over(data_dir: str):
     return connection
 
 
+def stated_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may use the shared definitions, such as `curated_orders`."""
+    return duckdb_over(data_dir).sql(with_definitions(statement)).fetchall()
+
+
 def _ordered(rows: Iterable) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

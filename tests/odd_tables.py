@@ -33,8 +33,10 @@ DAYS = ["2026-02-02", "2026-02-08", "2026-02-09", "2026-02-28", "2026-03-01", "2
 ODD_DAYS = [None, "", "2026-02-30", "2026-2-3", " 2026-02-02", "2026-02-02\n", "2000-01-01", "1500-03-01", "2024-02-29"]
 ODD_TIMES = [None, "pending", "2026-02-02T24:00:00", "2026-02-02T10:00:60", "2026-02-02 10:00:00", "2026-02-02T10:00"]
 ODD_AMOUNTS = [None, -1.0, 0.0, -0.0, float("nan"), float("inf"), float("-inf"), 1e15]
-ODD_TEXTS = [None, "", "  ", "\t", "\xa0", " Tea", "TEA", "Té", "\U0001f33f", "\uffee", 'a "b", c', "a\nb", "a\\", "NULL"]
-ODD_CELLS = ["", '""', "7.0", " 7", "+7", '"7"', "NULL", "$9.50", "1e2", "NaN", "\u0667", "2147483648", "9" * 20, '"a,\\"b"']
+ODD_TEXTS = [None, "", "  ", "\t", "\xa0", " Tea", "TEA", "Té", "\U0001f33f", "\uffee"]
+ODD_TEXTS += ['a "b", c', "a\nb", "a\\", "NULL"]
+ODD_CELLS = ["", '""', "7.0", " 7", "+7", '"7"', "NULL", "$9.50", "1e2", "NaN", "\u0667"]
+ODD_CELLS += ["2147483648", "9" * 20, '"a,\\"b"']
 ODD_NAMES = ["", "a.csv", "x/a.csv", "é [1]*.csv", "_a.csv", "../a.csv", "a:b%20.csv", "k=v/" + "n" * 300]
 
 
@@ -89,7 +91,7 @@ class OddShop:
         tables["raw_order_items"] += [(1, 70, 1, None, 70, 1, 0, "2026-03-01T10:00:00", "2026-03-01", 7)]
         owners = {file: name for name, numbers in files.items() for file in numbers} | {7: "order_items", 13: "orders"}
         tables["landed_files"] = [
-            (file, f"raw/{owners.get(file, 'orders')}/{self.random.choice(ODD_NAMES)}", START + timedelta(days=5 * file))
+            (file, f"raw/{owners.get(file, 'orders')}/{self.random.choice(ODD_NAMES)}", START + timedelta(5 * file))
             for file in [*range(1, 12), 13, 14, 15]
         ] + [(16, "raw/Orders/a.csv", START + timedelta(days=90))]
         tables["csv_uploads"] = [self._upload(3 * number) for number in range(70)]
@@ -107,7 +109,8 @@ class OddShop:
     def _upload(self, upload_id: int) -> tuple:
         dataset = self.random.choice(SHOP)
         names = dataset.columns
-        header = self.random.choice([names, names, names[::-1], names[1:], [*names, ""], [f'"{n.upper()}"' for n in names]])
+        shouted = [f'"{name.upper()}"' for name in names]
+        header = self.random.choice([names, names, names[::-1], names[1:], [*names, ""], shouted])
         lines = [",".join(header)] + [self._line(dataset.name) for _ in range(self.random.choice([0, 1, 8, 20]))]
         end = self.random.choice(["\n", "\r\n"])
         lead = self.random.choice(["", "", "", "\ufeff", f"  {end}{end}", f"\ufeff{end}"])

@@ -40,8 +40,10 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple])
 
 
 def csv_text(dataset: Dataset, rows: Iterable[tuple]) -> str:
-    lines = [dataset.columns, *rows]
-    return "".join(",".join("" if cell is None else str(cell) for cell in line) + "\n" for line in lines)
+    def cell(value) -> str:
+        return "" if value is None else "NaN" if value is NAN else str(value)
+
+    return "".join(",".join(map(cell, line)) + "\n" for line in [dataset.columns, *rows])
 
 
 def local(path: str) -> Path:

@@ -1,8 +1,11 @@
+from datetime import datetime
+
 import pytest
 
 from quayside import cli
 from quayside.plans.shop import ORDER_ITEMS, ORDERS, PRODUCTS
-from tests.rows import csv_text, drop_file, item, order, product
+from quayside.sources.inputs import EVENT_SCHEMA, UPLOAD_SCHEMA
+from tests.rows import csv_text, drop_file, frame, item, order, product
 
 
 @pytest.fixture
@@ -25,10 +28,22 @@ def test_from_landed_files_to_a_report(lake, run):
     assert "merged" in run("redrive-orphans", *where)[1]
     assert "|2  |" in run("sql", "SELECT count(*) AS n FROM order_items JOIN orders USING (order_id)", *where)[1]
     assert "Sieve" in run("report", "best_sellers", *where)[1]
+    assert "|7      |1       |1 " in run("predict", "recommendations", "--cutoff", "2026-03-01", *where)[1]
+    assert "curated/orders/data" in run("unused", "--keep", 1, *where)[1]
     assert run("ingest", "raw/returns/a.csv", *where)[0] == 1
     assert "unknown_dataset" in run("runs", *where)[1]
 
 
+def test_notifications_and_uploads_feed_the_same_tables(spark, lake, run, tmp_path):
+    where, key, now = ["--root", lake.root, "--database", lake.catalog.database], "raw/orders/a.csv", datetime.now()
+    drop_file(lake, key, csv_text(ORDERS, [order(1)]))
+    frame(spark, EVENT_SCHEMA, [("1", now, "Object Created", "mine", key, 1)]).write.parquet(f"{tmp_path}/events")
+    frame(spark, UPLOAD_SCHEMA, [(1, key, now, csv_text(ORDERS, [order(2)]))]).write.parquet(f"{tmp_path}/uploads")
+    assert run("listen", tmp_path / "events", "--bucket", "mine", *where)[0] == 0
+    assert "|orders |loaded|1 " in run("uploads", tmp_path / "uploads", *where)[1]
+    assert lake.curated(ORDERS).count() == 2
+
+
 def test_a_failed_load_exits_with_one(lake, run, tmp_path):
     path = drop_file(lake, "a.csv", csv_text(PRODUCTS, [product(None)]))
     status, printed = run("load", "products", path, "--table", tmp_path / "t", "--quarantine", tmp_path / "q")

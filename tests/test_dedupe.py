@@ -29,7 +29,8 @@ def test_nan_is_greatest(spark):
 
 def test_null_keys_are_one_group_unless_asked_otherwise(spark):
     rows = frame(spark, "a int, b int, value int", [(1, None, 1), (1, None, 2), (1, 1, 3), (1, 1, 4)])
-    assert_rows(rejected(mark_duplicates(rows, ["a", "b"])), [(1, None, 1, "duplicate:a,b"), (1, 1, 3, "duplicate:a,b")])
+    duplicates = rejected(mark_duplicates(rows, ["a", "b"]))
+    assert_rows(duplicates, [(1, None, 1, "duplicate:a,b"), (1, 1, 3, "duplicate:a,b")])
     assert_rows(keep_greatest_keyed(rows, ["a", "b"]), [(1, None, 1), (1, None, 2), (1, 1, 4)])
 
 
@@ -38,10 +39,8 @@ def test_of_copies_in_many_partitions_exactly_one_is_kept(spark):
     assert (passed(marked).count(), rejected(marked).count()) == (1, 999)
 
 
-ROWS = st.lists(
-    st.tuples(st.integers(0, 1), st.sampled_from([None, 1, 2]), st.sampled_from([None, "", "a", "\uffee", "\U0001f33f"])),
-    max_size=25,
-)
+TEXTS = st.sampled_from([None, "", "a", "\uffee", "\U0001f33f"])
+ROWS = st.lists(st.tuples(st.integers(0, 1), st.sampled_from([None, 1, 2]), TEXTS), max_size=25)
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)

@@ -6,8 +6,8 @@ from tests.comparison import assert_rows
 from tests.rows import column, frame
 
 
-def keys(spark, *values, **options):
-    return ParentKeys.of(frame(spark, "key long", [(value,) for value in values]), "key", **options)
+def keys(spark, *values, gather=ParentKeys.of):
+    return gather(frame(spark, "key long", [(value,) for value in values]), "key")
 
 
 @pytest.fixture
@@ -28,9 +28,9 @@ def test_a_missing_parent_table_is_skipped_and_reported(spark, items, caplog):
     assert "orders doesn't exist yet" in caplog.text
 
 
-@pytest.mark.parametrize(("skip_if_empty", "reason"), [(False, "unknown_order_id"), (True, None)])
-def test_an_empty_parent_knows_no_key_unless_it_is_skipped(spark, items, skip_if_empty, reason):
-    checked = check_parents(items, {ITEM_ORDER: keys(spark, skip_if_empty=skip_if_empty)})
+@pytest.mark.parametrize(("gather", "reason"), [(ParentKeys.of, "unknown_order_id"), (ParentKeys.unless_empty, None)])
+def test_an_empty_parent_knows_no_key_unless_it_is_skipped(spark, items, gather, reason):
+    checked = check_parents(items, {ITEM_ORDER: keys(spark, gather=gather)})
     assert column(checked, "reject_reasons") == [reason] * 4
 
 
@@ -39,6 +39,20 @@ def test_a_null_key_matches_nothing(spark):
     assert_rows(checked, [(None, "unknown_order_id")])
 
 
+def test_packed_keys_are_exact_at_the_edges_of_words_and_of_the_number_range(spark):
+    edges = [edge + step for edge in (-(2**63) + 1, -64, 0, 63, 2**32, 2**63 - 2) for step in (-1, 0, 1)]
+    children = frame(spark, "order_id long", [(key,) for key in edges])
+    for known in (edges[::2], edges[1::2]):
+        checked = check_parents(children, {ITEM_ORDER: keys(spark, *known)})
+        assert_rows(checked, [(key, None if key in known else "unknown_order_id") for key in edges])
+
+
+def test_text_keys_compare_exactly(spark):
+    parent = ParentKeys.of(frame(spark, "key string", [("a",), ("a",)]), "key")
+    checked = check_parents(frame(spark, "order_id string", [("a",), ("A",)]), {ITEM_ORDER: parent})
+    assert_rows(checked, [("a", None), ("A", "unknown_order_id")])
+
+
 def test_a_child_sees_only_the_parents_of_earlier_files(spark):
     orders = frame(spark, "key long, file long", [(1, 10), (2, 20), (2, 40)])
     items = frame(spark, "order_id long, file long", [(2, file) for file in (5, 10, 15, 20, 25)])

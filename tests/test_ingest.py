@@ -71,7 +71,9 @@ def test_a_folder_marker_does_not_load_its_folder(lake):
     assert ingest_file(lake, "raw/products/", "1").status == "no_rows"
 
 
-@pytest.mark.parametrize("text", [CATALOG.replace("department_id,department", "department,department_id"), CATALOG + "x"])
+@pytest.mark.parametrize(
+    "text", [CATALOG.replace("department_id,department", "department,department_id"), CATALOG + "x"]
+)
 def test_strict_reading_fails_a_file_that_does_not_fit_the_schema(spark, text):
     lake = Lakehouse.scratch(spark, csv=CsvFormat(strict=True))
     drop_file(lake, "raw/products/bad.csv", text)

@@ -109,7 +109,8 @@ def test_writers_that_race_for_one_table_all_get_their_rows_in(spark, lake):
 
 def test_a_backlog_in_two_passes_equals_its_files_loaded_one_by_one(spark, lake, odd_tables):
     history, together = History(spark, odd_tables), Lakehouse.scratch(spark)
-    files = sorted(((file, each) for each in SHOP[::-1] for file in history.file_ids(each)), key=lambda pair: pair[0])
+    files = [(file, each) for each in SHOP[::-1] for file in set(column(history.raw(each), "file_id"))]
+    files.sort(key=lambda pair: pair[0])
     one_by_one = [
         load_batch(lake.target(dataset), history.raw(dataset).where(F.col("file_id") == file), str(file))
         for file, dataset in files

@@ -28,10 +28,8 @@ def test_orphans_are_merged_without_undoing_newer_rows(spark, lake):
 
     for _ in range(2):
         outcomes = redrive_orphans(lake, ORDER_ITEMS, accepted).select("id", "file_id", "outcome")
-        assert_rows(
-            outcomes,
-            [(1, 10, "merged"), (2, 2, "superseded"), (3, 2, "superseded"), (3, 10, "merged"), (4, 2, "unknown_order_id")],
-        )
+        resolved = [(1, 10, "merged"), (2, 2, "superseded"), (3, 2, "superseded"), (3, 10, "merged")]
+        assert_rows(outcomes, [*resolved, (4, 2, "unknown_order_id")])
         stored = lake.curated(ORDER_ITEMS).select("id", "order_id", "add_to_cart_order")
         assert_rows(stored, [(1, 2, 1), (2, 1, 1), (3, 2, 5)])
     assert lake.rejected(ORDER_ITEMS).count() == 5

@@ -1,5 +1,10 @@
+import re
+from datetime import datetime
+from itertools import combinations
+
 import pytest
 
+from quayside.functions.parsing import strict_date, strict_timestamp
 from quayside.operators.rules import REASONS, Rule, check_rules, passed, rejected
 from quayside.plans.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from tests.comparison import assert_rows
@@ -65,6 +70,25 @@ def test_times_and_days_must_be_real_and_written_exactly(spark, settings, ansi):
     assert_verdicts(spark, ORDERS, cases)
 
 
+@pytest.mark.parametrize(("good", "parse"), [("2024-02-19", strict_date), ("2024-02-19T13:04:51", strict_timestamp)])
+def test_no_slip_of_one_or_two_characters_is_misjudged(spark, good, parse):
+    def is_real(text):
+        try:
+            return bool(re.fullmatch(re.sub(r"\d", "[0-9]", good), text) and datetime.fromisoformat(text))
+        except ValueError:
+            return False
+
+    slips = ["", *"039-+:.TZ \t\x7f\u0667"]
+    texts = {
+        good[:first] + one + good[first + 1 : second] + other + good[second + 1 :]
+        for first, second in combinations(range(len(good)), 2)
+        for one in [good[first], *slips]
+        for other in [good[second], *slips]
+    }
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    assert set(column(rows.where(f"{parse('text')} IS NOT NULL"), "text")) == set(filter(is_real, texts))
+
+
 def test_item_rules(spark):
     cases = [
         (item(gap=None), None),

@@ -8,7 +8,7 @@ from quayside.jobs.uploads import upload_log
 from quayside.plans.history import History
 from quayside.plans.screening import raw_schema
 from quayside.plans.shop import LANDING_BUCKET, ORDER_ITEMS, ORDERS, PRODUCTS
-from quayside.queries import expected_sql
+from quayside.queries import expected_sql, with_definitions
 from quayside.sources.inputs import EVENT_SCHEMA, UPLOAD_SCHEMA, csv_uploads, storage_events
 from quayside.sources.landing import LandingZone
 from quayside.sources.table import Table
@@ -95,7 +95,8 @@ def test_streamed_uploads_equal_the_batch_even_if_parents_were_stored_before_a_s
     feed.add(uploads.where("upload_id >= 60"))
     break_off(lambda: stream_uploads(lake, feed.stream), Table, "upsert", "curated/order_items")
     stream_uploads(lake, feed.stream).awaitTermination()
-    assert_matches_sql(lake.curated(ORDER_ITEMS), expected_sql("uploaded_order_items"), odd_tables)
+    uploaded_items = with_definitions("-- source: uploads\nSELECT * FROM curated_items")
+    assert_matches_sql(lake.curated(ORDER_ITEMS), uploaded_items, odd_tables)
     account = upload_log(lake).read().drop("object_key", "load_id")
     assert_matches_sql(account, expected_sql("ingest_csv_uploads"), odd_tables)
     assert sum(lake.rejected(each).count() for each in lake.datasets) == sum(column(account, "rejected_rows"))
@@ -119,7 +120,7 @@ def test_rule_counts_add_up_over_triggers_and_restarts(spark, lake, tmp_path, od
     feed.add(raw.where("NOT reordered <=> 1"))
     break_off(lambda: stream_rule_failures(lake, ORDER_ITEMS, feed.stream), Table, "_publish")
     stream_rule_failures(lake, ORDER_ITEMS, feed.stream).awaitTermination()
-    assert_matches_sql(rule_failure_counts(lake, ORDER_ITEMS), expected_sql("item_rule_failures"), odd_tables)
+    assert_matches_sql(rule_failure_counts(lake, ORDER_ITEMS), expected_sql("rule_failure_rates"), odd_tables)
 
 
 def test_late_and_repeated_notifications_count_once(spark, lake, tmp_path, odd_tables):
@@ -127,7 +128,7 @@ def test_late_and_repeated_notifications_count_once(spark, lake, tmp_path, odd_t
     for delivery in (events.where("hour(event_time) > 2"), events):
         feed.add(delivery)
         stream_arrivals(lake, feed.stream, LANDING_BUCKET).awaitTermination()
-    assert_matches_sql(arrival_counts(lake), expected_sql("hourly_arrivals"), odd_tables)
+    assert_matches_sql(arrival_counts(lake), expected_sql("hourly_arrival_counts"), odd_tables)
 
 
 def test_early_items_wait_for_their_orders(spark, lake, tmp_path):

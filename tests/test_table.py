@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from quayside.operators.upsert import is_unchanged, with_previous
 from quayside.scratch import scratch_folder
+from quayside.sources import table as tables
 from quayside.sources.table import Table, WriteConflict
 from tests.comparison import assert_rows
 from tests.rows import frame, local
@@ -58,6 +59,17 @@ def test_untouched_partitions_are_not_rewritten(table):
     assert table.snapshot().changed_since(table.snapshot(1)) == {("mon",), ("wed",), ("thu",)}
 
 
+def test_large_files_are_rewritten_in_place_and_small_ones_are_compacted(table, monkeypatch):
+    put(table, (1, "mon", "a"), (2, "mon", "b"), (3, "tue", "c"))
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_LARGE_FILE_BYTES", 1)
+        put(table, (1, "mon", "x"), (3, "mon", "c"))
+    assert_rows(table.read(), [(1, "mon", "x"), (2, "mon", "b"), (3, "mon", "c")])
+    assert len(table.read().inputFiles()) == 2
+    put(table, (4, "mon", "d"))
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_partition_values_may_be_null_or_awkward(table):
     days = [None, "a/b", "50%", "k=v", "it's [1]*", "é ", "007"]
     put(table, *[(key, day, "old") for key, day in enumerate(days)], (99, None, "stays"))
