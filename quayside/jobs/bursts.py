@@ -1,0 +1,48 @@
+"""Ingest files that land together: side by side, with one writer per table."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+
+from quayside.jobs.ingest import Alert, ingest_file, log_failure
+from quayside.jobs.load import Turn
+from quayside.lakehouse import Lakehouse
+from quayside.sources.run_log import LoadReport
+
+
+def ingest_side_by_side(
+    lake: Lakehouse, keys: Mapping[str, str], alert: Alert = log_failure, at_once: int = 12
+) -> list[LoadReport]:
+    """Ingest objects, given as keys by batch id in order of arrival, with the result of doing so one by one.
+
+    A file is screened as soon as the parent files that came before it are loaded, against the table
+    versions that these left, and it writes once the previous file of its own dataset is done. Readers
+    are never blocked and always see whole versions.
+    """
+    initial = {dataset.name: lake.table(dataset).version() for dataset in lake.datasets}
+
+    def ingest(key: str, batch_id: str, earlier: Mapping[str, Future]) -> tuple[LoadReport, int]:
+        def version_left(name: str) -> int:
+            return earlier[name].result()[1] if name in earlier else initial[name]
+
+        dataset = lake.route(key)
+        if dataset is None:
+            return ingest_file(lake, key, batch_id, alert), 0
+        parents = {link.parent: version_left(link.parent) for link in dataset.parents if link.parent in initial}
+        turn = Turn(parents, wait=lambda: version_left(dataset.name))
+        report = ingest_file(lake, key, batch_id, alert, turn)
+        # A file that broke off before its turn must not let the next one overtake.
+        turn.wait()
+        return report, lake.table(dataset).version()
+
+    # Files start in order and wait only for earlier ones, so the oldest unfinished one can always go on.
+    with ThreadPoolExecutor(at_once) as pool:
+        runs, latest = [], {}
+        for batch_id, key in keys.items():
+            runs.append(pool.submit(inheritable_thread_target(lake.spark)(ingest), key, batch_id, dict(latest)))
+            if routed := lake.route(key):
+                latest[routed.name] = runs[-1]
+        return [run.result()[0] for run in runs]

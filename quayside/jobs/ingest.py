@@ -7,8 +7,8 @@ import logging
 from collections.abc import Callable
 from dataclasses import replace
 
-from quayside.jobs.load import load_batch
-from quayside.lakehouse import Lakehouse, Versions
+from quayside.jobs.load import Turn, load_batch
+from quayside.lakehouse import Lakehouse
 from quayside.plans.dataset import Dataset
 from quayside.sources.landing import RawObject
 from quayside.sources.run_log import ERROR, LOADED, NO_ROWS, UNKNOWN_DATASET, LoadReport
@@ -24,7 +24,7 @@ def log_failure(report: LoadReport) -> None:
 
 
 def ingest_file(
-    lake: Lakehouse, key: str, batch_id: str, alert: Alert = log_failure, parent_versions: Versions | None = None
+    lake: Lakehouse, key: str, batch_id: str, alert: Alert = log_failure, turn: Turn = Turn()
 ) -> LoadReport:
     """Take the object at `key` from the raw zone to its dataset's tables and on to the archive.
 
@@ -37,7 +37,7 @@ def ingest_file(
         try:
             if not _is_folder_marker(lake, key):
                 raw = lake.csv.read(lake.spark, lake.zone.path(key), dataset.schema)
-                report = load_batch(lake.target(dataset), raw, batch_id, parent_versions)
+                report = load_batch(lake.target(dataset), raw, batch_id, turn)
             if report.loaded:
                 report = replace(report, table_rows=_publish_and_count(lake, dataset))
                 report = replace(report, archive_key=lake.zone.archive(key, dataset.name))

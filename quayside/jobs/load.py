@@ -6,6 +6,7 @@ import logging
 import random
 import time
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,19 @@ class LoadFailed(RuntimeError):
         self.report = report
 
 
+@dataclass(frozen=True)
+class Turn:
+    """A file's place among files that are loaded at the same time. By default it is alone.
+
+    Attributes:
+        parent_versions: The versions of the parent tables to check against, instead of the newest.
+        wait: Returns once the file may write.
+    """
+
+    parent_versions: Versions | None = None
+    wait: Callable[[], object] = lambda: None
+
+
 def load_file(
     spark: SparkSession,
     dataset: Dataset,
@@ -64,14 +78,14 @@ def load_file(
     return report
 
 
-def load_batch(target: Target, raw: DataFrame, batch_id: str, parent_versions: Versions | None = None) -> LoadReport:
-    """Load the rows of one file, checking them against the stored parents, by default their newest versions.
+def load_batch(target: Target, raw: DataFrame, batch_id: str, turn: Turn = Turn()) -> LoadReport:
+    """Load the rows of one file, checking them against the stored parents.
 
     The file is read and screened once; the counts and both writes work from that result.
     """
     dataset = target.dataset
     with scratch_scope(raw.sparkSession):
-        parents = target.stored_parents(parent_versions)
+        parents = target.stored_parents(turn.parent_versions)
         unchecked = [link.parent for link, keys in parents.items() if keys is None]
         verdicts = screen(raw.withColumn(FILE_ID, F.lit(0)), dataset, parents)
         screened = materialize(verdicts.select(*dataset.columns, REASONS))
@@ -80,10 +94,11 @@ def load_batch(target: Target, raw: DataFrame, batch_id: str, parent_versions: V
         writes = []
         if report.rejected_rows:
             rejects = rejected(screened).withColumn(BATCH_ID, F.lit(batch_id))
-            writes.append(partial(target.quarantine.append, dataset, rejects))
+            writes.append(partial(target.quarantine.append, dataset, rejects, batch_id))
         if report.accepted_rows:
             accepted = accepted_rows(screened, dataset)
             writes.append(partial(target.table.upsert, accepted, dataset.key, batch_id))
+        turn.wait()
         write_all(raw.sparkSession, writes)
     log.info("%s", report)
     return report

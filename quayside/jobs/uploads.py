@@ -49,7 +49,7 @@ def ingest_uploads(lake: Lakehouse, uploads: DataFrame, load_id: str) -> DataFra
         )
         account = _account(route_uploads(uploads, lake.datasets), tallies).withColumn("load_id", F.lit(load_id))
         write_all(lake.spark, quarantine_writes(lake, screened, load_id) + table_writes(lake, screened, load_id))
-        retry_refused(lambda: upload_log(lake).replace_partitions(account))
+        retry_refused(lambda: upload_log(lake).replace_partitions(account, shuffle=False))
     return upload_log(lake).read(account.schema, partitions=[(load_id,)]).drop("load_id")
 
 

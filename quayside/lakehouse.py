@@ -87,7 +87,7 @@ class Lakehouse:
         cls, spark: SparkSession, datasets: Sequence[Dataset] = SHOP, csv: CsvFormat = CsvFormat()
     ) -> Lakehouse:
         """A new, empty lakehouse with a database of its own that lasts as long as the application."""
-        root = scratch_folder(spark, "lakehouse")
+        root = scratch_folder(spark)
         return cls(spark, root, datasets, f"shop_{root.rpartition('-')[2]}", csv)
 
     def route(self, key: str) -> Dataset | None:

@@ -16,7 +16,7 @@ from quayside.sources.quarantine import Quarantine
 
 
 def _quarantined(spark: SparkSession, data_dir: str, *datasets: Dataset) -> DataFrame:
-    history, quarantine = History(spark, data_dir), Quarantine(spark, scratch_folder(spark, "quarantine"))
+    history, quarantine = History(spark, data_dir), Quarantine(spark, scratch_folder(spark))
     for dataset in datasets:
         restore_quarantine(quarantine, history, dataset)
     return quarantine.read(*datasets)

@@ -72,7 +72,7 @@ def dedupe_composite_key(spark: SparkSession, data_dir: str, quarantine_path: st
     raw = History(spark, data_dir).raw(ORDER_ITEMS)
     per_line = {"key": ["order_id", "product_id"], "precedence": ["order_timestamp", "id", "add_to_cart_order"]}
     dropped = rejects_by_file(mark_duplicates(raw, **per_line, within=[FILE_ID]))
-    Quarantine(spark, quarantine_path or scratch_folder(spark, "dropped")).append(ORDER_ITEMS, dropped)
+    Quarantine(spark, quarantine_path or scratch_folder(spark)).append(ORDER_ITEMS, dropped)
     lines = raw.select(FILE_ID, "order_id", "product_id", "id", "add_to_cart_order", "order_timestamp")
     return keep_greatest_counted(lines, **per_line, within=[FILE_ID])
 

@@ -25,7 +25,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
     spark = rows.sparkSession
-    path = f"{_scope.get() or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
+    path = f"{_scope.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
@@ -33,8 +33,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what a block materializes as soon as it ends, so that a long-running job piles up nothing."""
-    folder = _new_name(spark, "steps")
-    with Storage(spark, folder).temporary_folder(folder):
+    shared = _shared_folder(spark)
+    with Storage(spark, shared).temporary_folder(shared) as folder:
         outer = _scope.set(folder)
         try:
             yield
@@ -42,15 +42,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that every executor can reach and that lasts until the application ends."""
-    folder = _new_name(spark, label)
-    Storage(spark, folder).make_temporary_folder(folder)
-    return folder
-
-
-def _new_name(spark: SparkSession, label: str) -> str:
-    return f"{_shared_folder(spark).rstrip('/')}/quayside-{label}-{uuid.uuid4().hex}"
+    shared = _shared_folder(spark)
+    return Storage(spark, shared).make_temporary_folder(shared)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -37,12 +37,13 @@ class Quarantine:
     def append(self, dataset: Dataset, rejects: DataFrame, load_id: str | None = None) -> None:
         """Store rows that carry `reject_reasons` and `_batch_id`. The first rows create the table.
 
-        A load of very many tiny batches passes its `load_id` to keep them in one partition; it is
-        then that load as a whole that can be repeated.
+        Given a `load_id`, all rows go into one partition without a shuffle, and it is that load as a
+        whole that can be repeated. This suits a single batch, and very many tiny ones.
         """
         load = BATCH_ID if load_id is None else literal(load_id)
         place = [f"{literal(dataset.name)} AS {_DATASET}", f"{load} AS {_LOAD}"]
-        self.table.replace_partitions(rejects.selectExpr(*map(quoted, dataset.columns), REASONS, BATCH_ID, *place))
+        rows = rejects.selectExpr(*map(quoted, dataset.columns), REASONS, BATCH_ID, *place)
+        self.table.replace_partitions(rows, shuffle=load_id is None)
 
     def read(self, *datasets: Dataset) -> DataFrame:
         """The rejects of these datasets under the union of their columns; no rows if there is no table."""

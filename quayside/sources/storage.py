@@ -103,19 +103,19 @@ class Storage:
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Make a folder that doesn't exist yet, to be removed when this application ends."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
+    def make_temporary_folder(self, parent: str) -> str:
+        """Make a folder with a new name in `parent`, to be removed when this application ends."""
+        folder = f"{parent.rstrip('/')}/quayside-{uuid.uuid4().hex}"
         self.make_folder(folder)
         self._files.deleteOnExit(self._path(folder))
+        return folder
 
     @contextmanager
-    def temporary_folder(self, folder: str) -> Iterator[None]:
-        """Make a folder that doesn't exist yet, and remove it again when the block ends."""
-        self.make_temporary_folder(folder)
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new name in `parent`, and remove it again when the block ends."""
+        folder = self.make_temporary_folder(parent)
         try:
-            yield
+            yield folder
         finally:
             self._files.delete(self._path(folder), True)
             self._files.cancelDeleteOnExit(self._path(folder))

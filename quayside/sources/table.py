@@ -173,9 +173,11 @@ class Table:
             return
         if _types(new.schema) != _types(base.schema):
             raise ValueError(f"{self.path} holds {base.schema.simpleString()}, not {new.schema.simpleString()}")
-        stored, touched = base.read(), {()}
+        stored = base.read()
+        touched = _touched_partitions(base, stored, rows, key)
+        if not touched:
+            return
         if base.partition_by:
-            touched = _touched_partitions(base, stored, rows, key)
             stored = stored.where(_is_among(base.partition_by, touched))
         keys = rows.select(*key)
         if is_small(keys) and _has_large_files(stored):
@@ -248,6 +250,8 @@ def _touched_partitions(base: Snapshot, stored: DataFrame, rows: DataFrame, key:
     The search reads just the key columns, and only between the least and greatest incoming key, which
     lets Parquet skip old row groups when keys rise over time.
     """
+    if not base.partition_by:
+        return set() if rows.isEmpty() else {()}
     partitions, lead = f"collect_set({_partition_of_row(base.partition_by)})", quoted(key[0])
     filled, least, greatest = rows.selectExpr(partitions, f"min({lead})", f"max({lead})").first()
     touched = set(map(tuple, filled))

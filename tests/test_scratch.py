@@ -37,6 +37,7 @@ def test_a_load_leaves_no_steps_behind(spark, lake, shared_folder):
 
 
 def test_a_folder_that_exists_is_never_taken_for_a_temporary_one(spark, tmp_path):
-    with pytest.raises(FileExistsError), Storage(spark, str(tmp_path)).temporary_folder(str(tmp_path)):
-        pass
-    assert tmp_path.exists()
+    (tmp_path / "kept").mkdir()
+    with Storage(spark, str(tmp_path)).temporary_folder(str(tmp_path)) as folder:
+        assert Path(folder).parent == tmp_path and Path(folder).is_dir()
+    assert [path.name for path in tmp_path.iterdir()] == ["kept"]

@@ -41,6 +41,14 @@ def test_an_upsert_without_rows_creates_no_table(spark, tmp_path, partition_by):
         table.read()
 
 
+@pytest.mark.parametrize("partition_by", [[], ["day"]])
+def test_an_upsert_without_rows_rewrites_nothing(spark, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path / "t"), partition_by)
+    put(table, (1, "mon", "a"))
+    put(table)
+    assert table.versions() == [1]
+
+
 def test_keys_are_distinct(table):
     put(table, (1, "mon", "a"), (2, "mon", "a"), (3, "tue", "b"))
     assert_rows(table.keys("value"), [("a",), ("b",)])
@@ -154,7 +162,7 @@ BATCHES = st.lists(st.dictionaries(st.integers(0, 5), st.sampled_from(["mon", "t
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(batches=BATCHES)
 def test_a_table_behaves_like_a_dictionary(spark, batches):
-    table, model = Table(spark, scratch_folder(spark, "table"), ["day"]), {}
+    table, model = Table(spark, scratch_folder(spark), ["day"]), {}
     for number, batch in enumerate(batches):
         rows = {key: (key, day, str(number)) for key, day in batch.items()}
         put(table, *rows.values())
