@@ -10,11 +10,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.jobs.ingest import ingest_file, sweep_raw_zone
+from quayside.jobs.ingest import ingest_file
 from quayside.jobs.load import LoadFailed, load_file
 from quayside.jobs.rebuild import backfill
 from quayside.jobs.redrive import redrive_orphans
-from quayside.jobs.uploads import upload_log
+from quayside.jobs.sweep import sweep_raw_zone
+from quayside.jobs.uploads import redrive_uploads, upload_log
 from quayside.lakehouse import Lakehouse
 from quayside.models.demand import daily_demand, forecast_demand
 from quayside.models.recommendations import recommend
@@ -23,7 +24,7 @@ from quayside.models.segments import segment_users
 from quayside.plans.history import History
 from quayside.plans.shop import LANDING_BUCKET, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP
 from quayside.queries import all_queries
-from quayside.reports import audits, buyers, products, sales
+from quayside.reports import audits, buyers, operations, products, sales
 from quayside.session import build_session, small_frame
 from quayside.sources.csv_files import CsvFormat
 from quayside.sources.inputs import EVENT_SCHEMA, UPLOAD_SCHEMA
@@ -138,6 +139,12 @@ def _redrive_orphans(spark: SparkSession, options: argparse.Namespace) -> Outcom
     return redrive_orphans(_lakehouse(spark, options), ORDER_ITEMS).groupBy("outcome").count().orderBy("outcome")
 
 
+def _redrive_uploads(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Ingest again the uploads that had all their rows rejected."""
+    uploads = spark.read.schema(UPLOAD_SCHEMA).parquet(options.folder)
+    return redrive_uploads(_lakehouse(spark, options), uploads, options.batch_id)
+
+
 def _runs(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """List what became of each file, newest first."""
     return _lakehouse(spark, options).run_log.read().orderBy("recorded_ns", ascending=False).drop("recorded_ns")
@@ -148,6 +155,17 @@ def _rejects(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     return _lakehouse(spark, options).rejected(DATASETS[options.dataset])
 
 
+def _census(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Count a dataset's stored rows per curated partition and per batch in quarantine."""
+    return operations.census(_lakehouse(spark, options), DATASETS[options.dataset]).orderBy("zone", "slice")
+
+
+def _outcomes(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Count the rows of each of a dataset's batches by reject reason."""
+    counts = operations.batch_outcomes(_lakehouse(spark, options), DATASETS[options.dataset])
+    return counts.orderBy("batch_id", "outcome")
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Run SQL over the tables products, orders and order_items."""
     lake = _lakehouse(spark, options)
@@ -220,8 +238,11 @@ def _parser() -> argparse.ArgumentParser:
     command("uploads", _uploads, lake, running, feed, result)
     command("backfill", _backfill, lake, history)
     command("redrive-orphans", _redrive_orphans, lake, result)
+    command("redrive-uploads", _redrive_uploads, lake, batch, result).add_argument("folder", help="of all uploads")
     command("runs", _runs, lake, result)
     command("rejects", _rejects, lake, result).add_argument("dataset", choices=DATASETS)
+    command("census", _census, lake, result).add_argument("dataset", choices=DATASETS)
+    command("outcomes", _outcomes, lake, result).add_argument("dataset", choices=DATASETS)
     command("sql", _sql, lake, result).add_argument("statement")
     command("report", _report, lake, result).add_argument("name", choices=REPORTS)
     predict = command("predict", _predict, lake, result)

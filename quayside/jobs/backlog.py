@@ -98,7 +98,8 @@ def screened_together(lake: Lakehouse, raw: RowsByDataset, load_id: str) -> Iter
     screened: dict[Dataset, DataFrame] = {}
 
     def screen_files(dataset: Dataset) -> DataFrame:
-        return materialize(screen(raw[dataset], dataset, _parents(lake.target(dataset), screened, load_id)))
+        parents = _parents(lake.target(dataset), raw[dataset], screened, load_id)
+        return materialize(screen(raw[dataset], dataset, parents))
 
     with scratch_scope(lake.spark):
         for generation in generations(raw):
@@ -106,12 +107,12 @@ def screened_together(lake: Lakehouse, raw: RowsByDataset, load_id: str) -> Iter
         yield screened
 
 
-def _parents(target: Target, screened: RowsByDataset, load_id: str) -> Parents:
+def _parents(target: Target, raw: DataFrame, screened: RowsByDataset, load_id: str) -> Parents:
     arriving = {dataset.name: accepted_rows(rows, dataset) for dataset, rows in screened.items()}
 
     def keys(link: ForeignKey) -> ParentKeys | None:
         before = target.parent_tables[link.parent].snapshot_before(load_id)
-        stored = before.read() if before else None
+        stored = link.needed_by(raw, before.read()) if before else None
         if link.parent in arriving:
             return ParentKeys.arriving(arriving[link.parent], link.parent_column, FILE_ID, stored)
         return ParentKeys.of(stored, link.parent_column) if before else None

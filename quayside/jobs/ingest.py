@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import replace
@@ -10,8 +9,7 @@ from dataclasses import replace
 from quayside.jobs.load import Turn, load_batch
 from quayside.lakehouse import Lakehouse
 from quayside.plans.dataset import Dataset
-from quayside.sources.landing import RawObject
-from quayside.sources.run_log import ERROR, LOADED, NO_ROWS, UNKNOWN_DATASET, LoadReport
+from quayside.sources.run_log import ERROR, NO_ROWS, UNKNOWN_DATASET, LoadReport
 
 log = logging.getLogger(__name__)
 
@@ -51,22 +49,6 @@ def ingest_file(
     return report
 
 
-def sweep_raw_zone(lake: Lakehouse, retry_failed: bool = False, alert: Alert = log_failure) -> list[LoadReport]:
-    """Ingest the objects in the raw zone that haven't been run yet, oldest first.
-
-    An object that lands again under the same key is a new batch. With `retry_failed`, the objects
-    that failed before are run again as well.
-    """
-    objects = {_batch_id(each): each for each in lake.zone.raw_objects()}
-    statuses = lake.run_log.statuses(objects)
-    done = {batch_id for (_, batch_id), status in statuses.items() if status == LOADED or not retry_failed}
-    return [ingest_file(lake, each.key, batch_id, alert) for batch_id, each in objects.items() if batch_id not in done]
-
-
-def _batch_id(raw_object: RawObject) -> str:
-    return f"{raw_object.modified_ms}-{hashlib.sha256(raw_object.key.encode()).hexdigest()[:12]}"
-
-
 def _is_folder_marker(lake: Lakehouse, key: str) -> bool:
     return key.endswith("/") and not lake.zone.holds(key)
 

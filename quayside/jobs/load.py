@@ -85,7 +85,7 @@ def load_batch(target: Target, raw: DataFrame, batch_id: str, turn: Turn = Turn(
     """
     dataset = target.dataset
     with scratch_scope(raw.sparkSession):
-        parents = target.stored_parents(turn.parent_versions)
+        parents = target.stored_parents(raw, turn.parent_versions)
         unchecked = [link.parent for link, keys in parents.items() if keys is None]
         verdicts = screen(raw.withColumn(FILE_ID, F.lit(0)), dataset, parents)
         screened = materialize(verdicts.select(*dataset.columns, REASONS))

@@ -5,16 +5,14 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from functools import partial
 
 from quayside.jobs.backlog import load_backlog
 from quayside.jobs.load import retry_refused
 from quayside.lakehouse import Lakehouse
-from quayside.operators.upsert import last_version
 from quayside.plans.dataset import Dataset, generations
 from quayside.plans.history import History
-from quayside.plans.screening import FILE_ID
+from quayside.scratch import materialize, scratch_scope
 from quayside.session import side_by_side
 from quayside.sources.quarantine import BATCH_ID, Quarantine, rejects_by_file
 from quayside.sources.run_log import LoadReport
@@ -46,10 +44,17 @@ def restore_curated(lake: Lakehouse, history: History, datasets: Sequence[Datase
     side_by_side(lake.spark, restore, datasets or lake.datasets)
 
 
-def upsert_accepted(lake: Lakehouse, dataset: Dataset, accepted: DataFrame) -> None:
-    """Upsert accepted rows with complete keys, of one file or of many; the last file that has a key wins."""
-    current = last_version(accepted, dataset.key, FILE_ID).drop(FILE_ID)
-    retry_refused(lambda: lake.table(dataset).upsert(current, dataset.key))
+def replay(lake: Lakehouse, history: History, dataset: Dataset) -> None:
+    """Store and register a table as it stood before its newest file, then upsert that file and refresh.
+
+    The two versions that this leaves show what the newest file changed.
+    """
+    table, (backlog, newest) = lake.table(dataset), history.backlog_and_newest(dataset)
+    retry_refused(lambda: table.overwrite(backlog, create_empty=False))
+    lake.refresh_catalog(dataset)
+    with scratch_scope(lake.spark):
+        retry_refused(partial(table.upsert, materialize(newest), dataset.key))
+    lake.refresh_catalog(dataset)
 
 
 def restore_quarantine(quarantine: Quarantine, history: History, dataset: Dataset) -> dict[str, int]:

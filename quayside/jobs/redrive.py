@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.jobs.load import load_batch, retry_refused
 from quayside.lakehouse import Lakehouse
 from quayside.operators.foreign_keys import check_parents
+from quayside.operators.joins import narrowed
 from quayside.operators.rules import REASONS
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID, LAST_FILE, converted
@@ -49,8 +50,10 @@ def redrive_orphans(lake: Lakehouse, dataset: Dataset, accepted: DataFrame | Non
     if accepted is None:
         accepted = lake.curated(dataset).withColumn(FILE_ID, F.lit(_AFTER_ANY_FILE))
     with scratch_scope(lake.spark):
-        rechecked = check_parents(_orphans(lake, dataset), target.stored_parents())
-        retry_refused(lambda: record.overwrite(_outcomes(rechecked, accepted, dataset)))
+        orphans = _orphans(lake, dataset)
+        rechecked = check_parents(orphans, target.stored_parents(orphans))
+        rivals = narrowed(accepted, orphans.select(*dataset.key))
+        retry_refused(lambda: record.overwrite(_outcomes(rechecked, rivals, dataset)))
     outcomes = record.read()
     merged = converted(outcomes.where(F.col("outcome") == MERGED).select(*dataset.columns), dataset)
     retry_refused(lambda: target.table.upsert(merged, dataset.key))

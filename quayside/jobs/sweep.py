@@ -1,7 +1,8 @@
-"""Ingest files that land together: side by side, with one writer per table."""
+"""Ingest all the files that are waiting: side by side, with one writer per table."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -10,7 +11,21 @@ from pyspark import inheritable_thread_target
 from quayside.jobs.ingest import Alert, ingest_file, log_failure
 from quayside.jobs.load import Turn
 from quayside.lakehouse import Lakehouse
-from quayside.sources.run_log import LoadReport
+from quayside.sources.landing import RawObject
+from quayside.sources.run_log import LOADED, LoadReport
+
+
+def sweep_raw_zone(lake: Lakehouse, retry_failed: bool = False, alert: Alert = log_failure) -> list[LoadReport]:
+    """Ingest the objects in the raw zone that haven't been run yet, oldest first.
+
+    An object that lands again under the same key is a new batch. With `retry_failed`, the objects
+    that failed before are run again as well.
+    """
+    objects = {_batch_id(each): each for each in lake.zone.raw_objects()}
+    statuses = lake.run_log.statuses(objects)
+    done = {batch_id for (_, batch_id), status in statuses.items() if status == LOADED or not retry_failed}
+    pending = {batch_id: each.key for batch_id, each in objects.items() if batch_id not in done}
+    return ingest_side_by_side(lake, pending, alert)
 
 
 def ingest_side_by_side(
@@ -46,3 +61,7 @@ def ingest_side_by_side(
             if routed := lake.route(key):
                 latest[routed.name] = runs[-1]
         return [run.result()[0] for run in runs]
+
+
+def _batch_id(raw_object: RawObject) -> str:
+    return f"{raw_object.modified_ms}-{hashlib.sha256(raw_object.key.encode()).hexdigest()[:12]}"

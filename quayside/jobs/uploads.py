@@ -9,7 +9,7 @@ from quayside.functions.object_keys import archive_key_of
 from quayside.jobs.backlog import RowsByDataset, quarantine_writes, screened_together, table_writes
 from quayside.jobs.load import retry_refused, write_all
 from quayside.lakehouse import Lakehouse
-from quayside.operators.joins import union_all
+from quayside.operators.joins import narrowed, union_all
 from quayside.operators.rules import REASONS
 from quayside.operators.upsert import last_version
 from quayside.plans.dataset import Dataset
@@ -25,7 +25,7 @@ _COUNTS = ["raw_rows", "rejected_rows", "inserted_rows"]
 
 
 def upload_log(lake: Lakehouse) -> Table:
-    """The account of every upload, by load. Those whose status isn't `loaded` await a re-drive."""
+    """The account of every upload, by load. Those that were never `loaded` await a re-drive or a resend."""
     return lake.derived("upload_log", partition_by=["load_id"])
 
 
@@ -53,6 +53,18 @@ def ingest_uploads(lake: Lakehouse, uploads: DataFrame, load_id: str) -> DataFra
     return upload_log(lake).read(account.schema, partitions=[(load_id,)]).drop("load_id")
 
 
+def redrive_uploads(lake: Lakehouse, uploads: DataFrame, load_id: str) -> DataFrame:
+    """Ingest again those of `uploads` that have had all their rows rejected, now that parents may have landed.
+
+    `load_id` must be new, unless this re-drive is being repeated, so that the earlier rejects stay.
+    """
+    log = upload_log(lake).read(if_missing="upload_id bigint, status string, load_id string")
+    attempts = log.where(F.col("load_id") != load_id).groupBy("upload_id")
+    failed = attempts.agg(F.every(F.col("status") == NO_VALID_ROWS).alias("failed")).where("failed")
+    with scratch_scope(lake.spark):
+        return ingest_uploads(lake, materialize(uploads.join(failed, "upload_id", "left_semi")), load_id)
+
+
 def _parsed(lake: Lakehouse, uploads: DataFrame) -> RowsByDataset:
     """Each dataset's raw rows. Screening looks at them more than once, but the text is parsed only here."""
     texts = spread(uploads.select("upload_id", "object_key", "content"))
@@ -68,7 +80,8 @@ def _tallies(screened: DataFrame, dataset: Dataset, before: Snapshot | None) ->
     is_first = f"{REASONS} IS NULL AND {FILE_ID} = {FIRST_FILE}"
     tallies = screened.selectExpr(FILE_ID, "1", f"int({REASONS} IS NOT NULL)", f"int({is_first})")
     if before:
-        updates = screened.where(is_first).join(before.read(), list(dataset.key), "left_semi")
+        firsts, key = screened.where(is_first), list(dataset.key)
+        updates = firsts.join(narrowed(before.read().select(*key), firsts.select(*key)), key)
         tallies = tallies.union(updates.selectExpr(FILE_ID, "0", "0", "-1"))
     return tallies.toDF("upload_id", *_COUNTS)
 

@@ -13,7 +13,7 @@ from quayside.plans.dataset import Dataset
 from quayside.plans.screening import Parents, converted
 from quayside.plans.shop import SHOP
 from quayside.scratch import scratch_folder
-from quayside.session import small_frame
+from quayside.session import side_by_side, small_frame
 from quayside.sources.catalog import Catalog
 from quayside.sources.csv_files import CsvFormat
 from quayside.sources.landing import LandingZone
@@ -39,14 +39,14 @@ class Target:
         if missing:
             raise ValueError(f"{self.dataset.name} needs the location of {', '.join(sorted(missing))}")
 
-    def stored_parents(self, versions: Versions | None = None) -> Parents:
-        """The parents as storage holds them now, or in the given versions; None for a table that doesn't exist."""
+    def stored_parents(self, children: DataFrame, versions: Versions | None = None) -> Parents:
+        """The parents for these rows as storage holds them, now or in given versions; None for a missing table."""
 
         def keys(link: ForeignKey) -> ParentKeys | None:
             snapshot = self.parent_tables[link.parent].snapshot((versions or {}).get(link.parent))
-            return ParentKeys.of(snapshot.read(), link.parent_column) if snapshot else None
+            return ParentKeys.of(link.needed_by(children, snapshot.read()), link.parent_column) if snapshot else None
 
-        return {link: keys(link) for link in self.dataset.parents}
+        return dict(zip(self.dataset.parents, side_by_side(self.table.spark, keys, self.dataset.parents)))
 
 
 class Lakehouse:

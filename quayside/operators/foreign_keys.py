@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from quayside.functions.sql_text import literal, quoted
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, narrowed
 from quayside.operators.rules import REASONS, reject
 from quayside.scratch import materialize
 from quayside.session import is_small
@@ -39,6 +39,10 @@ class ForeignKey:
         """The reject reason of an orphan."""
         return f"unknown_{self.column}"
 
+    def needed_by(self, children: DataFrame, parent: DataFrame) -> DataFrame:
+        """As much of a stored parent as it takes to check these children."""
+        return narrowed(parent, children.select(F.col(self.column).alias(self.parent_column)))
+
 
 @dataclass(frozen=True, eq=False)
 class ParentKeys:

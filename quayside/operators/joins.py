@@ -1,4 +1,4 @@
-"""Joins that stay balanced when many rows share one key."""
+"""Joins that stay balanced when many rows share one key, and cheap when one side is far larger."""
 
 from __future__ import annotations
 
@@ -7,8 +7,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from quayside.functions.sql_text import quoted
+from quayside.session import estimated_bytes, is_small
+
+_FAR_LARGER = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", where: str = "true") -> DataFrame:
@@ -26,6 +30,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", where
     return rows.join(table.withColumnRenamed(on, "_match"), matches, how).drop("_match")
 
 
+def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `stored` rows that have one of `keys`, whose columns they share by name.
+
+    A large scan is limited to the range of the keys, which lets Parquet skip old row groups when keys
+    rise over time.
+    """
+    stored_keys, lead = stored.select(*keys.columns), keys.schema[0]
+    has_range = isinstance(lead.dataType, (IntegralType, StringType))
+    if has_range and lead.dataType == stored_keys.schema[0].dataType and not is_small(stored_keys):
+        stored = stored.where(F.col(lead.name).between(*keys.agg(F.min(lead.name), F.max(lead.name)).first()))
+    return stored.join(keys, keys.columns, "left_semi").select(*stored.columns)
+
+
+def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Only the `matching` rows of a table that is far larger than a batch's `keys`, and otherwise all of them."""
+    stored_keys = stored.select(*keys.columns)
+    if is_small(stored_keys) or estimated_bytes(stored_keys) < _FAR_LARGER * estimated_bytes(keys):
+        return stored
+    return matching(stored, keys.distinct())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

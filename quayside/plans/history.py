@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ class History:
         self.folder = folder
         self.datasets = tuple(datasets)
         self._screened: dict[Dataset, DataFrame] = {}
+        self._parents_on_arrival: dict[Dataset, Parents] = {}
 
     def raw(self, dataset: Dataset) -> DataFrame:
         """Every row of every file."""
@@ -50,9 +52,16 @@ class History:
         """The curated table after the last file."""
         return current_rows(self.screened(dataset), dataset)
 
+    def backlog_and_newest(self, dataset: Dataset) -> list[DataFrame]:
+        """Two upserts that give the curated table: what the earlier files leave, and the newest file's rows."""
+        parts = self.split_off_newest(dataset, self.raw(dataset))
+        return [current_rows(screen(raw, dataset, self.parents_on_arrival(dataset)), dataset) for raw in parts]
+
     def parents_on_arrival(self, dataset: Dataset) -> Parents:
         """The dataset's parents as they stood when each of its files landed."""
-        return self._parents(dataset, lambda accepted, column: ParentKeys.arriving(accepted, column, FILE_ID))
+        if dataset not in self._parents_on_arrival:
+            self._parents_on_arrival[dataset] = self._parents(dataset, partial(ParentKeys.arriving, file=FILE_ID))
+        return self._parents_on_arrival[dataset]
 
     def final_parents(self, dataset: Dataset) -> Parents:
         """The dataset's parents after the last file. One that never accepted a row isn't checked."""

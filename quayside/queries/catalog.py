@@ -7,14 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.jobs.rebuild import restore_curated, upsert_accepted
+from quayside.jobs.rebuild import replay, restore_curated
 from quayside.lakehouse import Lakehouse
 from quayside.operators.joins import union_all
 from quayside.plans.dataset import Dataset
 from quayside.plans.history import History
 from quayside.plans.shop import ORDERS, PRODUCTS, SHOP
 from quayside.reports.sales import DAILY_REVENUE, DEPARTMENT_COUNTS, WEEKLY_DEPARTMENT_SALES
-from quayside.scratch import materialize
 from quayside.session import side_by_side
 
 
@@ -58,9 +57,7 @@ def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, history = Lakehouse.scratch(spark), History(spark, data_dir)
 
     def census(dataset: Dataset) -> DataFrame:
-        for files in history.split_off_newest(dataset, materialize(history.accepted(dataset))):
-            upsert_accepted(lake, dataset, files)
-            lake.refresh_catalog(dataset)
+        replay(lake, history, dataset)
         counts = lake.catalog.partition_counts(dataset.name, dataset.partition_by)
         return counts.select(F.lit(dataset.name).alias("table_name"), "*")
 

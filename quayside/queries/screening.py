@@ -102,7 +102,7 @@ def check_references_missing_parent(spark: SparkSession, data_dir: str) -> DataF
     def outcome(situation: str, with_orders: Lakehouse, with_products: Lakehouse) -> DataFrame:
         tables = {ORDERS.name: with_orders.table(ORDERS), PRODUCTS.name: with_products.table(PRODUCTS)}
         target = Target(ORDER_ITEMS, vacant.table(ORDER_ITEMS), vacant.quarantine(ORDER_ITEMS), tables)
-        return check_parents(valid, target.stored_parents()).selectExpr(
+        return check_parents(valid, target.stored_parents(valid)).selectExpr(
             f"'{situation}' AS parents",
             f"count_if({REASONS} = '{ITEM_ORDER.reason}') AS unknown_order_rows",
             f"count_if({REASONS} = '{ITEM_PRODUCT.reason}') AS unknown_product_rows",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.jobs.uploads import file_uploads, ingest_uploads, stored_uploads
+from quayside.jobs.uploads import file_uploads, ingest_uploads, redrive_uploads, stored_uploads
 from quayside.lakehouse import Lakehouse
 from quayside.plans.shop import ORDER_ITEMS, ORDERS, PRODUCTS, SHOP
 from quayside.sources.inputs import csv_uploads
@@ -41,6 +41,13 @@ def ingest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_uploads(Lakehouse.scratch(spark), csv_uploads(spark, data_dir), "all").drop("object_key")
 
 
+def redrive_failed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all uploads, then run those again that had every row rejected; account for the second runs."""
+    lake, uploads = Lakehouse.scratch(spark), csv_uploads(spark, data_dir)
+    ingest_uploads(lake, uploads, "all")
+    return redrive_uploads(lake, uploads, "again").drop("object_key")
+
+
 def archive_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all uploads, archive the loaded ones, and list what the store then holds."""
     lake, uploads = Lakehouse.scratch(spark), csv_uploads(spark, data_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.jobs.backlog import load_backlog, screened_together, store_screened
 from quayside.jobs.load import load_batch
-from quayside.jobs.rebuild import backfill, upsert_accepted
+from quayside.jobs.rebuild import backfill, replay
 from quayside.jobs.redrive import redrive_file, redrive_orphans
 from quayside.lakehouse import Lakehouse
 from quayside.operators.dedupe import keep_greatest_keyed
@@ -18,7 +18,6 @@ from quayside.plans.history import History
 from quayside.plans.screening import FILE_ID, accepted_rows
 from quayside.plans.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from quayside.reports.changes import change_counts, date_moves, restated_revenue, version_history
-from quayside.scratch import materialize
 from quayside.session import small_frame
 
 _REDRIVE_SCHEMA = (
@@ -51,10 +50,8 @@ def upsert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_partition_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that moved an order to another date, and what each left in the old partition."""
     lake, history = Lakehouse.scratch(spark), History(spark, data_dir)
-    accepted = materialize(history.accepted(ORDERS))
-    for files in history.split_off_newest(ORDERS, accepted):
-        upsert_accepted(lake, ORDERS, files)
-    return date_moves(accepted, lake.curated(ORDERS))
+    replay(lake, history, ORDERS)
+    return date_moves(history.accepted(ORDERS), lake.curated(ORDERS))
 
 
 def upsert_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

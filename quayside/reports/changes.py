@@ -14,6 +14,7 @@ from quayside.operators.joins import lookup
 from quayside.operators.upsert import PREVIOUS, is_unchanged, with_previous
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID
+from quayside.scratch import materialize
 
 
 def change_counts(accepted: DataFrame, dataset: Dataset) -> DataFrame:
@@ -46,9 +47,8 @@ def date_moves(accepted_orders: DataFrame, stored_orders: DataFrame) -> DataFram
     Those counts are worked backwards from the table as it is stored now, so a copy that a move had
     left behind would show in them.
     """
-    steps = with_previous(accepted_orders.select("order_id", "date", FILE_ID), ["order_id"], FILE_ID).selectExpr(
-        FILE_ID, "order_id", f"{PREVIOUS}.date AS old_date", "date AS new_date"
-    )
+    versions = with_previous(accepted_orders.select("order_id", "date", FILE_ID), ["order_id"], FILE_ID)
+    steps = materialize(versions.selectExpr(FILE_ID, "order_id", f"{PREVIOUS}.date AS old_date", "date AS new_date"))
     later_files = Window.partitionBy("date").orderBy(F.desc(FILE_ID))
     remaining = (
         steps.selectExpr(FILE_ID, "stack(2, new_date, 1, old_date, -1) AS (date, change)")

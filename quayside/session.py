@@ -27,6 +27,9 @@ DEFAULT_SETTINGS = {
     # File after file runs the same plans, whose generated code overflows the default cache of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
@@ -40,7 +43,7 @@ LOCAL_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Leave `master` out under spark-submit, which supplies it.
 
-    The settings only affect speed: the library gives the same results in a session of your own.
+    The settings only affect speed and memory: the library gives the same results in a session of your own.
     """
     local = LOCAL_SETTINGS if master and master.startswith("local") else {}
     builder = SparkSession.builder.appName("quayside").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from quayside.sources.storage import literal_path
 
+_ROWS_PER_PART = 200_000
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -51,7 +53,10 @@ class CsvFormat:
 
 
 def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
-    """Write rows to a new folder of CSV parts with headers, leaving text untrimmed."""
-    rows.write.partitionBy(*partition_by).csv(
+    """Write rows to a new folder of CSV parts with headers, leaving text untrimmed.
+
+    The parts are short, so that even a multiline read, which can't split one, has many tasks.
+    """
+    rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", _ROWS_PER_PART).csv(
         folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

@@ -22,9 +22,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from quayside.functions.sql_text import literal, quoted
+from quayside.operators.joins import matching
 from quayside.operators.upsert import upsert
 from quayside.session import estimated_bytes, is_small, small_frame
 from quayside.sources.storage import Storage, literal_path
@@ -245,22 +246,20 @@ class Table:
 
 
 def _touched_partitions(base: Snapshot, stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> set[Partition]:
-    """The partitions that `rows` go to or that hold one of their keys. Only partition names are collected.
+    """The partitions that `rows` go to or that hold one of their keys.
 
-    The search reads just the key columns, and only between the least and greatest incoming key, which
-    lets Parquet skip old row groups when keys rise over time.
+    Only the key columns are read, and only partition names are collected.
     """
+
+    def partitions_of(some: DataFrame) -> set[Partition]:
+        names = some.select(*base.partition_by).distinct().selectExpr(_partition_of_row(base.partition_by))
+        return {tuple(values) for (values,) in names.collect()}
+
     if not base.partition_by:
         return set() if rows.isEmpty() else {()}
-    partitions, lead = f"collect_set({_partition_of_row(base.partition_by)})", quoted(key[0])
-    filled, least, greatest = rows.selectExpr(partitions, f"min({lead})", f"max({lead})").first()
-    touched = set(map(tuple, filled))
-    if least is not None and (others := set(base.folders) - touched):
-        stored = stored.where(_is_among(base.partition_by, others))
-        if isinstance(base.schema[key[0]].dataType, (IntegralType, StringType)):
-            stored = stored.where(F.col(lead).between(least, greatest))
-        matched = stored.join(rows.select(*key), list(key), "left_semi")
-        touched.update(map(tuple, matched.selectExpr(partitions).first()[0]))
+    touched = partitions_of(rows)
+    if touched and (others := set(base.folders) - touched):
+        touched |= partitions_of(matching(stored.where(_is_among(base.partition_by, others)), rows.select(*key)))
     return touched
 
 

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.object_keys import raw_prefix
 from quayside.functions.sql_text import literal
 from quayside.jobs.backlog import load_backlog
-from quayside.jobs.bursts import ingest_side_by_side
 from quayside.jobs.ingest import Alert, log_failure
+from quayside.jobs.sweep import ingest_side_by_side
 from quayside.jobs.uploads import ingest_uploads
 from quayside.lakehouse import Lakehouse
 from quayside.plans.dataset import Dataset

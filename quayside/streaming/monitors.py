@@ -34,7 +34,7 @@ def stream_arrivals(lake: Lakehouse, events: DataFrame, bucket: str, interval: s
     """Count landed files and bytes per dataset and hour from a stream of notifications.
 
     A notification may be repeated or late by any length of time, so there is no watermark and the
-    state keeps every event id. Use the RocksDB state store to keep those ids off the heap.
+    state keeps every event id. The RocksDB state store, which `build_session` picks, keeps them on disk.
     """
     counts = hourly_arrivals(events, bucket, lake.datasets)
     return _follow(lake, "hourly_arrivals", counts, ["dataset", "hour_start"], interval)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import seconds_between
 from quayside.lakehouse import Lakehouse
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, narrowed
 from quayside.operators.rules import meets_all
 from quayside.plans.screening import FILE_ID
 from quayside.plans.shop import ORDER_ITEMS, ORDERS
@@ -77,7 +77,8 @@ class WaitingRoom:
         wait = seconds_between(F.col("arrived_at"), F.col("ordered_at"))
         waited = seconds_between(F.col("arrived_at"), orders.agg(F.max("ordered_at")).scalar())
         outcome = F.when(wait <= 0, IMMEDIATE).when(wait <= limit, RELEASED).when(waited > limit, EXPIRED)
-        earliest = orders.groupBy("order_id").agg(F.min("ordered_at").alias("ordered_at"))
+        awaited = narrowed(orders, items.select("order_id"))
+        earliest = awaited.groupBy("order_id").agg(F.min("ordered_at").alias("ordered_at"))
         return lookup(items, earliest, "order_id", "left").select(
             *items.columns,
             outcome.otherwise(WAITING).alias("outcome"),

@@ -93,7 +93,9 @@ class OddShop:
         tables["landed_files"] = [
             (file, f"raw/{owners.get(file, 'orders')}/{self.random.choice(ODD_NAMES)}", START + timedelta(5 * file))
             for file in [*range(1, 12), 13, 14, 15]
-        ] + [(16, "raw/Orders/a.csv", START + timedelta(days=90))]
+        ]
+        strays = ["raw/Orders/a.csv", "raw/orders", "raw/orders/x", "raw/orders/x/y", "curated/orders", ""]
+        tables["landed_files"] += [(file, key, START + timedelta(90)) for file, key in enumerate(strays, 16)]
         tables["csv_uploads"] = [self._upload(3 * number) for number in range(70)]
         events = [self._event(number) for number in range(150)]
         tables["storage_events"] = events + self.random.sample(events, 30)

@@ -22,6 +22,8 @@ def test_from_landed_files_to_a_report(lake, run):
     status, printed = run("sweep", *where)
     assert (status, printed.count(": loaded;")) == (0, 3)
     assert "unknown_order_id" in run("rejects", "order_items", *where)[1]
+    assert "|curated   |2026-02-09" in run("census", "order_items", *where)[1]
+    assert "|accepted " in run("outcomes", "order_items", *where)[1]
 
     drop_file(lake, "raw/orders/2.csv", csv_text(ORDERS, [order(2)]))
     assert run("stream", "orders", *where)[0] == 0
@@ -41,6 +43,7 @@ def test_notifications_and_uploads_feed_the_same_tables(spark, lake, run, tmp_pa
     frame(spark, UPLOAD_SCHEMA, [(1, key, now, csv_text(ORDERS, [order(2)]))]).write.parquet(f"{tmp_path}/uploads")
     assert run("listen", tmp_path / "events", "--bucket", "mine", *where)[0] == 0
     assert "|orders |loaded|1 " in run("uploads", tmp_path / "uploads", *where)[1]
+    assert "loaded" not in run("redrive-uploads", tmp_path / "uploads", *where)[1]
     assert lake.curated(ORDERS).count() == 2
 
 

@@ -1,7 +1,7 @@
 import pytest
 
-from quayside.jobs.bursts import ingest_side_by_side
-from quayside.jobs.ingest import ingest_file, sweep_raw_zone
+from quayside.jobs.ingest import ingest_file
+from quayside.jobs.sweep import ingest_side_by_side, sweep_raw_zone
 from quayside.lakehouse import Lakehouse
 from quayside.plans.screening import raw_schema
 from quayside.plans.shop import ORDER_ITEMS, ORDERS, PRODUCTS

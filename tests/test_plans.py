@@ -1,14 +1,18 @@
 """What the plans read and shuffle."""
 
 import re
+from datetime import date
 
+from quayside.jobs.load import load_batch
+from quayside.operators.joins import narrowed
 from quayside.plans.history import History
-from quayside.plans.shop import ORDER_ITEMS
+from quayside.plans.shop import ORDER_ITEMS, ORDERS
 from quayside.queries.arrivals import route_storage_events
 from quayside.queries.catalog import orders_date_range
 from quayside.queries.quality import approx_hot_keys
 from quayside.queries.screening import validate_order_items
-from tests.rows import executed_plan
+from tests.comparison import assert_rows
+from tests.rows import column, executed_plan, frame, item, order
 
 
 def final_plan(rows):
@@ -39,6 +43,33 @@ def test_a_date_range_opens_only_its_own_partitions(spark, small_tables):
     assert scan.metrics().apply("numFiles").value() == 7 < len(week.inputFiles())
 
 
+def test_a_small_batch_reads_only_its_key_range_of_a_large_table(spark, lake, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    stored = spark.range(3_000_000).selectExpr(
+        "1 AS order_num",
+        "id * 2 AS order_id",
+        "xxhash64(id) AS user_id",
+        "timestamp_ntz'2026-01-01 10:00:00' AS order_timestamp",
+        "5d AS total_amount",
+        "date_add(date'2026-01-01', int(id / 1e6)) AS date",
+    )
+    lake.table(ORDERS).overwrite(stored)
+
+    part = narrowed(lake.curated(ORDERS), frame(spark, "order_id long", [(10,), (10,), (15,), (None,)]))
+    assert "GreaterThanOrEqual(order_id,10), LessThanOrEqual(order_id,15)" in final_plan(part)
+    assert column(part, "order_id") == [10]
+
+    items = frame(spark, ORDER_ITEMS.schema, [item(key, order_id=key) for key in (10, 11, 5_999_998)])
+    load_batch(lake.target(ORDER_ITEMS), items, "items")
+    assert_rows(lake.rejected(ORDER_ITEMS).select("id", "reject_reasons"), [(11, "unknown_order_id")])
+
+    load_batch(lake.target(ORDERS), frame(spark, ORDERS.schema, [order(10, "2026-02-09")]), "move")
+    table = lake.table(ORDERS)
+    assert table.snapshot().changed_since(table.snapshot(1)) == {("2026-01-01",), ("2026-02-09",)}
+    assert column(lake.curated(ORDERS).where("order_id = 10"), "date") == [date(2026, 2, 9)]
+    assert lake.curated(ORDERS).count() == 3_000_000
+
+
 def test_filters_and_projections_reach_the_scan(spark, settings, small_tables):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     assert "EqualTo(bucket_name,shop-landing)" in final_plan(route_storage_events(spark, small_tables))

@@ -1,6 +1,6 @@
 from datetime import datetime
 
-from quayside.jobs.uploads import file_uploads, ingest_uploads, stored_uploads
+from quayside.jobs.uploads import file_uploads, ingest_uploads, redrive_uploads, stored_uploads
 from quayside.plans.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from quayside.sources.inputs import UPLOAD_SCHEMA
 from tests.comparison import assert_rows
@@ -27,6 +27,21 @@ def test_a_later_load_builds_on_the_stored_tables_and_can_be_repeated(spark, lak
         assert column(lake.rejected(ORDER_ITEMS), "_batch_id") == ["2"]
 
 
+def test_an_early_upload_is_redriven_once_and_its_first_rejects_stay(spark, lake):
+    arrived = uploads(
+        spark,
+        (1, "raw/orders/a.csv", csv_text(ORDERS, [order(1)])),
+        (2, "raw/order_items/a.csv", csv_text(ORDER_ITEMS, [item(1, order_id=2), item(2, order_id=9)])),
+        (3, "raw/orders/b.csv", csv_text(ORDERS, [order(2)])),
+        (4, "raw/orders/c.csv", ""),
+    )
+    ingest_uploads(lake, arrived, "first")
+    for _ in range(2):
+        assert_rows(redrive_uploads(lake, arrived, "again").drop("object_key", "dataset"), [(2, "loaded", 2, 1, 1, 0)])
+    assert redrive_uploads(lake, arrived, "once more").isEmpty()
+    assert sorted(column(lake.rejected(ORDER_ITEMS), "id")) == [1, 2, 2]
+
+
 def test_a_good_upload_clears_the_failed_one_that_lay_at_its_key(spark, lake):
     good = csv_text(PRODUCTS, [product(name="Café")])
     first = uploads(spark, (1, "raw/products/shop/a.csv", ""), (2, "raw/products/b.csv", ""))
