@@ -4,81 +4,90 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup, union_all
 from quayside.scratch import materialize
+from quayside.session import side_by_side
 
-TILE_ITEMS = 128
-_MASK_BITS = 63
+TILE_ITEMS = 64
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """Which `item` is in which `basket` (`contents`), and the number of `baskets` per `item` (`supports`)."""
+    """Which `item` is in which `basket` (`contents`), the number of `baskets` per item, and each basket's `size`."""
 
     contents: DataFrame
     supports: DataFrame
+    sizes: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str) -> Baskets:
         """Gather baskets from rows in which neither column is null. An item counts once per basket."""
         contents = materialize(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct())
-        return cls(contents, materialize(contents.groupBy("item").agg(F.count("*").alias("baskets"))))
+        supports = contents.groupBy("item").agg(F.count("*").alias("baskets"))
+        sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+        return cls(contents, *side_by_side(rows.sparkSession, materialize, [supports, sizes]))
 
     def count(self) -> int:
         """The number of baskets."""
-        return self.contents.select("basket").distinct().count()
+        return self.sizes.count()
 
 
 def frequent_pairs(baskets: Baskets, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """The pairs `a` < `b` that share at least `min_baskets` `baskets`, with `baskets_a` and `baskets_b`.
 
-    Three exact steps keep a large basket from costing the square of its size in one place:
+    Three exact steps keep a large basket from costing the square of its size:
 
     1. Items in fewer than `min_baskets` baskets can't be part of a pair and are left out.
-    2. The largest baskets, one fewer than `min_baskets`, are never paired up. A frequent pair must
-       also occur in some other basket and is found there; a bit mask per item then tells in how many
-       of the largest it occurs as well.
-    3. All other baskets are cut into tiles of about `tile_items` items, which are spread over tasks.
+    2. Each item sets aside its largest baskets of more than `tile_items` items, one fewer than
+       `min_baskets`. A frequent pair is still found, because neither item can have set aside the
+       smallest basket that they share. The baskets set aside are then only probed for the pairs found.
+    3. What is left of a large basket is cut into tiles, which are spread over tasks.
     """
     items = baskets.supports.where(F.col("baskets") >= min_baskets)
     contents = lookup(baskets.contents, items.select("item"), "item")
-    sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")).where(f"size > {tile_items}"))
-    largest = sizes.orderBy(F.desc("size"), "basket").limit(min(min_baskets - 1, _MASK_BITS))
-    bits = largest.agg(F.posexplode(F.sort_array(F.collect_list("basket"))).alias("bit", "basket"))
-    marked = contents.join(F.broadcast(bits), "basket", "left")
-    masks = marked.where("bit IS NOT NULL").groupBy("item").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
-    facts = items.join(masks, "item", "left")
-    counted = _count_pairs(marked.where("bit IS NULL").drop("bit"), sizes, tile_items)
+    large_sizes = materialize(baskets.sizes.where(F.col("size") > tile_items))
+    large = materialize(lookup(contents, large_sizes, "basket"))
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    aside = materialize(large.withColumn("place", place).where(F.col("place") < min_baskets))
+    small = lookup(contents, large_sizes, "basket", "left_anti").withColumn("size", F.lit(tile_items))
+    counted = _count_pairs(small.unionByName(large.join(aside, ["basket", "item"], "left_anti")), tile_items)
+    facts = items.join(aside.groupBy("item").agg(F.collect_list("basket")), "item", "left")
     for side in "ab":
-        counted = lookup(counted, facts.toDF(side, f"baskets_{side}", f"mask_{side}"), side)
-    return counted.selectExpr(
-        "a", "b", "together + coalesce(bit_count(mask_a & mask_b), 0) AS baskets", "baskets_a", "baskets_b"
-    ).where(F.col("baskets") >= min_baskets)
-
-
-def _count_pairs(contents: DataFrame, sizes: DataFrame, tile_items: int) -> DataFrame:
-    tiles = (
-        lookup(contents, sizes, "basket", "left")
-        .withColumn("tiles", F.expr(f"coalesce(ceil(size / {tile_items}), 1)"))
-        .groupBy("basket", "tiles", F.expr("pmod(xxhash64(item), tiles) AS tile"))
-        .agg(F.collect_list("item").alias("items"))
+        counted = lookup(counted, facts.toDF(side, f"baskets_{side}", f"aside_{side}"), side)
+    return _with_baskets_set_aside(counted, large, min_baskets)
+
+
+def _count_pairs(contents: DataFrame, tile_items: int) -> DataFrame:
+    """Each item meets the lesser items of its own tile, and all items of its basket's earlier tiles."""
+    tiled = contents.withColumn("tile", F.expr(f"pmod(xxhash64(item), ceil(size / {tile_items}))"))
+    visitors = tiled.selectExpr("basket", "item AS visitor", "tile AS home", "explode(sequence(0, tile)) AS tile")
+    return (
+        visitors.join(tiled.hint("merge"), ["basket", "tile"])
+        .where("tile < home OR item < visitor")
+        .groupBy(F.least("item", "visitor").alias("a"), F.greatest("item", "visitor").alias("b"))
+        .agg(F.count("*").alias("together"))
     )
-    within = tiles.selectExpr("items", "posexplode(items) AS (place, one)").selectExpr(
-        "one", "explode(slice(items, 1, place)) AS other"
+
+
+def _with_baskets_set_aside(counted: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+    """Complete the counts of the pairs that can still be frequent, and keep those that are."""
+    probes = (
+        counted.withColumn("aside", F.expr("array_union(coalesce(aside_a, array()), coalesce(aside_b, array()))"))
+        .where(F.col("together") + F.size("aside") >= min_baskets)
+        .select("a", "b", "together", "baskets_a", "baskets_b", F.explode_outer("aside").alias("basket"))
     )
-    split = tiles.where("tiles > 1")
-    across = (
-        split.where("tile > 0")
-        .selectExpr("basket", "items AS own", "explode(sequence(0, tile - 1)) AS tile")
-        .join(split, ["basket", "tile"])
-        .selectExpr("items", "explode(own) AS one")
-        .selectExpr("one", "explode(items) AS other")
+    for side in "ab":
+        holders = large.selectExpr("basket", f"item AS {side}", f"true AS holds_{side}")
+        probes = probes.join(holders, ["basket", side], "left")
+    return (
+        probes.groupBy("a", "b", "baskets_a", "baskets_b")
+        .agg(F.expr("max(together) + count_if(holds_a AND holds_b) AS baskets"))
+        .where(F.col("baskets") >= min_baskets)
+        .select("a", "b", "baskets", "baskets_a", "baskets_b")
     )
-    pairs = within.union(across).selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
 
 
 def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:

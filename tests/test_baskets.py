@@ -50,6 +50,13 @@ def test_a_basket_with_everything_in_it_counts_without_being_paired_up(spark):
     assert_rows(frequent_pairs(baskets, 3).groupBy("baskets").count(), [(3, 30_000)])
 
 
+def test_many_huge_baskets_are_not_paired_up_while_no_item_is_in_enough_of_them(spark):
+    items = spark.range(400_000)
+    small = items.where("id < 1000").selectExpr("id DIV 2 AS cart", "id")
+    huge = items.selectExpr("explode(array(-1 - id DIV 50000, -101 - id DIV 50000))", "id")
+    assert_rows(frequent_pairs(Baskets.of(small.union(huge), "cart", "id"), 3).groupBy("baskets").count(), [(3, 500)])
+
+
 def test_components_of_a_long_chain_a_star_and_a_circle(spark):
     chain = random.Random(5).sample(range(100, 200), 100)
     links = [*zip(chain, chain[1:]), *[(50, leaf) for leaf in range(10, 40)], (-1, 2), (2, 3), (3, -1), (3, 2), (7, 7)]

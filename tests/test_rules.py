@@ -78,6 +78,7 @@ def test_no_slip_of_one_or_two_characters_is_misjudged(spark, good, parse):
         except ValueError:
             return False
 
+    # Corrupted text, made up for the test.
     slips = ["", *"039-+:.TZ \t\x7f\u0667"]
     texts = {
         good[:first] + one + good[first + 1 : second] + other + good[second + 1 :]
