@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.sql_text import literal, quoted
 from quayside.session import small_frame
+from quayside.sources.storage import Storage
 from quayside.sources.table import Partition, Snapshot, Table
 
 _PATH_PROPERTY = "quayside.path"
@@ -90,7 +91,9 @@ class Catalog:
         self._create_database()
         if snapshot.partition_by:
             layout = f"PARTITIONED BY ({', '.join(map(quoted, snapshot.partition_by))})"
+            # Every partition is given its own location, so the table's stays empty and costs no listing.
             location = f"{table.path}/partitions"
+            Storage(self.spark, location).make_folder(location)
         else:
             layout, location = "", snapshot.location(())
         self.spark.sql(

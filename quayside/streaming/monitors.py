@@ -13,14 +13,19 @@ from quayside.plans.screening import FILE_ID
 from quayside.reports.arrivals import hourly_arrivals
 from quayside.reports.rejects import rule_failures
 from quayside.scratch import materialize, scratch_scope
-from quayside.streaming.triggers import start_stream
+from quayside.streaming.triggers import start_stream, state_partitions
 
 
 def stream_rule_failures(
-    lake: Lakehouse, dataset: Dataset, raw: DataFrame, interval: str | None = None
+    lake: Lakehouse, dataset: Dataset, raw: DataFrame, interval: str | None = None, partitions: int = 4
 ) -> StreamingQuery:
-    """Watch a stream of raw rows, which may come in any order and split in any way."""
-    return _follow(lake, f"{dataset.name}_rule_failures", rule_failures(raw, dataset), [FILE_ID, "rule"], interval)
+    """Watch a stream of raw rows, which may come in any order and split in any way.
+
+    Rows are counted where they are read and the state is one row per file, so few `partitions` hold it.
+    """
+    counts = rule_failures(raw, dataset)
+    with state_partitions(raw.sparkSession, partitions):
+        return _follow(lake, f"{dataset.name}_rule_failures", counts, [FILE_ID, "rule"], interval)
 
 
 def rule_failure_counts(lake: Lakehouse, dataset: Dataset) -> DataFrame:
@@ -30,14 +35,18 @@ def rule_failure_counts(lake: Lakehouse, dataset: Dataset) -> DataFrame:
     )
 
 
-def stream_arrivals(lake: Lakehouse, events: DataFrame, bucket: str, interval: str | None = None) -> StreamingQuery:
+def stream_arrivals(
+    lake: Lakehouse, events: DataFrame, bucket: str, interval: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Count landed files and bytes per dataset and hour from a stream of notifications.
 
     A notification may be repeated or late by any length of time, so there is no watermark and the
     state keeps every event id. The RocksDB state store, which `build_session` picks, keeps them on disk.
+    They are spread over `partitions`, by default the session's shuffle partitions.
     """
     counts = hourly_arrivals(events, bucket, lake.datasets)
-    return _follow(lake, "hourly_arrivals", counts, ["dataset", "hour_start"], interval)
+    with state_partitions(events.sparkSession, partitions):
+        return _follow(lake, "hourly_arrivals", counts, ["dataset", "hour_start"], interval)
 
 
 def arrival_counts(lake: Lakehouse) -> DataFrame:

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.lakehouse import Lakehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_sizing_state = threading.Lock()
+
 
 def start_stream(
     lake: Lakehouse,
@@ -33,3 +39,18 @@ def start_stream(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{lake.root}/progress/{name}")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.foreachBatch(handle_trigger).start()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Give the stream started in a block this many state partitions, or with None as many as a shuffle has.
+
+    Spark never merges them, saves each one after every trigger, and keeps their number across restarts.
+    """
+    with _sizing_state:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, count or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, usual)

@@ -123,6 +123,15 @@ def test_rule_counts_add_up_over_triggers_and_restarts(spark, lake, tmp_path, od
     assert_matches_sql(rule_failure_counts(lake, ORDER_ITEMS), expected_sql("rule_failure_rates"), odd_tables)
 
 
+def test_a_monitor_sizes_its_own_state_and_leaves_the_session_as_it_was(spark, lake, tmp_path):
+    feed = Feed(spark, tmp_path / "items", raw_schema(ORDER_ITEMS))
+    feed.add(frame(spark, raw_schema(ORDER_ITEMS), [(*item(), 1)]))
+    monitor = stream_rule_failures(lake, ORDER_ITEMS, feed.stream, partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    monitor.awaitTermination()
+    assert monitor.lastProgress.stateOperators[0].numShufflePartitions == 3
+
+
 def test_late_and_repeated_notifications_count_once(spark, lake, tmp_path, odd_tables):
     feed, events = Feed(spark, tmp_path / "events", EVENT_SCHEMA), storage_events(spark, odd_tables)
     for delivery in (events.where("hour(event_time) > 2"), events):
