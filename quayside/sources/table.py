@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from quayside.functions.sql_text import literal, quoted
 from quayside.operators.joins import matching
 from quayside.operators.upsert import upsert
+from quayside.scratch import materialize, scratch_scope
 from quayside.session import estimated_bytes, is_small, small_frame
 from quayside.sources.storage import Storage, literal_path
 
@@ -162,10 +163,12 @@ class Table:
     ) -> None:
         """Insert or replace `rows`, which hold each key once. The first rows create the table.
 
-        Only the partitions that gain a row or hold one of the keys are rewritten, so a row whose
-        partition value changes leaves no copy behind. `delete_flag` names a boolean column that
-        isn't stored: a row in which it is true only removes its key. Unless they create the
-        table the rows are read several times, so `materialize` them if they are costly to compute.
+        The stored rows that go are found from the key columns alone. Only the partitions that gain or
+        lose a row are rewritten, so a row whose partition value changes leaves no copy behind.
+
+        `delete_flag` names a boolean column that isn't stored: a row in which it is true only removes
+        its key. Unless they create the table the rows are read several times, so `materialize` them
+        if they are costly to compute.
         """
         new = rows.where(~F.col(delete_flag)).drop(delete_flag) if delete_flag else rows
         base = self.snapshot()
@@ -174,19 +177,12 @@ class Table:
             return
         if _types(new.schema) != _types(base.schema):
             raise ValueError(f"{self.path} holds {base.schema.simpleString()}, not {new.schema.simpleString()}")
-        stored = base.read()
-        touched = _touched_partitions(base, stored, rows, key)
-        if not touched:
-            return
-        if base.partition_by:
-            stored = stored.where(_is_among(base.partition_by, touched))
-        keys = rows.select(*key)
-        if is_small(keys) and _has_large_files(stored):
-            # Few keys can go to the stored rows, which then pass from file to file without a shuffle.
-            merged = upsert(stored, _arranged(new, base.partition_by), key, F.broadcast(keys))
-        else:
-            merged = _arranged(upsert(stored, new, key, keys), base.partition_by)
-        self._publish(self._prepare(base, merged, touched, base.schema, load_id))
+        with scratch_scope(self.spark):
+            stored, layout = base.read(), base.partition_by
+            replaced = materialize(matching(stored.select(*dict.fromkeys([*key, *layout])), rows.select(*key)))
+            if touched := _partitions_of(new.select(*layout).union(replaced.select(*layout))):
+                merged = _merged(_in_partitions(stored, layout, touched), new, replaced.select(*key), layout)
+                self._publish(self._prepare(base, merged, touched, base.schema, load_id))
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Partition folders that only versions older than the newest `keep_versions` use."""
@@ -245,22 +241,28 @@ class Table:
         return f"{self.path}/versions/{version:010d}.json"
 
 
-def _touched_partitions(base: Snapshot, stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> set[Partition]:
-    """The partitions that `rows` go to or that hold one of their keys.
+def _merged(stored: DataFrame, new: DataFrame, replaced: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The `stored` rows without the `replaced` keys, and the `new` rows, arranged for writing.
 
-    Only the key columns are read, and only partition names are collected.
+    Even a large load usually replaces few rows. Their keys can then go to the stored rows, which pass
+    from file to file without a shuffle.
     """
+    if is_small(replaced) and _has_large_files(stored):
+        return upsert(stored, _arranged(new, partition_by), replaced.columns, F.broadcast(replaced))
+    return _arranged(upsert(stored, new, replaced.columns, replaced), partition_by)
+
+
+def _partitions_of(values: DataFrame) -> set[Partition]:
+    """The partitions that rows with these partition columns lie in. Only their names are collected."""
+    if not values.columns:
+        return set() if values.isEmpty() else {()}
+    return {tuple(name) for (name,) in values.distinct().selectExpr(_partition_of_row(values.columns)).collect()}
 
-    def partitions_of(some: DataFrame) -> set[Partition]:
-        names = some.select(*base.partition_by).distinct().selectExpr(_partition_of_row(base.partition_by))
-        return {tuple(values) for (values,) in names.collect()}
 
-    if not base.partition_by:
-        return set() if rows.isEmpty() else {()}
-    touched = partitions_of(rows)
-    if touched and (others := set(base.folders) - touched):
-        touched |= partitions_of(matching(stored.where(_is_among(base.partition_by, others)), rows.select(*key)))
-    return touched
+def _in_partitions(stored: DataFrame, partition_by: Sequence[str], partitions: Collection[Partition]) -> DataFrame:
+    """Spark applies this filter to folder names, before it opens a file."""
+    listed = [f"array({', '.join(f'string({literal(value)})' for value in partition)})" for partition in partitions]
+    return stored.where(f"{_partition_of_row(partition_by)} IN ({', '.join(listed)})") if partition_by else stored
 
 
 def _partition_of_row(partition_by: Sequence[str]) -> str:
@@ -269,12 +271,6 @@ def _partition_of_row(partition_by: Sequence[str]) -> str:
     return f"array({', '.join(values)})"
 
 
-def _is_among(partition_by: Sequence[str], partitions: Collection[Partition]) -> str:
-    """SQL for a filter that Spark applies to folder names, before it opens a file."""
-    listed = [f"array({', '.join(f'string({literal(value)})' for value in partition)})" for partition in partitions]
-    return f"{_partition_of_row(partition_by)} IN ({', '.join(listed)})" if listed else "false"
-
-
 def _arranged(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Give a small partition one file, and split a hot one over many tasks.
 

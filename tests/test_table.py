@@ -3,7 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from quayside.operators.upsert import is_unchanged, with_previous
+from quayside.operators.upsert import is_unchanged, upsert, with_previous
 from quayside.scratch import scratch_folder
 from quayside.sources import table as tables
 from quayside.sources.table import Table, WriteConflict
@@ -149,6 +149,12 @@ def test_unused_folders_are_listed_but_not_removed(table):
     assert local(unused).exists()
 
 
+def test_frames_can_be_upserted_without_a_table(spark):
+    target = frame(spark, "key int, value string", [(1, "a"), (2, "b")])
+    source = frame(spark, "value string, key int", [("x", 1), ("c", 3)])
+    assert_rows(upsert(target, source, ["key"]), [(1, "x"), (2, "b"), (3, "c")])
+
+
 def test_each_row_knows_what_it_replaces(spark):
     versions = frame(spark, "key int, value double, file int", [(1, None, 1), (1, None, 2), (1, 5.0, 3)])
     changes = with_previous(versions, ["key"], "file")
