@@ -1,7 +1,8 @@
 """Flag files whose volume, reject mix or value ranges are unlike those of the files before them.
 
 Each file is reduced to a few metrics. A metric is compared with its median over earlier files, in
-units of their median absolute deviation, so that one bad file doesn't become the new normal.
+units of their median absolute deviation, so that one bad file doesn't become the new normal. A feed
+may mix large exports with small corrections, so a volume close to that of two earlier files is normal too.
 """
 
 from __future__ import annotations
@@ -55,12 +56,14 @@ def unusual_batches(metrics: DataFrame, memory: int = 30, min_history: int = 2,
     """
     earlier = Window.partitionBy("metric").orderBy(FILE_ID).rowsBetween(-memory, -1)
     spread = f"greatest({_DEVIATIONS_PER_MAD} * {_middle('deviations')}, noise)"
+    second_nearest = "get(sort_array(transform(history, earlier -> abs(earlier - value))), 1)"
+    distance = f"sign(value - usual) * least(abs(value - usual), if(metric = 'volume', {second_nearest}, NULL))"
     finding = f"if(abs(score) > {threshold}, concat(metric, if(score > 0, ':high', ':low')), NULL)"
     return (
         metrics.withColumn("history", F.sort_array(F.collect_list("value").over(earlier)))
         .withColumn("usual", F.expr(_middle("history")))
         .withColumn("deviations", F.expr("sort_array(transform(history, earlier -> abs(earlier - usual)))"))
-        .withColumn("score", F.expr(f"if(size(history) >= {min_history}, (value - usual) / {spread}, NULL)"))
+        .withColumn("score", F.expr(f"if(size(history) >= {min_history}, {distance} / {spread}, NULL)"))
         .groupBy(FILE_ID)
         .agg(
             F.expr("max(size(history)) AS earlier_files"),

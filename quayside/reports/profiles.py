@@ -15,6 +15,8 @@ from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID
 from quayside.session import spread
 
+_SKETCH_GROUPS = 1_000
+
 
 def column_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Per file and column: rows, nulls, exact distinct values, and the range of values or text lengths.
@@ -80,18 +82,24 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
     """Estimated row counts of the values, null among them, that dominate each column.
 
     Every value in at least `share` of the rows is reported and none in less than half of that. One
-    scan fills a frequent-items sketch per column whose error stays below an eighth of `share`.
+    scan fills a frequent-items sketch per column whose error stays below an eighth of `share`. The
+    tasks' sketches are merged in two steps, so that no task has to take in all of them.
     """
     tracked, reported = int(32 / share), int(2 / share)
+    sketches = [F.expr(f"approx_top_k_accumulate({quoted(name)}, {tracked})").alias(name) for name in columns]
     estimates = [
-        f"""transform(approx_top_k({quoted(name)}, {reported}, {tracked}), top -> struct(
-                {literal(name)} AS column_name,
-                coalesce(string(top.item), 'null') AS key_value,
-                top.count AS estimated_rows))"""
+        f"""transform(approx_top_k_estimate(approx_top_k_combine({quoted(name)}, {tracked}), {reported}),
+                top -> struct(
+                    {literal(name)} AS column_name,
+                    coalesce(string(top.item), 'null') AS key_value,
+                    top.count AS estimated_rows))"""
         for name in columns
     ]
     return (
-        rows.selectExpr("count(*) AS total", f"concat({', '.join(estimates)}) AS estimates")
+        rows.groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+        .agg(F.count("*").alias("_rows"), *sketches)
+        .groupBy(F.lit(True))
+        .agg(F.expr("sum(_rows) AS total"), F.expr(f"concat({', '.join(estimates)}) AS estimates"))
         .selectExpr("total", "inline(estimates)")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total"))
         .drop("total")

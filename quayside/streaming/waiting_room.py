@@ -68,7 +68,7 @@ class WaitingRoom:
             items = arrivals.where("id IS NOT NULL").select(*_ITEM, "arrived_at")
             if before := self._items.snapshot_before(load_id):
                 items = items.unionByName(before.read([(WAITING,)]).select(*items.columns))
-            decided = self._decide(items, self._orders.read())
+            decided = self._decide(items, self._orders.read(if_missing=new_orders.schema))
             filed = decided.withColumn("settled_by", F.when(F.col("outcome") == WAITING, WAITING).otherwise(load_id))
             self._items.replace_partitions(filed, load_id, dropping=[(WAITING,)], shuffle=False)
 

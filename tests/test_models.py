@@ -125,6 +125,14 @@ def test_files_that_are_too_small_too_dirty_or_in_cents_are_flagged(spark):
     assert sorted(column(verdicts.where("score IS NULL"), "file_id")) == [1, 2]
 
 
+def test_small_files_become_usual_but_a_lasting_defect_does_not(spark):
+    history = {"volume": [9.0] * 6 + [5.0] * 3, "invalid_date": [0.0] * 6 + [5.0] * 3}
+    metrics = [(file, name, value, 0.25) for name, values in history.items() for file, value in enumerate(values)]
+    verdicts = unusual_batches(frame(spark, "file_id long, metric string, value double, noise double", metrics))
+    both = "invalid_date:high,volume:low"
+    assert column(verdicts.where("unusual").orderBy("file_id"), "findings") == [both, both, "invalid_date:high"]
+
+
 @pytest.mark.parametrize(
     "model",
     ["demand_forecast", "product_recommendations", "reorder_prediction", "unusual_batch_detection", "user_segments"],

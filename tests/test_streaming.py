@@ -165,3 +165,11 @@ def test_early_items_wait_for_their_orders(spark, lake, tmp_path):
         WaitingRoom(lake).outcomes(closed=True).select("id", "outcome", "wait_seconds"),
         [(1, "immediate", 0), (2, "released", 15 * 86400), (3, "expired", None), (4, "expired", None)],
     )
+
+
+def test_items_that_come_before_any_order_wait(spark, lake, tmp_path):
+    orders, items = (Feed(spark, tmp_path / each.name, raw_schema(each)) for each in (ORDERS, ORDER_ITEMS))
+    files = frame(spark, "file_id long, arrived_at timestamp_ntz", [(1, datetime(2026, 3, 1))])
+    items.add(frame(spark, raw_schema(ORDER_ITEMS), [(*item(), 1)]))
+    WaitingRoom(lake).start(orders.stream, items.stream, files).awaitTermination()
+    assert column(WaitingRoom(lake).outcomes(), "outcome") == ["waiting"]
