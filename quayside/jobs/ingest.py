@@ -45,7 +45,10 @@ def ingest_file(
     report = replace(report, object_key=key)
     lake.run_log.record([report])
     if not report.loaded:
-        alert(report)
+        try:
+            alert(report)
+        except Exception:
+            log.exception("could not send the alert for %s", report)
     return report
 
 

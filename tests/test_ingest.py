@@ -66,6 +66,16 @@ def test_a_failed_file_stays_in_the_raw_zone_and_raises_an_alert(lake, key, text
     assert lake.zone.holds(key)
 
 
+def test_an_alert_that_cannot_be_sent_holds_up_no_file(lake, caplog):
+    def unreachable(report):
+        raise ConnectionError
+
+    drop_file(lake, "raw/products/empty.csv", "")
+    drop_file(lake, "raw/products/good.csv", CATALOG)
+    assert [report.status for report in sweep_raw_zone(lake, alert=unreachable)] == ["no_rows", "loaded"]
+    assert "raw/products/empty.csv" in caplog.text
+
+
 def test_a_folder_marker_does_not_load_its_folder(lake):
     drop_file(lake, "raw/products/a.csv", CATALOG)
     assert ingest_file(lake, "raw/products/", "1").status == "no_rows"
