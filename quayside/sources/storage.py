@@ -75,6 +75,10 @@ class Storage:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> bool:
+        """Like `publish`, in UTF-8."""
+        return self.publish(path, text.encode())
+
+    def publish(self, path: str, content: bytes) -> bool:
         """Make a small file appear whole or not at all. Returns False if the name is already taken.
 
         Threads of one application exclude each other on any file system. Separate applications do
@@ -83,7 +87,7 @@ class Storage:
         draft = self._path(f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         with _publishing:
