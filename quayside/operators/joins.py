@@ -15,6 +15,14 @@ from quayside.session import estimated_bytes, is_small
 _FAR_LARGER = 4
 
 
+def fresh_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", where: str = "true") -> DataFrame:
     """Join `rows`, where one value of `on` may be hot, to a `table` with few rows per value.
 
@@ -25,9 +33,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", where
     it, though. Writing the keys as greatest(key, key) changes no value and gives the join shuffles
     of its own.
     """
-    key = quoted(on)
-    matches = F.expr(f"greatest({key}, {key}) = greatest(_match, _match) AND ({where})")
-    return rows.join(table.withColumnRenamed(on, "_match"), matches, how).drop("_match")
+    key, match = quoted(on), fresh_name(rows, "_match")
+    matches = F.expr(f"greatest({key}, {key}) = greatest({match}, {match}) AND ({where})")
+    return rows.join(table.withColumnRenamed(on, match), matches, how).drop(match)
 
 
 def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
