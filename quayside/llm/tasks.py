@@ -13,6 +13,9 @@ from quayside.scratch import scratch_folder
 from quayside.session import SMALL_BYTES, estimated_bytes
 from quayside.sources.storage import Storage
 
+BATCH_BYTES = 2**22
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ONE_TASK_BYTES = 2**20
 
 _shipping = threading.Lock()
@@ -20,9 +23,16 @@ _supplied_applications: set[str] = set()
 
 
 def for_python(rows: DataFrame) -> DataFrame:
-    """Prepare rows for heavy work in Python: a table too small for a split per core is dealt out to all cores."""
-    ship_library(rows.sparkSession)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    """Prepare texts for heavy work in Python.
+
+    A batch of texts is held several times over on its way, outside the JVM's heap. So unless the session has a
+    limit of its own, it gets one of `BATCH_BYTES`. A table too small for a split per core is dealt out to all.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    cores = spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if _ONE_TASK_BYTES < estimated_bytes(rows) < cores * SMALL_BYTES else rows
 
 

@@ -32,7 +32,7 @@ class Encoder:
         self._tokenizer.no_padding()
         marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self._by_word = marks_word_ends and self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._words = self._ids = pa.chunked_array([], pa.large_binary())
         self._used_again = np.zeros(0, bool)
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
@@ -52,14 +52,16 @@ class Encoder:
             self._words, self._ids = self._words.filter(self._used_again), self._ids.filter(self._used_again)
             self._used_again = np.zeros(len(self._words), bool)
         wanted_as = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        learned = [self._each(new[first : first + _WORDS_AT_ONCE]) for first in range(0, len(new), _WORDS_AT_ONCE)]
-        self._used_again = np.append(self._used_again | (wanted_as >= 0), np.zeros(len(new), bool))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learned])
-        return self._ids.take(places)
+        is_wanted, is_new = wanted_as >= 0, np.ones(len(vocabulary), bool)
+        is_new[wanted_as[is_wanted]] = False
+        new, known = vocabulary.filter(is_new), self._ids.filter(is_wanted)
+        parts = [self._each(new[first : first + _WORDS_AT_ONCE]) for first in range(0, len(new), _WORDS_AT_ONCE)]
+        learned = pa.chunked_array(parts, pa.large_binary()).combine_chunks()
+        self._used_again = np.append(self._used_again | is_wanted, np.zeros(len(new), bool))
+        self._words = pa.chunked_array([*self._words.chunks, new])
+        self._ids = pa.chunked_array([*self._ids.chunks, learned])
+        places = np.argsort(np.append(wanted_as[is_wanted], np.flatnonzero(is_new)))
+        return pa.concat_arrays([*known.chunks, learned]).take(places)
 
     def _each(self, words: pa.Array) -> pa.Array:
         spelled = words.cast(pa.large_string()).to_pylist()

@@ -38,9 +38,10 @@ class Words:
 
 
 def blocks(texts: pa.Array, size: int = 2**20) -> Iterator[slice]:
-    """Runs of whole texts of about `size` bytes. A run exceeds that by at most its first text."""
+    """Equal runs of whole texts, of roughly `size` bytes. A run exceeds its share by at most its first text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    total = ends.max(initial=1)
+    cuts = np.flatnonzero(np.diff((ends - 1) * max(round(total / size), 1) // total)) + 1
     return (slice(first, last) for first, last in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
