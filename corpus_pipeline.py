@@ -16,8 +16,8 @@ from quayside.llm.near_dedup import drop_near_duplicates
 from quayside.llm.packing import pack_documents
 from quayside.llm.quality import QualityModel
 from quayside.llm.queries import END_OF_DOCUMENT, TOKENIZER
-from quayside.llm.selection import fresh_name
 from quayside.llm.tokens import tokenizer_file
+from quayside.operators.joins import fresh_name
 from quayside.scratch import scratch_folder, scratch_scope
 from quayside.sources.inputs import read_input
 

@@ -15,11 +15,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.selection import fresh_name, row_key, sift
+from quayside.llm.selection import row_key, sift
 from quayside.llm.suffix_array import Match, SuffixArray
 from quayside.llm.tasks import for_python
 from quayside.llm.words import ALPHANUMERIC, Words, blocks, split_words
-from quayside.operators.joins import union_all
+from quayside.operators.joins import fresh_name, union_all
 from quayside.scratch import materialize
 
 SHARD_BYTES = 2**22

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.selection import fresh_name, kept_documents, sieved
-from quayside.operators.joins import lookup
+from quayside.llm.selection import kept_documents, sieved
+from quayside.operators.joins import fresh_name, lookup
 from quayside.scratch import materialize
 
 

@@ -6,6 +6,8 @@ The folder holds the Parquet tables `documents` (doc_id, text, source), `labels`
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,5 +123,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def expected_sql(name: str) -> str:
+    """A plain DuckDB statement of what the query of this name returns, for those that SQL can state."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "documents").select("doc_id", "text")

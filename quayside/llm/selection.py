@@ -9,19 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import fresh_name
 from quayside.scratch import materialize
 
 SIEVE_WORDS = 2**20
 
 
-def fresh_name(rows: DataFrame, name: str) -> str:
-    """A name for a helper column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def row_key(*columns: str) -> Column:
     """96 bits that tell rows apart by these columns, also where ids are null or repeated."""
     return F.struct(F.xxhash64(*columns).alias("high"), F.hash(*columns).alias("low"))

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.llm.selection import fresh_name
 from quayside.llm.tasks import ship_library
+from quayside.operators.joins import fresh_name
 from quayside.scratch import materialize
 from quayside.session import small_frame
 
@@ -69,7 +69,7 @@ def _with_running_sums(ranges: DataFrame, name: str) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bytes_before = rows_before = 0
         for batch in batches:
-            sizes = batch["size"].to_numpy()
+            sizes = batch["row"].field("size").to_numpy()
             sums = {
                 "range": np.full(len(sizes), TaskContext.get().partitionId()),
                 "bytes": bytes_before + np.cumsum(sizes) - sizes,
@@ -79,8 +79,8 @@ def _with_running_sums(ranges: DataFrame, name: str) -> DataFrame:
             bytes_before, rows_before = bytes_before + sizes.sum(), rows_before + len(sizes)
 
     ship_library(ranges.sparkSession)
-    schema = StructType(list(ranges.schema)).add(name, StructType.fromDDL("range long, bytes long, rows long"))
-    return ranges.mapInArrow(add_up, schema)
+    schema = StructType().add("row", ranges.schema).add(name, StructType.fromDDL("range long, bytes long, rows long"))
+    return ranges.select(F.struct("*").alias("row")).mapInArrow(add_up, schema).select("row.*", name)
 
 
 def _range_offsets(sizes: DataFrame) -> tuple[DataFrame, int]:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.segmentation import segment_names
-from quayside.llm.selection import fresh_name, row_key
-from quayside.operators.joins import lookup
+from quayside.llm.selection import row_key
+from quayside.operators.joins import fresh_name, lookup
 from quayside.scratch import materialize
 
 # Words in a host name that mark adult, gambling, drug, advertising and abusive sites.
