@@ -7,6 +7,8 @@ table stays empty. Nulls, long texts, ties and repeated rows are treated as each
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from quayside.llm.queries import END_OF_DOCUMENT, TOKENIZER
 from quayside.llm.tokens import tokenizer_file
 from quayside.operators.joins import fresh_name
 from quayside.scratch import scratch_folder, scratch_scope
+from quayside.session import build_session
 from quayside.sources.inputs import read_input
 
 
@@ -72,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
         docs = read_input(spark, folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("tables", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)

@@ -26,7 +26,7 @@ def test_only_the_wording_matters(spark):
         MIT.replace("free of charge", "for a fee"): NOTHING,
         f"{prose(1, 200_000)}\n\n{MIT}": (["MIT"], "permissive", False),
         "// SPDX-License-Identifier: GPL-2.0-only\nint x;": (["GPL-2.0"], "copyleft", False),
-        "Released under the MIT licence\nLicensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0", "MIT"], "non-commercial", False),
+        "License: MIT\nLicenced under CC BY-NC 4.0.": (["CC-BY-NC-4.0", "MIT"], "non-commercial", False),
         "It was not released under the MIT License.": NOTHING,
         "Copyright 2030 Example": NOTHING,
         "": NOTHING,

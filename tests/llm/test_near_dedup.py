@@ -8,7 +8,15 @@ from quayside.llm import verification
 from quayside.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from quayside.llm.verification import confirmed_links
 from tests.comparison import assert_rows
-from tests.llm.corpus import CLASHING_NAMES, documents, edited, numbered, prose, untouched_columns, with_clashing_columns
+from tests.llm.corpus import (
+    CLASHING_NAMES,
+    documents,
+    edited,
+    numbered,
+    prose,
+    untouched_columns,
+    with_clashing_columns,
+)
 from tests.rows import frame
 
 

@@ -24,7 +24,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         after = materialize(stage(spark, docs, folder))
         assert after.dtypes == docs.dtypes
         docs, removed[name] = after, set(column(docs, "doc_id")) - set(column(after, "doc_id"))
-    assert removed == {"quality": {*range(100, 115)}, "line_dedup": {53}, "near_dedup": {50, 51}, "decontamination": {52}}
+    assert removed.pop("quality") == set(range(100, 115))
+    assert removed == {"line_dedup": {53}, "near_dedup": {50, 51}, "decontamination": {52}}
     assert all(row.text == prose(row.doc_id, 80) and row.n_chars == len(row.text) for row in docs.collect())
     assert set(column(corpus_pipeline.run(spark, folder), "doc_id")) == set(range(40))
 
