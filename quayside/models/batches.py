@@ -49,12 +49,16 @@ def batch_metrics(screened: DataFrame, dataset: Dataset) -> DataFrame:
     return per_file.selectExpr(FILE_ID, "inline(metrics)")
 
 
-def unusual_batches(metrics: DataFrame, memory: int = 30, min_history: int = 2, threshold: float = 4.0) -> DataFrame:
+def unusual_batches(
+    metrics: DataFrame, memory: int | None = None, min_history: int = 2, threshold: float = 4.0
+) -> DataFrame:
     """Per file: its largest deviation as `score`, whether that is `unusual`, and the metrics that are.
 
-    A file is compared with up to `memory` files before it, and not at all with fewer than `min_history`.
+    A file is compared with all files before it, and not at all with fewer than `min_history`. For a feed that
+    drifts, `memory` limits the comparison to that many of the latest files.
     """
-    earlier = Window.partitionBy("metric").orderBy(FILE_ID).rowsBetween(-memory, -1)
+    oldest = Window.unboundedPreceding if memory is None else -memory
+    earlier = Window.partitionBy("metric").orderBy(FILE_ID).rowsBetween(oldest, -1)
     spread = f"greatest({_DEVIATIONS_PER_MAD} * {_middle('deviations')}, noise)"
     second_nearest = "get(sort_array(transform(history, earlier -> abs(earlier - value))), 1)"
     distance = f"sign(value - usual) * least(abs(value - usual), if(metric = 'volume', {second_nearest}, NULL))"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -35,9 +36,25 @@ class Baskets:
         return self.sizes.count()
 
 
-def frequent_pairs(baskets: Baskets, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+def twins(baskets: Baskets) -> DataFrame:
+    """Each `item` with its number of `baskets` and its `twin`: the least item that is in just the same baskets.
+
+    Sets of baskets are compared by their size and a 128-bit fingerprint.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2)]
+    items = materialize(
+        baskets.contents.groupBy("item").agg(F.struct(F.count("*").alias("baskets"), *halves).alias("fingerprint"))
+    )
+    least = items.groupBy("fingerprint").agg(F.min("item").alias("twin"))
+    return lookup(items, least, "fingerprint").select("item", "fingerprint.baskets", "twin")
+
+
+def frequent_pairs(
+    baskets: Baskets, min_baskets: int, tile_items: int = TILE_ITEMS, max_ratio: float = math.inf
+) -> DataFrame:
     """The pairs `a` < `b` that share at least `min_baskets` `baskets`, with `baskets_a` and `baskets_b`.
 
+    Pairs in which one item has more than `max_ratio` times the baskets of the other aren't counted.
     Three exact steps keep a large basket from costing the square of its size:
 
     1. Items in fewer than `min_baskets` baskets can't be part of a pair and are left out.
@@ -47,29 +64,32 @@ def frequent_pairs(baskets: Baskets, min_baskets: int, tile_items: int = TILE_IT
     3. What is left of a large basket is cut into tiles, which are spread over tasks.
     """
     items = baskets.supports.where(F.col("baskets") >= min_baskets)
-    contents = lookup(baskets.contents, items.select("item"), "item")
+    contents = lookup(baskets.contents, items.withColumnRenamed("baskets", "support"), "item")
     large_sizes = materialize(baskets.sizes.where(F.col("size") > tile_items))
     large = materialize(lookup(contents, large_sizes, "basket"))
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     aside = materialize(large.withColumn("place", place).where(F.col("place") < min_baskets))
     small = lookup(contents, large_sizes, "basket", "left_anti").withColumn("size", F.lit(tile_items))
-    counted = _count_pairs(small.unionByName(large.join(aside, ["basket", "item"], "left_anti")), tile_items)
+    paired = small.unionByName(large.join(aside, ["basket", "item"], "left_anti"))
+    counted = _count_pairs(paired, tile_items, max_ratio)
     facts = items.join(aside.groupBy("item").agg(F.collect_list("basket")), "item", "left")
     for side in "ab":
         counted = lookup(counted, facts.toDF(side, f"baskets_{side}", f"aside_{side}"), side)
     return _with_baskets_set_aside(counted, large, min_baskets)
 
 
-def _count_pairs(contents: DataFrame, tile_items: int) -> DataFrame:
+def _count_pairs(contents: DataFrame, tile_items: int, max_ratio: float) -> DataFrame:
     """Each item meets the lesser items of its own tile, and all items of its basket's earlier tiles."""
     tiled = contents.withColumn("tile", F.expr(f"pmod(xxhash64(item), ceil(size / {tile_items}))"))
-    visitors = tiled.selectExpr("basket", "item AS visitor", "tile AS home", "explode(sequence(0, tile)) AS tile")
-    return (
-        visitors.join(tiled.hint("merge"), ["basket", "tile"])
-        .where("tile < home OR item < visitor")
-        .groupBy(F.least("item", "visitor").alias("a"), F.greatest("item", "visitor").alias("b"))
-        .agg(F.count("*").alias("together"))
+    visitors = tiled.selectExpr(
+        "basket", "item AS visitor", "support AS visitor_support", "tile AS home", "explode(sequence(0, tile)) AS tile"
     )
+    pairs = visitors.join(tiled.hint("merge"), ["basket", "tile"]).where("tile < home OR item < visitor")
+    if max_ratio < math.inf:
+        supports = ("support", "visitor_support")
+        pairs = pairs.where(F.greatest(*supports) <= max_ratio * F.least(*supports))
+    ends = [F.least("item", "visitor").alias("a"), F.greatest("item", "visitor").alias("b")]
+    return pairs.groupBy(*ends).agg(F.count("*").alias("together"))
 
 
 def _with_baskets_set_aside(counted: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:

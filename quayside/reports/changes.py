@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.amounts import finite_sum
+from quayside.functions.amounts import finite
 from quayside.operators.joins import lookup
 from quayside.operators.upsert import PREVIOUS, is_unchanged, with_previous
 from quayside.plans.dataset import Dataset
@@ -66,27 +66,28 @@ def date_moves(accepted_orders: DataFrame, stored_orders: DataFrame) -> DataFram
 def restated_revenue(accepted_orders: DataFrame) -> DataFrame:
     """Orders and revenue before and after each file, for the already reported dates that it touches.
 
-    Order versions are first summed by the span of files in which they were current. Every figure is
-    then a plain sum of live spans; nothing is subtracted, so a withdrawn amount leaves no residue.
+    Each version of an order adds itself when its file comes and withdraws itself when the next does, and a
+    running sum over one row per date and file does the rest. Amounts are summed as decimals, apart for every
+    nine orders of magnitude, so that even a huge withdrawn amount leaves no residue.
     """
     replaced_in = F.lead(FILE_ID).over(Window.partitionBy("order_id").orderBy(FILE_ID))
-    spans = (
-        accepted_orders.select("date", "total_amount", F.col(FILE_ID).alias("began"), replaced_in.alias("ended"))
-        .groupBy("date", "began", "ended")
-        .agg(F.count("*").alias("orders"), finite_sum("total_amount").alias("revenue"))
+    unit = "power(10, 9 * greatest(coalesce(floor((log10(abs(amount)) + 2) / 9), 0), -34))"
+    changes = materialize(
+        accepted_orders.select("date", FILE_ID, finite("total_amount").alias("amount"), replaced_in.alias("ended"))
+        .selectExpr("date", "amount", f"{unit} AS unit", f"stack(2, {FILE_ID}, 1, ended, -1) AS ({FILE_ID}, sign)")
+        .where(f"{FILE_ID} IS NOT NULL")
+        .groupBy("date", FILE_ID, "unit")
+        .agg(F.sum("sign").alias("orders"), F.expr("sum(cast(sign * amount / unit AS decimal(38, 18))) AS units"))
     )
-    touching = "array_union(collect_set(began) OVER (PARTITION BY date), collect_set(ended) OVER (PARTITION BY date))"
-    before = f"began < {FILE_ID} AND (ended IS NULL OR ended >= {FILE_ID})"
-    after = f"began <= {FILE_ID} AND (ended IS NULL OR ended > {FILE_ID})"
+    grid = changes.select("date", FILE_ID).distinct().join(changes.select("date", "unit").distinct(), "date")
+    so_far = Window.partitionBy("date", "unit").orderBy(FILE_ID)
+    moments = {"before": so_far.rowsBetween(Window.unboundedPreceding, -1), "after": so_far}
+    totals = {f"orders_{name}": F.sum("orders").over(files) for name, files in moments.items()}
+    totals |= {f"revenue_{name}": F.sum("units").over(files) * F.col("unit") for name, files in moments.items()}
     return (
-        spans.withColumn("files", F.expr(touching))
-        .withColumn(FILE_ID, F.explode("files"))
+        grid.join(changes, ["date", FILE_ID, "unit"], "left")
+        .withColumns(totals)
         .groupBy(FILE_ID, "date")
-        .agg(
-            F.expr(f"sum(if({before}, orders, 0)) AS orders_before"),
-            F.expr(f"sum(if({after}, orders, 0)) AS orders_after"),
-            F.expr(f"sum(if({before}, revenue, 0)) AS revenue_before"),
-            F.expr(f"sum(if({after}, revenue, 0)) AS revenue_after"),
-        )
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals])
         .where("orders_before > 0")
     )

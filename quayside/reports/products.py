@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.baskets import Baskets, frequent_pairs, frequent_sets
+from quayside.operators.baskets import Baskets, frequent_pairs, frequent_sets, twins
 from quayside.operators.components import connected_components
 from quayside.operators.joins import lookup
+from quayside.scratch import materialize
 
 
 def best_sellers(items: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
@@ -59,11 +60,15 @@ def product_families(items: DataFrame, min_baskets: int = 3, one_in: int = 10) -
     """Group the products that chains of links join; a group goes by its least product id.
 
     Two products are linked if at least `min_baskets` orders hold both, and these are at least one in
-    `one_in` of the orders that hold either.
+    `one_in` of the orders that hold either. Products that are always bought together have the same links, so
+    only one of them is paired up, and never with a product that sells over `one_in` times as often.
     """
     baskets = Baskets.of(items, "order_id", "product_id")
-    links = frequent_pairs(baskets, min_baskets).where(f"baskets * {one_in} >= baskets_a + baskets_b - baskets")
-    linked = connected_components(links, "a", "b")
+    frequent = materialize(twins(baskets).where(F.col("baskets") >= min_baskets))
+    paired = Baskets.of(lookup(baskets.contents, frequent.where("item = twin"), "item", "left_semi"), "basket", "item")
+    pairs = frequent_pairs(paired, min_baskets, max_ratio=one_in)
+    links = pairs.where(f"baskets * {one_in} >= baskets_a + baskets_b - baskets").select("a", "b")
+    linked = connected_components(links.union(frequent.select("item", "twin")), "a", "b")
     sized = lookup(linked, linked.groupBy("component").count(), "component")
     return baskets.supports.join(sized, F.expr("item = node"), "left").selectExpr(
         "item AS product_id", "coalesce(component, item) AS group_id", "coalesce(count, 1) AS group_size"

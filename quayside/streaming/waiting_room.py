@@ -39,6 +39,7 @@ class WaitingRoom:
         self.patience = patience
         self._orders = lake.derived("order_arrivals", partition_by=["load_id"])
         self._items = lake.derived("item_waits", partition_by=["settled_by"])
+        self._clock = lake.derived("newest_order_arrival")
 
     def start(
         self, orders: DataFrame, items: DataFrame, files: DataFrame, interval: str | None = None
@@ -65,6 +66,8 @@ class WaitingRoom:
             arrivals = materialize(arrivals)
             new_orders = arrivals.where("id IS NULL").selectExpr("order_id", "arrived_at AS ordered_at").distinct()
             self._orders.replace_partitions(new_orders.withColumn("load_id", F.lit(load_id)), load_id, shuffle=False)
+            times = self._clock.read(if_missing="ordered_at timestamp_ntz").union(new_orders.select("ordered_at"))
+            self._clock.overwrite(times.agg(F.max("ordered_at").alias("ordered_at")))
             items = arrivals.where("id IS NOT NULL").select(*_ITEM, "arrived_at")
             if before := self._items.snapshot_before(load_id):
                 items = items.unionByName(before.read([(WAITING,)]).select(*items.columns))
@@ -75,7 +78,7 @@ class WaitingRoom:
     def _decide(self, items: DataFrame, orders: DataFrame) -> DataFrame:
         limit = self.patience.total_seconds()
         wait = seconds_between(F.col("arrived_at"), F.col("ordered_at"))
-        waited = seconds_between(F.col("arrived_at"), orders.agg(F.max("ordered_at")).scalar())
+        waited = seconds_between(F.col("arrived_at"), self._clock.read().scalar())
         outcome = F.when(wait <= 0, IMMEDIATE).when(wait <= limit, RELEASED).when(waited > limit, EXPIRED)
         awaited = narrowed(orders, items.select("order_id"))
         earliest = awaited.groupBy("order_id").agg(F.min("ordered_at").alias("ordered_at"))

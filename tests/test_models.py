@@ -133,6 +133,15 @@ def test_small_files_become_usual_but_a_lasting_defect_does_not(spark):
     assert column(verdicts.where("unusual").orderBy("file_id"), "findings") == [both, both, "invalid_date:high"]
 
 
+def test_all_earlier_files_are_learned_from(spark):
+    volumes = [5.0] * 2 + [9.0] * 50 + [5.0]
+    rows = [(file, "volume", value, 0.25) for file, value in enumerate(volumes)]
+    metrics = frame(spark, "file_id long, metric string, value double, noise double", rows)
+    for memory, verdict in ((None, (52, False)), (30, (30, True))):
+        newest = unusual_batches(metrics, memory).where("file_id = 52")
+        assert_rows(newest.select("earlier_files", "unusual"), [verdict])
+
+
 @pytest.mark.parametrize(
     "model",
     ["demand_forecast", "product_recommendations", "reorder_prediction", "unusual_batch_detection", "user_segments"],
