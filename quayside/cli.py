@@ -10,10 +10,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.jobs.compaction import TARGET_FILE_BYTES, compact
 from quayside.jobs.ingest import ingest_file
 from quayside.jobs.load import LoadFailed, load_file
 from quayside.jobs.rebuild import backfill
 from quayside.jobs.redrive import redrive_orphans
+from quayside.jobs.rollback import take_back
 from quayside.jobs.sweep import sweep_raw_zone
 from quayside.jobs.uploads import redrive_uploads, upload_log
 from quayside.lakehouse import Lakehouse
@@ -29,7 +31,8 @@ from quayside.session import build_session, small_frame
 from quayside.sources.csv_files import CsvFormat
 from quayside.sources.inputs import EVENT_SCHEMA, UPLOAD_SCHEMA
 from quayside.sources.run_log import LoadReport
-from quayside.streaming.loads import stream_files, stream_notified_files, stream_uploads
+from quayside.streaming.loads import stream_files, stream_uploads
+from quayside.streaming.notifications import stream_notified_files
 
 DATASETS = {dataset.name: dataset for dataset in SHOP}
 
@@ -64,14 +67,14 @@ Outcome = DataFrame | Sequence[LoadReport]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a file wasn't loaded."""
+    """Run one command. The exit status is 1 if a file wasn't loaded or archived."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     outcome = options.run(build_session(options.master), options)
     if not isinstance(outcome, DataFrame):
         for report in outcome:
             print(report)
-        return 0 if all(report.loaded for report in outcome) else 1
+        return 0 if all(report.loaded and not report.error for report in outcome) else 1
     if options.output:
         outcome.write.parquet(options.output)
     else:
@@ -108,8 +111,9 @@ def _sweep(spark: SparkSession, options: argparse.Namespace) -> Outcome:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> Outcome:
-    """Load a dataset's numbered files as they land."""
-    stream_files(_lakehouse(spark, options), DATASETS[options.dataset], options.interval).awaitTermination()
+    """Load, register, count and archive the files of one dataset, or of all, as they land."""
+    datasets = [DATASETS[options.dataset]] if options.dataset else []
+    stream_files(_lakehouse(spark, options), *datasets, interval=options.interval).awaitTermination()
     return []
 
 
@@ -145,9 +149,29 @@ def _redrive_uploads(spark: SparkSession, options: argparse.Namespace) -> Outcom
     return redrive_uploads(_lakehouse(spark, options), uploads, options.batch_id)
 
 
+def _rollback(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Take back one loaded batch, keeping what later ones brought."""
+    actions = take_back(_lakehouse(spark, options), DATASETS[options.dataset], options.batch)
+    return actions.groupBy("action").count().orderBy("action")
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Merge the small data files of the curated tables."""
+    lake = _lakehouse(spark, options)
+    done = [{"table": each.name, "partitions": compact(lake.table(each), options.file_bytes)} for each in lake.datasets]
+    lake.refresh_catalog()
+    return small_frame(spark, done, "table string, partitions bigint")
+
+
 def _runs(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """List what became of each file, newest first."""
-    return _lakehouse(spark, options).run_log.read().orderBy("recorded_ns", ascending=False).drop("recorded_ns")
+    accounts = operations.run_accounts(_lakehouse(spark, options))
+    return accounts.orderBy("recorded_ns", ascending=False).drop("recorded_ns")
+
+
+def _raw(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """List the objects in the raw zone as new, failed or archived."""
+    return operations.raw_zone_states(_lakehouse(spark, options)).orderBy("state", "object_key")
 
 
 def _rejects(spark: SparkSession, options: argparse.Namespace) -> Outcome:
@@ -233,13 +257,18 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--parent", nargs=2, action="append", default=[], metavar=("NAME", "FOLDER"))
     command("ingest", _ingest, lake, csv, batch).add_argument("key", help="such as raw/orders/today.csv")
     command("sweep", _sweep, lake, csv).add_argument("--retry-failed", action="store_true")
-    command("stream", _stream, lake, csv, running).add_argument("dataset", choices=DATASETS)
+    command("stream", _stream, lake, csv, running).add_argument("dataset", nargs="?", choices=DATASETS)
     command("listen", _listen, lake, csv, running, feed).add_argument("--bucket", default=LANDING_BUCKET)
     command("uploads", _uploads, lake, running, feed, result)
     command("backfill", _backfill, lake, history)
     command("redrive-orphans", _redrive_orphans, lake, result)
     command("redrive-uploads", _redrive_uploads, lake, batch, result).add_argument("folder", help="of all uploads")
+    rollback = command("rollback", _rollback, lake, result)
+    rollback.add_argument("dataset", choices=DATASETS)
+    rollback.add_argument("batch", help="its batch id, as `runs` shows it")
+    command("compact", _compact, lake, result).add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
     command("runs", _runs, lake, result)
+    command("raw", _raw, lake, result)
     command("rejects", _rejects, lake, result).add_argument("dataset", choices=DATASETS)
     command("census", _census, lake, result).add_argument("dataset", choices=DATASETS)
     command("outcomes", _outcomes, lake, result).add_argument("dataset", choices=DATASETS)

@@ -7,6 +7,11 @@ and inside them \" is a quote. The patterns are possessive, so a very long cell
 
 from __future__ import annotations
 
+from pyspark.sql.types import DataType, StringType, StructType
+
+from quayside.functions.parsing import strict_cast
+from quayside.functions.sql_text import quoted
+
 _LEADING_BLANK_LINES = r"\A(?: *+\r?\n)*+"
 _CELL_AND_COMMA = r'("(?:[^"]++|(?<=\\)")*+"|[^,]*+),'
 
@@ -37,3 +42,14 @@ def cells(line: str) -> str:
         CASE WHEN contains({line}, '"')
              THEN transform(regexp_extract_all(concat({line}, ','), r'{_CELL_AND_COMMA}', 1), {unquote})
              ELSE split({line}, ',') END"""
+
+
+def value(cells: str, index: int | str, data_type: DataType) -> str:
+    """SQL for what the cell at `index` puts into a column of this type: null if it is empty or doesn't fit."""
+    cell = f"get({cells}, {index})"
+    return f"nullif({cell}, '')" if isinstance(data_type, StringType) else strict_cast(cell, data_type)
+
+
+def columns(cells: str, schema: StructType) -> list[str]:
+    """SQL for each column of a schema, filled by position."""
+    return [f"{value(cells, index, each.dataType)} AS {quoted(each.name)}" for index, each in enumerate(schema)]

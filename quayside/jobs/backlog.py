@@ -1,7 +1,7 @@
 """Load many files in one pass, with the result of loading them one after the other.
 
-Every upsert rewrites the partitions it touches, so a backlog loaded file by file writes the same
-partitions over and over. Here the files are screened together and each table is written once.
+An upsert rewrites the partitions in which it replaces rows, so a backlog loaded file by file writes the
+same partitions over and over. Here the files are screened together and each table is written once.
 """
 
 from __future__ import annotations
@@ -12,23 +12,29 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.jobs.load import Write, write_all
 from quayside.lakehouse import Lakehouse, Target
 from quayside.operators.foreign_keys import ForeignKey, ParentKeys
-from quayside.operators.joins import union_all
+from quayside.operators.joins import narrowed, union_all
+from quayside.operators.rules import REASONS, rejected
 from quayside.plans.dataset import Dataset, generations
-from quayside.plans.screening import FILE_ID, Parents, accepted_rows, count_by_file, current_rows, screen
+from quayside.plans.screening import FILE_ID, FIRST_FILE, Parents, accepted_rows, current_rows, screen
 from quayside.scratch import materialize, scratch_scope
 from quayside.session import side_by_side
-from quayside.sources.quarantine import rejects_by_file
+from quayside.sources.journal import origin_columns
 from quayside.sources.run_log import NO_ROWS, LoadReport
+from quayside.sources.table import Snapshot
 
 log = logging.getLogger(__name__)
 
 RowsByDataset = Mapping[Dataset, DataFrame]
+Origin = Mapping[str, Column]
+
+COUNTS = ["raw_rows", "rejected_rows", "inserted_rows"]
+FILES_PER_PASS = 100
 
 
 @dataclass(frozen=True)
@@ -40,13 +46,13 @@ class RawFile:
     path: str
 
 
-def load_pending(lake: Lakehouse, files: Sequence[RawFile], files_per_pass: int = 100) -> list[LoadReport]:
+def load_pending(lake: Lakehouse, files: Sequence[RawFile], files_per_pass: int = FILES_PER_PASS) -> list[LoadReport]:
     """Load those of `files` that no earlier run has finished, and report on each of them.
 
     A pass is recorded only after all its writes. If a run stops, the next one therefore takes up the
     same files again, and repeating a write neither loses nor doubles a row.
     """
-    finished = lake.run_log.statuses([str(file.file_id) for file in files])
+    finished = lake.run_log.last_attempts([str(file.file_id) for file in files])
     pending = [file for file in files if (file.dataset.name, str(file.file_id)) not in finished]
     # A child file doesn't get to see a parent file with the same number, whichever pass that is in.
     pending.sort(key=lambda file: (file.file_id, -lake.datasets.index(file.dataset)))
@@ -59,11 +65,18 @@ def load_pending(lake: Lakehouse, files: Sequence[RawFile], files_per_pass: int
 
 
 def _load_files(lake: Lakehouse, files: Sequence[RawFile]) -> list[LoadReport]:
-    paths: dict[Dataset, dict[int, str]] = {}
-    for file in files:
-        paths.setdefault(file.dataset, {})[file.file_id] = file.path
-    raw = {each: lake.csv.read_numbered(lake.spark, paths[each], each.schema, FILE_ID) for each in paths}
-    reports = {(each.dataset, each.batch_id): each for each in load_backlog(lake, raw, f"from-{files[0].file_id}")}
+    def parse(dataset: Dataset) -> DataFrame:
+        scans = (
+            lake.csv.read(lake.spark, file.path, dataset.schema).selectExpr("*", f"{file.file_id}L AS {FILE_ID}")
+            for file in files
+            if file.dataset is dataset
+        )
+        return materialize(union_all(scans))
+
+    datasets = list(dict.fromkeys(file.dataset for file in files))
+    with scratch_scope(lake.spark):
+        raw = dict(zip(datasets, side_by_side(lake.spark, parse, datasets)))
+        reports = {(each.dataset, each.batch_id): each for each in load_backlog(lake, raw, f"from-{files[0].file_id}")}
     names = [(file.dataset.name, str(file.file_id)) for file in files]
     return [reports.get((dataset, batch_id), LoadReport(batch_id, dataset, NO_ROWS)) for dataset, batch_id in names]
 
@@ -75,15 +88,18 @@ def load_backlog(lake: Lakehouse, raw: RowsByDataset, load_id: str, rebuild: boo
     take the place of the curated tables instead of being upserted into them.
     """
     with screened_together(lake, raw, load_id) as screened:
-        return store_screened(lake, screened, load_id, rebuild)
+        counts = file_counts(screened).collect()
+        return store_screened(lake, screened, counts, load_id, origin_columns(), rebuild)
 
 
-def store_screened(lake: Lakehouse, screened: RowsByDataset, load_id: str, rebuild: bool = False) -> list[LoadReport]:
-    """The second half of `load_backlog`: quarantine and upsert what `screened_together` found."""
-    reports = _reports(lake, screened, load_id)
+def store_screened(
+    lake: Lakehouse, screened: RowsByDataset, counts: Sequence[Row], load_id: str, origin: Origin, rebuild: bool = False
+) -> list[LoadReport]:
+    """Quarantine and upsert what `screened_together` found, and report on each file of its `file_counts`."""
+    reports = _reports(lake, screened, counts, load_id)
     rejecting = {report.dataset for report in reports if report.rejected_rows}
-    writes = quarantine_writes(lake, {each: rows for each, rows in screened.items() if each.name in rejecting})
-    write_all(lake.spark, writes + table_writes(lake, screened, load_id, rebuild))
+    writes = quarantine_writes(lake, {each: rows for each, rows in screened.items() if each.name in rejecting}, origin)
+    write_all(lake.spark, writes + table_writes(lake, screened, origin, load_id, rebuild))
     for report in reports:
         log.log(logging.INFO if report.loaded and not report.unchecked_parents else logging.WARNING, "%s", report)
     return reports
@@ -121,37 +137,62 @@ def _parents(target: Target, raw: DataFrame, screened: RowsByDataset, load_id: s
     return dict(zip(links, side_by_side(target.table.spark, keys, links)))
 
 
-def quarantine_writes(lake: Lakehouse, screened: RowsByDataset, load_id: str | None = None) -> list[Write]:
+def quarantine_writes(
+    lake: Lakehouse, screened: RowsByDataset, origin: Origin, load_id: str | None = None
+) -> list[Write]:
     """The writes that store each dataset's rejects; given a `load_id`, in one partition for all files."""
     return [
-        partial(lake.quarantine(dataset).append, dataset, rejects_by_file(rows), load_id)
+        partial(lake.quarantine(dataset).append, dataset, rejected(rows).withColumns(origin), load_id)
         for dataset, rows in screened.items()
     ]
 
 
-def table_writes(lake: Lakehouse, screened: RowsByDataset, load_id: str, rebuild: bool = False) -> list[Write]:
-    """The writes that store each dataset's accepted rows; the last file that has a key wins."""
+def table_writes(
+    lake: Lakehouse, screened: RowsByDataset, origin: Origin, load_id: str, rebuild: bool = False
+) -> list[Write]:
+    """The writes that store and journal each dataset's accepted rows; the last file that has a key wins."""
 
     def write(dataset: Dataset) -> None:
-        table = lake.table(dataset)
-        current = current_rows(screened[dataset], dataset)
+        table, current = lake.table(dataset), current_rows(screened[dataset], dataset)
         if rebuild:
             table.overwrite(current, load_id, create_empty=False)
         else:
-            table.upsert(current, dataset.key, load_id)
+            table.upsert(current, dataset.key, load_id, unique=True)
+
+    def note(dataset: Dataset) -> None:
+        lake.target(dataset).journal.append(accepted_rows(screened[dataset], dataset).withColumns(origin))
+
+    return [partial(step, dataset) for dataset in screened for step in (write, note)]
+
+
+def file_counts(screened: RowsByDataset, stored: Mapping[Dataset, Snapshot | None] | None = None) -> DataFrame:
+    """The `COUNTS` of each `dataset` and `file_id`. A key's first accepted row inserts it, unless it is `stored`."""
+
+    def tallies(dataset: Dataset, rows: DataFrame) -> DataFrame:
+        is_first = f"{REASONS} IS NULL AND {FILE_ID} = {FIRST_FILE}"
+        added = rows.selectExpr(FILE_ID, "1", f"int({REASONS} IS NOT NULL)", f"int({is_first})")
+        if before := (stored or {}).get(dataset):
+            firsts, key = rows.where(is_first), list(dataset.key)
+            updates = firsts.join(narrowed(before.read().select(*key), firsts.select(*key)), key)
+            added = added.union(updates.selectExpr(FILE_ID, "0", "0", "-1"))
+        return added.toDF(FILE_ID, *COUNTS).withColumn("dataset", F.lit(dataset.name))
+
+    per_file = union_all(tallies(*each) for each in screened.items()).groupBy("dataset", FILE_ID)
+    return per_file.agg(*[F.sum(name).alias(name) for name in COUNTS])
+
 
-    return [partial(write, dataset) for dataset in screened]
+def stored_before(lake: Lakehouse, load_id: str) -> dict[Dataset, Snapshot | None]:
+    """The curated tables as a load found them."""
+    return {dataset: lake.table(dataset).snapshot_before(load_id) for dataset in lake.datasets}
 
 
-def _reports(lake: Lakehouse, screened: RowsByDataset, load_id: str) -> list[LoadReport]:
-    counts = union_all(count_by_file(rows).withColumn("dataset", F.lit(each.name)) for each, rows in screened.items())
-    files = counts.collect()
+def _reports(lake: Lakehouse, screened: RowsByDataset, files: Sequence[Row], load_id: str) -> list[LoadReport]:
     reports: list[LoadReport] = []
     first_loaded: dict[str, int] = {}
     for dataset in screened:
         tables = lake.target(dataset).parent_tables
         absent = [name for name, table in tables.items() if table.snapshot_before(load_id) is None]
-        for file_id, raw_rows, rejected_rows, _ in sorted(file for file in files if file.dataset == dataset.name):
+        for _, file_id, raw_rows, rejected_rows, _ in sorted(file for file in files if file.dataset == dataset.name):
             unchecked = [name for name in absent if first_loaded.get(name, file_id) >= file_id]
             reports.append(LoadReport.from_counts(str(file_id), dataset.name, raw_rows, rejected_rows, unchecked))
             if reports[-1].loaded:

@@ -1,15 +1,24 @@
-"""The whole flow for a landed file: route it, load it, refresh the catalog, check presence and archive."""
+"""The whole flow for landed files: route them, load them, refresh the catalog, check presence and archive."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
-from quayside.jobs.load import Turn, load_batch
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quayside.jobs.backlog import FILES_PER_PASS, file_counts, screened_together, store_screened, stored_before
+from quayside.jobs.load import Turn, broken_off, load_batch
 from quayside.lakehouse import Lakehouse
+from quayside.operators.joins import union_all
 from quayside.plans.dataset import Dataset
-from quayside.sources.run_log import ERROR, NO_ROWS, UNKNOWN_DATASET, LoadReport
+from quayside.plans.screening import FILE_ID
+from quayside.scratch import scratch_scope
+from quayside.session import side_by_side
+from quayside.sources.journal import origin_columns
+from quayside.sources.run_log import MISSING_OBJECT, NO_ROWS, UNKNOWN_DATASET, LoadReport
 
 log = logging.getLogger(__name__)
 
@@ -29,31 +38,98 @@ def ingest_file(
     A file that fails stays in the raw zone for a re-drive. It is passed to `alert` and raises
     nothing, so that it never holds up the files behind it.
     """
-    report = LoadReport(batch_id, None, UNKNOWN_DATASET)
-    if dataset := lake.route(key):
-        report = LoadReport(batch_id, dataset.name, NO_ROWS)
+    with scratch_scope(lake.spark):
+        report, raw = _parse(lake, key, batch_id)
         try:
-            if not _is_folder_marker(lake, key):
-                raw = lake.csv.read(lake.spark, lake.zone.path(key), dataset.schema)
-                report = load_batch(lake.target(dataset), raw, batch_id, turn)
-            if report.loaded:
-                report = replace(report, table_rows=_publish_and_count(lake, dataset))
-                report = replace(report, archive_key=lake.zone.archive(key, dataset.name))
+            if raw is not None:
+                report = replace(load_batch(lake.target(lake.route(key)), raw, batch_id, turn), object_key=key)
         except Exception as error:
-            log.exception("batch %s broke off", batch_id)
-            report = replace(report, status=ERROR, error=f"{type(error).__name__}: {error}".partition("\n")[0])
-    report = replace(report, object_key=key)
-    lake.run_log.record([report])
-    if not report.loaded:
+            report = broken_off(report, error)
+    if report.loaded:
+        report = replace(report, table_rows=_publish_and_count(lake, lake.route(key)))
+    return conclude(lake, [report], alert)[0]
+
+
+def ingest_together(lake: Lakehouse, keys: Mapping[str, str], alert: Alert = log_failure) -> list[LoadReport]:
+    """Ingest objects, given as keys by batch id in order of arrival, with the result of doing so one by one.
+
+    Each file is parsed by itself, so one that can't be read fails alone. The others are screened together,
+    and each table is written, registered and counted once per pass. If that breaks off, nothing of the pass
+    is recorded, and repeating it neither loses nor doubles a row.
+    """
+    files, reports = list(keys.items()), []
+    for start in range(0, len(files), FILES_PER_PASS):
+        with scratch_scope(lake.spark):
+            some = files[start : start + FILES_PER_PASS]
+            loaded = _load_parsed(lake, side_by_side(lake.spark, lambda file: _parse(lake, file[1], file[0]), some))
+        reports += conclude(lake, loaded, alert)
+    return reports
+
+
+def conclude(lake: Lakehouse, reports: Sequence[LoadReport], alert: Alert) -> list[LoadReport]:
+    """Record what became of some files, alert on the failed ones and archive the others.
+
+    The record comes first: after a stop, a loaded file is only archived, and never loaded over newer ones.
+    """
+    lake.run_log.record(reports)
+    for report in reports:
         try:
-            alert(report)
+            if not report.loaded:
+                alert(report)
         except Exception:
             log.exception("could not send the alert for %s", report)
-    return report
+    archived = iter(archive_loaded(lake, [report for report in reports if report.loaded]))
+    return [next(archived) if report.loaded else report for report in reports]
+
+
+def archive_loaded(lake: Lakehouse, reports: Sequence[LoadReport]) -> list[LoadReport]:
+    """Archive loaded files in order and record where they went. What fails is left to the next sweep."""
+
+    def archive(report: LoadReport) -> LoadReport:
+        try:
+            return replace(report, archive_key=lake.zone.archive(report.object_key, report.dataset), error=None)
+        except Exception as error:
+            return replace(broken_off(report, error), status=report.status)
+
+    archived = list(map(archive, reports))
+    lake.run_log.record(archived)
+    return archived
+
+
+def _parse(lake: Lakehouse, key: str, batch_id: str) -> tuple[LoadReport, DataFrame | None]:
+    """The object's rows if they can be had, and the report that holds unless some of them are screened."""
+    dataset = lake.route(key)
+    if dataset is None:
+        return LoadReport(batch_id, None, UNKNOWN_DATASET, object_key=key), None
+    report = LoadReport(batch_id, dataset.name, NO_ROWS, object_key=key)
+    try:
+        if lake.zone.holds(key):
+            return report, lake.csv.parse(lake.spark, lake.zone.readable_path(key), dataset.schema)
+    except Exception as error:
+        return broken_off(report, error), None
+    is_folder_marker = key.endswith("/")
+    return report if is_folder_marker else replace(report, status=MISSING_OBJECT), None
 
 
-def _is_folder_marker(lake: Lakehouse, key: str) -> bool:
-    return key.endswith("/") and not lake.zone.holds(key)
+def _load_parsed(lake: Lakehouse, files: Sequence[tuple[LoadReport, DataFrame | None]]) -> list[LoadReport]:
+    """One pass. A table's size after each file is its size at the end, less what the later files inserted."""
+    reports, scans = [report for report, _ in files], {}
+    for number, (report, rows) in enumerate(files):
+        if rows is not None:
+            scans.setdefault(lake.route(report.object_key), []).append(rows.selectExpr("*", f"{number}L AS {FILE_ID}"))
+    if not scans:
+        return reports
+    load_id, batch_ids = f"from-{reports[0].batch_id}", F.lit([report.batch_id for report in reports])
+    with screened_together(lake, {dataset: union_all(own) for dataset, own in scans.items()}, load_id) as screened:
+        counts = file_counts(screened, stored_before(lake, load_id)).collect()
+        origin = origin_columns(batch_ids[F.col(FILE_ID).cast("int")])
+        stored = {int(each.batch_id): each for each in store_screened(lake, screened, counts, load_id, origin)}
+    sizes = dict(side_by_side(lake.spark, lambda dataset: (dataset.name, _publish_and_count(lake, dataset)), scans))
+    for name, number, _, _, inserted_rows in sorted(counts, reverse=True):
+        names = {"batch_id": reports[number].batch_id, "object_key": reports[number].object_key}
+        reports[number] = replace(stored[number], table_rows=sizes[name], **names)
+        sizes[name] = sizes[name] and sizes[name] - inserted_rows
+    return reports
 
 
 def _publish_and_count(lake: Lakehouse, dataset: Dataset) -> int | None:

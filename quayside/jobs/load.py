@@ -6,9 +6,10 @@ import logging
 import random
 import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,10 @@ from quayside.plans.screening import FILE_ID, accepted_rows, screen
 from quayside.scratch import materialize, scratch_scope
 from quayside.session import side_by_side
 from quayside.sources.csv_files import CsvFormat
-from quayside.sources.quarantine import BATCH_ID, Quarantine
-from quayside.sources.run_log import LoadReport
+from quayside.sources.csv_lines import UnfitFile
+from quayside.sources.journal import origin_columns
+from quayside.sources.quarantine import Quarantine
+from quayside.sources.run_log import ERROR, LoadReport
 from quayside.sources.table import Table, WriteConflict
 
 log = logging.getLogger(__name__)
@@ -31,7 +34,7 @@ RETRY_PAUSES_SECONDS = (1, 2, 4, 8)
 
 
 class LoadFailed(RuntimeError):
-    """A file had no rows, or none that was accepted. Its rejects are stored all the same."""
+    """A file didn't fit a strict format, had no rows, or had all its rows rejected and quarantined."""
 
     def __init__(self, report: LoadReport):
         super().__init__(str(report))
@@ -72,7 +75,11 @@ def load_file(
         Quarantine(spark, quarantine_path),
         {name: Table(spark, parent_path) for name, parent_path in (parent_paths or {}).items()},
     )
-    report = load_batch(target, csv.read(spark, path, dataset.schema), batch_id)
+    try:
+        with scratch_scope(spark):
+            report = load_batch(target, csv.parse(spark, path, dataset.schema), batch_id)
+    except UnfitFile as unfit:
+        report = broken_off(LoadReport(batch_id, dataset.name, ERROR), unfit)
     if not report.loaded:
         raise LoadFailed(report)
     return report
@@ -81,29 +88,41 @@ def load_file(
 def load_batch(target: Target, raw: DataFrame, batch_id: str, turn: Turn = Turn()) -> LoadReport:
     """Load the rows of one file, checking them against the stored parents.
 
-    The file is read and screened once; the counts and both writes work from that result.
+    `raw` is looked at several times, so pass a file as `CsvFormat.parse` returns it. It is screened once; the
+    counts and all writes work from that result.
     """
     dataset = target.dataset
     with scratch_scope(raw.sparkSession):
         parents = target.stored_parents(raw, turn.parent_versions)
         unchecked = [link.parent for link, keys in parents.items() if keys is None]
         verdicts = screen(raw.withColumn(FILE_ID, F.lit(0)), dataset, parents)
-        screened = materialize(verdicts.select(*dataset.columns, REASONS))
+        screened = materialize(verdicts.select(*dataset.columns, FILE_ID, REASONS))
         raw_rows, rejected_rows = screened.selectExpr("count(*)", f"count({REASONS})").first()
         report = LoadReport.from_counts(batch_id, dataset.name, raw_rows, rejected_rows, unchecked)
-        writes = []
-        if report.rejected_rows:
-            rejects = rejected(screened).withColumn(BATCH_ID, F.lit(batch_id))
-            writes.append(partial(target.quarantine.append, dataset, rejects, batch_id))
-        if report.accepted_rows:
-            accepted = accepted_rows(screened, dataset)
-            writes.append(partial(target.table.upsert, accepted, dataset.key, batch_id))
         turn.wait()
+        origin, accepted, writes = origin_columns(F.lit(batch_id)), accepted_rows(screened, dataset), []
+        if report.accepted_rows:
+            writes.append(partial(target.table.upsert, accepted.drop(FILE_ID), dataset.key, batch_id, unique=True))
+            writes.append(partial(target.journal.append, accepted.withColumns(origin)))
+        if report.rejected_rows:
+            writes.append(partial(target.quarantine.append, dataset, rejected(screened).withColumns(origin), batch_id))
         write_all(raw.sparkSession, writes)
     log.info("%s", report)
     return report
 
 
+def broken_off(report: LoadReport, error: Exception) -> LoadReport:
+    """The report on a file whose load ended in this error."""
+    if isinstance(error, UnfitFile):
+        unfit = {"bad_lines": error.bad_lines, "first_bad_line": error.first_bad_line}
+        return replace(report, status=error.status, error=str(error), **unfit)
+    log.error("batch %s broke off", report.batch_id, exc_info=error)
+    lines = str(error).strip().splitlines() or [""]
+    # The error of a task that ran Python is a traceback, which ends with its cause.
+    cause = lines[-1] if isinstance(error, PythonException) else f"{type(error).__name__}: {lines[0]}"
+    return replace(report, status=ERROR, error=cause)
+
+
 def write_all(spark: SparkSession, writes: Sequence[Write]) -> None:
     """Run writes to different tables side by side. Each can be repeated, so their order doesn't matter."""
     side_by_side(spark, retry_refused, writes)

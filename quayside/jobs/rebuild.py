@@ -14,7 +14,8 @@ from quayside.plans.dataset import Dataset, generations
 from quayside.plans.history import History
 from quayside.scratch import materialize, scratch_scope
 from quayside.session import side_by_side
-from quayside.sources.quarantine import BATCH_ID, Quarantine, rejects_by_file
+from quayside.sources.journal import BATCH_ID
+from quayside.sources.quarantine import Quarantine, rejects_by_file
 from quayside.sources.run_log import LoadReport
 
 log = logging.getLogger(__name__)
@@ -53,7 +54,7 @@ def replay(lake: Lakehouse, history: History, dataset: Dataset) -> None:
     retry_refused(lambda: table.overwrite(backlog, create_empty=False))
     lake.refresh_catalog(dataset)
     with scratch_scope(lake.spark):
-        retry_refused(partial(table.upsert, materialize(newest), dataset.key))
+        retry_refused(partial(table.upsert, materialize(newest), dataset.key, unique=True))
     lake.refresh_catalog(dataset)
 
 

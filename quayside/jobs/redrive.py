@@ -1,76 +1,62 @@
-"""Second chances: for files that failed as a whole, and for rows that only lacked a parent."""
+"""A second chance for rows that only lacked a parent. Files that failed as a whole get theirs in a sweep."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.jobs.load import load_batch, retry_refused
+from quayside.jobs.load import retry_refused
 from quayside.lakehouse import Lakehouse
 from quayside.operators.foreign_keys import check_parents
 from quayside.operators.joins import narrowed
 from quayside.operators.rules import REASONS
+from quayside.operators.upsert import has_key
 from quayside.plans.dataset import Dataset
-from quayside.plans.screening import FILE_ID, LAST_FILE, converted
+from quayside.plans.screening import converted
 from quayside.scratch import scratch_scope
-from quayside.sources.quarantine import BATCH_ID
-from quayside.sources.run_log import LoadReport
+from quayside.sources.journal import ARRIVAL, BATCH_ID
 
 MERGED = "merged"
 SUPERSEDED = "superseded"
 
-_AFTER_ANY_FILE = 2**63 - 1
-
-
-def redrive_file(lake: Lakehouse, dataset: Dataset, raw: DataFrame, batch_id: str, attempt: int = 2) -> LoadReport:
-    """Run a failed file again against the tables as they stand now.
-
-    The run has a batch id of its own, so the rejects of earlier attempts stay in quarantine.
-    """
-    report = load_batch(lake.target(dataset), raw, f"{batch_id}-attempt-{attempt}")
-    report = replace(report, table_rows=lake.curated(dataset).count())
-    lake.run_log.record([report])
-    return report
-
 
-def redrive_orphans(lake: Lakehouse, dataset: Dataset, accepted: DataFrame | None = None) -> DataFrame:
-    """Upsert the quarantined orphans whose parents have landed since; return each with its `outcome`.
+def redrive_orphans(lake: Lakehouse, dataset: Dataset) -> DataFrame:
+    """Upsert the quarantined orphans whose parents have landed since; return each with its batch id and `outcome`.
 
-    An orphan must not undo a newer row. `accepted` lists the keys that were accepted, with the
-    `file_id` of each time; an orphan is `superseded` if a later file had its key accepted or has a
-    resolved orphan for it. Without that list, any stored row counts as newer. An orphan's file is
-    the number that its batch id starts with.
+    An orphan replaces an older stored row, but must not undo a newer one. It is `superseded` if a batch that
+    arrived later had its key accepted, as the journal tells, or has a resolved orphan for it. A stored row that
+    the journal doesn't know counts as newer. The orphans of withdrawn batches are left alone.
 
     The quarantine is a record and isn't changed, and a second re-drive upserts the same values again.
     The outcomes are kept in the derived table `<dataset>_redrive`, which has one version per re-drive.
     """
     target, record = lake.target(dataset), lake.derived(f"{dataset.name}_redrive")
-    if accepted is None:
-        accepted = lake.curated(dataset).withColumn(FILE_ID, F.lit(_AFTER_ANY_FILE))
+    is_orphan = F.col(REASONS).isin([link.reason for link in dataset.parents]) & target.journal.stands()
+    orphans = target.quarantine.read(dataset, with_arrival=True).where(is_orphan).drop(REASONS)
     with scratch_scope(lake.spark):
-        orphans = _orphans(lake, dataset)
         rechecked = check_parents(orphans, target.stored_parents(orphans))
-        rivals = narrowed(accepted, orphans.select(*dataset.key))
+        rivals = _last_arrivals(lake, dataset, orphans.select(*dataset.key))
         retry_refused(lambda: record.overwrite(_outcomes(rechecked, rivals, dataset)))
     outcomes = record.read()
-    merged = converted(outcomes.where(F.col("outcome") == MERGED).select(*dataset.columns), dataset)
-    retry_refused(lambda: target.table.upsert(merged, dataset.key))
-    return outcomes
+    merged = converted(outcomes.where(F.col("outcome") == MERGED).drop("outcome"), dataset)
+    target.journal.append(merged)
+    retry_refused(lambda: target.table.upsert(merged.drop(BATCH_ID, ARRIVAL), dataset.key, unique=True))
+    lake.refresh_catalog(dataset)
+    return outcomes.drop(ARRIVAL)
 
 
-def _orphans(lake: Lakehouse, dataset: Dataset) -> DataFrame:
-    file_id = F.regexp_extract(BATCH_ID, "^-?[0-9]+", 0).try_cast("long")
-    orphans = lake.rejected(dataset).where(F.col(REASONS).isin([link.reason for link in dataset.parents]))
-    return orphans.select(*dataset.columns, F.coalesce(file_id, F.lit(0)).alias(FILE_ID), BATCH_ID)
+def _last_arrivals(lake: Lakehouse, dataset: Dataset, keys: DataFrame) -> DataFrame:
+    """The stored ones of these keys, each with the arrival of its `_last` version, or null if that is unknown."""
+    journal, key = lake.target(dataset).journal, list(dataset.key)
+    last = narrowed(journal.read().where(journal.stands()), keys).groupBy(*key).agg(F.max(ARRIVAL).alias("_last"))
+    return narrowed(lake.curated(dataset).select(*key), keys).join(last, key, "left").withColumn("_stored", F.lit(True))
 
 
-def _outcomes(rechecked: DataFrame, accepted: DataFrame, dataset: Dataset) -> DataFrame:
+def _outcomes(rechecked: DataFrame, rivals: DataFrame, dataset: Dataset) -> DataFrame:
     """A batch has at most one orphan per key, so no window holds more rows than there are batches."""
-    key, origin = list(dataset.key), F.struct(FILE_ID, BATCH_ID)
+    key, origin = list(dataset.key), F.struct(ARRIVAL, BATCH_ID)
     last_resolved = F.max(F.when(F.isnull(REASONS), origin)).over(Window.partitionBy(*key))
-    last_accepted = accepted.groupBy(*key).agg(F.max(FILE_ID).alias(LAST_FILE))
-    is_outdated = (origin < last_resolved) | (F.col(FILE_ID) < F.col(LAST_FILE))
+    stored_is_newer = F.col("_stored") & F.coalesce(F.col(ARRIVAL) < F.col("_last"), F.lit(True))
+    is_outdated = (has_key(key) & (origin < last_resolved)) | stored_is_newer
     outcome = F.coalesce(REASONS, F.when(is_outdated, SUPERSEDED).otherwise(MERGED))
-    return rechecked.join(last_accepted, key, "left").select(FILE_ID, *dataset.columns, outcome.alias("outcome"))
+    return rechecked.join(rivals, key, "left").select(*dataset.columns, BATCH_ID, ARRIVAL, outcome.alias("outcome"))

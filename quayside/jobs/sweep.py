@@ -1,31 +1,42 @@
-"""Ingest all the files that are waiting: side by side, with one writer per table."""
+"""Ingest all the files that are waiting: in few passes, or one by one and side by side."""
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 
-from quayside.jobs.ingest import Alert, ingest_file, log_failure
+from quayside.functions.object_keys import raw_prefix
+from quayside.jobs.ingest import Alert, archive_loaded, ingest_file, ingest_together, log_failure
 from quayside.jobs.load import Turn
 from quayside.lakehouse import Lakehouse
-from quayside.sources.landing import RawObject
-from quayside.sources.run_log import LOADED, LoadReport
+from quayside.plans.dataset import Dataset
+from quayside.sources.run_log import LoadReport, next_attempt
 
 
-def sweep_raw_zone(lake: Lakehouse, retry_failed: bool = False, alert: Alert = log_failure) -> list[LoadReport]:
-    """Ingest the objects in the raw zone that haven't been run yet, oldest first.
+def sweep_raw_zone(
+    lake: Lakehouse, retry_failed: bool = False, alert: Alert = log_failure, datasets: Sequence[Dataset] = ()
+) -> list[LoadReport]:
+    """Ingest the objects in the raw zone, or under the prefixes of some `datasets`, that haven't been run yet.
 
-    An object that lands again under the same key is a new batch. With `retry_failed`, the objects
-    that failed before are run again as well.
+    They go oldest first, whatever their names. An object that lands again under the same key is a new
+    batch. With `retry_failed`, the objects that failed before are run again as well, each attempt under a
+    batch id of its own. Everything is decided from the listing and the run log, so a sweep also finishes
+    what a stopped one left undone.
     """
-    objects = {_batch_id(each): each for each in lake.zone.raw_objects()}
-    statuses = lake.run_log.statuses(objects)
-    done = {batch_id for (_, batch_id), status in statuses.items() if status == LOADED or not retry_failed}
-    pending = {batch_id: each.key for batch_id, each in objects.items() if batch_id not in done}
-    return ingest_side_by_side(lake, pending, alert)
+    objects = {each.batch_id: each.key for each in lake.zone.raw_objects(*(raw_prefix(each.name) for each in datasets))}
+    last_runs = {batch_id: run for (_, batch_id), run in lake.run_log.last_attempts(objects).items()}
+    unarchived, pending = [], {}
+    for batch_id, key in objects.items():
+        run = last_runs.get(batch_id)
+        if run is None:
+            pending[batch_id] = key
+        elif run.loaded and not run.archive_key:
+            unarchived.append(run)
+        elif retry_failed and not run.loaded:
+            pending[next_attempt(run.batch_id)] = key
+    return archive_loaded(lake, unarchived) + ingest_together(lake, pending, alert)
 
 
 def ingest_side_by_side(
@@ -61,7 +72,3 @@ def ingest_side_by_side(
             if routed := lake.route(key):
                 latest[routed.name] = runs[-1]
         return [run.result()[0] for run in runs]
-
-
-def _batch_id(raw_object: RawObject) -> str:
-    return f"{raw_object.modified_ms}-{hashlib.sha256(raw_object.key.encode()).hexdigest()[:12]}"

@@ -6,23 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.object_keys import archive_key_of
-from quayside.jobs.backlog import RowsByDataset, quarantine_writes, screened_together, table_writes
+from quayside.jobs.backlog import (
+    COUNTS,
+    RowsByDataset,
+    file_counts,
+    quarantine_writes,
+    screened_together,
+    stored_before,
+    table_writes,
+)
 from quayside.jobs.load import retry_refused, write_all
 from quayside.lakehouse import Lakehouse
-from quayside.operators.joins import narrowed, union_all
-from quayside.operators.rules import REASONS
 from quayside.operators.upsert import last_version
 from quayside.plans.dataset import Dataset
-from quayside.plans.screening import FILE_ID, FIRST_FILE
+from quayside.plans.screening import FILE_ID
 from quayside.scratch import materialize, scratch_scope
 from quayside.session import side_by_side, spread
 from quayside.sources.inputs import UPLOAD_SCHEMA
+from quayside.sources.journal import origin_columns
 from quayside.sources.run_log import LOADED, NO_ROWS, NO_VALID_ROWS, UNKNOWN_DATASET
-from quayside.sources.table import Snapshot, Table
+from quayside.sources.table import Table
 from quayside.sources.uploads import read_uploads, route_uploads
 
-_COUNTS = ["raw_rows", "rejected_rows", "inserted_rows"]
-
 
 def upload_log(lake: Lakehouse) -> Table:
     """The account of every upload, by load. Those that were never `loaded` await a re-drive or a resend."""
@@ -44,11 +49,10 @@ def ingest_uploads(lake: Lakehouse, uploads: DataFrame, load_id: str) -> DataFra
     Repeating a `load_id` with the same uploads gives the same tables and the same account.
     """
     with scratch_scope(lake.spark), screened_together(lake, _parsed(lake, uploads), load_id) as screened:
-        tallies = union_all(
-            _tallies(rows, dataset, lake.table(dataset).snapshot_before(load_id)) for dataset, rows in screened.items()
-        )
-        account = _account(route_uploads(uploads, lake.datasets), tallies).withColumn("load_id", F.lit(load_id))
-        write_all(lake.spark, quarantine_writes(lake, screened, load_id) + table_writes(lake, screened, load_id))
+        counts, origin = file_counts(screened, stored_before(lake, load_id)), origin_columns()
+        account = _account(route_uploads(uploads, lake.datasets), counts).withColumn("load_id", F.lit(load_id))
+        writes = quarantine_writes(lake, screened, origin, load_id) + table_writes(lake, screened, origin, load_id)
+        write_all(lake.spark, writes)
         retry_refused(lambda: upload_log(lake).replace_partitions(account, shuffle=False))
     return upload_log(lake).read(account.schema, partitions=[(load_id,)]).drop("load_id")
 
@@ -75,29 +79,17 @@ def _parsed(lake: Lakehouse, uploads: DataFrame) -> RowsByDataset:
     return dict(zip(lake.datasets, side_by_side(lake.spark, parse, lake.datasets)))
 
 
-def _tallies(screened: DataFrame, dataset: Dataset, before: Snapshot | None) -> DataFrame:
-    """What each row adds to its upload's counts. A key's first accepted row inserts it, unless it was stored."""
-    is_first = f"{REASONS} IS NULL AND {FILE_ID} = {FIRST_FILE}"
-    tallies = screened.selectExpr(FILE_ID, "1", f"int({REASONS} IS NOT NULL)", f"int({is_first})")
-    if before:
-        firsts, key = screened.where(is_first), list(dataset.key)
-        updates = firsts.join(narrowed(before.read().select(*key), firsts.select(*key)), key)
-        tallies = tallies.union(updates.selectExpr(FILE_ID, "0", "0", "-1"))
-    return tallies.toDF("upload_id", *_COUNTS)
-
-
-def _account(routed: DataFrame, tallies: DataFrame) -> DataFrame:
+def _account(routed: DataFrame, counts: DataFrame) -> DataFrame:
     status = (
         F.when(F.isnull("dataset"), UNKNOWN_DATASET)
         .when(F.col("raw_rows") == 0, NO_ROWS)
         .when(F.col("raw_rows") == F.col("rejected_rows"), NO_VALID_ROWS)
         .otherwise(LOADED)
     )
-    counts = tallies.groupBy("upload_id").agg(*[F.sum(name).alias(name) for name in _COUNTS])
     return (
-        routed.join(counts, "upload_id", "left")
-        .fillna(0, _COUNTS)
-        .select("upload_id", "object_key", "dataset", status.alias("status"), *_COUNTS)
+        routed.join(counts.select(F.col(FILE_ID).alias("upload_id"), *COUNTS), "upload_id", "left")
+        .fillna(0, COUNTS)
+        .select("upload_id", "object_key", "dataset", status.alias("status"), *COUNTS)
         .withColumn("updated_rows", F.expr("raw_rows - rejected_rows - inserted_rows"))
     )
 
@@ -127,4 +119,4 @@ def file_uploads(lake: Lakehouse, uploads: DataFrame, account: DataFrame) -> Non
             "vacated",
         )
     )
-    retry_refused(lambda: _upload_store(lake).upsert(objects, ["object_key"], delete_flag="vacated"))
+    retry_refused(lambda: _upload_store(lake).upsert(objects, ["object_key"], delete_flag="vacated", unique=True))

@@ -16,6 +16,7 @@ from quayside.scratch import scratch_folder
 from quayside.session import side_by_side, small_frame
 from quayside.sources.catalog import Catalog
 from quayside.sources.csv_files import CsvFormat
+from quayside.sources.journal import Journal
 from quayside.sources.landing import LandingZone
 from quayside.sources.quarantine import Quarantine
 from quayside.sources.run_log import RunLog
@@ -39,6 +40,11 @@ class Target:
         if missing:
             raise ValueError(f"{self.dataset.name} needs the location of {', '.join(sorted(missing))}")
 
+    @property
+    def journal(self) -> Journal:
+        """Every row that the table has accepted."""
+        return Journal(self.table, self.dataset)
+
     def stored_parents(self, children: DataFrame, versions: Versions | None = None) -> Parents:
         """The parents for these rows as storage holds them, now or in given versions; None for a missing table."""
 
@@ -54,7 +60,7 @@ class Lakehouse:
 
         raw/<dataset>/        files waiting to be loaded
         archived/<dataset>/   files that were loaded
-        curated/<dataset>/    the accepted rows, one per key
+        curated/<dataset>/    the accepted rows, one per key, and the journal of all their versions
         rejected/<dataset>/   the rejected rows, with reasons and batch id
         runs/                 what became of each file
         derived/<name>/       reports and accounts that jobs keep current

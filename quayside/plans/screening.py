@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.sql_text import name_list
+from quayside.functions.sql_text import name_list, quoted
 from quayside.operators.dedupe import mark_by_window, winners_and_losers
 from quayside.operators.foreign_keys import ForeignKey, ParentKeys, check_parents
-from quayside.operators.rules import REASONS, broken_rules, passed
+from quayside.operators.rules import REASONS, broken_rules, passed, reject, rejected
 from quayside.operators.skew import split_off_hot_keys
 from quayside.operators.upsert import has_key
 from quayside.plans.dataset import Dataset
 from quayside.scratch import materialize
+from quayside.session import fits_broadcast
 
 FILE_ID = "file_id"
 FIRST_FILE = "first_file"
@@ -53,11 +54,27 @@ def screen(raw: DataFrame, dataset: Dataset, parents: Parents) -> DataFrame:
 
 
 def _screen_ordinary(raw: DataFrame, dataset: Dataset, parents: Parents) -> DataFrame:
-    """With the parents looked up first, one shuffle by key finds both the duplicates and the versions."""
-    gathered = check_parents(raw, parents).repartition(*dataset.key)
-    marked = mark_by_window(_with_rules_first(gathered, dataset), dataset.key, dataset.precedence, [FILE_ID])
-    per_key = f"OVER (PARTITION BY {name_list(dataset.key)})"
-    return marked.selectExpr("*", *[f"{aggregate} {per_key} AS {end}" for end, aggregate in _SPAN.items()])
+    """One shuffle of the rows, by key, finds both the duplicates and the versions."""
+    if all(fits_broadcast(parent.words) for parent in parents.values() if parent):
+        gathered, key = check_parents(raw, parents).repartition(*dataset.key), name_list(dataset.key)
+        marked = mark_by_window(_with_rules_first(gathered, dataset), dataset.key, dataset.precedence, [FILE_ID])
+    else:
+        marked, key = _mark_against_large_parents(raw, dataset, parents), "_key"
+    spans = [f"{aggregate} OVER (PARTITION BY {key}) AS {end}" for end, aggregate in _SPAN.items()]
+    return marked.selectExpr(*map(quoted, raw.columns), REASONS, *spans)
+
+
+def _mark_against_large_parents(raw: DataFrame, dataset: Dataset, parents: Parents) -> DataFrame:
+    """Only the foreign keys of valid winners travel to the parents, and only those of orphans come back.
+
+    They come back as one row per `_key`, so the rows stay where their own shuffle put them.
+    """
+    gathered = check_parents(raw, {}).withColumn("_key", F.struct(*dataset.key)).repartition("_key")
+    marked = mark_by_window(_with_rules_first(gathered, dataset), dataset.key, dataset.precedence, ["_key", FILE_ID])
+    links = passed(marked).select("_key", FILE_ID, *dict.fromkeys(link.column for link in parents))
+    by_file = F.map_from_entries(F.collect_list(F.struct(FILE_ID, REASONS)))
+    orphans = rejected(check_parents(links, parents)).groupBy("_key").agg(by_file.alias("_orphaned"))
+    return reject(marked.join(orphans, "_key", "left"), f"_orphaned[{FILE_ID}]")
 
 
 def _screen_hot(raw: DataFrame, dataset: Dataset, parents: Parents) -> DataFrame:
@@ -90,8 +107,3 @@ def accepted_rows(screened: DataFrame, dataset: Dataset) -> DataFrame:
 def current_rows(screened: DataFrame, dataset: Dataset) -> DataFrame:
     """The accepted rows that no later file replaces, as the curated table holds them."""
     return accepted_rows(screened.where(f"{FILE_ID} = {LAST_FILE}"), dataset).drop(FILE_ID)
-
-
-def count_by_file(screened: DataFrame) -> DataFrame:
-    """Per file of `screen`, the numbers of `raw_rows` and `rejected_rows`."""
-    return screened.groupBy(FILE_ID).agg(F.count("*").alias("raw_rows"), F.count(REASONS).alias("rejected_rows"))

@@ -3,13 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayside.jobs.compaction import TARGET_FILE_BYTES, compact, data_files
 from quayside.jobs.uploads import file_uploads, ingest_uploads, redrive_uploads, stored_uploads
 from quayside.lakehouse import Lakehouse
+from quayside.operators.joins import union_all
+from quayside.plans.dataset import Dataset
 from quayside.plans.shop import ORDER_ITEMS, ORDERS, PRODUCTS, SHOP
+from quayside.session import side_by_side, small_frame
 from quayside.sources.inputs import csv_uploads
+from quayside.sources.table import partition_of_row
 from quayside.sources.uploads import check_headers, malformed_lines, read_uploads
 
+_COMPACTION_SCHEMA = (
+    "table_name string, partition_name string, row_count bigint, min_key bigint, max_key bigint, "
+    "files_before bigint, bytes_before bigint, files_after bigint"
+)
+
 
 def read_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all order uploads under the fixed schema; cells that don't fit are null."""
@@ -55,3 +66,28 @@ def archive_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_uploads(lake).selectExpr(
         "object_key", "upload_id", "bigint(octet_length(content)) AS size_bytes", "sha2(content, 256) AS sha256"
     )
+
+
+def compact_curated_tables(
+    spark: SparkSession, data_dir: str, increments: int = 3, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Load the uploads in increments, then compact the tables; count each partition's rows and files."""
+    lake, uploads = Lakehouse.scratch(spark), csv_uploads(spark, data_dir)
+    borders = uploads.approxQuantile("upload_id", [step / increments for step in range(1, increments)], 0.01)
+    increment = sum(((F.col("upload_id") > border).cast("int") for border in borders), F.lit(0))
+    for number in range(increments):
+        ingest_uploads(lake, uploads.where(increment == number), f"increment-{number}")
+
+    def compacted(dataset: Dataset) -> DataFrame:
+        table = lake.table(dataset)
+        before = data_files(table.snapshot()).toDF("partition", "files_before", "bytes_before")
+        compact(table, target_bytes)
+        after = data_files(table.snapshot()).selectExpr("partition", "files AS files_after")
+        name = F.concat_ws("/", *[F.concat(F.lit(f"{each}="), each) for each in dataset.partition_by] or [F.lit("all")])
+        counts = table.read().groupBy(*dataset.partition_by).agg(F.count("*"), F.min(*dataset.key), F.max(*dataset.key))
+        partition = F.expr(partition_of_row(dataset.partition_by)).alias("partition")
+        named = counts.select(partition, F.lit(dataset.name), name, *counts.columns[-3:])
+        return named.join(before, "partition").join(after, "partition").drop("partition").toDF(*nothing.columns)
+
+    nothing = small_frame(spark, [], _COMPACTION_SCHEMA)
+    return union_all([nothing, *side_by_side(spark, compacted, [each for each in SHOP if lake.table(each).exists()])])

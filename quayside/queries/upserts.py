@@ -1,29 +1,24 @@
-"""Upserts, replays, re-drives and backfills, and what they did to the stored tables."""
+"""Upserts, replays, re-drives, rollbacks and backfills, and what they did to the stored tables."""
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.jobs.backlog import load_backlog, screened_together, store_screened
+from quayside.jobs.backlog import load_backlog
 from quayside.jobs.load import load_batch
 from quayside.jobs.rebuild import backfill, replay
-from quayside.jobs.redrive import redrive_file, redrive_orphans
+from quayside.jobs.redrive import redrive_orphans
+from quayside.jobs.rollback import REMOVED, take_back
 from quayside.lakehouse import Lakehouse
 from quayside.operators.dedupe import keep_greatest_keyed
+from quayside.operators.upsert import PREVIOUS, with_previous
 from quayside.plans.dataset import Dataset
 from quayside.plans.history import History
-from quayside.plans.screening import FILE_ID, accepted_rows
+from quayside.plans.screening import FILE_ID
 from quayside.plans.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from quayside.reports.changes import change_counts, date_moves, restated_revenue, version_history
-from quayside.session import small_frame
-
-_REDRIVE_SCHEMA = (
-    "dataset string, file_id bigint, status string, raw_rows bigint, rejected_rows bigint, accepted_rows bigint, "
-    "table_rows bigint"
-)
+from quayside.sources.journal import ARRIVAL, BATCH_ID
 
 
 def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +28,7 @@ def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     slots = history.raw(ORDER_ITEMS).select(*key, "id", "product_id", FILE_ID)
     backlog, newest = history.split_off_newest(ORDER_ITEMS, slots)
     table.overwrite(keep_greatest_keyed(backlog, key, precedence=[FILE_ID]))
-    table.upsert(keep_greatest_keyed(newest, key), key)
+    table.upsert(keep_greatest_keyed(newest, key), key, unique=True)
     return table.read()
 
 
@@ -83,22 +78,31 @@ def backfill_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.curated(ORDER_ITEMS)
 
 
-def redrive_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all files, then run each one that had no accepted row again; report on the second runs."""
-    lake, history = Lakehouse.scratch(spark), History(spark, data_dir)
-    second_runs = []
-    for first_run in load_backlog(lake, history.all_raw(), "history"):
-        if not first_run.loaded:
-            dataset, file_id = history.dataset(first_run.dataset), int(first_run.batch_id)
-            raw = history.raw(dataset).where(F.col(FILE_ID) == file_id)
-            second_runs.append({FILE_ID: file_id, **asdict(redrive_file(lake, dataset, raw, first_run.batch_id))})
-    return small_frame(spark, second_runs, _REDRIVE_SCHEMA)
-
-
 def redrive_orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files, then give the quarantined orphans another chance; tell what became of each."""
-    lake, history = Lakehouse.scratch(spark), History(spark, data_dir)
-    with screened_together(lake, history.all_raw(), "history") as screened:
-        store_screened(lake, screened, "history")
-        outcomes = redrive_orphans(lake, ORDER_ITEMS, accepted_rows(screened[ORDER_ITEMS], ORDER_ITEMS))
-    return outcomes.select(FILE_ID, "id", "order_id", "product_id", "outcome")
+    lake = Lakehouse.scratch(spark)
+    load_backlog(lake, History(spark, data_dir).all_raw(), "history")
+    file_id = F.col(BATCH_ID).cast("long").alias(FILE_ID)
+    return redrive_orphans(lake, ORDER_ITEMS).select(file_id, "id", "order_id", "product_id", "outcome")
+
+
+def rollback_orders_file(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
+    """Load all files, then take one orders file back: by default the one that replaced the most stored orders.
+
+    Tells for each of its orders what was done, what is stored now, and how many items are left without it.
+    """
+    lake = Lakehouse.scratch(spark)
+    load_backlog(lake, History(spark, data_dir).all_raw(), "history")
+    actions = take_back(lake, ORDERS, batch_id or _most_replacing_batch(lake, ORDERS))
+    removed = actions.where(F.col("action") == REMOVED).select("order_id")
+    items = lake.curated(ORDER_ITEMS).join(removed, "order_id", "left_semi")
+    orphaned = items.groupBy("order_id").agg(F.count("*").alias("orphaned_items"))
+    stored = actions.join(lake.curated(ORDERS), "order_id", "left")
+    return stored.join(orphaned, "order_id", "left").fillna(0, ["orphaned_items"])
+
+
+def _most_replacing_batch(lake: Lakehouse, dataset: Dataset) -> str:
+    accepted = lake.target(dataset).journal.read().select(*dataset.key, BATCH_ID, ARRIVAL)
+    versions = with_previous(accepted, dataset.key, ARRIVAL)
+    batches = versions.groupBy(ARRIVAL, BATCH_ID).agg(F.count(PREVIOUS).alias("replaced"))
+    return batches.agg(F.max_by(BATCH_ID, F.struct("replaced", ARRIVAL))).first()[0] or ""

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.lakehouse import Lakehouse
+from quayside.operators.joins import union_all
 from quayside.operators.rules import REASONS
 from quayside.plans.dataset import Dataset
-from quayside.sources.quarantine import BATCH_ID
+from quayside.session import small_frame
+from quayside.sources.journal import BATCH_ID
+from quayside.sources.run_log import attempt_of, first_attempt_of
 
 
 def census(lake: Lakehouse, dataset: Dataset) -> DataFrame:
@@ -25,3 +28,36 @@ def batch_outcomes(lake: Lakehouse, dataset: Dataset) -> DataFrame:
     runs = lake.run_log.read().where((F.col("dataset") == dataset.name) & (F.col("accepted_rows") > 0))
     accepts = runs.groupBy("batch_id").agg(F.lit("accepted"), F.max_by("accepted_rows", "recorded_ns"))
     return rejects.union(accepts).toDF("batch_id", "outcome", "row_count")
+
+
+def reject_history(lake: Lakehouse) -> DataFrame:
+    """The `row_count` in quarantine by `dataset`, the file's `first_batch_id`, `attempt` and reject reasons."""
+    return union_all(
+        lake.rejected(dataset)
+        .groupBy(BATCH_ID, REASONS)
+        .agg(F.lit(dataset.name).alias("dataset"), F.count("*").alias("row_count"))
+        .withColumns({"first_batch_id": first_attempt_of(BATCH_ID), "attempt": attempt_of(BATCH_ID)})
+        for dataset in lake.datasets
+    )
+
+
+def run_accounts(lake: Lakehouse) -> DataFrame:
+    """The newest report on each batch, with its stored `quarantined_rows` and `alerts`."""
+    batch = F.col(BATCH_ID).alias("batch_id")
+    quarantined = reject_history(lake).groupBy("dataset", batch).agg(F.sum("row_count").alias("quarantined_rows"))
+    alerts = lake.run_log.failures().groupBy("batch_id", "object_key").agg(F.count("*").alias("alerts"))
+    accounts = lake.run_log.latest().join(quarantined, ["dataset", "batch_id"], "left")
+    return accounts.join(alerts, ["batch_id", "object_key"], "left").fillna(0, ["quarantined_rows", "alerts"])
+
+
+def raw_zone_states(lake: Lakehouse) -> DataFrame:
+    """Each object in the raw zone with its `state`: new, the status of a failed run, loaded, or archived.
+
+    Failed ones await a re-drive. Archived ones are copies that their owner may expire.
+    """
+    listed = ({"first": each.batch_id, "object_key": each.key} for each in lake.zone.raw_objects())
+    state = F.when(F.col("archive_key").isNotNull(), "archived").otherwise(F.col("status"))
+    runs = lake.run_log.read().groupBy(first_attempt_of("batch_id").alias("first"))
+    states = runs.agg(F.max_by(state, "recorded_ns").alias("state"))
+    objects = small_frame(lake.spark, listed, "first string, object_key string")
+    return objects.join(states, "first", "left").select("object_key", F.coalesce("state", F.lit("new")).alias("state"))

@@ -25,11 +25,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
     spark = rows.sparkSession
-    path = f"{_scope.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A path that is still free, for something that should last as long as a result of `materialize`."""
+    return f"{_scope.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what a block materializes as soon as it ends, so that a long-running job piles up nothing."""

@@ -60,6 +60,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= SMALL_BYTES
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would by itself broadcast these rows in a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan with far fewer splits than cores out to all cores, ahead of CPU-heavy work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -1,4 +1,9 @@
-"""Stored tables under SQL names in Spark's catalog."""
+"""Stored tables under SQL names in Spark's catalog.
+
+A table's folders are the partitions of an external table `<name>_folders`. The name itself is a view that
+picks the folders of one version. A refresh adds new folders first and then redefines the view in a single
+statement, so a query sees one whole version whenever it runs. Filters on partition columns pass through.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +12,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.functions.sql_text import literal, quoted
+from quayside.functions.sql_text import literal, name_list, quoted
 from quayside.session import small_frame
 from quayside.sources.storage import Storage
-from quayside.sources.table import Partition, Snapshot, Table
+from quayside.sources.table import WRITE, Partition, Snapshot, Table, is_in_partitions
+
+# A replaced folder stays registered for this many versions, for the queries that are still being planned.
+GRACE_VERSIONS = 8
 
 _PATH_PROPERTY = "quayside.path"
 _VERSION_PROPERTY = "quayside.version"
@@ -37,27 +45,33 @@ class Catalog:
     def refresh(self, name: str, table: Table) -> None:
         """Register a table, or bring its entry up to date. Doing so again changes nothing.
 
-        The entry remembers the version it shows, so only the partitions that changed since then are
-        touched and no folder is listed. That version is set last: a refresh that breaks off is
-        completed by the next one.
+        The entry remembers the version it shows, so only the folders written since then are added and none
+        is listed. That version is set last: a refresh that breaks off is completed by the next one.
         """
-        snapshot = table.snapshot()
+        snapshot, folders = table.snapshot(), f"{name}_folders"
         if snapshot is None:
             return
-        if not self.has(name):
-            self._create(name, table, snapshot)
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
+        if not self.has(folders):
+            if self.has(name):
+                raise ValueError(f"{self.qualified(name)} is registered for something other than {table.path}")
+            self._create(folders, table, snapshot)
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(folders)}").collect())
         if properties.get(_PATH_PROPERTY) != table.path:
             raise ValueError(f"{self.qualified(name)} is registered for something other than {table.path}")
         shown = int(properties[_VERSION_PROPERTY])
         if shown == snapshot.version:
             return
-        if snapshot.partition_by:
-            self._repoint_partitions(name, snapshot, snapshot.changed_since(table.snapshot(shown)))
-        else:
-            self._alter(name, f"SET LOCATION {literal(snapshot.location(()))}")
-        self._alter(name, f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{snapshot.version}')")
-        self.spark.catalog.refreshTable(self.qualified(name))
+        layout, live, known = (*snapshot.partition_by, WRITE), _folders(snapshot), _folders(table.snapshot(shown))
+        if new := [f"{_spec(layout, each)} LOCATION {literal(live[each])}" for each in live if each not in known]:
+            self._alter(folders, "ADD IF NOT EXISTS " + " ".join(new))
+        self.spark.sql(
+            f"{'ALTER' if self.has(name) else 'CREATE'} VIEW {self.qualified(name)} AS "
+            f"SELECT {name_list(snapshot.schema.names)} FROM {self.qualified(folders)} "
+            f"WHERE {is_in_partitions(layout, live)}"
+        )
+        if shown and (expired := _expired_folders(table, shown, snapshot.version)):
+            self._alter(folders, "DROP IF EXISTS " + ", ".join(_spec(layout, each) for each in expired))
+        self._alter(folders, f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{snapshot.version}')")
 
     def row_count(self, name: str) -> DataFrame:
         """The presence check: one row with the table's `row_count`, null if it isn't registered."""
@@ -89,30 +103,34 @@ class Catalog:
 
     def _create(self, name: str, table: Table, snapshot: Snapshot) -> None:
         self._create_database()
-        if snapshot.partition_by:
-            layout = f"PARTITIONED BY ({', '.join(map(quoted, snapshot.partition_by))})"
-            # Every partition is given its own location, so the table's stays empty and costs no listing.
-            location = f"{table.path}/partitions"
-            Storage(self.spark, location).make_folder(location)
-        else:
-            layout, location = "", snapshot.location(())
+        # Every partition is given its own location, so the table's stays empty and costs no listing.
+        location = f"{table.path}/partitions"
+        Storage(self.spark, location).make_folder(location)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({snapshot.schema.toDDL()}) USING parquet {layout} "
-            f"LOCATION {literal(location)} "
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({snapshot.schema.toDDL()}, {WRITE} string) "
+            f"USING parquet PARTITIONED BY ({name_list([*snapshot.partition_by, WRITE])}) LOCATION {literal(location)} "
             f"TBLPROPERTIES ('{_PATH_PROPERTY}' = {literal(table.path)}, '{_VERSION_PROPERTY}' = '0')"
         )
 
-    def _repoint_partitions(self, name: str, snapshot: Snapshot, changed: set[Partition]) -> None:
-        def spec(partition: Partition) -> str:
-            values = zip(snapshot.partition_by, partition)
-            return f"PARTITION ({', '.join(f'{quoted(column)} = {literal(value)}' for column, value in values)})"
-
-        filled = [each for each in changed if each in snapshot.folders]
-        if changed:
-            self._alter(name, "DROP IF EXISTS " + ", ".join(map(spec, changed)))
-        if filled:
-            additions = (f"{spec(each)} LOCATION {literal(snapshot.location(each))}" for each in filled)
-            self._alter(name, "ADD IF NOT EXISTS " + " ".join(additions))
-
     def _alter(self, name: str, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} {change}")
+
+
+def _folders(snapshot: Snapshot | None) -> dict[Partition, str]:
+    """The location of each folder of a version, by its partition values and the id of its write."""
+    return {
+        (*partition, folder.partition("/")[0].partition("=")[2]): f"{snapshot.data_path}/{folder}"
+        for partition, folders in (snapshot.folders if snapshot else {}).items()
+        for folder in folders
+    }
+
+
+def _expired_folders(table: Table, shown: int, newest: int) -> set[Partition]:
+    """The folders whose grace ends between two versions. A folder that has left a table never returns."""
+    versions = range(max(shown - GRACE_VERSIONS, 1), newest - GRACE_VERSIONS + 1)
+    used = [set(_folders(table.snapshot(version))) for version in versions]
+    return set().union(*used[:-1]).difference(*used[-1:])
+
+
+def _spec(columns: Sequence[str], values: Partition) -> str:
+    return f"PARTITION ({', '.join(f'{quoted(name)} = {literal(value)}' for name, value in zip(columns, values))})"

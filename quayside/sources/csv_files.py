@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quayside.scratch import materialize
+from quayside.sources.csv_lines import parse_lines
 from quayside.sources.storage import literal_path
 
 _ROWS_PER_PART = 200_000
@@ -41,16 +41,20 @@ class CsvFormat:
             "nullValue": self.null_text,
         }
 
+    def parse(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        """Parse one file, or one folder of parts, into a scratch table, so that its text is read only once.
+
+        Whatever is wrong with the file shows here, before any table is touched. A strict format raises `UnfitFile`,
+        except with `multiline` or `null_text`: these take Spark's own reader, which stops at the first bad line.
+        """
+        if self.multiline or self.null_text:
+            return materialize(self.read(spark, path, schema))
+        return parse_lines(spark, path, schema, self.strict)
+
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        """Read one file, or one folder of parts."""
+        """Scan one file, or one folder of parts, with Spark's own reader."""
         return spark.read.schema(schema).options(**self.options).csv(literal_path(path))
 
-    def read_numbered(self, spark: SparkSession, paths: Mapping[int, str], schema: StructType, file: str) -> DataFrame:
-        """Read several files, given by number, and put each row's number into the column `file`."""
-        reader = spark.read.format("csv").schema(schema).options(**self.options)
-        scans = [reader.load(literal_path(paths[number])).selectExpr("*", f"{number}L AS {file}") for number in paths]
-        return reduce(lambda left, right: left.union(right), scans)
-
 
 def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write rows to a new folder of CSV parts with headers, leaving text untrimmed.

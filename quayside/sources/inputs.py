@@ -25,6 +25,12 @@ EVENT_SCHEMA = (
     .add("size_bytes", "long")
 )
 
+NOTIFICATION_SCHEMA = StructType([*StructType().add("delivery_id", "long"), *EVENT_SCHEMA[:-1]])
+
+BULK_FILE_SCHEMA = StructType().add("bulk_id", "long").add("object_key", "string")
+
+BULK_LINE_SCHEMA = StructType().add("line_id", "long").add("bulk_id", "long").add("line", "string")
+
 
 def read_input(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read `<folder>/<name>.parquet`, be it one file or a folder of files."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
+import time
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,25 +15,38 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.object_keys import ARCHIVE_ZONE, RAW_ZONE
+from quayside.scratch import scratch_path
 from quayside.session import small_frame
 from quayside.sources.csv_files import write_csv
-from quayside.sources.storage import Storage
+from quayside.sources.storage import Entry, Storage, is_visible
 
-_LONGEST_NAME = 240
+_LONGEST_NAME = 255
+_COMPLETE = "_SUCCESS"
+_UNFINISHED = "_temporary"
+# What writers keep beside their files: markers, checksums and unfinished work.
+_BOOKKEEPING = re.compile(rf"{_COMPLETE}|{_UNFINISHED}|\..*\.crc|.*\._COPYING_", re.DOTALL)
+
+# The objects that this process wrote, by path, each with the modification time that it gave them.
+_written_here: dict[str, int | None] = {}
 
 
 @dataclass(frozen=True, order=True)
 class RawObject:
-    """An object in the raw zone. Objects sort in order of arrival."""
+    """An object as it lies at a key. Objects sort in order of arrival."""
 
     modified_ms: int
     key: str
 
+    @property
+    def batch_id(self) -> str:
+        """Names this landing: another object under the same key is another batch."""
+        return f"{self.modified_ms}-{hashlib.sha256(_stored_key(self.key).encode()).hexdigest()[:12]}"
+
 
 class LandingZone:
-    """The objects under `root`, addressed by key. An object is one file or a folder of `part-` files.
+    """The objects under `root`, addressed by key. An object is one file, or a folder of parts with `_SUCCESS`.
 
-    The zone takes out of the raw zone only what it landed itself. Objects that others put there are
+    Only what this process landed itself is taken out of the raw zone. Objects that others put there are
     theirs: archiving copies them, the run log marks them as done, and their owner expires them. An
     object that is replaced by another with the same key is kept under `superseded/`.
     """
@@ -40,23 +55,40 @@ class LandingZone:
         self.spark = spark
         self._storage = Storage(spark, root)
         self.root = self._storage.qualified(root)
-        self._own: set[str] = set()
+        self._last_landing_ms = 0
 
     def path(self, key: str) -> str:
         """Where an object lies. No key leads outside the root."""
-        return "/".join([self.root, *map(_file_system_name, key.split("/"))])
+        return f"{self.root}/{_stored_key(key)}"
+
+    def readable_path(self, key: str) -> str:
+        """Where Spark can read an object. One whose name it would overlook or choke on is copied to scratch."""
+        path = self.path(key)
+        name = posixpath.basename(path)
+        # Hadoop takes what stands before a colon for a scheme.
+        if is_visible(name) and ":" not in key and not _BOOKKEEPING.fullmatch(name):
+            return path
+        copy = scratch_path(self.spark)
+        return self._copy(path, Storage(self.spark, copy).qualified(copy))
 
     def holds(self, key: str) -> bool:
         """Whether there is an object under this key."""
-        return self._storage.exists(self.path(key))
+        return self.find(key) is not None
+
+    def find(self, key: str) -> RawObject | None:
+        """The object under this key, if there is one."""
+        modified_ms = self._modified_ms(self.path(key))
+        return None if modified_ms is None else RawObject(modified_ms, key)
 
     def names(self, prefix: str) -> list[str]:
         """The names directly under a prefix that ends with a slash."""
-        return self._storage.names(self.path(prefix.removesuffix("/")))
+        return sorted(entry.name for entry in _contents(self._storage.entries(self.path(prefix.removesuffix("/")))))
 
-    def raw_objects(self) -> list[RawObject]:
-        """Everything in the raw zone, oldest first."""
-        return sorted(self._objects_under(RAW_ZONE))
+    def raw_objects(self, *prefixes: str) -> list[RawObject]:
+        """Everything under some prefixes, by default in the whole raw zone, at any depth and oldest first."""
+        folders = [prefix.removesuffix("/") for prefix in prefixes or [RAW_ZONE]]
+        folders = [folder for folder in folders if self._storage.is_folder(self.path(folder))]
+        return sorted(found for folder in folders for found in self._objects_under(folder))
 
     def export(self, rows: DataFrame, file: str) -> dict[int, str]:
         """Write one CSV object per number in the column `file`, all in one job, ready for `land`.
@@ -65,69 +97,108 @@ class LandingZone:
         """
         folder = self._new_path("_exports")
         write_csv(rows, folder, file)
-        exports = {int(name.partition("=")[2]): f"{folder}/{name}" for name in self._storage.names(folder)}
-        self._own.update(exports.values())
-        return dict(sorted(exports.items()))
-
-    def land(self, export: str, key: str) -> None:
-        """Make an object from `export` appear under `key`, all its parts at once."""
-        if export not in self._own:
-            raise ValueError(f"{export} wasn't written by this landing zone")
-        destination = self.path(key)
-        if self._storage.exists(destination):
-            self._storage.move(destination, f"{self._new_path('superseded')}/{posixpath.basename(destination)}")
-        self._storage.move(export, destination)
-        self._own.remove(export)
-        self._own.add(destination)
-
-    def land_text(self, text: str, key: str) -> None:
+        exports = self._numbered(folder)
+        for export in exports.values():
+            self._storage.publish_text(f"{export}/{_COMPLETE}", "")
+        _written_here.update(dict.fromkeys(exports.values()))
+        return exports
+
+    def export_lines(self, lines: DataFrame, file: str, order: str) -> dict[int, str]:
+        """Like `export`, for files whose text is given as rows with one `line` each. Each becomes a single file."""
+        folder = self._new_path("_exports")
+        in_order = lines.repartition(file).sortWithinPartitions(file, order).select(file, "line")
+        in_order.write.partitionBy(file).option("maxRecordsPerFile", 0).text(folder)
+        exports = {number: f"{path}/{self._storage.names(path)[0]}" for number, path in self._numbered(folder).items()}
+        _written_here.update(dict.fromkeys(exports.values()))
+        return exports
+
+    def land(self, export: str, key: str) -> RawObject:
+        """Make an exported object appear under `key`, all its parts at once and later than any before it."""
+        if export not in _written_here:
+            raise ValueError(f"{export} wasn't written by this process")
+        self._last_landing_ms = max(time.time_ns() // 10**6, self._last_landing_ms + 1)
+        dated = f"{export}/{_COMPLETE}" if self._storage.is_folder(export) else export
+        self._storage.set_modified(dated, self._last_landing_ms)
+        return self._put(export, key)
+
+    def land_text(self, text: str, key: str) -> RawObject:
         """Make a small file appear under `key`."""
         export = self._new_path("_exports")
         self._storage.publish_text(export, text)
-        self._own.add(export)
-        self.land(export, key)
+        _written_here[export] = None
+        return self.land(export, key)
 
     def archive(self, key: str, dataset: str) -> str:
         """Put a loaded object into its dataset's flat archive folder and return its key there.
 
-        The zone's own objects are moved, which an object store does by copying and then removing.
+        This process's own objects are moved, which an object store does by copying and then removing.
         """
-        archive_key = f"{ARCHIVE_ZONE}/{dataset}/{key.rpartition('/')[2]}"
-        source = self.path(key)
-        self.land(source if source in self._own else self._copy(source), archive_key)
+        archive_key, source = f"{ARCHIVE_ZONE}/{dataset}/{key.rpartition('/')[2]}", self.path(key)
+        is_own = source in _written_here and _written_here[source] == self._modified_ms(source)
+        self._put(source if is_own else self._copy(source, self._new_path("_exports")), archive_key)
         return archive_key
 
-    def _copy(self, source: str) -> str:
-        copy = self._new_path("_exports")
+    def _put(self, source: str, key: str) -> RawObject:
+        destination = self.path(key)
+        if self.holds(key):
+            self._storage.move(destination, f"{self._new_path('superseded')}/{posixpath.basename(destination)}")
+        self._storage.move(source, destination)
+        placed = self.find(key)
+        _written_here.pop(source, None)
+        _written_here[destination] = placed.modified_ms
+        return placed
+
+    def _copy(self, source: str, copy: str) -> str:
         if self._storage.is_folder(source):
-            parts = {f"{source}/{name}": f"{copy}/{name}" for name in self._storage.names(source)}
-            self._storage.make_folder(copy)
+            parts = {f"{source}/{name}": f"{copy}/{name}" for name in [*self._storage.names(source), _COMPLETE]}
+            Storage(self.spark, copy).make_folder(copy)
         else:
             parts = {source: copy}
-            self._storage.make_folder(posixpath.dirname(copy))
+            Storage(self.spark, copy).make_folder(posixpath.dirname(copy))
         _copy_on_executors(self.spark, parts)
-        self._own.add(copy)
         return copy
 
-    def _objects_under(self, prefix: str) -> Iterator[RawObject]:
-        entries = self._storage.entries(f"{self.root}/{prefix}")
-        is_parts = bool(entries) and all(entry.name.startswith("part-") and not entry.is_folder for entry in entries)
-        if is_parts and prefix.count("/") > 1:
-            yield RawObject(max(entry.modified_ms for entry in entries), prefix)
-            return
-        for entry in entries:
-            key = f"{prefix}/{entry.name}"
-            yield from self._objects_under(key) if entry.is_folder else [RawObject(entry.modified_ms, key)]
+    def _modified_ms(self, path: str) -> int | None:
+        """When a file was written or a folder of parts completed; None for any other path."""
+        entries = self._storage.entries(path)
+        if self._storage.is_folder(path):
+            entries = [each for each in entries if each.name == _COMPLETE and all(map(_is_part, _contents(entries)))]
+        return entries[0].modified_ms if entries else None
+
+    def _objects_under(self, folder: str) -> Iterator[RawObject]:
+        entries = self._storage.entries(self.path(folder))
+        is_being_written = any(entry.name == _UNFINISHED for entry in entries)
+        for entry in _contents(entries):
+            key = f"{folder}/{entry.name}"
+            if entry.is_folder:
+                parts = folder != RAW_ZONE and self.find(key)
+                yield from [parts] if parts else self._objects_under(key)
+            elif not (is_being_written and _is_part(entry)):
+                yield RawObject(entry.modified_ms, key)
+
+    def _numbered(self, folder: str) -> dict[int, str]:
+        return dict(sorted((int(name.partition("=")[2]), f"{folder}/{name}") for name in self._storage.names(folder)))
 
     def _new_path(self, area: str) -> str:
         return f"{self.root}/{area}/{uuid.uuid4().hex}"
 
 
-def _file_system_name(segment: str) -> str:
-    """A key's segment as it is, or its digest if a file system would refuse it or Spark would overlook it."""
-    encoded = segment.encode()
-    usable = 0 < len(encoded) <= _LONGEST_NAME and segment[0] not in "._" and not {":", "\0"} & set(segment)
-    return segment if usable else hashlib.sha256(encoded).hexdigest()
+def _contents(entries: list[Entry]) -> list[Entry]:
+    return [entry for entry in entries if not _BOOKKEEPING.fullmatch(entry.name)]
+
+
+def _is_part(entry: Entry) -> bool:
+    return entry.name.startswith("part-") and not entry.is_folder
+
+
+def _stored_key(key: str) -> str:
+    """The key as it is, but with a digest for each segment that no file system could hold under that name."""
+
+    def name(segment: str) -> str:
+        is_possible = 0 < len(segment.encode()) <= _LONGEST_NAME and segment not in (".", "..") and "\0" not in segment
+        return segment if is_possible else hashlib.sha256(segment.encode()).hexdigest()
+
+    return "/".join(map(name, key.split("/")))
 
 
 def _copy_on_executors(spark: SparkSession, destinations: dict[str, str]) -> None:
@@ -144,8 +215,8 @@ def _copy_on_executors(spark: SparkSession, destinations: dict[str, str]) -> Non
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for job in batch.to_pylist():
-                (files, source), (_, destination) = locate(job["source"]), locate(job["destination"])
-                pyarrow.fs.copy_files(source, destination, source_filesystem=files, destination_filesystem=files)
+                (here, source), (there, destination) = locate(job["source"]), locate(job["destination"])
+                pyarrow.fs.copy_files(source, destination, source_filesystem=here, destination_filesystem=there)
             yield batch
 
     records = [{"source": source, "destination": destination} for source, destination in destinations.items()]

@@ -11,10 +11,9 @@ from quayside.operators.rules import REASONS, rejected
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID
 from quayside.session import small_frame
+from quayside.sources.journal import ARRIVAL, ARRIVAL_TYPE, BATCH_ID
 from quayside.sources.table import Table
 
-BATCH_ID = "_batch_id"
-
 _DATASET = "_dataset"
 _LOAD = "_load"
 
@@ -35,20 +34,23 @@ class Quarantine:
         self.table = Table(spark, path, partition_by=(_DATASET, _LOAD))
 
     def append(self, dataset: Dataset, rejects: DataFrame, load_id: str | None = None) -> None:
-        """Store rows that carry `reject_reasons` and `_batch_id`. The first rows create the table.
+        """Store rows that carry `reject_reasons`, `_batch_id` and maybe `_arrival`. The first create the table.
 
         Given a `load_id`, all rows go into one partition without a shuffle, and it is that load as a
         whole that can be repeated. This suits a single batch, and very many tiny ones.
         """
         load = BATCH_ID if load_id is None else literal(load_id)
         place = [f"{literal(dataset.name)} AS {_DATASET}", f"{load} AS {_LOAD}"]
-        rows = rejects.selectExpr(*map(quoted, dataset.columns), REASONS, BATCH_ID, *place)
+        origin = [BATCH_ID, ARRIVAL] if ARRIVAL in rejects.columns else [BATCH_ID]
+        rows = rejects.selectExpr(*map(quoted, dataset.columns), REASONS, *origin, *place)
         self.table.replace_partitions(rows, shuffle=load_id is None)
 
-    def read(self, *datasets: Dataset) -> DataFrame:
+    def read(self, *datasets: Dataset, with_arrival: bool = False) -> DataFrame:
         """The rejects of these datasets under the union of their columns; no rows if there is no table."""
         fields = {column.name: column for dataset in datasets for column in dataset.schema}
         schema = StructType([*fields.values()]).add(REASONS, "string").add(BATCH_ID, "string")
+        if with_arrival:
+            schema.add(ARRIVAL, ARRIVAL_TYPE)
         declared = small_frame(self.table.spark, [], schema)
         snapshot = self.table.snapshot()
         if snapshot is None:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.session import small_frame
@@ -18,13 +19,19 @@ LOADED = "loaded"
 NO_ROWS = "no_rows"
 NO_VALID_ROWS = "no_valid_rows"
 UNKNOWN_DATASET = "unknown_dataset"
+BAD_HEADER = "bad_header"
+MALFORMED = "malformed"
+MISSING_OBJECT = "missing_object"
 ERROR = "error"
 
 REPORT_SCHEMA = (
     "batch_id string, dataset string, status string, raw_rows bigint, rejected_rows bigint, accepted_rows bigint, "
-    "unchecked_parents array<string>, object_key string, table_rows bigint, archive_key string, error string"
+    "unchecked_parents array<string>, object_key string, table_rows bigint, archive_key string, error string, "
+    "bad_lines bigint, first_bad_line bigint"
 )
 
+_ATTEMPT = r"-attempt-(\d+)$"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -33,7 +40,10 @@ class LoadReport:
     Attributes:
         unchecked_parents: Parent tables that didn't exist yet, so that their check was skipped.
         table_rows: The curated row count right after the file, where it was taken.
-        error: What went wrong, if the status is `error`.
+        archive_key: Where the file was archived; None for a loaded file that still has to be.
+        error: What went wrong, if the file couldn't be read, stored or archived.
+        bad_lines: For a `malformed` file, how many lines don't fit the schema.
+        first_bad_line: The number of the first of them, from 1.
     """
 
     batch_id: str
@@ -47,6 +57,8 @@ class LoadReport:
     table_rows: int | None = None
     archive_key: str | None = None
     error: str | None = None
+    bad_lines: int | None = None
+    first_bad_line: int | None = None
 
     @classmethod
     def from_counts(
@@ -68,6 +80,22 @@ class LoadReport:
         return f"batch {self.batch_id} ({self.object_key or self.dataset}): {self.status}; {'; '.join(notes)}"
 
 
+def next_attempt(batch_id: str) -> str:
+    """The batch id under which a failed file is run again, so that the rejects of all attempts stay apart."""
+    first, attempt, *_ = [*re.split(_ATTEMPT, batch_id), "1"]
+    return f"{first}-attempt-{int(attempt) + 1}"
+
+
+def first_attempt_of(batch_id: str) -> Column:
+    """For a column of batch ids, those of the same files' first attempts."""
+    return F.regexp_replace(batch_id, _ATTEMPT, "")
+
+
+def attempt_of(batch_id: str) -> Column:
+    """For a column of batch ids, the numbers of their attempts, from 1."""
+    return F.coalesce(F.regexp_extract(batch_id, _ATTEMPT, 1).try_cast("int"), F.lit(1))
+
+
 def reports_frame(spark: SparkSession, reports: Sequence[LoadReport]) -> DataFrame:
     """The reports of a run, one row each."""
     return small_frame(spark, map(asdict, reports), REPORT_SCHEMA)
@@ -95,11 +123,29 @@ class RunLog:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).json(literal_path(self.folder))
 
-    def statuses(self, batch_ids: Collection[str]) -> dict[tuple[str | None, str], str]:
-        """The newest status by dataset and batch id, for those of the given batches that have been run."""
-        if not self._storage.exists(self.folder):
+    def latest(self) -> DataFrame:
+        """The newest report of each batch."""
+        return _newest(self.read(), F.col("batch_id"))
+
+    def failures(self) -> DataFrame:
+        """The stored alerts: one row for each batch that wasn't loaded, with its key and `cause`."""
+        cause = F.concat_ws(": ", "status", "error").alias("cause")
+        return self.latest().where(F.col("status") != LOADED).select("batch_id", "object_key", cause)
+
+    def last_attempts(self, batch_ids: Collection[str]) -> dict[tuple[str | None, str], LoadReport]:
+        """By dataset and batch id, the newest report on the given batches or their retries, if there is one."""
+        if not batch_ids or not self._storage.exists(self.folder):
             return {}
-        asked = small_frame(self.spark, [{"batch_id": batch_id} for batch_id in batch_ids], "batch_id string")
-        runs = self.read().join(asked, "batch_id", "left_semi")
-        newest = runs.groupBy("dataset", "batch_id").agg(F.max_by("status", "recorded_ns"))
-        return {(dataset, batch_id): status for dataset, batch_id, status in newest.collect()}
+        asked = small_frame(self.spark, [{"first": batch_id} for batch_id in batch_ids], "first string")
+        runs = self.read().withColumn("first", first_attempt_of("batch_id")).join(asked, "first", "left_semi")
+        reports = {}
+        for run in _newest(runs, F.col("first")).drop("recorded_ns").collect():
+            fields = run.asDict() | {"unchecked_parents": tuple(run.unchecked_parents)}
+            first = fields.pop("first")
+            reports[run.dataset, first] = LoadReport(**fields)
+        return reports
+
+
+def _newest(runs: DataFrame, batch: Column) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy("dataset", batch).orderBy(F.desc("recorded_ns")))
+    return runs.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +21,8 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _is_visible(name: str) -> bool:
+def is_visible(name: str) -> bool:
+    """Whether Spark's readers take notice of a file of this name."""
     return bool(name) and not name.startswith(".") and ("=" in name or not name.startswith("_"))
 
 
@@ -42,6 +43,12 @@ class Storage:
         self._path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def _bare_files(self):
+        """Without the checksum files of a local disk, whose names fail for some legal names of data files."""
+        has_checksums = self._java("org.apache.hadoop.fs.ChecksumFileSystem")._java_lang_class.isInstance(self._files)
+        return self._files.getRawFileSystem() if has_checksums else self._files
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
@@ -59,13 +66,12 @@ class Storage:
         # Joined on the JVM's side, a listing of any length takes one call instead of several per entry.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path(folder)))
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
-        return sorted(filter(_is_visible, map(posixpath.basename, listing.split("\0"))))
+        return sorted(filter(is_visible, map(posixpath.basename, listing.split("\0"))))
 
-    def entries(self, folder: str) -> list[Entry]:
-        """Like `names`, with the kind and age of each."""
-        statuses = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
-        entries = [Entry(each.getPath().getName(), each.isDirectory(), each.getModificationTime()) for each in statuses]
-        return [entry for entry in entries if _is_visible(entry.name)]
+    def entries(self, path: str) -> list[Entry]:
+        """All that a folder holds, hidden or not, or the one entry of a file; none if the path is missing."""
+        statuses = self._bare_files.listStatus(self._path(path)) if self.exists(path) else []
+        return [Entry(each.getPath().getName(), each.isDirectory(), each.getModificationTime()) for each in statuses]
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
@@ -85,13 +91,13 @@ class Storage:
         so where a rename is atomic and refuses an existing name, as on HDFS.
         """
         draft = self._path(f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        stream = self._bare_files.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
         with _publishing:
-            published = not self.exists(path) and self._files.rename(draft, self._path(path))
+            published = not self.exists(path) and self._bare_files.rename(draft, self._path(path))
         if not published:
             self._files.delete(draft, False)
         return published
@@ -101,9 +107,12 @@ class Storage:
         if self.exists(destination):
             raise FileExistsError(destination)
         self.make_folder(posixpath.dirname(destination))
-        if not self._files.rename(self._path(source), self._path(destination)):
+        if not self._bare_files.rename(self._path(source), self._path(destination)):
             raise OSError(f"could not move {source} to {destination}")
 
+    def set_modified(self, path: str, milliseconds: int) -> None:
+        self._files.setTimes(self._path(path), milliseconds, -1)
+
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 

@@ -1,8 +1,8 @@
-"""Parquet tables that change by swapping whole partitions.
+"""Parquet tables that change by adding and swapping folders.
 
 Plain Parquet has no MERGE, and overwriting a folder in place exposes half-written data to readers
-and to a restart. So a write puts the partitions it changes into a new folder and then publishes a
-small version file that says which folder holds each partition:
+and to a restart. So a write puts its rows into a new folder and then publishes a small version file
+that says which folders hold each partition:
 
     <path>/data/_write=<id>/date=2026-02-09/part-*.parquet
     <path>/versions/0000000007.json
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.sql_text import literal, quoted
 from quayside.operators.joins import matching
-from quayside.operators.upsert import upsert
+from quayside.operators.upsert import has_key, upsert
 from quayside.scratch import materialize, scratch_scope
 from quayside.session import estimated_bytes, is_small, small_frame
 from quayside.sources.storage import Storage, literal_path
@@ -34,7 +34,8 @@ from quayside.sources.storage import Storage, literal_path
 # A partition's values as text; the empty tuple for the only partition of an unpartitioned table.
 Partition = tuple[str | None, ...]
 
-_WRITE = "_write"
+WRITE = "_write"
+
 _SMALL_WRITE_BYTES = 16 * 2**20
 _LARGE_FILE_BYTES = 8 * 2**20
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -54,19 +55,19 @@ class Snapshot:
     load_id: str | None
     schema: StructType
     partition_by: tuple[str, ...]
-    folders: Mapping[Partition, str]
+    folders: Mapping[Partition, tuple[str, ...]]
 
-    def location(self, partition: Partition) -> str:
-        """The folder that holds a partition."""
-        return f"{self.data_path}/{self.folders[partition]}"
+    def locations(self, partitions: Iterable[Partition] | None = None) -> list[str]:
+        """The folders that hold some partitions, by default all."""
+        wanted = self.folders if partitions is None else partitions
+        return [f"{self.data_path}/{folder}" for partition in wanted for folder in self.folders.get(partition, ())]
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions; the other partitions aren't even listed."""
-        wanted = self.folders if partitions is None else [each for each in partitions if each in self.folders]
-        if not wanted:
+        paths = list(map(literal_path, self.locations(partitions)))
+        if not paths:
             return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(StructType([*self.schema]).add(_WRITE, "string"))
-        paths = [literal_path(self.location(partition)) for partition in wanted]
+        reader = self.spark.read.schema(StructType([*self.schema]).add(WRITE, "string"))
         return reader.option("basePath", self.data_path).parquet(*paths).select(*self.schema.names)
 
     def is_empty(self) -> bool:
@@ -74,7 +75,7 @@ class Snapshot:
         return not self.folders if self.partition_by else self.read().isEmpty()
 
     def changed_since(self, earlier: Snapshot | None) -> set[Partition]:
-        """The partitions that were added, rewritten or emptied after an earlier version."""
+        """The partitions that were added, grown, rewritten or emptied after an earlier version."""
         before = earlier.folders if earlier else {}
         return {each for each in {*before, *self.folders} if before.get(each) != self.folders.get(each)}
 
@@ -106,6 +107,9 @@ class Table:
         if version == 0:
             return None
         saved = json.loads(self._storage.read_text(self._version_path(version)))
+        folders: dict[Partition, list[str]] = {}
+        for folder, values in saved["folders"].items():
+            folders.setdefault(tuple(values), []).append(folder)
         return Snapshot(
             spark=self.spark,
             data_path=f"{self.path}/data",
@@ -113,7 +117,7 @@ class Table:
             load_id=saved["load_id"],
             schema=StructType.fromJson(saved["schema"]),
             partition_by=tuple(saved["partition_by"]),
-            folders={tuple(values): folder for folder, values in saved["folders"].items()},
+            folders={partition: tuple(own) for partition, own in folders.items()},
         )
 
     def snapshot_before(self, load_id: str) -> Snapshot | None:
@@ -159,17 +163,27 @@ class Table:
         self._publish_unless_empty(self._prepare(base, arranged, dropping, schema, load_id))
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], load_id: str | None = None, *, delete_flag: str | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        load_id: str | None = None,
+        *,
+        delete_flag: str | None = None,
+        unique: bool = False,
     ) -> None:
-        """Insert or replace `rows`, which hold each key once. The first rows create the table.
+        """Insert or replace `rows`. The first rows create the table.
 
-        The stored rows that go are found from the key columns alone. Only the partitions that gain or
-        lose a row are rewritten, so a row whose partition value changes leaves no copy behind.
+        The stored rows that go are found from the key columns alone. Only the partitions that lose a row
+        are rewritten, so a row whose partition value changes leaves no copy behind. A partition that only
+        gains rows keeps its files.
 
-        `delete_flag` names a boolean column that isn't stored: a row in which it is true only removes
-        its key. Unless they create the table the rows are read several times, so `materialize` them
-        if they are costly to compute.
+        A key that `rows` hold twice is an error; a caller that has deduped them may skip the check by
+        saying that they are `unique`. `delete_flag` names a boolean column that isn't stored: a row in
+        which it is true only removes its key. The rows are read several times, so `materialize` them if
+        they are costly to compute.
         """
+        if not unique:
+            _refuse_repeated_keys(rows, key)
         new = rows.where(~F.col(delete_flag)).drop(delete_flag) if delete_flag else rows
         base = self.snapshot()
         if base is None:
@@ -180,16 +194,25 @@ class Table:
         with scratch_scope(self.spark):
             stored, layout = base.read(), base.partition_by
             replaced = materialize(matching(stored.select(*dict.fromkeys([*key, *layout])), rows.select(*key)))
-            if touched := _partitions_of(new.select(*layout).union(replaced.select(*layout))):
-                merged = _merged(_in_partitions(stored, layout, touched), new, replaced.select(*key), layout)
-                self._publish(self._prepare(base, merged, touched, base.schema, load_id))
+            if losing := _partitions_of(replaced.select(*layout)):
+                written = _merged(_in_partitions(stored, layout, losing), new, replaced.select(*key), layout)
+            elif new.isEmpty():
+                return
+            else:
+                written = _arranged(new, layout)
+            self._publish(self._prepare(base, written, losing, base.schema, load_id, append=True))
+
+    def rearrange(self, partitions: Collection[Partition], arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Write the rows of some partitions anew, cut into files by `arrange`. This counts as part of the last load."""
+        base = self.snapshot()
+        self._publish(self._prepare(base, arrange(base.read(partitions)), partitions, base.schema, base.load_id))
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Partition folders that only versions older than the newest `keep_versions` use."""
         if keep_versions < 1:
             raise ValueError("the newest version must be kept")
         snapshots = [self.snapshot(version) for version in self.versions()]
-        used = [{snapshot.location(partition) for partition in snapshot.folders} for snapshot in snapshots]
+        used = [set(snapshot.locations()) for snapshot in snapshots]
         return sorted(set().union(*used[:-keep_versions]).difference(*used[-keep_versions:]))
 
     def _layout(self, base: Snapshot | None) -> tuple[str, ...]:
@@ -202,16 +225,21 @@ class Table:
         replaced: Collection[Partition],
         schema: StructType,
         load_id: str | None,
+        append: bool = False,
     ) -> Snapshot:
-        """Write the data of the version that follows `base`. Nobody sees it until it is published."""
+        """Write the data of the version that follows `base`. Nobody sees it until it is published.
+
+        The `replaced` partitions lose their stored rows. So do all others that `rows` fill, unless they `append`.
+        """
         partition_by = self._layout(base)
         folders = {each: folder for each, folder in (base.folders if base else {}).items() if each not in replaced}
-        folders |= self._write(rows, partition_by)
+        for partition, folder in self._write(rows, partition_by).items():
+            folders[partition] = (*folders.get(partition, ()), folder) if append else (folder,)
         version = base.version + 1 if base else 1
         return Snapshot(self.spark, f"{self.path}/data", version, load_id, schema.toNullable(), partition_by, folders)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> dict[Partition, str]:
-        folder = f"{_WRITE}={uuid.uuid4().hex}"
+        folder = f"{WRITE}={uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
         written: dict[Partition, str] = {(): folder}
         for _ in partition_by:
@@ -232,7 +260,7 @@ class Table:
             "load_id": snapshot.load_id,
             "schema": snapshot.schema.jsonValue(),
             "partition_by": snapshot.partition_by,
-            "folders": {folder: values for values, folder in snapshot.folders.items()},
+            "folders": {folder: values for values, folders in snapshot.folders.items() for folder in folders},
         }
         if not self._storage.publish_text(self._version_path(snapshot.version), json.dumps(saved)):
             raise WriteConflict(f"another writer published version {snapshot.version} of {self.path}")
@@ -252,23 +280,34 @@ def _merged(stored: DataFrame, new: DataFrame, replaced: DataFrame, partition_by
     return _arranged(upsert(stored, new, replaced.columns, replaced), partition_by)
 
 
+def _refuse_repeated_keys(rows: DataFrame, key: Sequence[str]) -> None:
+    counts = rows.where(has_key(key)).groupBy(F.struct(*key).alias("key")).count()
+    if repeated := counts.where("count > 1").first():
+        raise ValueError(f"{repeated['count']} rows have the key {repeated.key.asDict()}")
+
+
 def _partitions_of(values: DataFrame) -> set[Partition]:
     """The partitions that rows with these partition columns lie in. Only their names are collected."""
     if not values.columns:
         return set() if values.isEmpty() else {()}
-    return {tuple(name) for (name,) in values.distinct().selectExpr(_partition_of_row(values.columns)).collect()}
+    return {tuple(name) for (name,) in values.distinct().selectExpr(partition_of_row(values.columns)).collect()}
 
 
 def _in_partitions(stored: DataFrame, partition_by: Sequence[str], partitions: Collection[Partition]) -> DataFrame:
-    """Spark applies this filter to folder names, before it opens a file."""
-    listed = [f"array({', '.join(f'string({literal(value)})' for value in partition)})" for partition in partitions]
-    return stored.where(f"{_partition_of_row(partition_by)} IN ({', '.join(listed)})") if partition_by else stored
+    return stored.where(is_in_partitions(partition_by, partitions)) if partition_by else stored
+
+
+def is_in_partitions(partition_by: Sequence[str], partitions: Collection[Partition]) -> str:
+    """SQL for a filter that Spark applies to folder names, before it opens a file."""
+    values = [[literal(value) if value else "string(NULL)" for value in partition] for partition in partitions]
+    listed = ", ".join(f"array({', '.join(each)})" for each in values)
+    return f"{partition_of_row(partition_by)} IN ({listed})" if partitions else "false"
 
 
-def _partition_of_row(partition_by: Sequence[str]) -> str:
+def partition_of_row(partition_by: Sequence[str]) -> str:
     """SQL for a row's partition values as text. Spark stores empty text in the partition for null."""
     values = [f"nullif(string({quoted(name)}), '')" for name in partition_by]
-    return f"array({', '.join(values)})"
+    return f"cast(array({', '.join(values)}) AS array<string>)"
 
 
 def _arranged(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

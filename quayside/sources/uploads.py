@@ -7,12 +7,10 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
 
 from quayside.functions import csv_text
 from quayside.functions.object_keys import dataset_of, raw_prefix
-from quayside.functions.parsing import strict_cast
-from quayside.functions.sql_text import literal, quoted
+from quayside.functions.sql_text import literal
 from quayside.plans.dataset import Dataset
 
 LONG_UPLOAD_BYTES = 2**20
@@ -31,14 +29,15 @@ def read_uploads(uploads: DataFrame, dataset: Dataset) -> DataFrame:
     their type, are null; extra cells are dropped.
     """
     own = uploads.where(F.col("object_key").startswith(raw_prefix(dataset.name)))
-    values = [f"{_value(index, each.dataType)} AS {quoted(each.name)}" for index, each in enumerate(dataset.schema)]
-    return _data_lines(own, "upload_id").selectExpr("upload_id", *values)
+    return _data_lines(own, "upload_id").selectExpr("upload_id", *csv_text.columns("cells", dataset.schema))
 
 
 def malformed_lines(uploads: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """The lines that `read_uploads` would silently pad, cut or null, and what is wrong with each."""
     types = {column.dataType.simpleString(): column.dataType for each in datasets for column in each.schema}
-    is_null = " ".join(f"WHEN {literal(name)} THEN {_value('i', kind)} IS NULL" for name, kind in types.items())
+    is_null = " ".join(
+        f"WHEN {literal(name)} THEN {csv_text.value('cells', 'i', kind)} IS NULL" for name, kind in types.items()
+    )
     misfits = f"filter(names, (name, i) -> get(cells, i) != '' AND CASE types[i] {is_null} END)"
     declared = {
         "names": _by_dataset({each.name: each.columns for each in datasets}),
@@ -121,12 +120,6 @@ def _blocks(uploads: DataFrame, *carried: str) -> DataFrame:
     return uploads.where(~is_long).selectExpr(*carried, header, "0 AS start", f"{lines} AS lines").union(dealt)
 
 
-def _value(index: int | str, data_type: DataType) -> str:
-    """SQL for what the cell at `index` puts into a column of this type."""
-    cell = f"get(cells, {index})"
-    return f"nullif({cell}, '')" if isinstance(data_type, StringType) else strict_cast(cell, data_type)
-
-
 def _by_dataset(lists: Mapping[str, Sequence[str]]) -> Column:
     """The list of texts that belongs to a row's `dataset`."""
     choices = [f"WHEN {literal(name)} THEN array({', '.join(map(literal, texts))})" for name, texts in lists.items()]

@@ -2,61 +2,39 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.object_keys import raw_prefix
-from quayside.functions.sql_text import literal
-from quayside.jobs.backlog import load_backlog
 from quayside.jobs.ingest import Alert, log_failure
-from quayside.jobs.sweep import ingest_side_by_side
+from quayside.jobs.sweep import sweep_raw_zone
 from quayside.jobs.uploads import ingest_uploads
 from quayside.lakehouse import Lakehouse
 from quayside.plans.dataset import Dataset
-from quayside.plans.screening import FILE_ID
-from quayside.reports.arrivals import CREATED
-from quayside.sources.storage import literal_path
-from quayside.streaming.triggers import start_stream
-
-_NUMBERED_FILE = r"([+-]?[0-9]+)\.csv"
+from quayside.streaming.triggers import start_polling, start_stream
 
 
 def stream_files(
-    lake: Lakehouse, dataset: Dataset, interval: str | None = None, after_load: Callable[[], None] | None = None
+    lake: Lakehouse,
+    *datasets: Dataset,
+    interval: str | None = None,
+    alert: Alert = log_failure,
+    after_load: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Load, record and archive the dataset's files as they land as `raw/<dataset>/<number>.csv`.
+    """Load, register, count and archive every file that lands under `raw/<dataset>/`, by default of any dataset.
 
-    The number gives the order of arrival and is the batch id. Files that share a trigger are still
-    deduped apart, and one without accepted rows stays in the raw zone without stopping the stream.
-    A file may be a folder of parts if the folder appears all at once.
+    Spark's own file source knows a file by its path alone and hides some names, so it would miss a key that
+    is used again. Each trigger therefore sweeps the zone, where a file is its key and its modification time,
+    and the run log is the saved progress. A file that fails stays, raises one alert and stops nothing.
     """
-    prefix = raw_prefix(dataset.name)
-    stem = f"substring_index(substring_index(_metadata.file_path, {literal('/' + prefix)}, -1), '.csv', 1)"
-    rows = (
-        lake.spark.readStream.schema(dataset.schema)
-        .options(**lake.csv.options)
-        .csv(f"{literal_path(f'{lake.root}/{prefix}')}*.csv")
-        .withColumn(FILE_ID, F.expr(f"try_cast({stem} AS bigint)"))
-        .where(f"{FILE_ID} IS NOT NULL")
-    )
 
-    def load(raw: DataFrame, load_id: str) -> None:
-        reports = load_backlog(lake, {dataset: raw}, load_id)
-        lake.run_log.record(reports)
+    def load() -> None:
+        sweep_raw_zone(lake, alert=alert, datasets=datasets or lake.datasets)
         if after_load:
             after_load()
-        loaded = {int(report.batch_id) for report in reports if report.loaded}
-        names = filter(None, (re.fullmatch(_NUMBERED_FILE, name) for name in lake.zone.names(prefix)))
-        # In order of arrival: if this breaks off, the repeat must not load a file without those after it.
-        for file_id, name in sorted((int(name[1]), name[0]) for name in names):
-            if file_id in loaded:
-                lake.zone.archive(prefix + name, dataset.name)
 
-    return start_stream(lake, f"load_{dataset.name}", rows, load, interval)
+    return start_polling(lake, load, interval)
 
 
 def stream_uploads(lake: Lakehouse, uploads: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -69,22 +47,3 @@ def stream_uploads(lake: Lakehouse, uploads: DataFrame, interval: str | None = N
         ingest_uploads(lake, arrived, load_id)
 
     return start_stream(lake, "uploads", uploads, ingest, interval)
-
-
-def stream_notified_files(
-    lake: Lakehouse, events: DataFrame, bucket: str, interval: str | None = None, alert: Alert = log_failure
-) -> StreamingQuery:
-    """Run the whole ingest flow for each bulk file that the store announces, whatever its name.
-
-    The event id is the batch id, so a notification that is delivered again starts no second run.
-    Only the keys of one trigger are collected; the source's rate limit bounds their number.
-    """
-    created = events.where((F.col("bucket_name") == bucket) & (F.col("event_type") == CREATED))
-    files = created.where(~F.col("object_key").endswith("/") & F.col("object_key").startswith("raw/"))
-
-    def ingest(arrived: DataFrame, _load_id: str) -> None:
-        notices = sorted(arrived.select("event_time", "event_id", "object_key").distinct().collect())
-        done = {batch_id for _, batch_id in lake.run_log.statuses([notice.event_id for notice in notices])}
-        ingest_side_by_side(lake, {event_id: key for _, event_id, key in notices if event_id not in done}, alert)
-
-    return start_stream(lake, "notified_files", files, ingest, interval)

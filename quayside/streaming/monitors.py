@@ -59,6 +59,6 @@ def arrival_counts(lake: Lakehouse) -> DataFrame:
 def _follow(lake: Lakehouse, name: str, counts: DataFrame, key: Sequence[str], interval: str | None) -> StreamingQuery:
     def store(changed: DataFrame, load_id: str) -> None:
         with scratch_scope(lake.spark):
-            lake.derived(name).upsert(materialize(changed), key, load_id)
+            lake.derived(name).upsert(materialize(changed), key, load_id, unique=True)
 
     return start_stream(lake, name, counts, store, interval, output_mode="update")

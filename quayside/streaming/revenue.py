@@ -23,8 +23,8 @@ def refresh_revenue_report(lake: Lakehouse) -> None:
     """Sum up afresh the dates whose partitions changed since the report was last written.
 
     Adding and withdrawing amounts could never take back a NaN. Recounting can, it drops a date that
-    lost its last order, and it reads no more than the upsert has just written. The report's load id
-    is the version of the orders that it shows.
+    lost its last order, and it reads only the dates that the upsert has just touched. The report's
+    load id is the version of the orders that it shows.
     """
     table, report = lake.table(ORDERS), lake.derived(_REPORT).snapshot()
     orders = table.snapshot()
@@ -40,4 +40,4 @@ def refresh_revenue_report(lake: Lakehouse) -> None:
 
 def stream_revenue(lake: Lakehouse, interval: str | None = None) -> StreamingQuery:
     """Load order files as they land, and update the report after every trigger."""
-    return stream_files(lake, ORDERS, interval, after_load=lambda: refresh_revenue_report(lake))
+    return stream_files(lake, ORDERS, interval=interval, after_load=lambda: refresh_revenue_report(lake))

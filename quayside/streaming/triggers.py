@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.lakehouse import Lakehouse
+from quayside.scratch import scratch_folder
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -37,8 +38,18 @@ def start_stream(
         handle(rows, f"{name}-{stream_id}-{trigger}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{lake.root}/progress/{name}")
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.foreachBatch(handle_trigger).start()
+    return _triggered(writer, interval).foreachBatch(handle_trigger).start()
+
+
+def start_polling(lake: Lakehouse, poll: Callable[[], None], interval: str | None = None) -> StreamingQuery:
+    """Call `poll` in each trigger, or without an `interval` just once. It must save its own progress."""
+    ticks = lake.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    writer = ticks.writeStream.option("checkpointLocation", scratch_folder(lake.spark))
+    return _triggered(writer, interval).foreachBatch(lambda _tick, _trigger: poll()).start()
+
+
+def _triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
+    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -15,13 +16,16 @@ from pyspark.sql.types import StructType
 from quayside.plans.screening import raw_schema
 from quayside.plans.shop import SHOP
 from quayside.queries.shipments import SHIPMENT_LINES
-from quayside.sources.inputs import EVENT_SCHEMA, LANDED_FILE_SCHEMA, UPLOAD_SCHEMA
+from quayside.sources import inputs
 
 SCHEMAS = {
     **{f"raw_{dataset.name}": raw_schema(dataset) for dataset in SHOP},
-    "landed_files": LANDED_FILE_SCHEMA,
-    "csv_uploads": UPLOAD_SCHEMA,
-    "storage_events": EVENT_SCHEMA,
+    "landed_files": inputs.LANDED_FILE_SCHEMA,
+    "csv_uploads": inputs.UPLOAD_SCHEMA,
+    "storage_events": inputs.EVENT_SCHEMA,
+    "file_notifications": inputs.NOTIFICATION_SCHEMA,
+    "bulk_files": inputs.BULK_FILE_SCHEMA,
+    "bulk_lines": inputs.BULK_LINE_SCHEMA,
     "lineitem": SHIPMENT_LINES.schema,
     "orders": StructType().add("o_orderkey", "long"),
     "part": StructType().add("p_partkey", "long"),
@@ -102,8 +106,28 @@ class OddShop:
         tables["lineitem"] = [self._shipment_line() for _ in range(150)]
         tables["orders"] = [(key,) for key in range(25)]
         tables["part"] = [(key,) for key in range(4)]
+        tables["file_notifications"] = self._notifications(tables["landed_files"])
+        bulk = [self._tidy_upload(number) if number % 2 else self._upload(number) for number in range(24)]
+        tables["bulk_files"] = [(number, key) for number, key, _, _ in bulk]
+        lines = [(number, line) for number, _, _, text in bulk for line in text.lstrip("\ufeff").splitlines()]
+        tables["bulk_lines"] = [(3 * place, *line) for place, line in enumerate(lines)][::-1]
         return tables
 
+    def _notifications(self, landed: Sequence[tuple]) -> list[tuple]:
+        events = [
+            (f"event-{number}", time + timedelta(self.pick([0], [-1])), "Object Created", bucket, key)
+            for number, (_, key, time) in enumerate([*landed, *landed[:4], (0, "raw/orders/absent.csv", START)])
+            for bucket in [self.pick(["shop-landing"], ["other"])]
+        ]
+        deliveries = self.random.sample(events, 4) + events + self.random.sample(events, 8)
+        return [(2 * number, *event) for number, event in enumerate(deliveries)]
+
+    def _tidy_upload(self, upload_id: int) -> tuple:
+        dataset = self.random.choice(SHOP)
+        rows = [["" if value is None else str(value) for value in getattr(self, dataset.name)()] for _ in range(12)]
+        lines = [",".join(row) for row in [dataset.columns, *rows] if not re.search('[",\n]|nan|inf', "".join(row))]
+        return upload_id, self._key(dataset.name), START, "\n".join(lines)
+
     def _key(self, dataset: str) -> str:
         prefix = self.pick([f"raw/{dataset}/"], [f"archived/{dataset}/", f"raw/{dataset}", "raw/returns/", ""])
         return prefix + self.random.choice(ODD_NAMES)

@@ -1,8 +1,11 @@
+import re
+
 import pytest
 
+from quayside.sources import catalog
 from quayside.sources.table import Table
 from tests.comparison import assert_rows
-from tests.rows import column, frame
+from tests.rows import column, executed_plan, frame
 
 
 def put(table, *rows):
@@ -21,18 +24,50 @@ def test_sql_sees_a_load_once_the_catalog_is_refreshed(spark, lake, tmp_path, pa
         assert_rows(lake.catalog.sql("SELECT * FROM things"), [(1, "wed"), (2, "tue"), (3, "tue")])
 
 
-def test_partitions_come_and_go_without_their_data_being_removed(lake):
+def test_partitions_come_and_go_without_their_data_being_removed(lake, monkeypatch):
+    monkeypatch.setattr(catalog, "GRACE_VERSIONS", 0)
     table = lake.derived("things", ["day"])
     put(table, (1, "mon"), (2, None))
     lake.catalog.refresh("things", table)
     assert_rows(lake.catalog.sql("SELECT * FROM things"), [(1, "mon"), (2, None)])
     put(table, (1, "tue"), (2, "tue"))
     lake.catalog.refresh("things", table)
-    assert column(lake.catalog.sql("SHOW PARTITIONS things"), "partition") == ["day=tue"]
+    registered = column(lake.catalog.sql("SHOW PARTITIONS things_folders"), "partition")
+    assert [name.partition("/")[0] for name in registered] == ["day=tue"]
     assert_rows(lake.catalog.partition_counts("things", ["day"]), [("day=tue", 2)])
     assert_rows(table.snapshot(1).read(), [(1, "mon"), (2, None)])
 
 
+def test_between_any_two_statements_of_a_refresh_a_query_sees_one_whole_version(spark, lake, monkeypatch):
+    monkeypatch.setattr(catalog, "GRACE_VERSIONS", 0)
+    table, run, seen = lake.derived("things", ["day"]), spark.sql, []
+    put(table, (1, "mon"), (2, "mon"), (3, "tue"))
+    lake.catalog.refresh("things", table)
+    put(table, (1, "wed"), (3, "mon"), (4, "wed"))
+
+    def run_and_look(statement):
+        result = run(statement)
+        seen.append(sorted(run(f"SELECT * FROM {lake.catalog.qualified('things')}").collect()))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    lake.catalog.refresh("things", table)
+    old, new = (sorted(table.snapshot(version).read().collect()) for version in (1, 2))
+    assert seen == [old, old, new, new, new]
+
+
+def test_a_query_planned_before_a_refresh_keeps_its_version_and_prunes_partitions(lake, settings):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    table = lake.derived("things", ["day"])
+    put(table, (1, "mon"), (2, "tue"))
+    lake.catalog.refresh("things", table)
+    monday = lake.catalog.sql("SELECT key FROM things WHERE day = 'mon'")
+    put(table, (1, "tue"))
+    lake.catalog.refresh("things", table)
+    assert column(monday, "key") == [1]
+    assert re.search(r"FileIndex\(1 paths\).*PartitionFilters: \[.*= mon", executed_plan(monday))
+
+
 def test_a_table_that_was_never_created_has_no_count(lake):
     lake.refresh_catalog()
     assert_rows(lake.catalog.row_count("orders"), [(None,)])

@@ -31,7 +31,10 @@ def test_from_landed_files_to_a_report(lake, run):
     assert "|2  |" in run("sql", "SELECT count(*) AS n FROM order_items JOIN orders USING (order_id)", *where)[1]
     assert "Sieve" in run("report", "best_sellers", *where)[1]
     assert "|7      |1       |1 " in run("predict", "recommendations", "--cutoff", "2026-03-01", *where)[1]
+    assert "|orders     |1 " in run("compact", *where)[1]
     assert "curated/orders/data" in run("unused", "--keep", 1, *where)[1]
+    assert run("raw", *where)[1].count("|archived|") == 4
+    assert "|removed|1 " in run("rollback", "orders", lake.zone.find("raw/orders/2.csv").batch_id, *where)[1]
     assert run("ingest", "raw/returns/a.csv", *where)[0] == 1
     assert "unknown_dataset" in run("runs", *where)[1]
 

@@ -6,6 +6,7 @@ import pytest
 
 from quayside.plans.shop import ORDERS, PRODUCTS, SHOP
 from quayside.sources.csv_files import CsvFormat, write_csv
+from quayside.sources.csv_lines import UnfitFile
 from quayside.sources.inputs import UPLOAD_SCHEMA
 from quayside.sources.uploads import check_headers, malformed_lines, read_uploads
 from tests.comparison import assert_rows
@@ -35,9 +36,19 @@ def test_files_and_uploads_are_read_alike(spark, tmp_path, end):
     text = end.join(["", "  ", HEADER, *LINES, "", " "])
     (tmp_path / "a [1].csv").write_bytes(text.encode())
     assert_rows(CsvFormat().read(spark, str(tmp_path / "a [1].csv"), PRODUCTS.schema), LINES.values())
+    assert_rows(CsvFormat().parse(spark, str(tmp_path / "a [1].csv"), PRODUCTS.schema), LINES.values())
     assert_rows(read_uploads(uploads(spark, text), PRODUCTS).drop("upload_id"), LINES.values())
 
 
+def test_unfit_lines_are_counted_and_numbered_across_the_splits_of_a_file(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    lines = [*[" " * 30] * 100, HEADER.upper(), *["1,,Tea,Sieve"] * 800, "", "7.0,2,Tea,Sieve", HEADER, "1,2"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    with pytest.raises(UnfitFile) as unfit:
+        CsvFormat(strict=True).parse(spark, str(tmp_path / "a.csv"), PRODUCTS.schema)
+    assert (unfit.value.status, unfit.value.bad_lines, unfit.value.first_bad_line) == ("malformed", 3, 903)
+
+
 def test_the_first_line_of_an_upload_is_skipped_whatever_it_says(spark):
     rows = read_uploads(uploads(spark, "", HEADER, "1,1,a,b\n2,2,c,d"), PRODUCTS)
     assert_rows(rows, [(2, 2, 2, "c", "d")])

@@ -1,10 +1,11 @@
 import pytest
 
-from quayside.jobs.ingest import ingest_file
+from quayside.jobs.ingest import ingest_file, ingest_together
 from quayside.jobs.sweep import ingest_side_by_side, sweep_raw_zone
 from quayside.lakehouse import Lakehouse
 from quayside.plans.screening import raw_schema
 from quayside.plans.shop import ORDER_ITEMS, ORDERS, PRODUCTS
+from quayside.reports.operations import raw_zone_states
 from quayside.sources.catalog import Catalog
 from quayside.sources.csv_files import CsvFormat
 from quayside.sources.landing import LandingZone
@@ -22,7 +23,7 @@ def test_a_loaded_file_is_registered_counted_and_archived(lake):
     assert lake.catalog.sql("SELECT * FROM products").count() == 2
     assert local(lake.zone.path(report.archive_key)).read_text() == CATALOG
     assert lake.zone.raw_objects() == []
-    assert column(lake.run_log.read(), "archive_key") == [report.archive_key]
+    assert column(lake.run_log.latest(), "archive_key") == [report.archive_key]
 
 
 def test_a_file_of_somebody_else_is_copied_to_the_archive_and_not_loaded_twice(lake):
@@ -30,11 +31,39 @@ def test_a_file_of_somebody_else_is_copied_to_the_archive_and_not_loaded_twice(l
     (report,) = sweep_raw_zone(lake)
     assert local(lake.zone.path(report.archive_key)).read_bytes() == original.read_bytes()
     assert sweep_raw_zone(lake, retry_failed=True) == []
-
-
-def test_a_folder_of_parts_is_one_file(lake):
-    for part in range(2):
-        drop_file(lake, f"raw/products/export/part-{part}.csv", csv_text(PRODUCTS, [product(1)]))
+    drop_file(lake, "raw/products/empty.csv", "")
+    sweep_raw_zone(lake)
+    drop_file(lake, "raw/products/next.csv", CATALOG)
+    assert column(raw_zone_states(lake).orderBy("object_key"), "state") == ["archived", "no_rows", "new"]
+
+
+def test_a_file_of_this_process_leaves_the_raw_zone_unless_somebody_else_has_replaced_it(spark, lake):
+    for name in ("own.csv", "replaced.csv"):
+        lake.zone.land_text(CATALOG, f"raw/products/{name}")
+    drop_file(lake, "raw/products/replaced.csv", csv_text(PRODUCTS, [product(3)]))
+    sweep_raw_zone(Lakehouse(spark, lake.root, database=lake.catalog.database))
+    assert lake.zone.names("raw/products/") == ["replaced.csv"]
+    assert lake.zone.names("archived/products/") == ["own.csv", "replaced.csv"]
+
+
+@pytest.mark.parametrize("csv", [CsvFormat(), CsvFormat(multiline=True)], ids=["by line", "multiline"])
+def test_every_legal_name_is_loaded_and_archived(spark, csv):
+    lake = Lakehouse.scratch(spark, csv=csv)
+    names = ["2026-02-09T10:00:00.csv", "n" * 241, "n" * 255, "_b.csv", ".hidden", "dt=1/part-00000", "_a:b/c.csv"]
+    for number, name in enumerate(names):
+        drop_file(lake, f"raw/products/{name}", csv_text(PRODUCTS, [product(number)]))
+    drop_file(lake, "raw/products/half.csv._COPYING_", CATALOG)
+    reports = sweep_raw_zone(lake)
+    assert [(each.status, each.error) for each in reports] == [("loaded", None)] * len(names)
+    assert [each.table_rows for each in reports] == list(range(1, len(names) + 1))
+    assert lake.zone.names("archived/products/") == sorted(name.rpartition("/")[2] for name in names)
+
+
+def test_a_folder_of_parts_is_one_file_once_it_is_complete(lake):
+    for part in ("part-0.csv", "part-1.csv", "_temporary/part-2.csv"):
+        drop_file(lake, f"raw/products/export/{part}", csv_text(PRODUCTS, [product(1)]))
+    assert sweep_raw_zone(lake) == []
+    drop_file(lake, "raw/products/export/_SUCCESS", "")
     (report,) = sweep_raw_zone(lake)
     assert (report.raw_rows, report.rejected_rows) == (2, 1)
     assert lake.zone.names("archived/products/export/") == ["part-0.csv", "part-1.csv"]
@@ -81,14 +110,14 @@ def test_a_folder_marker_does_not_load_its_folder(lake):
     assert ingest_file(lake, "raw/products/", "1").status == "no_rows"
 
 
-@pytest.mark.parametrize(
-    "text", [CATALOG.replace("department_id,department", "department,department_id"), CATALOG + "x"]
-)
-def test_strict_reading_fails_a_file_that_does_not_fit_the_schema(spark, text):
-    lake = Lakehouse.scratch(spark, csv=CsvFormat(strict=True))
-    drop_file(lake, "raw/products/bad.csv", text)
-    drop_file(lake, "raw/products/good.csv", CATALOG)
-    assert [report.status for report in sweep_raw_zone(lake)] == ["error", "loaded"]
+@pytest.mark.parametrize(("multiline", "statuses"), [(False, ["bad_header", "malformed"]), (True, ["error", "error"])])
+def test_strict_reading_fails_a_file_that_does_not_fit_the_schema(spark, multiline, statuses):
+    lake = Lakehouse.scratch(spark, csv=CsvFormat(strict=True, multiline=multiline))
+    drop_file(lake, "raw/products/swapped.csv", CATALOG.replace("department_id,department", "department,department_id"))
+    drop_file(lake, "raw/products/short.csv", CATALOG + "x")
+    drop_file(lake, "raw/products/good.csv", csv_text(PRODUCTS, [product(3)]))
+    assert [report.status for report in sweep_raw_zone(lake)] == [*statuses, "loaded"]
+    assert (column(lake.curated(PRODUCTS), "product_id"), lake.rejected(PRODUCTS).count()) == ([3], 0)
 
 
 def test_catalog_trouble_is_logged_and_does_not_block_the_archive(lake, caplog):
@@ -99,14 +128,16 @@ def test_catalog_trouble_is_logged_and_does_not_block_the_archive(lake, caplog):
     assert "can't be queried" in caplog.text
 
 
-def test_a_file_that_could_not_be_archived_is_retried_on_request(lake):
+def test_a_file_that_could_not_be_archived_is_archived_later_without_undoing_newer_rows(lake):
     lake.zone.land_text(CATALOG, "raw/products/a.csv")
     with stopping(LandingZone, "archive"):
         (report,) = sweep_raw_zone(lake)
-    assert (report.status, report.error) == ("error", "Stopped: stopped in archive")
-    assert sweep_raw_zone(lake) == []
-    assert [report.status for report in sweep_raw_zone(lake, retry_failed=True)] == ["loaded"]
-    assert lake.curated(PRODUCTS).count() == 2
+    assert (report.archive_key, report.error) == (None, "Stopped: stopped in archive")
+    lake.zone.land_text(csv_text(PRODUCTS, [product(1, name="Newer")]), "raw/products/b.csv")
+    ingest_file(lake, "raw/products/b.csv", "newer")
+    assert [(each.archive_key, each.error) for each in sweep_raw_zone(lake)] == [("archived/products/a.csv", None)]
+    assert sweep_raw_zone(lake, retry_failed=True) == []
+    assert_rows(lake.curated(PRODUCTS), [product(1, name="Newer"), product(2)])
 
 
 def test_no_key_leads_outside_the_zone(lake):
@@ -124,7 +155,8 @@ def test_the_zone_moves_only_what_it_wrote(spark, lake):
     assert_rows(lake.curated(PRODUCTS), [product(2)])
 
 
-def test_side_by_side_an_item_file_sees_exactly_the_parents_that_came_before_it(lake):
+@pytest.mark.parametrize(("ingest", "size_after_failure"), [(ingest_side_by_side, None), (ingest_together, 1)])
+def test_an_item_file_sees_exactly_the_parents_that_came_before_it(lake, ingest, size_after_failure):
     files = {
         "raw/orders/1.csv": csv_text(ORDERS, [order(1)]),
         "raw/products/1.csv": CATALOG,
@@ -136,7 +168,7 @@ def test_side_by_side_an_item_file_sees_exactly_the_parents_that_came_before_it(
     }
     for key, text in files.items():
         lake.zone.land_text(text, key)
-    reports = ingest_side_by_side(lake, {str(number): key for number, key in enumerate(files)})
+    reports = ingest(lake, {str(number): key for number, key in enumerate(files)})
     assert [report.object_key for report in reports] == list(files)
-    assert [report.table_rows for report in reports] == [1, 2, 1, None, None, 2, 2]
+    assert [report.table_rows for report in reports] == [1, 2, 1, size_after_failure, None, 2, 2]
     assert sorted(column(lake.curated(ORDER_ITEMS), "id")) == [1, 3]

@@ -3,16 +3,20 @@
 import re
 from datetime import date
 
-from quayside.jobs.load import load_batch
+from pyspark.sql import DataFrameWriter
+
+from quayside import session
+from quayside.jobs.load import load_batch, load_file
+from quayside.operators import skew
 from quayside.operators.joins import narrowed
 from quayside.plans.history import History
-from quayside.plans.shop import ORDER_ITEMS, ORDERS
+from quayside.plans.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from quayside.queries.arrivals import route_storage_events
 from quayside.queries.catalog import orders_date_range
 from quayside.queries.quality import approx_hot_keys
 from quayside.queries.screening import validate_order_items
 from tests.comparison import assert_rows
-from tests.rows import column, executed_plan, frame, item, order
+from tests.rows import column, csv_text, drop_file, executed_plan, frame, item, order, product
 
 
 def final_plan(rows):
@@ -36,6 +40,40 @@ def test_screening_reads_the_items_once_and_shuffles_them_once(spark, small_tabl
     assert plan.count("Sort [") == 1
 
 
+def test_with_large_parents_whole_item_rows_are_still_shuffled_only_once(spark, settings, odd_tables):
+    expected = History(spark, odd_tables).screened(ORDER_ITEMS).collect()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    screened = History(spark, odd_tables).screened(ORDER_ITEMS)
+    assert_rows(screened, expected)
+    plan = final_plan(screened)
+    assert plan.count("FileScan parquet [id#") == 1
+    assert re.search(r"ReusedExchange \[id#.*days_since_prior_order", plan)
+
+
+def test_a_file_is_scanned_once_despite_large_parents_and_a_hot_key(spark, lake, settings, monkeypatch):
+    load_batch(lake.target(ORDERS), frame(spark, ORDERS.schema, map(order, range(2_000))), "orders")
+    load_batch(lake.target(PRODUCTS), frame(spark, PRODUCTS.schema, map(product, range(2_000))), "products")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(session, "SMALL_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
+    rows = [item(1), item(2, order_id=-1), item(3, product_id=-1), *[item(None)] * 50]
+    path, write = drop_file(lake, "items.csv", csv_text(ORDER_ITEMS, rows)), DataFrameWriter.parquet
+
+    def write_and_blank_the_file(writer, *arguments):
+        """Whatever read the file after the first job would find it empty."""
+        write(writer, *arguments)
+        path.write_text("")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_blank_the_file)
+    target = lake.target(ORDER_ITEMS)
+    places = {"table_path": target.table.path, "quarantine_path": target.quarantine.table.path}
+    parents = {name: table.path for name, table in target.parent_tables.items()}
+    load_file(spark, ORDER_ITEMS, str(path), batch_id="items", parent_paths=parents, **places)
+    reasons = lake.rejected(ORDER_ITEMS).groupBy("reject_reasons").count()
+    assert_rows(reasons, [("duplicate:id", 49), ("null_id", 1), ("unknown_order_id", 1), ("unknown_product_id", 1)])
+    assert column(lake.curated(ORDER_ITEMS), "id") == [1]
+
+
 def test_a_date_range_opens_only_its_own_partitions(spark, small_tables):
     week = orders_date_range(spark, small_tables)
     assert re.search(r"PartitionFilters: \[.*>= 2026-02-02.*<= 2026-02-08", final_plan(week))

@@ -15,8 +15,8 @@ ESTIMATES = {"approx_active_buyers", "approx_amount_quantiles", "approx_hot_keys
 MODELS = {name for name, query in QUERIES.items() if query.__module__ == predictions.__name__}
 
 
-def test_only_estimates_and_models_lack_a_statement():
-    assert set(QUERIES) == {*STATED, *ESTIMATES, *MODELS}
+def test_only_estimates_models_and_file_counts_lack_a_statement():
+    assert set(QUERIES) == {*STATED, *ESTIMATES, *MODELS, "compact_curated_tables"}
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -1,43 +1,46 @@
 from quayside.jobs.load import load_batch
-from quayside.jobs.redrive import redrive_file, redrive_orphans
+from quayside.jobs.redrive import redrive_orphans
+from quayside.jobs.sweep import sweep_raw_zone
+from quayside.plans.screening import converted
 from quayside.plans.shop import ORDER_ITEMS, ORDERS
+from quayside.reports.operations import reject_history
 from tests.comparison import assert_rows
-from tests.rows import frame, item, order
+from tests.rows import csv_text, drop_file, frame, item, order
 
 
 def load(lake, dataset, batch_id, *rows):
     return load_batch(lake.target(dataset), frame(lake.spark, dataset.schema, rows), batch_id)
 
 
-def test_a_failed_file_loads_once_its_orders_are_there_and_its_first_rejects_stay(spark, lake):
-    early = [item(1, order_id=2), item(2, order_id=9)]
+def test_a_failed_file_loads_once_its_orders_are_there_and_the_rejects_of_every_attempt_stay(lake):
     load(lake, ORDERS, "1", order(1))
-    assert not load(lake, ORDER_ITEMS, "2", *early).loaded
+    drop_file(lake, "raw/order_items/early.csv", csv_text(ORDER_ITEMS, [item(1, order_id=2), item(2, order_id=9)]))
+    assert [sweep_raw_zone(lake, retry_failed=True)[0].status for _ in range(2)] == ["no_valid_rows"] * 2
     load(lake, ORDERS, "3", order(2))
-    report = redrive_file(lake, ORDER_ITEMS, frame(spark, ORDER_ITEMS.schema, early), "2")
+    assert sweep_raw_zone(lake) == []
+    (report,) = sweep_raw_zone(lake, retry_failed=True)
     assert (report.status, report.accepted_rows, report.table_rows) == ("loaded", 1, 1)
-    assert_rows(lake.rejected(ORDER_ITEMS).select("id", "_batch_id"), [(1, "2"), (2, "2"), (2, "2-attempt-2")])
+    assert_rows(reject_history(lake).select("attempt", "row_count"), [(1, 2), (2, 2), (3, 1)])
+    assert sweep_raw_zone(lake, retry_failed=True) == []
 
 
-def test_orphans_are_merged_without_undoing_newer_rows(spark, lake):
+def test_orphans_replace_older_rows_and_never_newer_ones_whatever_the_batches_are_called(lake):
     load(lake, ORDERS, "1", order(1))
-    load(lake, ORDER_ITEMS, "2", item(1, order_id=1), *[item(key, order_id=2) for key in (2, 3)], item(4, order_id=9))
-    load(lake, ORDER_ITEMS, "10", item(1, order_id=2), item(2, order_id=1), item(3, order_id=2, position=5))
+    load(lake, ORDER_ITEMS, "9z", item(1, order_id=1), *[item(key, order_id=2) for key in (2, 3)], item(4, order_id=9))
+    load(lake, ORDER_ITEMS, "0a", item(1, order_id=2), item(2, order_id=1), item(3, order_id=2, position=5))
     load(lake, ORDERS, "11", order(2))
-    accepted = frame(spark, "id long, file_id long", [(1, 2), (2, 10)])
-
     for _ in range(2):
-        outcomes = redrive_orphans(lake, ORDER_ITEMS, accepted).select("id", "file_id", "outcome")
-        resolved = [(1, 10, "merged"), (2, 2, "superseded"), (3, 2, "superseded"), (3, 10, "merged")]
-        assert_rows(outcomes, [*resolved, (4, 2, "unknown_order_id")])
+        outcomes = redrive_orphans(lake, ORDER_ITEMS).select("id", "_batch_id", "outcome")
+        resolved = [(1, "0a", "merged"), (2, "9z", "superseded"), (3, "9z", "superseded"), (3, "0a", "merged")]
+        assert_rows(outcomes, [*resolved, (4, "9z", "unknown_order_id")])
         stored = lake.curated(ORDER_ITEMS).select("id", "order_id", "add_to_cart_order")
         assert_rows(stored, [(1, 2, 1), (2, 1, 1), (3, 2, 5)])
     assert lake.rejected(ORDER_ITEMS).count() == 5
 
 
-def test_without_a_history_an_orphan_never_replaces_a_stored_row(lake):
+def test_an_orphan_never_replaces_a_stored_row_of_unknown_age(spark, lake):
+    lake.table(ORDER_ITEMS).overwrite(converted(frame(spark, ORDER_ITEMS.schema, [item(1, order_id=1)]), ORDER_ITEMS))
     load(lake, ORDERS, "a", order(1))
-    load(lake, ORDER_ITEMS, "b", item(1, order_id=1), item(2, order_id=2))
     load(lake, ORDER_ITEMS, "c", item(1, order_id=2), item(2, order_id=2))
     load(lake, ORDERS, "d", order(2))
     redrive_orphans(lake, ORDER_ITEMS)

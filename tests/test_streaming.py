@@ -1,3 +1,4 @@
+import time
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -5,15 +6,19 @@ from pyspark.errors import StreamingQueryException
 
 from quayside.jobs.load import load_batch
 from quayside.jobs.uploads import upload_log
+from quayside.lakehouse import Lakehouse
 from quayside.plans.history import History
 from quayside.plans.screening import raw_schema
 from quayside.plans.shop import LANDING_BUCKET, ORDER_ITEMS, ORDERS, PRODUCTS
 from quayside.queries import expected_sql, with_definitions
-from quayside.sources.inputs import EVENT_SCHEMA, UPLOAD_SCHEMA, csv_uploads, storage_events
+from quayside.reports.operations import run_accounts
+from quayside.sources.csv_files import CsvFormat
+from quayside.sources.inputs import EVENT_SCHEMA, NOTIFICATION_SCHEMA, UPLOAD_SCHEMA, csv_uploads, storage_events
 from quayside.sources.landing import LandingZone
 from quayside.sources.table import Table
-from quayside.streaming.loads import stream_files, stream_notified_files, stream_uploads
+from quayside.streaming.loads import stream_files, stream_uploads
 from quayside.streaming.monitors import arrival_counts, rule_failure_counts, stream_arrivals, stream_rule_failures
+from quayside.streaming.notifications import notification_outcomes, stream_notified_files
 from quayside.streaming.revenue import revenue_report, stream_revenue
 from quayside.streaming.waiting_room import WaitingRoom
 from tests.comparison import assert_matches_sql, assert_rows
@@ -41,19 +46,37 @@ def break_off(start, *step):
 
 
 def land(lake, number, *orders):
-    lake.zone.land_text(csv_text(ORDERS, orders), f"raw/orders/{number}.csv")
+    return lake.zone.land_text(csv_text(ORDERS, orders), f"raw/orders/{number}.csv")
 
 
 def test_files_of_one_trigger_are_deduped_apart_and_only_loaded_ones_are_archived(lake):
     land(lake, 9, order(1, amount=9.0), order(2))
     land(lake, 10, order(1, amount=1.0))
-    land(lake, 11, order(None))
+    failed = land(lake, 11, order(None))
     stream_files(lake, ORDERS).awaitTermination()
     assert_rows(lake.curated(ORDERS).select("order_id", "total_amount"), [(1, 1.0), (2, 20.0)])
-    assert column(lake.rejected(ORDERS), "_batch_id") == ["11"]
+    assert column(lake.rejected(ORDERS), "_batch_id") == [failed.batch_id]
     assert (lake.zone.names("raw/orders/"), lake.zone.names("archived/orders/")) == (["11.csv"], ["10.csv", "9.csv"])
 
 
+def test_the_stream_takes_any_name_and_a_reused_key_and_a_bad_file_stops_nothing(spark):
+    lake, alerts = Lakehouse.scratch(spark, csv=CsvFormat(strict=True)), []
+    drop_file(lake, "raw/orders/orders.csv", csv_text(ORDERS, [order(9)]) + "1,2")
+    drop_file(lake, "raw/orders/2026/März export.CSV", csv_text(ORDERS, [order(1), order(None)]))
+    drop_file(lake, "raw/refunds/orders.csv", "")
+    stream_files(lake, alert=alerts.append).awaitTermination()
+    drop_file(lake, "raw/orders/orders.csv", csv_text(ORDERS, [order(2)]))
+    drop_file(lake, "raw/orders/2026/März export.CSV", csv_text(ORDERS, [order(1, amount=1.0), order(3)]))
+    drop_file(lake, "raw/products/no extension", csv_text(PRODUCTS, [product()]))
+    for _ in range(2):
+        stream_files(lake, alert=alerts.append).awaitTermination()
+    assert_rows(lake.catalog.sql("SELECT order_id, total_amount FROM orders"), [(1, 1.0), (2, 20.0), (3, 20.0)])
+    assert [(each.object_key, each.first_bad_line) for each in alerts] == [("raw/orders/orders.csv", 3)]
+    accounts = run_accounts(lake).orderBy("batch_id").select("status", "table_rows", "quarantined_rows", "alerts")
+    loaded = [("loaded", 1, 1, 0), ("loaded", 2, 0, 0), ("loaded", 3, 0, 0), ("loaded", 1, 0, 0)]
+    assert accounts.collect() == [("malformed", None, 0, 1), *loaded]
+
+
 @pytest.mark.parametrize("step", [(Table, "upsert"), (LandingZone, "archive")], ids=["upsert", "archive"])
 def test_a_trigger_that_broke_off_is_repeated_without_doubling_rows(lake, step):
     land(lake, 1, order(1), order(None))
@@ -72,7 +95,9 @@ def test_a_running_stream_checks_items_against_the_parents_of_the_moment(spark,
             load_batch(lake.target(ORDERS), frame(spark, ORDERS.schema, [order(number)]), f"orders-{number}")
             text = csv_text(ORDER_ITEMS, [item(number, order_id=2)])
             lake.zone.land_text(text, f"raw/order_items/{number}.csv")
-            running.processAllAvailable()
+            deadline = time.monotonic() + 120
+            while lake.run_log.latest().count() < number:
+                assert not running.awaitTermination(1) and time.monotonic() < deadline
     finally:
         running.stop()
     assert (column(lake.rejected(ORDER_ITEMS), "id"), column(lake.curated(ORDER_ITEMS), "id")) == ([1], [2])
@@ -110,7 +135,25 @@ def test_a_notification_starts_one_run_however_often_it_is_delivered(spark, lake
     for _ in range(2):
         feed.add(frame(spark, EVENT_SCHEMA, events * 2))
         stream_notified_files(lake, feed.stream, LANDING_BUCKET).awaitTermination()
-    assert_rows(lake.run_log.read().select("status", "archive_key"), [("loaded", "archived/products/new items.csv")])
+    assert_rows(lake.run_log.latest().select("status", "archive_key"), [("loaded", "archived/products/new items.csv")])
+    assert lake.table(PRODUCTS).version() == 1
+
+
+def test_the_order_of_delivery_decides_and_a_stop_repeats_no_finished_event(spark, lake, tmp_path):
+    feed, alerts = Feed(spark, tmp_path / "events", NOTIFICATION_SCHEMA), []
+    for number in (1, 2):
+        land(lake, number, order(1, amount=float(number)))
+    deliveries = enumerate([("a", 2), ("b", 1), ("c", 2), ("d", 3), ("a", 2)])
+    created = (datetime(2026, 2, 9), "Object Created", LANDING_BUCKET)
+    events = [(turn, event, *created, f"raw/orders/{number}.csv") for turn, (event, number) in deliveries]
+    feed.add(frame(spark, NOTIFICATION_SCHEMA, events))
+    break_off(lambda: stream_notified_files(lake, feed.stream, LANDING_BUCKET), Table, "upsert")
+    stream_notified_files(lake, feed.stream, LANDING_BUCKET, alert=alerts.append).awaitTermination()
+    statuses = column(notification_outcomes(lake).orderBy("event_id"), "status")
+    assert statuses == ["loaded", "loaded", "already_handled", "missing_object"]
+    assert column(lake.curated(ORDERS), "total_amount") == [1.0]
+    assert_rows(lake.run_log.failures(), [("d", "raw/orders/3.csv", "missing_object")])
+    assert len(alerts) == 1
 
 
 def test_rule_counts_add_up_over_triggers_and_restarts(spark, lake, tmp_path, odd_tables):

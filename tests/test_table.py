@@ -8,7 +8,7 @@ from quayside.scratch import scratch_folder
 from quayside.sources import table as tables
 from quayside.sources.table import Table, WriteConflict
 from tests.comparison import assert_rows
-from tests.rows import frame, local
+from tests.rows import column, frame, local
 
 SCHEMA = "key long, day string, value string"
 
@@ -74,10 +74,36 @@ def test_large_files_are_rewritten_in_place_and_small_ones_are_compacted(table,
         put(table, (1, "mon", "x"), (3, "mon", "c"))
     assert_rows(table.read(), [(1, "mon", "x"), (2, "mon", "b"), (3, "mon", "c")])
     assert len(table.read().inputFiles()) == 2
-    put(table, (4, "mon", "d"))
+    put(table, (2, "mon", "d"))
     assert len(table.read().inputFiles()) == 1
 
 
+@pytest.mark.parametrize("partition_by", [[], ["day"]])
+def test_one_insert_writes_one_row(spark, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path / "t"), partition_by)
+    put(table, *[(key, "mon", "old") for key in range(100)])
+    stored_files = set(table.read().inputFiles())
+    put(table, (100, "mon", "new"))
+    assert stored_files < set(table.read().inputFiles())
+    assert column(spark.read.parquet(*set(table.read().inputFiles()) - stored_files), "key") == [100]
+
+
+def test_only_partitions_that_lose_a_row_are_rewritten(table):
+    put(table, (1, "mon", "a"), (2, "mon", "b"), (3, "tue", "c"))
+    put(table, (1, "tue", "a"))
+    kept = set(table.snapshot(1).locations()) & set(table.snapshot().locations())
+    assert kept == set(table.snapshot(1).locations([("tue",)]))
+    assert_rows(table.read(), [(1, "tue", "a"), (2, "mon", "b"), (3, "tue", "c")])
+
+
+def test_a_repeated_source_key_is_refused(table):
+    for stored in ([], [(1, "mon", "a")]):
+        put(table, *stored)
+        with pytest.raises(ValueError, match="2 rows have the key {'key': 5}"):
+            put(table, (5, "mon", "x"), (5, "tue", "y"), (None, "mon", "z"), (None, "mon", "z"))
+        assert_rows(table.read(if_missing=SCHEMA), stored)
+
+
 def test_partition_values_may_be_null_or_awkward(table):
     days = [None, "a/b", "50%", "k=v", "it's [1]*", "é ", "007"]
     put(table, *[(key, day, "old") for key, day in enumerate(days)], (99, None, "stays"))
@@ -145,7 +171,7 @@ def test_unused_folders_are_listed_but_not_removed(table):
     put(table, (1, "mon", "c"))
     assert table.unused_folders(keep_versions=2) == []
     (unused,) = table.unused_folders(keep_versions=1)
-    assert unused == table.snapshot(1).location(("mon",))
+    assert [unused] == table.snapshot(1).locations([("mon",)])
     assert local(unused).exists()
 
 
