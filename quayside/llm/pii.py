@@ -50,6 +50,10 @@ class PiiModel:
             .limit(max_candidates)
             .toArrow()
         )
+        return cls._fit(sample, precision)
+
+    @classmethod
+    def _fit(cls, sample: pa.Table, precision: float) -> PiiModel:
         held_back = sample["draw"].to_numpy() % 4 == 0
         if held_back.all() or not held_back.any():
             return cls(BoostedTrees([]), (0.0, 0.0), dict.fromkeys(LEARNED_KINDS, np.inf))

@@ -34,6 +34,7 @@ _GENERATORS = (
     ("identity", r"(?=(\d{3}([ -]?)\d{2}\2\d{4}|[A-Z]{1,2}\d{7,8})\b)"),
     ("secret", r"(?<![+/-])(?=[A-Za-z_+/-]*\d)([\w+/-]{16,}=*)"),
     ("secret", r"[A-Za-z_]{2,40}[\"']? ?[=:] ?[\"']?([^\s\"']{5,}[^\s\"'.,;)])"),
+    ("secret", r"(?<!\S)(?=[^\s\d]{1,16}\d)([\w!#$%&*]{6,20})(?=[.,]?(?!\S))"),
 )
 _PROPOSERS = [(kind, re.compile(rf"(?<!\w){pattern}", re.ASCII)) for kind, pattern in _GENERATORS]
 

@@ -38,7 +38,7 @@ _TELLING_FORMATS = {
     ),
     "device": ("2<h3>:<h3-4>:<h4>:<h4>:<h4>:<h1-4>:<h4>:<h4>", "fe80::<h4>:<h3-4>:<h4>", ":".join(["<h2>"] * 6)),
     "account": (
-        *("4<d3> <d4> <d4> <d3>~", "5<d3>-<d4>-<d4>-<d3>~", "4<d14>~", "37<d2> <d6> <d4>~"),
+        *("4<d3> <d4> <d4> <d3>~", "5<d3>-<d4>-<d4>-<d3>~", "4<d14>~", "<n1><d14>~", "37<d2> <d6> <d4>~"),
         *("DE~~<d18>", "GB~~ <u4> <d4> <d4> <d4> <d2>", "FR~~ <d4> <d4> <d4> <d4> <d4> <d3>"),
     ),
     "identity": ("<d3>-<d2>-<d4>",),
@@ -48,7 +48,7 @@ _TELLING_FORMATS = {
 # Formats that are personal data only after a telling word.
 _AMBIGUOUS_FORMATS = {
     "contact": ("<n1><d9>", "<d3>-<d4>", "<d3> <d3> <d3-4>", "0<d9-10>"),
-    "account": ("4<d3> <d4> <d4> <d4>", "<n1><d15>"),
+    "account": ("4<d3> <d4> <d4> <d3>^", "<d15>^"),
     "identity": ("<d9>", "<d3> <d2> <d4>", "<u1-2><d7-8>"),
     "secret": ("<h32>", "<h40>", "<h64>", "<d1><a19-43>", "<p7-15><d1>", "<l5-9><d2-4>"),
 }
@@ -61,6 +61,9 @@ _HARMLESS_FORMATS = (
     *("<l6-14>", "<u1><l5-12>", "<l3-9> at <l4-9>.<l2-3>", "<l3-8>.<l3-8>(<l1-5>)"),
 )
 
+# Other numbers right beside a value, which the strict rules take for a part of it.
+_NEIGHBOURS = ("{} <d2>/<d2>", "{} <d5-16>", "<d1-16> {}", "<d2>.<d2>.<d2>.<d2> {}")
+
 _LINKS = ("{} {}", "{}: {}", "{} is {}", "{} number {}", "{} me on {}", '{} = "{}"', "{}={}", "\"my_{}\": \"{}\"")
 
 
@@ -87,8 +90,8 @@ def made_up_example(seed: int) -> tuple[str, list[Span]]:
     if (is_personal and is_ambiguous) or rng.random() < 0.6:
         cues = CUES[kind] if is_personal else rng.choice([HARMLESS_CUES, [_filled("<l2-9>", rng)]])
         phrase = rng.choice(_LINKS).format(rng.choice(cues), value)
-    if kind == "account" and value[0].isdigit() and rng.random() < 0.3:
-        phrase += _filled(" <d2>/<d2>", rng)
+    if kind in ("account", "secret") and rng.random() < 0.4:
+        phrase = _filled(rng.choice(_NEIGHBOURS), rng).format(phrase)
     opening = "".join(_filled("<l1-9> ", rng) for _ in range(rng.randrange(6)))
     text = opening + phrase + rng.choice(["", ".", ","]) + _filled(" <l1-9>" * rng.randrange(4), rng)
     start = text.index(value, len(opening))
@@ -96,7 +99,7 @@ def made_up_example(seed: int) -> tuple[str, list[Span]]:
 
 
 def _filled(layout: str, rng: random.Random) -> str:
-    """A value of the format. `~` becomes a card's check digit, and `~~` those of a bank account."""
+    """A value of the format. `~` becomes a card's check digit, `^` a wrong one, and `~~` those of a bank account."""
 
     def characters(field: re.Match) -> str:
         return "".join(rng.choices(_ALPHABETS[field[1]], k=rng.randint(int(field[2]), int(field[3] or field[2]))))
@@ -104,7 +107,7 @@ def _filled(layout: str, rng: random.Random) -> str:
     value = re.sub(r"<(\w)(\d+)(?:-(\d+))?>", characters, layout)
     if "~~" in value:
         return value.replace("~~", f"{98 - iban_remainder(value.replace('~~', '00')):02}")
-    if "~" in value:
-        options = (value.replace("~", digit) for digit in string.digits)
-        return next(each for each in options if passes_luhn(re.sub(r"\D", "", each)))
+    if value.endswith(("~", "^")):
+        options = (value[:-1] + digit for digit in rng.sample(string.digits, 10))
+        return next(each for each in options if passes_luhn(re.sub(r"\D", "", each)) == value.endswith("~"))
     return value
