@@ -48,7 +48,7 @@ class AdditiveModel:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, rounds: int = 60, pairs: int = 8, learning_rate: float = 0.1
+        cls, features: np.ndarray, labels: np.ndarray, steps: int = 60, pairs: int = 8, learning_rate: float = 0.1
     ) -> AdditiveModel:
         """Boost the single features in turn, then the `pairs` pairs that explain most of what is left.
 
@@ -58,9 +58,9 @@ class AdditiveModel:
         log_odds = np.full(len(labels), intercept)
         fine = [bin_edges(values, 128) for values in features.T]
         singles = [_empty_term((column,), fine) for column in range(features.shape[1])]
-        _boost_in_turn(singles, _interval_tree, features, labels, log_odds, rounds, learning_rate)
+        _boost_in_turn(singles, _interval_tree, features, labels, log_odds, steps, learning_rate)
         interactions = _strongest_pairs(features, *_slopes(labels, log_odds))[:pairs]
-        _boost_in_turn(interactions, _quadrant_tree, features, labels, log_odds, rounds, learning_rate)
+        _boost_in_turn(interactions, _quadrant_tree, features, labels, log_odds, steps, learning_rate)
         return cls(intercept, [*singles, *interactions])
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
@@ -92,7 +92,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, rounds: int = 60, depth: int = 5, learning_rate: float = 0.3
+        cls, features: np.ndarray, labels: np.ndarray, steps: int = 60, depth: int = 5, learning_rate: float = 0.3
     ) -> BoostedTrees:
         width, bins = features.shape[1], 64
         edges = np.full((width, bins + 1), np.inf)
@@ -101,7 +101,7 @@ class BoostedTrees:
             edges[column, : len(found)] = found
         binned = np.column_stack([np.searchsorted(each, values) for each, values in zip(edges, features.T)])
         rows, log_odds, trees = np.arange(len(labels)), np.zeros(len(labels)), []
-        for _ in range(rounds):
+        for _ in range(steps):
             gradient, hessian = _slopes(labels, log_odds)
             nodes, levels = np.zeros(len(labels), np.intp), []
             for level in range(depth):
@@ -154,12 +154,12 @@ def _boost_in_turn(
     features: np.ndarray,
     labels: np.ndarray,
     log_odds: np.ndarray,
-    rounds: int,
+    steps: int,
     learning_rate: float,
 ) -> None:
-    """Add one shallow tree to each term's table per round, and keep `log_odds` in step."""
+    """Add one shallow tree to each term's table, `steps` times over, and keep `log_odds` current."""
     cells_by_term = [term.cells(features) for term in terms]
-    for _ in range(rounds):
+    for _ in range(steps):
         for term, cells in zip(terms, cells_by_term):
             step = learning_rate * grow(*_histograms(cells, term.table.shape, *_slopes(labels, log_odds)))
             term.table += step

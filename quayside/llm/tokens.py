@@ -16,6 +16,7 @@ TOKEN = np.dtype("<u4")
 REMEMBERED_BYTES = 48 * 2**20
 
 _WORDS_AT_ONCE = 256
+_MOST_CHUNKS = 100
 _PROBE = " It's\ta  Test,\n\n(é) 12 \r\n... "
 
 
@@ -58,8 +59,7 @@ class Encoder:
         parts = [self._each(new[first : first + _WORDS_AT_ONCE]) for first in range(0, len(new), _WORDS_AT_ONCE)]
         learned = pa.chunked_array(parts, pa.large_binary()).combine_chunks()
         self._used_again = np.append(self._used_again | is_wanted, np.zeros(len(new), bool))
-        self._words = pa.chunked_array([*self._words.chunks, new])
-        self._ids = pa.chunked_array([*self._ids.chunks, learned])
+        self._words, self._ids = _extended(self._words, new), _extended(self._ids, learned)
         places = np.argsort(np.append(wanted_as[is_wanted], np.flatnonzero(is_new)))
         return pa.concat_arrays([*known.chunks, learned]).take(places)
 
@@ -70,6 +70,12 @@ class Encoder:
         return binary_array(np.array(encoding.ids, TOKEN), offsets * TOKEN.itemsize)
 
 
+def _extended(values: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """Appends without a copy, except now and then so that the chunks don't pile up."""
+    chunks = values.chunks if values.num_chunks < _MOST_CHUNKS else [values.combine_chunks()]
+    return pa.chunked_array([*chunks, more])
+
+
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """One encoder per Python worker, so that its memory of words serves task after task."""
