@@ -16,7 +16,7 @@ from quayside.jobs.load import LoadFailed, load_file
 from quayside.jobs.rebuild import backfill
 from quayside.jobs.redrive import redrive_orphans
 from quayside.jobs.rollback import take_back
-from quayside.jobs.sweep import sweep_raw_zone
+from quayside.jobs.sweep import next_batch_id, sweep_raw_zone
 from quayside.jobs.uploads import redrive_uploads, upload_log
 from quayside.lakehouse import Lakehouse
 from quayside.models.demand import daily_demand, forecast_demand
@@ -102,7 +102,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> Outcome:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Route, load, register and archive one object of the raw zone."""
-    return [ingest_file(_lakehouse(spark, options), options.key, options.batch_id)]
+    lake = _lakehouse(spark, options)
+    return [ingest_file(lake, options.key, options.batch_id or next_batch_id(lake, options.key))]
 
 
 def _sweep(spark: SparkSession, options: argparse.Namespace) -> Outcome:
@@ -255,7 +256,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--table", required=True, help="folder of the curated table")
     load.add_argument("--quarantine", required=True, help="folder of the quarantine table")
     load.add_argument("--parent", nargs=2, action="append", default=[], metavar=("NAME", "FOLDER"))
-    command("ingest", _ingest, lake, csv, batch).add_argument("key", help="such as raw/orders/today.csv")
+    ingest = command("ingest", _ingest, lake, csv)
+    ingest.add_argument("key", help="such as raw/orders/today.csv")
+    ingest.add_argument("--batch-id", help="tag of the rejects; by default the one that a sweep would use")
     command("sweep", _sweep, lake, csv).add_argument("--retry-failed", action="store_true")
     command("stream", _stream, lake, csv, running).add_argument("dataset", nargs="?", choices=DATASETS)
     command("listen", _listen, lake, csv, running, feed).add_argument("--bucket", default=LANDING_BUCKET)

@@ -18,6 +18,7 @@ from quayside.plans.screening import FILE_ID
 from quayside.scratch import scratch_scope
 from quayside.session import side_by_side
 from quayside.sources.journal import origin_columns
+from quayside.sources.landing import RawObject
 from quayside.sources.run_log import MISSING_OBJECT, NO_ROWS, UNKNOWN_DATASET, LoadReport
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,7 @@ def ingest_file(
         report, raw = _parse(lake, key, batch_id)
         try:
             if raw is not None:
-                report = replace(load_batch(lake.target(lake.route(key)), raw, batch_id, turn), object_key=key)
+                report = _about(report, load_batch(lake.target(lake.route(key)), raw, batch_id, turn))
         except Exception as error:
             report = broken_off(report, error)
     if report.loaded:
@@ -86,8 +87,9 @@ def archive_loaded(lake: Lakehouse, reports: Sequence[LoadReport]) -> list[LoadR
     """Archive loaded files in order and record where they went. What fails is left to the next sweep."""
 
     def archive(report: LoadReport) -> LoadReport:
+        loaded = RawObject(report.landed_ms, report.object_key)
         try:
-            return replace(report, archive_key=lake.zone.archive(report.object_key, report.dataset), error=None)
+            return replace(report, archive_key=lake.zone.archive(loaded, report.dataset), error=None)
         except Exception as error:
             return replace(broken_off(report, error), status=report.status)
 
@@ -103,7 +105,8 @@ def _parse(lake: Lakehouse, key: str, batch_id: str) -> tuple[LoadReport, DataFr
         return LoadReport(batch_id, None, UNKNOWN_DATASET, object_key=key), None
     report = LoadReport(batch_id, dataset.name, NO_ROWS, object_key=key)
     try:
-        if lake.zone.holds(key):
+        if found := lake.zone.find(key):
+            report = replace(report, landed_ms=found.modified_ms)
             return report, lake.csv.parse(lake.spark, lake.zone.readable_path(key), dataset.schema)
     except Exception as error:
         return broken_off(report, error), None
@@ -126,12 +129,16 @@ def _load_parsed(lake: Lakehouse, files: Sequence[tuple[LoadReport, DataFrame |
         stored = {int(each.batch_id): each for each in store_screened(lake, screened, counts, load_id, origin)}
     sizes = dict(side_by_side(lake.spark, lambda dataset: (dataset.name, _publish_and_count(lake, dataset)), scans))
     for name, number, _, _, inserted_rows in sorted(counts, reverse=True):
-        names = {"batch_id": reports[number].batch_id, "object_key": reports[number].object_key}
-        reports[number] = replace(stored[number], table_rows=sizes[name], **names)
+        reports[number] = replace(_about(reports[number], stored[number]), table_rows=sizes[name])
         sizes[name] = sizes[name] and sizes[name] - inserted_rows
     return reports
 
 
+def _about(file: LoadReport, outcome: LoadReport) -> LoadReport:
+    """The outcome of loading some rows, under the name of the file that they came from."""
+    return replace(outcome, batch_id=file.batch_id, object_key=file.object_key, landed_ms=file.landed_ms)
+
+
 def _publish_and_count(lake: Lakehouse, dataset: Dataset) -> int | None:
     """The rows are stored by now, so trouble with the catalog must not keep the file from the archive."""
     try:

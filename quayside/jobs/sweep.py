@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -39,6 +40,15 @@ def sweep_raw_zone(
     return archive_loaded(lake, unarchived) + ingest_together(lake, pending, alert)
 
 
+def next_batch_id(lake: Lakehouse, key: str) -> str:
+    """The batch id for another run of the object at `key`, by which a later sweep knows that it was run."""
+    found = lake.zone.find(key)
+    if found is None:
+        return uuid.uuid4().hex
+    runs = lake.run_log.last_attempts([found.batch_id]).values()
+    return next((next_attempt(run.batch_id) for run in runs), found.batch_id)
+
+
 def ingest_side_by_side(
     lake: Lakehouse, keys: Mapping[str, str], alert: Alert = log_failure, at_once: int = 12
 ) -> list[LoadReport]:

@@ -128,13 +128,15 @@ class LandingZone:
         _written_here[export] = None
         return self.land(export, key)
 
-    def archive(self, key: str, dataset: str) -> str:
+    def archive(self, loaded: RawObject, dataset: str) -> str:
         """Put a loaded object into its dataset's flat archive folder and return its key there.
 
         This process's own objects are moved, which an object store does by copying and then removing.
         """
-        archive_key, source = f"{ARCHIVE_ZONE}/{dataset}/{key.rpartition('/')[2]}", self.path(key)
-        is_own = source in _written_here and _written_here[source] == self._modified_ms(source)
+        archive_key, source = f"{ARCHIVE_ZONE}/{dataset}/{loaded.key.rpartition('/')[2]}", self.path(loaded.key)
+        if self.find(loaded.key) != loaded:
+            raise FileNotFoundError(f"{loaded.key} was replaced or removed after it was read")
+        is_own = _written_here.get(source) == loaded.modified_ms
         self._put(source if is_own else self._copy(source, self._new_path("_exports")), archive_key)
         return archive_key
 

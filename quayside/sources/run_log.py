@@ -27,7 +27,7 @@ ERROR = "error"
 REPORT_SCHEMA = (
     "batch_id string, dataset string, status string, raw_rows bigint, rejected_rows bigint, accepted_rows bigint, "
     "unchecked_parents array<string>, object_key string, table_rows bigint, archive_key string, error string, "
-    "bad_lines bigint, first_bad_line bigint"
+    "bad_lines bigint, first_bad_line bigint, landed_ms bigint"
 )
 
 _ATTEMPT = r"-attempt-(\d+)$"
@@ -44,6 +44,7 @@ class LoadReport:
         error: What went wrong, if the file couldn't be read, stored or archived.
         bad_lines: For a `malformed` file, how many lines don't fit the schema.
         first_bad_line: The number of the first of them, from 1.
+        landed_ms: The modification time of the object that was read.
     """
 
     batch_id: str
@@ -59,6 +60,7 @@ class LoadReport:
     error: str | None = None
     bad_lines: int | None = None
     first_bad_line: int | None = None
+    landed_ms: int | None = None
 
     @classmethod
     def from_counts(

@@ -50,6 +50,13 @@ def test_notifications_and_uploads_feed_the_same_tables(spark, lake, run, tmp_pa
     assert lake.curated(ORDERS).count() == 2
 
 
+def test_a_sweep_knows_what_was_ingested_by_hand(lake, run):
+    where = ["--root", lake.root, "--database", lake.catalog.database]
+    drop_file(lake, "raw/products/a.csv", "")
+    assert ["-attempt-2" in run("ingest", "raw/products/a.csv", *where)[1] for _ in range(2)] == [False, True]
+    assert run("sweep", *where) == (0, "")
+
+
 def test_a_failed_load_exits_with_one(lake, run, tmp_path):
     path = drop_file(lake, "a.csv", csv_text(PRODUCTS, [product(None)]))
     status, printed = run("load", "products", path, "--table", tmp_path / "t", "--quarantine", tmp_path / "q")

@@ -140,6 +140,14 @@ def test_a_file_that_could_not_be_archived_is_archived_later_without_undoing_new
     assert_rows(lake.curated(PRODUCTS), [product(1, name="Newer"), product(2)])
 
 
+def test_an_object_that_replaced_the_loaded_one_is_not_archived_in_its_place(lake):
+    loaded = lake.zone.land_text(CATALOG, "raw/products/a.csv")
+    newer = lake.zone.land_text(CATALOG, "raw/products/a.csv")
+    with pytest.raises(FileNotFoundError, match="replaced"):
+        lake.zone.archive(loaded, "products")
+    assert lake.zone.raw_objects() == [newer]
+
+
 def test_no_key_leads_outside_the_zone(lake):
     for key in ("raw/orders/../../../x", "/etc/x", "raw/orders/s3:bucket"):
         assert local(lake.zone.path(key)).resolve().is_relative_to(local(lake.root).resolve())
