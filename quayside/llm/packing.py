@@ -181,6 +181,7 @@ def _piece_rows(
         offset = 0
         for piece in sequence:
             place = (number, offset, leftover)
-            rows.append((piece.doc_id, piece.start, piece.length, piece.ids, piece.doc_tokens, *place))
+            # PyArrow never releases a memoryview that it has converted.
+            rows.append((piece.doc_id, piece.start, piece.length, bytes(piece.ids), piece.doc_tokens, *place))
             offset += piece.length
     return pa.record_batch(list(zip(*rows)) or [[]] * len(schema), schema=schema)
