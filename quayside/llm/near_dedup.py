@@ -85,7 +85,7 @@ def near_duplicates(
     )
     lists = materialize(_inverted_lists(distinct_sets, similarity))
     pairs = _promising_pairs(lists.where(F.col("length") <= SHORT_LIST), distinct_sets, similarity)
-    crowds = lists.where(F.col("length") > SHORT_LIST).select("hub", "id")
+    crowds = _crowds(lists.where(F.col("length") > SHORT_LIST))
     candidates = materialize(_around_hubs(pairs).unionByName(crowds).distinct())
 
     suspects, _ = sift(texts, F.col("id"), candidates.select("id"))
@@ -131,7 +131,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _inverted_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per shared sketch `value` and `id`, with the list's `length` and its most typical document, the `hub`.
+    """A row per shared sketch `value` and `id`, with the list's `length` and its most typical document, the `head`.
 
     Two sketches that share n values still meet after each has left out its n - 1 most frequent ones.
     """
@@ -146,11 +146,21 @@ def _inverted_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .where("rank >= needed")
         .select("value", "id", "typicality")
     )
-    hub = F.max(F.struct("typicality", "id"))["id"]
-    lists = entries.groupBy("value").agg(F.count("*").alias("length"), hub.alias("hub")).where("length > 1")
+    head = F.max(F.struct("typicality", "id")).alias("head")
+    lists = entries.groupBy("value").agg(F.count("*").alias("length"), head).where("length > 1")
     return lookup(entries.drop("typicality"), lists, "value")
 
 
+def _crowds(long_lists: DataFrame) -> DataFrame:
+    """Each list goes to a `hub`: the most typical head among the lists that its own head is in.
+
+    The many lists of one crowd thus become one group, in which each text is compared once.
+    """
+    hubs = long_lists.groupBy(F.col("id").alias("head_id")).agg(F.max("head")["id"].alias("hub"))
+    members = long_lists.select(F.col("head.id").alias("head_id"), "id").distinct()
+    return lookup(members, hubs, "head_id").select("hub", F.explode(F.array("id", "hub")).alias("id"))
+
+
 def _promising_pairs(short_lists: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs `low` < `high` that share a list and whose sizes and union sketch allow a link."""
     pairs = (

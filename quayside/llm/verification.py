@@ -23,7 +23,9 @@ from quayside.operators.joins import lookup
 from quayside.scratch import materialize
 
 BLOCK_BYTES = 2**21
-BLOCK_DOCUMENTS = 512
+# Small blocks spread a crowd evenly and are cheap to compare. Large ones are copied to fewer tiles.
+BLOCK_DOCUMENTS = 64
+TILED_BLOCK_DOCUMENTS = 512
 
 
 def confirmed_links(members: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -41,9 +43,9 @@ def confirmed_links(members: DataFrame, shingle_words: int, threshold: Fraction)
     return links.unionByName(_compare_across_blocks(hopeful, shingle_words, threshold))
 
 
-def _blocks_for(condition: Column) -> Column:
-    """How many blocks the rows that meet `condition` fill, as an aggregate."""
-    weight = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_DOCUMENTS))
+def _blocks_for(condition: Column, documents: int) -> Column:
+    """How many blocks of up to `documents` the rows that meet `condition` fill, as an aggregate."""
+    weight = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // documents))
     return F.ceil(F.sum(F.when(condition, weight).otherwise(0)) / BLOCK_BYTES)
 
 
@@ -76,7 +78,7 @@ def _compare_within_blocks(members: DataFrame, shingle_words: int, threshold: Fr
         return pa.table(columns)
 
     members = members.where(F.col("text").rlike(r"\S"))
-    crowds = members.groupBy("hub").agg(_blocks_for(F.lit(True)).alias("blocks")).where("blocks > 1")
+    crowds = members.groupBy("hub").agg(_blocks_for(F.lit(True), BLOCK_DOCUMENTS).alias("blocks")).where("blocks > 1")
     places = F.expr(
         "CASE WHEN blocks IS NULL THEN array(0L) WHEN id = hub THEN sequence(0L, blocks - 1) "
         "ELSE array(pmod(xxhash64(id, text), blocks)) END"
@@ -119,7 +121,8 @@ def _compare_across_blocks(members: DataFrame, shingle_words: int, threshold: Fr
         return links.filter(groups != np.arange(len(groups)))
 
     sizes = members.groupBy("hub").agg(
-        _blocks_for(~F.col("tied")).alias("loose_blocks"), _blocks_for(F.col("tied")).alias("tied_blocks")
+        _blocks_for(~F.col("tied"), TILED_BLOCK_DOCUMENTS).alias("loose_blocks"),
+        _blocks_for(F.col("tied"), TILED_BLOCK_DOCUMENTS).alias("tied_blocks"),
     )
     block = "if(tied, loose_blocks + pmod(xxhash64(id, text), tied_blocks), pmod(xxhash64(id, text), loose_blocks))"
     kind = members.schema["id"].dataType.simpleString()

@@ -46,6 +46,7 @@ def test_a_link_exactly_at_the_threshold_counts_and_chains_join(spark):
 def test_crowds_in_many_blocks_lose_no_link(spark, settings, monkeypatch, threshold):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(verification, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(verification, "TILED_BLOCK_DOCUMENTS", 16)
     rng, base, passage = random.Random(threshold), prose("base", 150), prose("passage", 70)
     texts = [edited(base, *rng.sample(range(150), rng.randint(1, 6)), mark=key) for key in range(150)]
     texts += [edited(text, rng.randrange(150), mark="again") for text in texts[:60]]
@@ -56,8 +57,7 @@ def test_crowds_in_many_blocks_lose_no_link(spark, settings, monkeypatch, thresh
     assert_rows(found, by_all_pairs(texts, Fraction(threshold)))
 
 
-def test_a_crowd_of_near_copies_costs_one_link_per_member(spark, monkeypatch):
-    monkeypatch.setattr(verification, "BLOCK_DOCUMENTS", 64)
+def test_a_crowd_of_near_copies_costs_one_link_per_member(spark):
     base = prose("base", 200)
     rows = [(0, key, edited(base, key % 200, mark=key)) for key in range(1000)]
     links = confirmed_links(frame(spark, "hub long, id long, text string", rows), 5, Fraction(4, 5)).collect()
