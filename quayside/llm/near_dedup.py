@@ -89,8 +89,7 @@ def near_duplicates(
     candidates = materialize(_around_hubs(pairs).unionByName(crowds).distinct())
 
     suspects, _ = sift(texts, F.col("id"), candidates.select("id"))
-    members = suspects.join(candidates, "id").distinct()
-    links = confirmed_links(members, similarity.shingle_words, similarity.fraction)
+    links = confirmed_links(suspects.join(candidates, "id"), similarity.shingle_words, similarity.fraction)
     components = connected_components(links, "id", "anchor").withColumnRenamed("node", "id")
 
     groups = distinct_sets.join(components, "id", "left").select(

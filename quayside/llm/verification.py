@@ -2,9 +2,10 @@
 
 A group is cut into blocks that fit a task, and every block is compared within itself and with the group's
 hub. That settles small groups, and in a crowd of near copies it ties most members to the hub in linear time.
-Members tied to the hub need not be compared with each other. Of the rest, those with too many shingles of
-their own can't be linked at all. Only the remaining stragglers meet every other block of their group.
-A task returns one link per document, never the pairs that it compared.
+Members tied to the hub need not be compared with each other. Of the stragglers, those with too many shingles
+of their own can't be linked at all, and a second family of copies among them gets a hub of its own. Only what
+is then still open meets every other block of its group. A task returns one link per document, never the pairs
+that it compared.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.shingles import Shingles, linked_groups
 from quayside.llm.tasks import ship_library
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, union_all
 from quayside.scratch import materialize
 
 BLOCK_BYTES = 2**21
@@ -27,6 +28,9 @@ BLOCK_BYTES = 2**21
 BLOCK_DOCUMENTS = 64
 TILED_BLOCK_DOCUMENTS = 512
 
+_HUBS_PER_GROUP = 8
+_FAMILY_SHARE = 1 / 8
+
 
 def confirmed_links(members: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Links from `id` to `anchor` that connect just what all similar pairs within the groups would connect.
@@ -34,13 +38,22 @@ def confirmed_links(members: DataFrame, shingle_words: int, threshold: Fraction)
     `members` has a row of `hub`, `id` and `text` for each member of a hub's group, the hub included.
     """
     ship_library(members.sparkSession)
-    compared = materialize(_compare_within_blocks(materialize(members), shingle_words, threshold))
-    links = compared.select("id", "anchor")
-    crowds = compared.where("text IS NOT NULL AND id != hub")
-    if crowds.where("NOT tied").isEmpty():
-        return links
-    hopeful = materialize(_without_loners(crowds, threshold))
-    return links.unionByName(_compare_across_blocks(hopeful, shingle_words, threshold))
+    links = []
+    for hubs_left in reversed(range(_HUBS_PER_GROUP)):
+        compared = materialize(_compare_within_blocks(materialize(members.distinct()), shingle_words, threshold))
+        links.append(compared.select("id", "anchor"))
+        crowds = compared.where("text IS NOT NULL AND id != hub")
+        if crowds.where("NOT tied").isEmpty():
+            break
+        hopeful = materialize(_without_loners(crowds, threshold))
+        next_hubs = materialize(_next_hubs(hopeful).where(F.lit(hubs_left > 0)))
+        hopeful = hopeful.join(next_hubs, "hub", "left")
+        undecided = hopeful.where("tied OR may_reach_tied OR next_hub IS NULL")
+        links.append(_compare_across_blocks(undecided, shingle_words, threshold))
+        if next_hubs.isEmpty():
+            break
+        members = hopeful.where("NOT tied AND next_hub IS NOT NULL").selectExpr("next_hub AS hub", "id", "text")
+    return union_all(links)
 
 
 def _blocks_for(condition: Column, documents: int) -> Column:
@@ -50,7 +63,7 @@ def _blocks_for(condition: Column, documents: int) -> Column:
 
 
 def _compare_within_blocks(members: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Link each member to an `anchor` in its block, and tell whether it is `tied` to the hub.
+    """Link each member to an `anchor`, whose `family` is that share of the block, and maybe `tied` to the hub.
 
     Members of groups with several blocks also keep their `text`, and the hashes of their shingles `beyond_hub`.
     """
@@ -71,6 +84,7 @@ def _compare_within_blocks(members: DataFrame, shingle_words: int, threshold: Fr
             "id": ids,
             "anchor": ids.take(groups),
             "tied": groups == groups[hub],
+            "family": np.bincount(groups)[groups] / len(groups),
             "size": [len(each) for each in sets],
             "text": texts,
             "beyond_hub": pa.array(beyond_hub, pa.list_(pa.int64())),
@@ -84,33 +98,49 @@ def _compare_within_blocks(members: DataFrame, shingle_words: int, threshold: Fr
         "ELSE array(pmod(xxhash64(id, text), blocks)) END"
     )
     kind = members.schema["id"].dataType.simpleString()
-    schema = f"hub {kind}, id {kind}, anchor {kind}, tied boolean, size long, text string, beyond_hub array<long>"
+    schema = (
+        f"hub {kind}, id {kind}, anchor {kind}, tied boolean, family double, size long, text string, "
+        "beyond_hub array<long>"
+    )
     placed = members.join(materialize(crowds), "hub", "left").withColumn("block", F.explode(places))
     return placed.groupBy("hub", "block").applyInArrow(lambda block: compare(block.sort_by("id")), schema)
 
 
 def _without_loners(crowds: DataFrame, threshold: Fraction) -> DataFrame:
-    """Leave out members whose shared shingles are too few for a link even with the group's smallest set."""
+    """Leave out members whose shared shingles are too few for a link even with the group's smallest set.
+
+    By the same bound on the shingles that tied members hold, a straggler `may_reach_tied` ones or not.
+    """
     crowds = crowds.withColumn("member", F.xxhash64("id", "text"))
-    own_shingles = (
-        crowds.select("hub", "member", F.explode("beyond_hub").alias("shingle"))
-        .groupBy("hub", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("member").alias("member"))
-        .where("holders = 1")
+    beyond = crowds.select("hub", "member", "tied", F.explode("beyond_hub").alias("shingle"))
+    beyond = beyond.withColumn("shingle", F.struct("hub", "shingle"))
+    holders = beyond.groupBy("shingle").agg(F.count("*").alias("holders"), F.bool_or("tied").alias("held_by_tied"))
+    unshared = (
+        lookup(beyond, holders, "shingle")
         .groupBy("hub", "member")
-        .agg(F.count("*").alias("own"))
+        .agg(F.expr("count_if(holders = 1) AS own"), F.expr("count_if(NOT held_by_tied) AS apart"))
     )
+
+    def allows_link(lacking: str) -> Column:
+        missed = F.coalesce(lacking, F.lit(0))
+        shared = F.col("size") - missed
+        return shared * threshold.denominator >= (missed + F.greatest(shared, "smallest")) * threshold.numerator
+
     smallest = crowds.groupBy("hub").agg(F.min("size").alias("smallest"))
-    own = F.coalesce("own", F.lit(0))
-    shared = F.col("size") - own
-    least_union = own + F.greatest(shared, "smallest")
     return (
-        lookup(crowds.join(own_shingles, ["hub", "member"], "left"), smallest, "hub")
-        .where(shared * threshold.denominator >= least_union * threshold.numerator)
-        .select("hub", "id", "text", "tied")
+        lookup(crowds.join(unshared, ["hub", "member"], "left"), smallest, "hub")
+        .where(allows_link("own"))
+        .select("hub", "id", "text", "tied", "family", allows_link("apart").alias("may_reach_tied"))
     )
 
 
+def _next_hubs(hopeful: DataFrame) -> DataFrame:
+    """A `next_hub` for each group whose stragglers out of the hub's reach mostly belong to large families."""
+    distant = hopeful.where("NOT tied AND NOT may_reach_tied").groupBy("hub")
+    families = distant.agg(F.avg("family").alias("usual"), F.max(F.struct("family", "id"))["id"].alias("next_hub"))
+    return families.where(F.col("usual") >= _FAMILY_SHARE).drop("usual")
+
+
 def _compare_across_blocks(members: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Put the stragglers into a group's first blocks, and compare each of these with itself and every later one."""
 

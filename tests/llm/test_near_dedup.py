@@ -65,6 +65,18 @@ def test_a_crowd_of_near_copies_costs_one_link_per_member(spark):
     assert len(links) < 1020
 
 
+def test_families_on_one_template_are_settled_hub_by_hub(spark, monkeypatch):
+    tiled, compare = [], verification._compare_across_blocks
+    monkeypatch.setattr(verification, "_compare_across_blocks", lambda *rows: tiled.append(rows[0]) or compare(*rows))
+    bases = [edited(prose("template", 300), *range(family, 300, 60), mark=family) for family in (10, 25, 40)]
+    texts = [edited(bases[key % 3], key % 300, mark=key) for key in range(450)]
+    halfway = edited(edited(prose("template", 300), 10, 70, 130, mark=10), 205, 265, mark=25)
+    assert_rows(near_duplicates(numbered(spark, [*texts, halfway])), by_all_pairs([*texts, halfway], Fraction(4, 5)))
+    tiled.clear()
+    assert_rows(near_duplicates(numbered(spark, texts)), by_all_pairs(texts, Fraction(4, 5)))
+    assert tiled and all(members.where("NOT tied").isEmpty() for members in tiled)
+
+
 def test_nulls_repeated_rows_and_further_columns(spark):
     text, other = prose(1, 100), prose(2, 100)
     staying = [(1, text), (None, text), (None, text), (3, None), (4, None), (5, " "), (6, "Two words"), (8, other)]
