@@ -68,19 +68,20 @@ def ingest_together(lake: Lakehouse, keys: Mapping[str, str], alert: Alert = log
 
 
 def conclude(lake: Lakehouse, reports: Sequence[LoadReport], alert: Alert) -> list[LoadReport]:
-    """Record what became of some files, alert on the failed ones and archive the others.
+    """Record what became of some files, archive the loaded ones, and alert on all that failed at either step.
 
     The record comes first: after a stop, a loaded file is only archived, and never loaded over newer ones.
     """
     lake.run_log.record(reports)
+    archived = iter(archive_loaded(lake, [report for report in reports if report.loaded]))
+    reports = [next(archived) if report.loaded else report for report in reports]
     for report in reports:
         try:
-            if not report.loaded:
+            if not report.archive_key:
                 alert(report)
         except Exception:
             log.exception("could not send the alert for %s", report)
-    archived = iter(archive_loaded(lake, [report for report in reports if report.loaded]))
-    return [next(archived) if report.loaded else report for report in reports]
+    return reports
 
 
 def archive_loaded(lake: Lakehouse, reports: Sequence[LoadReport]) -> list[LoadReport]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions import csv_text
-from quayside.functions.sql_text import quoted
+from quayside.functions.sql_text import literal, quoted
 from quayside.scratch import materialize
 from quayside.sources.run_log import BAD_HEADER, MALFORMED
 from quayside.sources.storage import literal_path
@@ -45,19 +45,20 @@ def _parsed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every line's values and place, and whether it is `_filled`, `_fits` the schema or `_names` its columns."""
     place = ["_metadata.file_name AS _part", "_metadata.file_block_start AS _split"]
     line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
-    lost_cells = [f"get(_cells, {index}) != '' AND {quoted(name)} IS NULL" for index, name in enumerate(schema.names)]
-    same_name = [F.lower(F.get("_cells", index)) == name.lower() for index, name in enumerate(schema.names)]
-    has_all_cells = F.size("_cells") == len(schema)
-    names = has_all_cells
-    for matches in same_name:
-        names &= matches
+    cells = {name: f"get(_cells, {index})" for index, name in enumerate(schema.names)}
+    loses_a_cell = " OR ".join(f"{cell} != '' AND {quoted(name)} IS NULL" for name, cell in cells.items())
+    same_names = " AND ".join(f"lower({cell}) = {literal(name.lower())}" for name, cell in cells.items())
     return (
         spark.read.text(literal_path(path), lineSep="\n")
         .selectExpr(*place, "monotonically_increasing_id() AS _number", f"{line} AS _line")
         .selectExpr("*", f"{csv_text.cells('_line')} AS _cells")
-        .selectExpr("*", *csv_text.columns("_cells", schema), "trim(_line) != '' AS _filled")
-        .withColumns({"_fits": has_all_cells & ~F.expr(" OR ".join(lost_cells)), "_names": names})
-        .drop("_line", "_cells")
+        .selectExpr("*", *csv_text.columns("_cells", schema))
+        .selectExpr(
+            "* EXCEPT (_line, _cells)",
+            "trim(_line) != '' AS _filled",
+            f"size(_cells) = {len(cells)} AND NOT ({loses_a_cell}) AS _fits",
+            f"size(_cells) = {len(cells)} AND {same_names} AS _names",
+        )
     )
 
 

@@ -130,9 +130,10 @@ class RunLog:
         return _newest(self.read(), F.col("batch_id"))
 
     def failures(self) -> DataFrame:
-        """The stored alerts: one row for each batch that wasn't loaded, with its key and `cause`."""
+        """The stored alerts: one row for each batch that couldn't be loaded or archived, with its key and `cause`."""
         cause = F.concat_ws(": ", "status", "error").alias("cause")
-        return self.latest().where(F.col("status") != LOADED).select("batch_id", "object_key", cause)
+        failed = (F.col("status") != LOADED) | F.col("error").isNotNull()
+        return self.latest().where(failed).select("batch_id", "object_key", cause)
 
     def last_attempts(self, batch_ids: Collection[str]) -> dict[tuple[str | None, str], LoadReport]:
         """By dataset and batch id, the newest report on the given batches or their retries, if there is one."""

@@ -130,8 +130,10 @@ def test_catalog_trouble_is_logged_and_does_not_block_the_archive(lake, caplog):
 
 def test_a_file_that_could_not_be_archived_is_archived_later_without_undoing_newer_rows(lake):
     lake.zone.land_text(CATALOG, "raw/products/a.csv")
+    alerts = []
     with stopping(LandingZone, "archive"):
-        (report,) = sweep_raw_zone(lake)
+        (report,) = sweep_raw_zone(lake, alert=alerts.append)
+    assert (alerts, lake.run_log.failures().count()) == ([report], 1)
     assert (report.archive_key, report.error) == (None, "Stopped: stopped in archive")
     lake.zone.land_text(csv_text(PRODUCTS, [product(1, name="Newer")]), "raw/products/b.csv")
     ingest_file(lake, "raw/products/b.csv", "newer")

@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quayside.jobs import ingest
 from quayside.jobs.load import load_batch
 from quayside.jobs.uploads import upload_log
 from quayside.lakehouse import Lakehouse
@@ -14,7 +15,7 @@ from quayside.queries import expected_sql, with_definitions
 from quayside.reports.operations import run_accounts
 from quayside.sources.csv_files import CsvFormat
 from quayside.sources.inputs import EVENT_SCHEMA, NOTIFICATION_SCHEMA, UPLOAD_SCHEMA, csv_uploads, storage_events
-from quayside.sources.landing import LandingZone
+from quayside.sources.run_log import RunLog
 from quayside.sources.table import Table
 from quayside.streaming.loads import stream_files, stream_uploads
 from quayside.streaming.monitors import arrival_counts, rule_failure_counts, stream_arrivals, stream_rule_failures
@@ -77,7 +78,9 @@ def test_the_stream_takes_any_name_and_a_reused_key_and_a_bad_file_stops_nothing
     assert accounts.collect() == [("malformed", None, 0, 1), *loaded]
 
 
-@pytest.mark.parametrize("step", [(Table, "upsert"), (LandingZone, "archive")], ids=["upsert", "archive"])
+@pytest.mark.parametrize(
+    "step", [(Table, "upsert"), (RunLog, "record"), (ingest, "archive_loaded")], ids=["upsert", "record", "archive"]
+)
 def test_a_trigger_that_broke_off_is_repeated_without_doubling_rows(lake, step):
     land(lake, 1, order(1), order(None))
     break_off(lambda: stream_files(lake, ORDERS), *step)
