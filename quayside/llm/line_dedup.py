@@ -20,7 +20,6 @@ def remove_boilerplate(
     ratio: float = 0.01,
     min_pages: int = 5,
     site_column: str = "source",
-    id_column: str = "doc_id",
     text_column: str = "text",
     count_column: str = "removed_lines",
 ) -> DataFrame:
@@ -29,14 +28,15 @@ def remove_boilerplate(
     A line is boilerplate if more than `ratio` of the site's pages contain it, and at least `min_pages` do,
     which protects small sites. Lines end at a line feed and compare in full, without the spaces, tabs and
     carriage returns around them. Blank lines stay, and so do null and empty texts. A page of nothing but
-    boilerplate becomes empty. Each row counts as a page, repeated or without an id, and the rows without
-    a site form one site.
+    boilerplate becomes empty. The rows without a site form one site.
+
+    Rows of a site with the same text count as one page and are all cleaned alike. Otherwise an article that
+    was fetched many times would pass for boilerplate, and no copy of it would be left.
     """
-    page = row_key(id_column, site_column, text_column)
+    site = F.xxhash64(site_column)
+    page = row_key(site, text_column)
     line_hashes = F.transform(F.split(text_column, "\n"), _line_hash)
-    pages = materialize(
-        docs.select(page.alias("page"), F.xxhash64(site_column).alias("site"), line_hashes.alias("lines"))
-    )
+    pages = materialize(docs.select(page.alias("page"), site.alias("site"), line_hashes.alias("lines")).distinct())
     boilerplate = materialize(_frequent_lines(pages, ratio, min_pages))
 
     key, unwanted, lines = (fresh_name(docs, name) for name in ("_page", "_unwanted", "_lines"))
@@ -50,7 +50,7 @@ def remove_boilerplate(
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), unwanted)
     rebuilt = F.array_join(F.transform(staying, lambda position: F.col(lines)[position]), "\n")
     cleaned = (
-        concerned.join(cuts, page == F.col(key), "left")
+        lookup(concerned.withColumn(key, page), cuts, key, "left")
         .withColumn(lines, F.split(text_column, "\n"))
         .withColumn(text_column, F.coalesce(rebuilt, text_column))
         .withColumn(count_column, F.coalesce(F.array_size(unwanted), F.lit(0)).cast("long"))

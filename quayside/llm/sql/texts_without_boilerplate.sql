@@ -1,14 +1,14 @@
 WITH lines AS (
     SELECT *, trim(line, e' \t\r') AS bare
     FROM (
-        SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+        SELECT doc_id, source, md5(text) AS page, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
         FROM (SELECT *, string_split(text, e'\n') AS parts FROM documents)
     )
 ),
-sites AS (SELECT source, count(*) AS pages FROM documents GROUP BY source),
+sites AS (SELECT source, count(*) AS pages FROM (SELECT DISTINCT source, text FROM documents) GROUP BY source),
 judged AS (
     SELECT doc_id, line, place,
-        count(DISTINCT doc_id) OVER (PARTITION BY lines.source, bare) AS holders,
+        count(DISTINCT page) OVER (PARTITION BY lines.source, bare) AS holders,
         bare <> '' AND holders >= 5 AND holders / pages > 0.01 AS is_boilerplate
     FROM lines JOIN sites ON lines.source IS NOT DISTINCT FROM sites.source
 ),

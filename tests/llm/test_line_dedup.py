@@ -25,6 +25,19 @@ def test_nulls_blank_lines_and_repeated_rows(spark):
     assert untouched_columns(cleaned) == set(CLASHING_NAMES)
 
 
+def test_copies_are_one_page_and_keep_their_own_lines(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    bodies = ["An article\nin two lines"] * 3000 + [f"page {key}" for key in range(9)]
+    docs = frame(spark, SCHEMA, [(key, "site", f"Menu\n{body}") for key, body in enumerate(bodies)])
+    assert_rows(remove_boilerplate(docs).select("text", "removed_lines"), [(body, 1) for body in bodies])
+
+
+def test_copies_do_not_hide_the_boilerplate_of_other_pages(spark):
+    texts = ["Not found"] * 1000 + [f"Menu\npage {key}" for key in range(5)]
+    cleaned = remove_boilerplate(frame(spark, SCHEMA, [(key, "site", text) for key, text in enumerate(texts)]))
+    assert_rows(cleaned.select("text"), [(text.removeprefix("Menu\n"),) for text in texts])
+
+
 def test_very_long_pages_of_mostly_boilerplate(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     shared = "\n".join(map(str, range(100_000)))
