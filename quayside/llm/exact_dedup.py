@@ -13,6 +13,8 @@ from quayside.llm.selection import kept_documents, sieved
 from quayside.operators.joins import fresh_name, lookup
 from quayside.scratch import materialize
 
+PREFIX_CHARS = 256
+
 
 def normalised_text(text: Column | str) -> Column:
     """The text with each run of ASCII white space as one space; null is empty."""
@@ -20,7 +22,7 @@ def normalised_text(text: Column | str) -> Column:
 
 
 def exact_duplicates(
-    docs: DataFrame, *, prefix_chars: int = 256, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, *, prefix_chars: int = PREFIX_CHARS, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Every row of `docs` without its text, plus `keep_id`, `group_size` and `kept`.
 
@@ -28,9 +30,25 @@ def exact_duplicates(
     are one group. Texts of any length are compared in full; `prefix_chars` only affects the cost. A row
     without an id is a group of its own. Repeated rows each count, and share their verdict.
     """
-    text, doc_id = normalised_text(text_column), F.col(id_column)
+    digest = fresh_name(docs, "_digest")
+    return _verdicts(docs, digest, prefix_chars, id_column, text_column).drop(digest)
+
+
+def drop_exact_duplicates(
+    docs: DataFrame, *, prefix_chars: int = PREFIX_CHARS, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One of the rows that `exact_duplicates` keeps in each group, unchanged."""
+    digest = fresh_name(docs, "_digest")
+    marked = _verdicts(docs.select(id_column, text_column), digest, prefix_chars, id_column, text_column)
+    verdicts = marked.select(F.col(id_column).alias("id"), F.col(digest).alias("content"), "kept")
+    return kept_documents(docs, verdicts, id_column, _full_hash(text_column))
+
+
+def _verdicts(docs: DataFrame, digest: str, prefix_chars: int, id_column: str, text_column: str) -> DataFrame:
+    """The result of `exact_duplicates`, plus a column `digest` with the full hash of the rows that needed one."""
+    doc_id = F.col(id_column)
     outlines = materialize(
-        docs.select(doc_id.alias("id"), text.alias("text")).select(
+        docs.select(doc_id.alias("id"), normalised_text(text_column).alias("text")).select(
             "id",
             F.octet_length("text").alias("length"),
             F.xxhash64(F.octet_length("text"), F.substring("text", 1, prefix_chars)).alias("prefix"),
@@ -38,22 +56,18 @@ def exact_duplicates(
     )
     survivors = _with_company(_with_company(outlines, "length"), "prefix").select("id")
 
-    rows = docs.drop("keep_id", "group_size", "kept")
-    digest = fresh_name(rows, "_digest")
-    full_hash = F.when(F.col(digest), F.unhex(F.sha2(text, 256)))
-    hashed = materialize(sieved(rows, doc_id, survivors, digest).withColumn(digest, full_hash).drop(text_column))
+    rows = sieved(docs.drop("keep_id", "group_size", "kept"), doc_id, survivors, digest)
+    hashed = materialize(rows.withColumn(digest, F.when(F.col(digest), _full_hash(text_column))).drop(text_column))
 
     candidates = hashed.where(F.col(digest).isNotNull())
     groups = candidates.groupBy(digest).agg(F.min(doc_id).alias("keep_id"), F.count("*").alias("group_size"))
     alone = hashed.where(F.col(digest).isNull()).withColumns({"keep_id": doc_id, "group_size": F.lit(1).cast("long")})
     grouped = lookup(candidates, groups, digest).unionByName(alone)
-    return grouped.withColumn("kept", doc_id.eqNullSafe(F.col("keep_id"))).drop(digest)
+    return grouped.withColumn("kept", doc_id.eqNullSafe(F.col("keep_id")))
 
 
-def drop_exact_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows that `exact_duplicates` keeps, unchanged. Of repeated rows, one stays."""
-    verdicts = exact_duplicates(docs.select(id_column, text_column), id_column=id_column, text_column=text_column)
-    return kept_documents(docs, verdicts, id_column, text_column)
+def _full_hash(text_column: str) -> Column:
+    return F.unhex(F.sha2(normalised_text(text_column), 256))
 
 
 def _with_company(rows: DataFrame, key: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from quayside.llm.selection import kept_documents, sift
+from quayside.llm.selection import kept_documents, row_key, sift
 from quayside.llm.shingles import Shingles
 from quayside.llm.tasks import for_python
 from quayside.llm.verification import confirmed_links
@@ -90,6 +90,7 @@ def near_duplicates(
 
     suspects, _ = sift(texts, F.col("id"), candidates.select("id"))
     links = confirmed_links(suspects.join(candidates, "id"), similarity.shingle_words, similarity.fraction)
+    links = links.unionByName(_links_of_repeated_ids(sketched.where(takes_part), distinct_sets))
     components = connected_components(links, "id", "anchor").withColumnRenamed("node", "id")
 
     groups = distinct_sets.join(components, "id", "left").select(
@@ -106,7 +107,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `near_duplicates` keeps, unchanged. Of repeated rows, one stays."""
     verdicts = near_duplicates(docs, similarity, id_column=id_column, text_column=text_column)
-    return kept_documents(docs, verdicts, id_column, text_column)
+    return kept_documents(docs, verdicts.select(F.col(id_column).alias("id"), "kept"), id_column, row_key(text_column))
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -129,6 +130,13 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return for_python(texts).mapInArrow(sketches, schema)
 
 
+def _links_of_repeated_ids(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Tie an id that has several texts to the documents that go on for each of them."""
+    repeated = rows.groupBy("id").count().where("count > 1").select("id")
+    own_sets = lookup(rows.select("id", "fingerprint"), repeated, "id", "left_semi").distinct()
+    return lookup(own_sets, sets.selectExpr("fingerprint", "id AS anchor"), "fingerprint").select("id", "anchor")
+
+
 def _inverted_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A row per shared sketch `value` and `id`, with the list's `length` and its most typical document, the `head`.
 

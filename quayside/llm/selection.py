@@ -15,7 +15,7 @@ from quayside.scratch import materialize
 SIEVE_WORDS = 2**20
 
 
-def row_key(*columns: str) -> Column:
+def row_key(*columns: Column | str) -> Column:
     """96 bits that tell rows apart by these columns, also where ids are null or repeated."""
     return F.struct(F.xxhash64(*columns).alias("high"), F.hash(*columns).alias("low"))
 
@@ -42,13 +42,18 @@ def sift(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, Da
     return flagged.where(F.col(flag)).drop(flag), flagged.where(~F.col(flag)).drop(flag)
 
 
-def kept_documents(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Apply `verdicts`, which has the id and `kept` of every row. Of rows with the same id and text, one stays."""
-    by_id = verdicts.groupBy(id_column).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("_rows"))
-    concerned = materialize(by_id.where("NOT kept OR _rows > 1"))
-    suspects, others = sift(docs, F.col(id_column), concerned.select(id_column))
-    staying = suspects.join(concerned.where("NOT kept"), id_column, "left_anti")
-    return others.unionByName(staying.dropDuplicates([id_column, text_column]))
+def kept_documents(docs: DataFrame, verdicts: DataFrame, id_column: str, content: Column) -> DataFrame:
+    """Apply `verdicts`: each row's `id`, `kept` and, if the rows of one id can fare differently, its `content`.
+
+    Of kept rows with the same id and content, one stays. Rows without an id all stay.
+    """
+    own = fresh_name(docs, "_content")
+    names = {key: name for key, name in {"id": id_column, "content": own}.items() if key in verdicts.columns}
+    concerned = materialize(verdicts.groupBy(*names, "kept").count().where("NOT kept OR count > 1"))
+    suspects, others = sift(docs, F.col(id_column), concerned.select("id"))
+    suspects, dropped = suspects.withColumn(own, content), concerned.where("NOT kept").select(*names)
+    staying = suspects.join(dropped.toDF(*names.values()), list(names.values()), "left_anti")
+    return others.unionByName(staying.dropDuplicates([id_column, own]).drop(own))
 
 
 def _position(key: Column) -> tuple[Column, Column]:

@@ -22,6 +22,11 @@ def test_dropping_leaves_one_row_of_each_group_as_it_was(spark):
     assert untouched_columns(kept) == set(CLASHING_NAMES)
 
 
+def test_each_text_of_a_repeated_id_is_dropped_or_kept_by_itself(spark):
+    kept = drop_exact_duplicates(documents(spark, [(3, "a"), (8, "a"), (8, "b"), (8, "c d"), (8, "c  d")]))
+    assert sorted((row.doc_id, row.text.split()) for row in kept.collect()) == [(3, ["a"]), (8, ["b"]), (8, ["c", "d"])]
+
+
 def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark, monkeypatch):
     steps = []
     monkeypatch.setattr(exact_dedup, "materialize", lambda rows: steps.append(materialize(rows)) or steps[-1])

@@ -86,6 +86,12 @@ def test_nulls_repeated_rows_and_further_columns(spark):
     assert untouched_columns(kept) == set(CLASHING_NAMES)
 
 
+def test_a_repeated_id_joins_the_groups_of_all_its_texts(spark):
+    first, second = prose(1, 100), prose(2, 100)
+    found = near_duplicates(documents(spark, [(3, first), (8, first), (8, second), (5, second)]))
+    assert_rows(found.select("doc_id", "component_id"), [(3, 3), (8, 3), (8, 3), (5, 3)])
+
+
 @pytest.mark.parametrize("settings_given", [{"threshold": 0}, {"threshold": 1.1}, {"sketch_size": 4}])
 def test_settings_that_would_lose_links_are_refused(settings_given):
     with pytest.raises(ValueError, match="can't find"):
