@@ -13,6 +13,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     texts = {key: prose(key, 80) + f"\n{footer}" * (key < 10) for key in range(40)}
     texts |= {key: "### ".join(prose(key, 80).split()) for key in range(100, 115)}
     texts |= {50: edited(prose(0, 80), 79), 51: prose(20, 80), 52: f"{prose(52, 60)} {item}", 53: footer}
+    texts |= dict.fromkeys(range(60, 68), prose(30, 80))
     folder = write_corpus(
         tmp_path,
         documents=[(key, text, "en", "site", len(text)) for key, text in texts.items()],
@@ -25,7 +26,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         assert after.dtypes == docs.dtypes
         docs, removed[name] = after, set(column(docs, "doc_id")) - set(column(after, "doc_id"))
     assert removed.pop("quality") == set(range(100, 115))
-    assert removed == {"line_dedup": {53}, "near_dedup": {50, 51}, "decontamination": {52}}
+    assert removed == {"line_dedup": {53}, "near_dedup": {50, 51, *range(60, 68)}, "decontamination": {52}}
     assert all(row.text == prose(row.doc_id, 80) and row.n_chars == len(row.text) for row in docs.collect())
     assert set(column(corpus_pipeline.run(spark, folder), "doc_id")) == set(range(40))
 
