@@ -18,9 +18,10 @@ from quayside.llm.near_dedup import drop_near_duplicates
 from quayside.llm.packing import pack_documents
 from quayside.llm.quality import QualityModel
 from quayside.llm.queries import END_OF_DOCUMENT, TOKENIZER
+from quayside.llm.stages import run_stages
 from quayside.llm.tokens import tokenizer_file
 from quayside.operators.joins import fresh_name
-from quayside.scratch import scratch_folder, scratch_scope
+from quayside.scratch import scratch_folder
 from quayside.session import build_session
 from quayside.sources.inputs import read_input
 
@@ -69,17 +70,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each is written to the shared folder, so a lost executor repeats little."""
-    docs, folder = read_input(spark, sf_dir, "documents"), scratch_folder(spark)
-    for name, stage in STAGES:
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_input(spark, folder, name)
-    return docs
+    return run_stages(spark, STAGES, sf_dir, scratch_folder(spark))["packing"]
 
 
-if __name__ == "__main__":
+def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("tables", help="folder of the tables documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
-    options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    parser.add_argument("--work", help="shared folder that keeps each stage's result, so that a stopped run can resume")
+    options, spark = parser.parse_args(arguments), build_session()
+    results = run_stages(spark, STAGES, options.tables, options.work or scratch_folder(spark))
+    results["packing"].write.parquet(options.output)
+    for name, rows in results.items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
