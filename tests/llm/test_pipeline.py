@@ -46,3 +46,14 @@ def test_every_stage_takes_nulls_repeated_rows_and_further_columns(spark, odd_co
 
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).count() == 0
+
+
+def test_the_command_reuses_its_work_folder_and_reports_each_stage(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    tables = write_corpus(tmp_path, documents=[(1, prose(1, 20)), (2, prose(2, 20))], benchmark=[(1, prose(2, 20))])
+    for output in (str(tmp_path / "first"), str(tmp_path / "second")):
+        corpus_pipeline.main([tables, output, "--work", str(tmp_path / "work")])
+        assert column(spark.read.parquet(output), "doc_id") == [1]
+        assert capsys.readouterr().out == "decontamination: 1 rows\npacking: 1 rows\n"
+    assert len(list((tmp_path / "work").glob("packing-*"))) == 1

@@ -17,7 +17,7 @@ def test_a_sieve_sets_aside_only_rows_that_are_not_wanted(spark):
 def test_an_overfull_sieve_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(selection, "SIEVE_WORDS", 1)
     docs = numbered(spark, ["text"] * 500)
-    kept = kept_documents(docs, docs.withColumn("kept", F.expr("doc_id % 2 = 0")), "doc_id", "text")
+    kept = kept_documents(docs, docs.selectExpr("doc_id AS id", "doc_id % 2 = 0 AS kept"), "doc_id", F.col("text"))
     assert sorted(column(kept, "doc_id")) == list(range(0, 500, 2))
 
 
