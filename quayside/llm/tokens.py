@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +20,8 @@ REMEMBERED_BYTES = 48 * 2**20
 _WORDS_AT_ONCE = 256
 _MOST_CHUNKS = 100
 _PROBE = " It's\ta  Test,\n\n(é) 12 \r\n... "
+_LATIN_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,]?)")
 
 
 class Encoder:
@@ -25,6 +29,7 @@ class Encoder:
 
     If the tokenizer marks word ends and drops white space, a text's ids are those of its words in a row.
     Each word is then tokenized once and remembered, which is several times faster than encoding texts.
+    A plain word of Latin letters goes straight to the tokenizer's model, if a probe shows that this changes no id.
     """
 
     def __init__(self, definition: str):
@@ -33,6 +38,11 @@ class Encoder:
         self._tokenizer.no_padding()
         marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self._by_word = marks_word_ends and self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
+        self._marks = {mark: self._whole(mark) for mark in ("", ".", ",")}
+        self._spellings = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
+        self._skips_steps = self._by_word and all(
+            self._plain(_LATIN_LETTERS, mark) == self._whole(_LATIN_LETTERS + mark) for mark in self._marks
+        )
         self._words = self._ids = pa.chunked_array([], pa.large_binary())
         self._used_again = np.zeros(0, bool)
 
@@ -47,6 +57,15 @@ class Encoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
 
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = letter if normalizer is None else normalizer.normalize_str(letter)
+        return normal if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(normal))
+
+    def _plain(self, letters: str, mark: str) -> bytes:
+        ids = [token.id for token in self._tokenizer.model.tokenize(letters.translate(self._spellings))]
+        return struct.pack(f"<{len(ids)}I", *ids) + self._marks[mark]
+
     def _recall(self, vocabulary: pa.Array) -> pa.Array:
         """The ids of distinct words. When memory is full, the words that didn't come again are forgotten."""
         while self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES and len(self._words):
@@ -65,9 +84,15 @@ class Encoder:
 
     def _each(self, words: pa.Array) -> pa.Array:
         spelled = words.cast(pa.large_string()).to_pylist()
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+        matches = [self._skips_steps and _PLAIN_WORD.fullmatch(word) for word in spelled]
+        others = iter(self._in_full([word for word, plain in zip(spelled, matches) if not plain]))
+        ids = [self._plain(*plain.groups()) if plain else next(others) for plain in matches]
+        return pa.array(ids, pa.large_binary())
+
+    def _in_full(self, words: list[str]) -> list[bytes]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return binary_array(np.array(encoding.ids, TOKEN), offsets * TOKEN.itemsize)
+        return binary_array(np.array(encoding.ids, TOKEN), offsets * TOKEN.itemsize).to_pylist()
 
 
 def _extended(values: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
