@@ -96,7 +96,7 @@ def load_batch(target: Target, raw: DataFrame, batch_id: str, turn: Turn = Turn(
         parents = target.stored_parents(raw, turn.parent_versions)
         unchecked = [link.parent for link, keys in parents.items() if keys is None]
         verdicts = screen(raw.withColumn(FILE_ID, F.lit(0)), dataset, parents)
-        screened = materialize(verdicts.select(*dataset.columns, FILE_ID, REASONS))
+        screened = materialize(verdicts.select(*dataset.columns, FILE_ID, REASONS), dense=True)
         raw_rows, rejected_rows = screened.selectExpr("count(*)", f"count({REASONS})").first()
         report = LoadReport.from_counts(batch_id, dataset.name, raw_rows, rejected_rows, unchecked)
         turn.wait()

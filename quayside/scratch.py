@@ -16,17 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.sources.storage import Storage, literal_path
 
+# Parquet options for whole rows. Dictionary codes hide the likeness of neighbouring ids and times from the compressor.
+DENSE_PARQUET = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, dense: bool = False) -> DataFrame:
     """Compute `rows` once into shared storage, so that later steps neither repeat nor lose the work.
 
     The result lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    A `dense` one takes about half the space. That suits whole rows, but would make a join's lookup side
+    seem cheaper to broadcast than it is.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**(DENSE_PARQUET if dense else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 

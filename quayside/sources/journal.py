@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import FILE_ID, converted
+from quayside.scratch import DENSE_PARQUET
 from quayside.session import small_frame
 from quayside.sources.storage import Storage, literal_path
 from quayside.sources.table import Table
@@ -40,7 +41,7 @@ class Journal:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in their curated form that carry `_batch_id` and `_arrival`."""
-        rows.drop(FILE_ID).write.parquet(f"{self._path}/rows/{uuid.uuid4().hex}")
+        rows.drop(FILE_ID).write.options(**DENSE_PARQUET).parquet(f"{self._path}/rows/{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         """All rows, those of withdrawn batches included."""

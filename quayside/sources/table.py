@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from quayside.functions.sql_text import literal, quoted
 from quayside.operators.joins import matching
 from quayside.operators.upsert import has_key, upsert
-from quayside.scratch import materialize, scratch_scope
+from quayside.scratch import DENSE_PARQUET, materialize, scratch_scope
 from quayside.session import estimated_bytes, is_small, small_frame
 from quayside.sources.storage import Storage, literal_path
 
@@ -240,7 +240,7 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> dict[Partition, str]:
         folder = f"{WRITE}={uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
+        rows.write.options(**DENSE_PARQUET).partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
         written: dict[Partition, str] = {(): folder}
         for _ in partition_by:
             written = {
