@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.sql_text import quoted
+from quayside.operators.joins import fresh_name
+from quayside.operators.shuffles import partitions_for
 
 PREVIOUS = "previous"
 
@@ -26,6 +28,21 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], cleared: Da
     return target.join(cleared, list(key), "left_anti").unionByName(source).select(*target.columns)
 
 
+def upsert_in_order(target: DataFrame, source: DataFrame, cleared: DataFrame) -> DataFrame:
+    """Like `upsert`, with the result sorted by the columns of `cleared`, for one shuffle of the rows in all.
+
+    `cleared` holds these columns of the `target` rows that go; null equals null. Each is sorted to the
+    side of its row, which takes the place of a join.
+    """
+    role, order = fresh_name(target, "_role"), cleared.columns
+    rows = target.withColumn(role, F.lit(1)).unionByName(source.withColumn(role, F.lit(0)))
+    rows = rows.unionByName(cleared.withColumn(role, F.lit(2)), allowMissingColumns=True)
+    partitions = partitions_for(target, source)
+    ranges = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+    is_new, is_cleared = F.col(role) == 0, F.max(role).over(Window.partitionBy(*order)) == 2
+    return ranges.withColumn(role, is_new | ~is_cleared).where(F.col(role)).select(*target.columns)
+
+
 def last_version(versions: DataFrame, key: Sequence[str], file: str) -> DataFrame:
     """What upserting file after file leaves: per key, the row of the last file that has it.
 

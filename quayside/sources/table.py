@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.sql_text import literal, quoted
 from quayside.operators.joins import matching
-from quayside.operators.upsert import has_key, upsert
+from quayside.operators.upsert import has_key, upsert, upsert_in_order
 from quayside.scratch import DENSE_PARQUET, materialize, scratch_scope
 from quayside.session import estimated_bytes, is_small, small_frame
 from quayside.sources.storage import Storage, literal_path
@@ -187,7 +187,8 @@ class Table:
         new = rows.where(~F.col(delete_flag)).drop(delete_flag) if delete_flag else rows
         base = self.snapshot()
         if base is None:
-            self._publish_unless_empty(self._prepare(None, _arranged(new, self.partition_by), (), new.schema, load_id))
+            written = _arranged(new, self.partition_by, key)
+            self._publish_unless_empty(self._prepare(None, written, (), new.schema, load_id))
             return
         if _types(new.schema) != _types(base.schema):
             raise ValueError(f"{self.path} holds {base.schema.simpleString()}, not {new.schema.simpleString()}")
@@ -195,11 +196,11 @@ class Table:
             stored, layout = base.read(), base.partition_by
             replaced = materialize(matching(stored.select(*dict.fromkeys([*key, *layout])), rows.select(*key)))
             if losing := _partitions_of(replaced.select(*layout)):
-                written = _merged(_in_partitions(stored, layout, losing), new, replaced.select(*key), layout)
+                written = _merged(_in_partitions(stored, layout, losing), new, replaced, key, layout, len(losing))
             elif new.isEmpty():
                 return
             else:
-                written = _arranged(new, layout)
+                written = _arranged(new, layout, key)
             self._publish(self._prepare(base, written, losing, base.schema, load_id, append=True))
 
     def rearrange(self, partitions: Collection[Partition], arrange: Callable[[DataFrame], DataFrame]) -> None:
@@ -269,15 +270,26 @@ class Table:
         return f"{self.path}/versions/{version:010d}.json"
 
 
-def _merged(stored: DataFrame, new: DataFrame, replaced: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """The `stored` rows without the `replaced` keys, and the `new` rows, arranged for writing.
+def _merged(
+    stored: DataFrame, new: DataFrame, replaced: DataFrame, key: Sequence[str], layout: Sequence[str], partitions: int
+) -> DataFrame:
+    """The `stored` rows of so many `partitions` without the `replaced` ones, and the `new` rows, arranged for writing.
 
     Even a large load usually replaces few rows. Their keys can then go to the stored rows, which pass
-    from file to file without a shuffle.
+    from file to file; only those of small files are shuffled, to be compacted with the new rows.
+    However many are replaced, no row is shuffled more than once.
     """
-    if is_small(replaced) and _has_large_files(stored):
-        return upsert(stored, _arranged(new, partition_by), replaced.columns, F.broadcast(replaced))
-    return _arranged(upsert(stored, new, replaced.columns, replaced), partition_by)
+    keys = replaced.select(*key)
+    if not layout:
+        return upsert(stored, new, key, F.broadcast(keys) if is_small(keys) else keys)
+    if is_small(keys):
+        kept, scattered = _by_file_size(stored, partitions)
+        merged = _arranged(upsert(scattered, new, key, F.broadcast(keys)), layout, key)
+        return merged if kept is None else upsert(kept, merged, key, F.broadcast(keys))
+    # Rows without a key replace nothing, and sorting by key would pile them up in one task.
+    keyed, places = has_key(key), replaced.select(*dict.fromkeys([*layout, *key]))
+    keyless = _arranged(stored.unionByName(new).where(~keyed), layout)
+    return upsert_in_order(stored.where(keyed), new.where(keyed), places).unionByName(keyless)
 
 
 def _refuse_repeated_keys(rows: DataFrame, key: Sequence[str]) -> None:
@@ -310,21 +322,30 @@ def partition_of_row(partition_by: Sequence[str]) -> str:
     return f"cast(array({', '.join(values)}) AS array<string>)"
 
 
-def _arranged(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def _arranged(rows: DataFrame, partition_by: Sequence[str], key: Sequence[str] = ()) -> DataFrame:
     """Give a small partition one file, and split a hot one over many tasks.
 
     Rebalancing goes by bytes alone, so it would leave all files of a small write to a single task.
+    In order of their `key`, rows compress better and a search for a range of keys can skip more of them.
     """
     if not partition_by:
         return rows
     if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
-    return rows.hint("rebalance", *partition_by)
+        dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    else:
+        dealt = rows.hint("rebalance", *partition_by)
+    return dealt.sortWithinPartitions(*partition_by, *key) if key else dealt
 
 
-def _has_large_files(stored: DataFrame) -> bool:
-    """Whether the files are worth keeping as they are cut. If not, the next shuffle compacts them."""
-    return estimated_bytes(stored) >= _LARGE_FILE_BYTES * max(len(stored._jdf.inputFiles()), 1)
+def _by_file_size(stored: DataFrame, partitions: int) -> tuple[DataFrame | None, DataFrame]:
+    """The rows of the files that are worth keeping as they are cut, if any can be, and those of the others.
+
+    A file is worth keeping if it is large, or has half a usual partition: a shuffle would add little to it.
+    """
+    total = estimated_bytes(stored)
+    least = _LARGE_FILE_BYTES if is_small(stored) else min(_LARGE_FILE_BYTES, total // (2 * partitions))
+    is_kept = F.col("_metadata.file_size") >= least
+    return (stored.where(is_kept), stored.where(~is_kept)) if total >= least else (None, stored)
 
 
 def _partition_value(folder_name: str) -> str | None:

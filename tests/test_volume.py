@@ -10,7 +10,9 @@ from quayside.jobs.load import load_batch
 from quayside.operators import joins
 from quayside.plans.shop import ORDER_ITEMS
 from quayside.scratch import materialize
-from tests.rows import column, executed_plan, local
+from quayside.sources.table import Table
+from tests.comparison import assert_rows
+from tests.rows import column, executed_plan, frame, local
 
 ROWS = 20_000
 
@@ -64,3 +66,36 @@ def test_many_keys_are_not_broadcast_however_small_their_files(spark, monkeypatc
         found = joins.matching(stored, materialize(keys))
         assert set(re.findall(r"\w+Join", executed_plan(found))) == {join}
         assert sorted(map(int, column(found, "id"))) == list(range(count))
+
+
+@pytest.mark.parametrize("small_bytes", [0, session.SMALL_BYTES])
+def test_an_upsert_shuffles_the_stored_rows_for_no_join(spark, tmp_path, settings, monkeypatch, small_bytes):
+    table, schema = Table(spark, str(tmp_path / "t"), ["day"]), "key long, day string, value string"
+    staying = [(1, "mon", "old"), (None, "mon", "old"), (None, "mon", "old"), (6, None, "old")]
+    going = [(2, "mon", "old"), (3, "tue", "old"), (4, None, "old"), (5, "mon", "old"), (5, "mon", "twice")]
+    new = [(2, "mon", "new"), (3, None, "new"), (4, "wed", "new"), (7, "mon", "new"), (None, "mon", "new")]
+    table.overwrite(frame(spark, schema, staying + going))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(session, "SMALL_BYTES", small_bytes)
+    plans, write = [], table._write
+    monkeypatch.setattr(table, "_write", lambda rows, layout: plans.append(executed_plan(rows)) or write(rows, layout))
+    changes = [*((*row, False) for row in new), (5, None, None, True)]
+    table.upsert(frame(spark, f"{schema}, gone boolean", changes), ["key"], delete_flag="gone")
+    assert_rows(table.read(), staying + new)
+    assert set(table.snapshot().folders) == {("mon",), ("wed",), (None,)}
+    assert len(plans) == 1 and not re.search("SortMergeJoin|ShuffledHashJoin", plans[0])
+
+
+def test_an_upsert_compacts_small_files_but_passes_on_the_bulk_of_a_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "SMALL_BYTES", 50_000)
+    table = Table(spark, str(tmp_path / "t"), ["day"])
+    for keys in [(0, ROWS), (ROWS, ROWS + 1), (ROWS + 1, ROWS + 2), (0, 1)]:
+        table.upsert(spark.range(*keys).selectExpr("id", "1 AS day", "xxhash64(id) AS value"), ["id"])
+    assert sorted(column(table.read().groupBy("_metadata.file_path").count(), "count")) == [3, ROWS - 1]
+
+
+def test_an_upsert_writes_a_partition_in_order_of_its_key(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"), ["day"])
+    for keys, expected in [([5, 1, 3], [1, 3, 5]), ([4, 3, 2], [1, 2, 3, 4, 5])]:
+        table.upsert(frame(spark, "key long, day int", [(key, 1) for key in keys]), ["key"])
+        assert column(table.read(), "key") == expected
