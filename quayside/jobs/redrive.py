@@ -10,6 +10,7 @@ from quayside.lakehouse import Lakehouse
 from quayside.operators.foreign_keys import check_parents
 from quayside.operators.joins import narrowed
 from quayside.operators.rules import REASONS
+from quayside.operators.shuffles import by_key, partitions_for
 from quayside.operators.upsert import has_key
 from quayside.plans.dataset import Dataset
 from quayside.plans.screening import converted
@@ -34,8 +35,9 @@ def redrive_orphans(lake: Lakehouse, dataset: Dataset) -> DataFrame:
     is_orphan = F.col(REASONS).isin([link.reason for link in dataset.parents]) & target.journal.stands()
     orphans = target.quarantine.read(dataset, with_arrival=True).where(is_orphan).drop(REASONS)
     with scratch_scope(lake.spark):
-        rechecked = check_parents(orphans, target.stored_parents(orphans))
-        rivals = _last_arrivals(lake, dataset, orphans.select(*dataset.key))
+        partitions = partitions_for(orphans, target.journal.read(), lake.curated(dataset))
+        rechecked = by_key(check_parents(orphans, target.stored_parents(orphans)), dataset.key, partitions)
+        rivals = _last_arrivals(lake, dataset, orphans.select(*dataset.key), partitions)
         retry_refused(lambda: record.overwrite(_outcomes(rechecked, rivals, dataset)))
     outcomes = record.read()
     merged = converted(outcomes.where(F.col("outcome") == MERGED).drop("outcome"), dataset)
@@ -45,11 +47,13 @@ def redrive_orphans(lake: Lakehouse, dataset: Dataset) -> DataFrame:
     return outcomes.drop(ARRIVAL)
 
 
-def _last_arrivals(lake: Lakehouse, dataset: Dataset, keys: DataFrame) -> DataFrame:
+def _last_arrivals(lake: Lakehouse, dataset: Dataset, keys: DataFrame, partitions: int | None) -> DataFrame:
     """The stored ones of these keys, each with the arrival of its `_last` version, or null if that is unknown."""
     journal, key = lake.target(dataset).journal, list(dataset.key)
-    last = narrowed(journal.read().where(journal.stands()), keys).groupBy(*key).agg(F.max(ARRIVAL).alias("_last"))
-    return narrowed(lake.curated(dataset).select(*key), keys).join(last, key, "left").withColumn("_stored", F.lit(True))
+    versions = by_key(narrowed(journal.read().where(journal.stands()), keys), key, partitions)
+    stored = by_key(narrowed(lake.curated(dataset).select(*key), keys), key, partitions)
+    last = versions.groupBy(*key).agg(F.max(ARRIVAL).alias("_last"))
+    return stored.join(last, key, "left").withColumn("_stored", F.lit(True))
 
 
 def _outcomes(rechecked: DataFrame, rivals: DataFrame, dataset: Dataset) -> DataFrame:

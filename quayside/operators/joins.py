@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from quayside.functions.sql_text import quoted
+from quayside.operators.shuffles import partitions_for
 from quayside.session import estimated_bytes, fits_broadcast, is_small
 
 _FAR_LARGER = 4
@@ -49,13 +50,19 @@ def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     has_range = isinstance(lead.dataType, (IntegralType, StringType))
     if has_range and lead.dataType == stored_keys.schema[0].dataType and not is_small(stored_keys):
         stored = stored.where(F.col(lead.name).between(*keys.agg(F.min(lead.name), F.max(lead.name)).first()))
-    return stored.join(_join_side(keys), keys.columns, "left_semi").select(*stored.columns)
+    return stored.join(_join_side(keys, stored), keys.columns, "left_semi").select(*stored.columns)
 
 
-def _join_side(keys: DataFrame) -> DataFrame:
-    """Spark judges a broadcast by the size of the files, in which a key may take as little as a byte."""
-    is_underrated = fits_broadcast(keys) and not is_small(keys) and keys.count() > _MOST_BROADCAST_KEYS
-    return keys.hint("merge") if is_underrated else keys
+def _join_side(keys: DataFrame, stored: DataFrame) -> DataFrame:
+    """Few keys are broadcast. Many get enough partitions for the `stored` rows too, which follow them in the join.
+
+    Spark judges a broadcast by the size of the files, in which a key may take as little as a byte.
+    """
+    if fits_broadcast(keys) and (is_small(keys) or keys.count() <= _MOST_BROADCAST_KEYS):
+        return keys
+    if partitions := partitions_for(stored, keys):
+        keys = keys.repartition(partitions, *keys.columns)
+    return keys.hint("merge") if fits_broadcast(keys) else keys
 
 
 def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ holds all rows of its partition while it sorts them.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -26,3 +27,8 @@ def partitions_for(*inputs: DataFrame) -> int | None:
         return None
     rows = sum(each.count() for each in inputs)
     return usual * math.ceil(rows / room) if rows > room else None
+
+
+def by_key(rows: DataFrame, key: Sequence[str], partitions: int | None) -> DataFrame:
+    """Bring the rows of each key together, in as many partitions as `partitions_for` found."""
+    return rows.repartition(partitions, *key) if partitions else rows.repartition(*key)

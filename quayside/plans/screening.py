@@ -16,6 +16,7 @@ from quayside.functions.sql_text import name_list, quoted
 from quayside.operators.dedupe import mark_by_window, winners_and_losers
 from quayside.operators.foreign_keys import ForeignKey, ParentKeys, check_parents
 from quayside.operators.rules import REASONS, broken_rules, passed, reject, rejected
+from quayside.operators.shuffles import by_key, partitions_for
 from quayside.operators.skew import split_off_hot_keys
 from quayside.operators.upsert import has_key
 from quayside.plans.dataset import Dataset
@@ -56,7 +57,7 @@ def screen(raw: DataFrame, dataset: Dataset, parents: Parents) -> DataFrame:
 def _screen_ordinary(raw: DataFrame, dataset: Dataset, parents: Parents) -> DataFrame:
     """One shuffle of the rows, by key, finds both the duplicates and the versions."""
     if all(fits_broadcast(parent.words) for parent in parents.values() if parent):
-        gathered, key = check_parents(raw, parents).repartition(*dataset.key), name_list(dataset.key)
+        gathered, key = by_key(check_parents(raw, parents), dataset.key, partitions_for(raw)), name_list(dataset.key)
         marked = mark_by_window(_with_rules_first(gathered, dataset), dataset.key, dataset.precedence, [FILE_ID])
     else:
         marked, key = _mark_against_large_parents(raw, dataset, parents), "_key"
@@ -69,7 +70,7 @@ def _mark_against_large_parents(raw: DataFrame, dataset: Dataset, parents: Paren
 
     They come back as one row per `_key`, so the rows stay where their own shuffle put them.
     """
-    gathered = check_parents(raw, {}).withColumn("_key", F.struct(*dataset.key)).repartition("_key")
+    gathered = by_key(check_parents(raw, {}).withColumn("_key", F.struct(*dataset.key)), ["_key"], partitions_for(raw))
     marked = mark_by_window(_with_rules_first(gathered, dataset), dataset.key, dataset.precedence, ["_key", FILE_ID])
     links = passed(marked).select("_key", FILE_ID, *dict.fromkeys(link.column for link in parents))
     by_file = F.map_from_entries(F.collect_list(F.struct(FILE_ID, REASONS)))

@@ -4,15 +4,18 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from quayside import session
 from quayside.jobs.load import load_batch
-from quayside.operators import joins
-from quayside.plans.shop import ORDER_ITEMS
+from quayside.jobs.redrive import redrive_orphans
+from quayside.operators import joins, shuffles
+from quayside.plans.screening import screen
+from quayside.plans.shop import ORDER_ITEMS, ORDERS
 from quayside.scratch import materialize
 from quayside.sources.table import Table
 from tests.comparison import assert_rows
-from tests.rows import column, executed_plan, frame, local
+from tests.rows import column, executed_plan, frame, local, order
 
 ROWS = 20_000
 
@@ -99,3 +102,24 @@ def test_an_upsert_writes_a_partition_in_order_of_its_key(spark, tmp_path):
     for keys, expected in [([5, 1, 3], [1, 3, 5]), ([4, 3, 2], [1, 2, 3, 4, 5])]:
         table.upsert(frame(spark, "key long, day int", [(key, 1) for key in keys]), ["key"])
         assert column(table.read(), "key") == expected
+
+
+def largest_group(rows, group):
+    return max(column(rows.groupBy(group.alias("group")).count(), "count"))
+
+
+@pytest.mark.parametrize("orphans", [400, 4_000])
+def test_tasks_of_a_load_and_a_redrive_stay_small_with_few_partitions(lake, items, settings, monkeypatch, orphans):
+    settings({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 250)
+    raw = materialize(items.where("id < 4000").withColumn("file_id", F.lit(1)))
+    assert largest_group(screen(raw, ORDER_ITEMS, {}), F.spark_partition_id()) < 300
+    assert largest_group(joins.matching(raw, raw.select("id")), F.spark_partition_id()) < 300
+
+    load_batch(lake.target(ORDERS), frame(lake.spark, ORDERS.schema, map(order, range(orphans // 5, 801))), "1")
+    load_batch(lake.target(ORDER_ITEMS), raw, "2")
+    load_batch(lake.target(ORDERS), frame(lake.spark, ORDERS.schema, map(order, range(orphans // 5))), "3")
+    outcomes = redrive_orphans(lake, ORDER_ITEMS)
+    assert largest_group(outcomes, F.input_file_name()) < 300
+    assert_rows(outcomes.groupBy("outcome").count(), [("merged", orphans)])
+    assert sorted(column(lake.curated(ORDER_ITEMS), "id")) == list(range(4_000))
