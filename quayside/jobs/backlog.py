@@ -115,7 +115,7 @@ def screened_together(lake: Lakehouse, raw: RowsByDataset, load_id: str) -> Iter
 
     def screen_files(dataset: Dataset) -> DataFrame:
         parents = _parents(lake.target(dataset), raw[dataset], screened, load_id)
-        return materialize(screen(raw[dataset], dataset, parents))
+        return materialize(screen(raw[dataset], dataset, parents), dense=True)
 
     with scratch_scope(lake.spark):
         for generation in generations(raw):

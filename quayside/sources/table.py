@@ -15,6 +15,7 @@ first may publish. Nothing is deleted; `unused_folders` tells a retention policy
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.sql_text import literal, quoted
-from quayside.operators.joins import matching
+from quayside.operators.joins import matching, union_all
 from quayside.operators.upsert import has_key, upsert, upsert_in_order
 from quayside.scratch import DENSE_PARQUET, materialize, scratch_scope
 from quayside.session import estimated_bytes, is_small, small_frame
@@ -38,6 +39,8 @@ WRITE = "_write"
 
 _SMALL_WRITE_BYTES = 16 * 2**20
 _LARGE_FILE_BYTES = 8 * 2**20
+_SCAN_TASK_BYTES = 8 * 2**20
+_MOST_SCANS = 32
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -196,7 +199,7 @@ class Table:
             stored, layout = base.read(), base.partition_by
             replaced = materialize(matching(stored.select(*dict.fromkeys([*key, *layout])), rows.select(*key)))
             if losing := _partitions_of(replaced.select(*layout)):
-                written = _merged(_in_partitions(stored, layout, losing), new, replaced, key, layout, len(losing))
+                written = _merged(_in_partitions(stored, layout, losing), new, replaced, key, layout, len(base.folders))
             elif new.isEmpty():
                 return
             else:
@@ -273,7 +276,7 @@ class Table:
 def _merged(
     stored: DataFrame, new: DataFrame, replaced: DataFrame, key: Sequence[str], layout: Sequence[str], partitions: int
 ) -> DataFrame:
-    """The `stored` rows of so many `partitions` without the `replaced` ones, and the `new` rows, arranged for writing.
+    """The `stored` rows without the `replaced` ones, and the `new` rows, arranged for a table of so many `partitions`.
 
     Even a large load usually replaces few rows. Their keys can then go to the stored rows, which pass
     from file to file; only those of small files are shuffled, to be compacted with the new rows.
@@ -345,7 +348,14 @@ def _by_file_size(stored: DataFrame, partitions: int) -> tuple[DataFrame | None,
     total = estimated_bytes(stored)
     least = _LARGE_FILE_BYTES if is_small(stored) else min(_LARGE_FILE_BYTES, total // (2 * partitions))
     is_kept = F.col("_metadata.file_size") >= least
-    return (stored.where(is_kept), stored.where(~is_kept)) if total >= least else (None, stored)
+    return (_in_short_scans(stored.where(is_kept)), stored.where(~is_kept)) if total >= least else (None, stored)
+
+
+def _in_short_scans(stored: DataFrame) -> DataFrame:
+    """Deal the files out to several scans. Each gets about a task per core, and a task sorts all that it writes."""
+    room = stored.sparkSession.sparkContext.defaultParallelism * _SCAN_TASK_BYTES
+    scans = min(math.ceil(estimated_bytes(stored) / room), _MOST_SCANS)
+    return union_all(stored.where(F.pmod(F.hash("_metadata.file_size"), scans) == scan) for scan in range(scans))
 
 
 def _partition_value(folder_name: str) -> str | None:

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside import session
+from quayside.jobs.backlog import load_backlog
 from quayside.jobs.load import load_batch
 from quayside.jobs.redrive import redrive_orphans
 from quayside.operators import joins, shuffles
 from quayside.plans.screening import screen
 from quayside.plans.shop import ORDER_ITEMS, ORDERS
 from quayside.scratch import materialize
+from quayside.sources import table as tables
 from quayside.sources.table import Table
 from tests.comparison import assert_rows
 from tests.rows import column, executed_plan, frame, local, order
@@ -123,3 +125,24 @@ def test_tasks_of_a_load_and_a_redrive_stay_small_with_few_partitions(lake, item
     assert largest_group(outcomes, F.input_file_name()) < 300
     assert_rows(outcomes.groupBy("outcome").count(), [("merged", orphans)])
     assert sorted(column(lake.curated(ORDER_ITEMS), "id")) == list(range(4_000))
+
+
+def test_a_large_rewrite_is_spread_over_more_tasks_than_one_scan_gets(spark, tmp_path, monkeypatch):
+    spark = spark.newSession()
+    table = Table(spark, str(tmp_path / "t"), ["day"])
+    rows = spark.range(ROWS).selectExpr("id", "int(sqrt(id) / 20) AS day", "xxhash64(id) AS value")
+    table.upsert(rows, ["id"])
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    monkeypatch.setattr(tables, "_LARGE_FILE_BYTES", 1)
+    monkeypatch.setattr(tables, "_SCAN_TASK_BYTES", 1)
+    table.upsert(rows.where("id % 100 = 0"), ["id"])
+    assert_rows(table.read(), rows.collect())
+    task = F.substring_index("_metadata.file_name", "-", 2)
+    assert largest_group(table.read(), task) < ROWS * 0.9
+
+
+def test_files_that_are_screened_together_keep_their_verdicts_and_rejects_densely(lake, items, shares):
+    failing = items.withColumns({"reordered": F.lit(9), "file_id": F.lit(1).cast("long")})
+    load_backlog(lake, {ORDER_ITEMS: failing}, "1")
+    assert len(shares) == 2 and max(shares) < 0.7
+    assert lake.rejected(ORDER_ITEMS).count() == ROWS
