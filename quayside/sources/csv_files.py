@@ -48,7 +48,7 @@ class CsvFormat:
         except with `multiline` or `null_text`: these take Spark's own reader, which stops at the first bad line.
         """
         if self.multiline or self.null_text:
-            return materialize(self.read(spark, path, schema))
+            return materialize(self.read(spark, path, schema), dense=True)
         return parse_lines(spark, path, schema, self.strict)
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -29,7 +29,7 @@ class UnfitFile(ValueError):
 
 def parse_lines(spark: SparkSession, path: str, schema: StructType, strict: bool) -> DataFrame:
     """One row per line after the header that isn't blank. With `strict`, raises `UnfitFile` unless all fit."""
-    lines = materialize(_parsed(spark, path, schema))
+    lines = materialize(_parsed(spark, path, schema), dense=True)
     first_filled = F.min(F.when(F.col("_filled"), F.col("_number"))).alias("first_filled")
     lines_in_split = F.count("*").alias("lines")
     summaries = lines.groupBy("_part", "_split").agg(F.min("_number").alias("first"), lines_in_split, first_filled)

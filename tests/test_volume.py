@@ -15,6 +15,7 @@ from quayside.plans.screening import screen
 from quayside.plans.shop import ORDER_ITEMS, ORDERS
 from quayside.scratch import materialize
 from quayside.sources import table as tables
+from quayside.sources.csv_files import CsvFormat
 from quayside.sources.table import Table
 from tests.comparison import assert_rows
 from tests.rows import column, executed_plan, frame, local, order
@@ -146,3 +147,10 @@ def test_files_that_are_screened_together_keep_their_verdicts_and_rejects_densel
     load_backlog(lake, {ORDER_ITEMS: failing}, "1")
     assert len(shares) == 2 and max(shares) < 0.7
     assert lake.rejected(ORDER_ITEMS).count() == ROWS
+
+
+@pytest.mark.parametrize("csv", [CsvFormat(), CsvFormat(multiline=True)])
+def test_a_parsed_file_is_kept_densely(spark, tmp_path, items, shares, csv):
+    items.write.csv(str(tmp_path / "items"), header=True)
+    assert_rows(csv.parse(spark, str(tmp_path / "items"), ORDER_ITEMS.schema), items.collect())
+    assert len(shares) == 1 and max(shares) < 0.7
