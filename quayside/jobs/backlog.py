@@ -71,7 +71,7 @@ def _load_files(lake: Lakehouse, files: Sequence[RawFile]) -> list[LoadReport]:
             for file in files
             if file.dataset is dataset
         )
-        return materialize(union_all(scans))
+        return materialize(union_all(scans), dense=True)
 
     datasets = list(dict.fromkeys(file.dataset for file in files))
     with scratch_scope(lake.spark):

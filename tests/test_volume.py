@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside import session
-from quayside.jobs.backlog import load_backlog
+from quayside.jobs.backlog import RawFile, load_backlog, load_pending
 from quayside.jobs.load import load_batch
 from quayside.jobs.redrive import redrive_orphans
 from quayside.operators import joins, shuffles
@@ -154,3 +154,10 @@ def test_a_parsed_file_is_kept_densely(spark, tmp_path, items, shares, csv):
     items.write.csv(str(tmp_path / "items"), header=True)
     assert_rows(csv.parse(spark, str(tmp_path / "items"), ORDER_ITEMS.schema), items.collect())
     assert len(shares) == 1 and max(shares) < 0.7
+
+
+def test_every_copy_that_a_backlog_makes_of_its_rows_is_dense(lake, tmp_path, items, shares):
+    items.write.csv(str(tmp_path / "items"), header=True)
+    (report,) = load_pending(lake, [RawFile(ORDER_ITEMS, 1, str(tmp_path / "items"))])
+    assert report.accepted_rows == ROWS
+    assert len(shares) == 4 and max(shares) < 0.7
