@@ -57,10 +57,10 @@ class CsvFormat:
 
 
 def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
-    """Write rows to a new folder of CSV parts with headers, leaving text untrimmed.
+    """Write rows to a new folder of gzipped CSV parts with headers, leaving text untrimmed.
 
-    The parts are short, so that even a multiline read, which can't split one, has many tasks.
+    The parts are short, so that a read, which can't split one, has many tasks.
     """
     rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", _ROWS_PER_PART).csv(
-        folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        folder, header=True, compression="gzip", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

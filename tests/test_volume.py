@@ -10,8 +10,10 @@ from quayside import session
 from quayside.jobs.backlog import RawFile, load_backlog, load_pending
 from quayside.jobs.load import load_batch
 from quayside.jobs.redrive import redrive_orphans
+from quayside.jobs.sweep import sweep_raw_zone
+from quayside.lakehouse import Lakehouse
 from quayside.operators import joins, shuffles
-from quayside.plans.screening import screen
+from quayside.plans.screening import converted, screen
 from quayside.plans.shop import ORDER_ITEMS, ORDERS
 from quayside.scratch import materialize
 from quayside.sources import table as tables
@@ -161,3 +163,14 @@ def test_every_copy_that_a_backlog_makes_of_its_rows_is_dense(lake, tmp_path, it
     (report,) = load_pending(lake, [RawFile(ORDER_ITEMS, 1, str(tmp_path / "items"))])
     assert report.accepted_rows == ROWS
     assert len(shares) == 4 and max(shares) < 0.7
+
+
+@pytest.mark.parametrize("csv", [CsvFormat(strict=True), CsvFormat(multiline=True)])
+def test_an_export_is_compressed_and_loads_unchanged(spark, tmp_path, items, csv):
+    lake = Lakehouse.scratch(spark, csv=csv)
+    (export,) = lake.zone.export(items.withColumn("file_id", F.lit(1)), "file_id").values()
+    items.write.csv(str(tmp_path / "plain"))
+    assert stored_bytes(export) < stored_bytes(str(tmp_path / "plain")) / 4
+    lake.zone.land(export, "raw/order_items/a.csv")
+    sweep_raw_zone(lake)
+    assert_rows(lake.curated(ORDER_ITEMS), converted(items, ORDER_ITEMS).collect())
