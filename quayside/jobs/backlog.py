@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from quayside.jobs.load import Write, write_all
 from quayside.lakehouse import Lakehouse, Target
 from quayside.operators.foreign_keys import ForeignKey, ParentKeys
-from quayside.operators.joins import narrowed, union_all
+from quayside.operators.joins import matching, union_all
 from quayside.operators.rules import REASONS, rejected
 from quayside.plans.dataset import Dataset, generations
 from quayside.plans.screening import FILE_ID, FIRST_FILE, Parents, accepted_rows, current_rows, screen
 from quayside.scratch import materialize, scratch_scope
-from quayside.session import side_by_side
+from quayside.session import is_small, side_by_side
 from quayside.sources.journal import origin_columns
 from quayside.sources.run_log import NO_ROWS, LoadReport
 from quayside.sources.table import Snapshot
@@ -173,7 +173,9 @@ def file_counts(screened: RowsByDataset, stored: Mapping[Dataset, Snapshot | Non
         added = rows.selectExpr(FILE_ID, "1", f"int({REASONS} IS NOT NULL)", f"int({is_first})")
         if before := (stored or {}).get(dataset):
             firsts, key = rows.where(is_first), list(dataset.key)
-            updates = firsts.join(narrowed(before.read().select(*key), firsts.select(*key)), key)
+            known = before.read().select(*key)
+            # Once Spark sees how few keys came again, it sends them to the files' rows instead of shuffling these.
+            updates = firsts.join(known if is_small(known) else materialize(matching(known, firsts.select(*key))), key)
             added = added.union(updates.selectExpr(FILE_ID, "0", "0", "-1"))
         return added.toDF(FILE_ID, *COUNTS).withColumn("dataset", F.lit(dataset.name))
 

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from quayside.functions.sql_text import literal, quoted
+from quayside.operators.bitmaps import is_whole_number, pack, word_and_bit
 from quayside.operators.joins import lookup, narrowed
 from quayside.operators.rules import REASONS, reject
 from quayside.scratch import materialize
@@ -64,14 +64,14 @@ class ParentKeys:
 
         Spark can't foresee how far a large parent shrinks, so its bitmap is written down first.
         """
-        words = _pack(parent, column)
-        return cls(words if is_small(words) else materialize(words), _is_whole_number(parent, column))
+        words = pack(parent, column)
+        return cls(words if is_small(words) else materialize(words), is_whole_number(parent, column))
 
     @classmethod
     def unless_empty(cls, parent: DataFrame, column: str) -> ParentKeys | None:
         """Like `of`, but a parent without rows counts as a table that doesn't exist."""
-        words = materialize(_pack(parent, column))
-        return None if words.isEmpty() else cls(words, _is_whole_number(parent, column))
+        words = materialize(pack(parent, column))
+        return None if words.isEmpty() else cls(words, is_whole_number(parent, column))
 
     @classmethod
     def arriving(cls, parent: DataFrame, column: str, file: str, stored: DataFrame | None = None) -> ParentKeys | None:
@@ -81,10 +81,10 @@ class ParentKeys:
         either, the parent table doesn't exist yet and the row isn't checked. One join thus gives
         the verdicts that loading the files one after the other would give.
         """
-        packed, seen = _is_whole_number(parent, column), f"_since < {quoted(file)}"
-        words = _pack(parent.groupBy(column).agg(F.min(file).alias("_since")), column, "_since")
+        packed, seen = is_whole_number(parent, column), f"_since < {quoted(file)}"
+        words = pack(parent.groupBy(column).agg(F.min(file).alias("_since")), column, "_since")
         if stored is not None:
-            return cls(materialize(_on_top_of(_pack(stored, column), words)), packed, seen)
+            return cls(materialize(_on_top_of(pack(stored, column), words)), packed, seen)
         words = materialize(words)
         first = words.select("_since").orderBy("_since").first()
         return cls(words, packed, f"{seen} OR {quoted(file)} <= {first['_since']}") if first else None
@@ -101,27 +101,12 @@ def check_parents(rows: DataFrame, parents: Mapping[ForeignKey, ParentKeys | Non
         if parent is None:
             log.warning("table %s doesn't exist yet: %s is not checked", link.parent, link.column)
             continue
-        word, bit = _place(link.column, parent.packed)
+        word, bit = word_and_bit(link.column, parent.packed)
         joined = lookup(checked.withColumn("_word", F.expr(word)), parent.words, "_word", "left", f"_bits & {bit} != 0")
         checked = reject(joined, f"if({parent.passes}, NULL, {literal(link.reason)})").drop(*parent.words.columns)
     return checked
 
 
-def _is_whole_number(rows: DataFrame, column: str) -> bool:
-    return isinstance(rows.schema[column].dataType, IntegralType)
-
-
-def _place(column: str, packed: bool) -> tuple[str, str]:
-    """SQL for a key's word and for its bit in that word."""
-    key = quoted(column)
-    return (f"shiftright(bigint({key}), 6)", f"shiftleft(1L, int({key} & 63))") if packed else (key, "1L")
-
-
-def _pack(parent: DataFrame, column: str, *apart: str) -> DataFrame:
-    word, bit = _place(column, _is_whole_number(parent, column))
-    return parent.groupBy(F.expr(f"{word} AS _word"), *apart).agg(F.expr(f"bit_or({bit}) AS _bits"))
-
-
 def _on_top_of(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """One bitmap in which the `stored` keys have always been there, even those that arrived again."""
     new = arrived.join(stored.toDF("_word", "_stored"), "_word", "left")

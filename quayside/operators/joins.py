@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from quayside.functions.sql_text import quoted
+from quayside.operators.bitmaps import is_whole_number, pack, word_and_bit
 from quayside.operators.shuffles import partitions_for
+from quayside.scratch import materialize
 from quayside.session import estimated_bytes, fits_broadcast, is_small
 
 _FAR_LARGER = 4
@@ -50,19 +52,25 @@ def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     has_range = isinstance(lead.dataType, (IntegralType, StringType))
     if has_range and lead.dataType == stored_keys.schema[0].dataType and not is_small(stored_keys):
         stored = stored.where(F.col(lead.name).between(*keys.agg(F.min(lead.name), F.max(lead.name)).first()))
-    return stored.join(_join_side(keys, stored), keys.columns, "left_semi").select(*stored.columns)
+    return _semi_join(stored, keys).select(*stored.columns)
 
 
-def _join_side(keys: DataFrame, stored: DataFrame) -> DataFrame:
-    """Few keys are broadcast. Many get enough partitions for the `stored` rows too, which follow them in the join.
+def _semi_join(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Broadcast the keys, or else their bitmap, or else shuffle them into enough partitions for `stored` too.
 
     Spark judges a broadcast by the size of the files, in which a key may take as little as a byte.
     """
     if fits_broadcast(keys) and (is_small(keys) or keys.count() <= _MOST_BROADCAST_KEYS):
-        return keys
+        return stored.join(keys, keys.columns, "left_semi")
+    lead, *others = keys.columns
+    if not others and not is_small(keys) and is_whole_number(keys, lead) and is_whole_number(stored, lead):
+        words = materialize(pack(keys, lead))
+        if fits_broadcast(words):
+            word, bit = map(F.expr, word_and_bit(lead, packed=True))
+            return stored.join(words, (words["_word"] == word) & (words["_bits"].bitwiseAND(bit) != 0), "left_semi")
     if partitions := partitions_for(stored, keys):
         keys = keys.repartition(partitions, *keys.columns)
-    return keys.hint("merge") if fits_broadcast(keys) else keys
+    return stored.join(keys.hint("merge") if fits_broadcast(keys) else keys, keys.columns, "left_semi")
 
 
 def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:

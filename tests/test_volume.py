@@ -174,3 +174,23 @@ def test_an_export_is_compressed_and_loads_unchanged(spark, tmp_path, items, csv
     lake.zone.land(export, "raw/order_items/a.csv")
     sweep_raw_zone(lake)
     assert_rows(lake.curated(ORDER_ITEMS), converted(items, ORDER_ITEMS).collect())
+
+
+def test_many_whole_number_keys_reach_the_stored_rows_as_a_bitmap(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(session, "SMALL_BYTES", 0)
+    wanted = [-(2**63), -65, -64, -1, *range(0, 2 * ROWS, 2), 2**63 - 1]
+    others = [None, 1 - 2**63, -63, -2, 1, 63, 65, 2**63 - 2]
+    keys = materialize(frame(spark, "id long", zip([None, 0, *wanted])))
+    found = joins.matching(frame(spark, "id long", zip(wanted + others)), keys)
+    assert sorted(column(found, "id")) == wanted
+    assert "Exchange hashpartitioning" not in executed_plan(found)
+
+
+def test_keys_that_a_large_table_holds_do_not_count_as_inserted(lake, items, monkeypatch):
+    monkeypatch.setattr(session, "SMALL_BYTES", 0)
+    monkeypatch.setattr(joins, "_MOST_BROADCAST_KEYS", 100)
+    load_batch(lake.target(ORDER_ITEMS), items.where("id % 4 = 0"), "stored")
+    for number, export in lake.zone.export(items.withColumn("file_id", F.col("id") % 2 * -1), "file_id").items():
+        lake.zone.land(export, f"raw/order_items/{number}.csv")
+    assert [report.table_rows for report in sweep_raw_zone(lake)] == [ROWS * 3 // 4, ROWS]
